@@ -1,0 +1,35 @@
+"""Finding columns in feeds whose names vary in spelling and letter case."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lakewarden.errors import MissingColumnError
+from lakewarden.functions.text import parse_integer
+from lakewarden.functions.times import as_utc_time
+
+
+def find_column(rows: DataFrame, *candidates: str) -> str | None:
+    """The frame's own spelling of the first candidate that it has, in any letter case."""
+    spelling = {name.lower(): name for name in rows.columns}
+    return next((spelling[name.lower()] for name in candidates if name.lower() in spelling), None)
+
+
+def require_column(rows: DataFrame, *candidates: str) -> str:
+    """Like ``find_column``, for a column that must be there."""
+    found = find_column(rows, *candidates)
+    if found is None:
+        raise MissingColumnError(f"Missing column {' or '.join(candidates)} among {rows.columns}")
+    return found
+
+
+def time_column(rows: DataFrame, name: str) -> Column:
+    """A column of any time or text type as a UTC time; unreadable text is null."""
+    return as_utc_time(F.col(name), rows.schema[name].dataType)
+
+
+def id_column(rows: DataFrame, name: str) -> Column:
+    """A numeric or text column as a 64-bit id; text that is no integer is null."""
+    if isinstance(rows.schema[name].dataType, T.StringType):
+        return parse_integer(F.col(name))
+    return F.col(name).try_cast("long")
