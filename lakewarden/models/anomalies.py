@@ -56,20 +56,23 @@ def _binned(trips: DataFrame) -> DataFrame:
     """Add the bins. A zone's *reach* is the usual distance bin of the trips that touch it."""
     surcharges = F.col("extra") + F.col("tolls_amount")
     parts = F.col("fare_amount") + F.col("tip_amount") + surcharges
+    amounts = {
+        "_distance": F.col("trip_distance"),
+        "_duration": duration_min(),
+        "_fare": F.col("fare_amount"),
+        "_tip": F.col("tip_amount"),
+        "_surcharges": surcharges,
+        "_unexplained": F.col("total_amount") - parts,
+    }
     code = F.col("ratecodeid")
     rows = trips.withColumns(
         {
             "_hour": F.hour(PICKUP.time),
             "_weekday": F.weekday(PICKUP.time),
             "_tariff": F.when(code.between(0, _TOP_BIN), code).otherwise(_NULL_BIN),
-            "_distance": _bin(F.col("trip_distance")),
-            "_duration": _bin(duration_min()),
-            "_fare": _bin(F.col("fare_amount")),
-            "_tip": _bin(F.col("tip_amount")),
-            "_surcharges": _bin(surcharges),
-            "_unexplained": _bin(F.col("total_amount") - parts),
+            "_bins": F.transform(F.array(*amounts.values()), _bin),
         }
-    )
+    ).withColumns({name: F.col("_bins")[index] for index, name in enumerate(amounts)})
     reaches = materialize(
         key_uses(rows.where(F.isnotnull("trip_distance")), ROLES, "_distance")
         .groupBy("key")
@@ -88,10 +91,9 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     """
     rows = _binned(trips)
     cells = [F.struct(F.lit(n).alias("_aspect"), *aspect.cell) for n, aspect in enumerate(_ASPECTS)]
-    count, context = F.col("count"), Window.partitionBy("_aspect", "_context")
-    aspect_mean = F.sum(count * F.col("bits")).over(Window.partitionBy("_aspect")) / F.sum(count).over(
-        Window.partitionBy("_aspect")
-    )
+    count = F.col("count")
+    context, whole = Window.partitionBy("_aspect", "_context"), Window.partitionBy("_aspect")
+    aspect_mean = F.sum(count * F.col("bits")).over(whole) / F.sum(count).over(whole)
     # With 50 bins per column and three columns per aspect, this table's size is fixed.
     surprises = materialize(
         rows.select(F.inline(F.array(*cells)))
@@ -108,9 +110,10 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
 
     scores = {aspect.name: F.col(aspect.name) for aspect in _ASPECTS}
     top = F.greatest(*scores.values())
+    leaders = (F.when(score == top, name) for name, score in scores.items())
     return rows.select(
         *trips.columns,
         sum(scores.values()).alias("anomaly_score"),
-        F.coalesce(*(F.when(own == top, name) for name, own in scores.items())).alias("unusual_aspect"),
+        F.coalesce(*leaders).alias("unusual_aspect"),
         top.alias("aspect_score"),
     )

@@ -15,7 +15,7 @@ from lakewarden.operators.dimension.spec import DimensionSpec
 from lakewarden.operators.dimension.temporal import ever_valid
 from lakewarden.operators.joins import Role
 from lakewarden.operators.ordering import number_rows
-from lakewarden.sources.scratch import materialize
+from lakewarden.sources.scratch import materialize, materialize_counted
 
 # A key with more stretches than this is joined on a time cell as well as on the key.
 BUSY_KEY_STRETCHES = 64
@@ -38,7 +38,7 @@ class Timeline:
         busy_key_stretches: int = BUSY_KEY_STRETCHES,
     ):
         stretches = materialize(_flatten(dimension, spec, columns))
-        layouts = materialize(
+        layouts, busy_keys = materialize_counted(
             stretches.groupBy(F.col("_key").alias("_busy_key"))
             .agg(
                 F.count("*").alias("_cells"),
@@ -49,8 +49,8 @@ class Timeline:
             .orderBy(F.desc("_cells"), "_busy_key")
             .limit(_MOST_BUSY_KEYS)
         )
-        self._layouts = None if layouts.isEmpty() else F.broadcast(layouts)
-        self._stretches = stretches if self._layouts is None else self._by_cell(stretches)
+        self._layouts = F.broadcast(layouts) if busy_keys else None
+        self._stretches = self._by_cell(stretches) if busy_keys else stretches
 
     def attach(self, facts: DataFrame, role: Role, columns: Mapping[str, str]) -> DataFrame:
         """Add the version in force for the role's key at the role's time, or nulls without one.

@@ -60,12 +60,11 @@ def check_results(checked_runs: DataFrame) -> DataFrame:
     return checked_runs.select("run_id", F.inline("checks"))
 
 
-def assert_checks_passed(results: DataFrame, run_id: str) -> None:
-    """Raise if any check result of the run is a failure."""
-    failed = results.where((F.col("run_id") == run_id) & ~F.col("passed"))
-    failed_rules = failed.select("rule_name").distinct().count()
-    if failed_rules:
-        raise FeedRejectedError(_ASSERTION_MESSAGE % (failed_rules, run_id))
+def assert_checks_passed(checked_runs: DataFrame) -> None:
+    """Raise the error message of the earliest run that failed a check, if any did."""
+    failed = checked_runs.where(F.col("failed_rules") > 0).orderBy("run_at", "run_id").first()
+    if failed:
+        raise FeedRejectedError(_ASSERTION_MESSAGE % (failed.failed_rules, failed.run_id))
 
 
 def is_stale(dimension: DataFrame) -> Column:

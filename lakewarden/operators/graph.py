@@ -6,7 +6,7 @@ Each pass is stored, so plans stay short and a lost executor costs one pass at m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.sources.scratch import materialize
+from lakewarden.sources.scratch import materialize, materialize_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,13 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     randomised contraction (Boegeholz, Brand and Todor, 2020): each node joins the neighbour with
     the least hash, which shrinks the graph by a constant factor per pass whatever its shape.
     """
-    edges = _simple_edges(links)
+    edges, edges_left = _simple_edges(links)
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
+    while edges_left or not passes:
         leaders = _choose_leaders(edges, seed=len(passes))
         passes.append(leaders)
         led = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-        edges = _simple_edges(led.select("new_a", "new_b").toDF("a", "b"))
+        edges, edges_left = _simple_edges(led.select("new_a", "new_b").toDF("a", "b"))
 
     labels = passes.pop()
     for leaders in reversed(passes):
@@ -34,9 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.join(least, "leader").select("node", "component")
 
 
-def _simple_edges(links: DataFrame) -> DataFrame:
+def _simple_edges(links: DataFrame) -> tuple[DataFrame, int]:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return materialize_counted(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

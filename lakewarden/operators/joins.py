@@ -1,12 +1,16 @@
 """Joins of facts to lookups, and joins whose keys are frequent on both sides."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.sources.scratch import materialize
+from lakewarden.functions.numbers import total
+from lakewarden.sources.scratch import materialize_counted
+
+_TILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -51,28 +55,46 @@ def suffixed(rows: DataFrame, suffix: str, *unchanged: str) -> DataFrame:
     return rows.toDF(*(name if name in unchanged else f"{name}_{suffix}" for name in rows.columns))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int) -> DataFrame:
+def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
+    """How many tasks to give work that is much heavier than the bytes of its input suggest."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = max(configured, spark.sparkContext.defaultParallelism)
+    return min(max(1, math.ceil(work / work_per_task)), most)
+
+
+def key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """For each join key its ``left_rows``, its ``right_rows`` and the ``pairs`` that they make."""
+    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+    sizes = sides.groupBy(*on).agg(
+        F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
+    )
+    return sizes.withColumn("pairs", F.col("left_rows").cast("double") * F.col("right_rows"))
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 2_048
+) -> DataFrame:
     """An inner equi-join in which crowded keys are cut into tiles that run as separate tasks.
 
     A key with thousands of rows on both sides is little input but a lot of work, so adaptive
     execution, which goes by bytes, would leave it to one task. Here each side of such a key is
-    hashed into slices of about ``tile_rows`` rows, and every two slices meet in one tile. Both
-    inputs are read twice and must share no column but ``on``.
+    hashed into slices of about ``tile_rows`` rows, and every two slices meet in one tile. The more
+    a joined row costs later on, the smaller the tiles should be. Both inputs are read twice and
+    must share no column but ``on``.
     """
-    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
-    crowded = materialize(
-        sides.groupBy(*on)
-        .agg(
-            F.ceil(F.count_if("_left") / tile_rows).alias("_left_slices"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_right_slices"),
-        )
-        .where(F.col("_left_slices") * F.col("_right_slices") > 1)
+    load = Observation()
+    work = F.col("pairs") + (F.col("left_rows") + F.col("right_rows")) * tile_rows
+    crowded, crowded_keys = materialize_counted(
+        key_sizes(left, right, on)
+        .observe(load, total(work).alias("work"))
+        .where(F.greatest("left_rows", "right_rows") > tile_rows)
     )
-    tile = [*on, "_left_slice", "_right_slice"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(left.sparkSession, load.get["work"], _TILES_PER_TASK * tile_rows**2)
+    if not crowded_keys:
+        return left.repartition(tasks, *on).join(right.repartition(tasks, *on), list(on))
 
     def slices(side: str) -> Column:
-        return F.coalesce(f"_{side}_slices", F.lit(1))
+        return F.greatest(F.ceil(F.col(f"{side}_rows") / tile_rows), F.lit(1))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         copies = rows.join(crowded, list(on), "left").select(
@@ -82,5 +104,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
         )
         return copies.repartition(tasks, *tile)
 
+    tile = [*on, "_left_slice", "_right_slice"]
     joined = tiled(left, "left", "right").join(tiled(right, "right", "left").hint("merge"), tile)
     return joined.drop("_left_slice", "_right_slice")

@@ -1,8 +1,8 @@
 """Scored pairs of records.
 
 Likely duplicates are searched among distinct names and only then spread to the records that bear
-them, and rejected pairs are counted by subtraction. ``all_pairs`` and ``best_matches`` alone look
-at unlikely pairs, because those are what they return.
+them, and rejected pairs are counted by subtraction. Only ``all_pairs`` forms the unlikely
+pairs, because those are what it returns.
 """
 
 from collections.abc import Sequence
@@ -16,22 +16,20 @@ from lakewarden.operators.matching.scoring import (
     AUTO_MERGE,
     STEWARD_REVIEW,
     MatchPolicy,
-    decision,
-    edit_rate_for_similarity,
     name_similarity,
-    with_distance,
+    similarity_budget,
     with_scores,
 )
-from lakewarden.operators.matching.search import close_names
-from lakewarden.operators.ordering import first_per_key
+from lakewarden.operators.matching.search import close_names, with_distance
 from lakewarden.sources.scratch import materialize
 
-_TILE_ROWS = 128
+# Tiles are small where every pair in them is scored.
+SCORED_TILE_ROWS = 128
 # Stands in for a null block in join keys. No normalised text looks like it.
 _NO_BLOCK = "?"
 
 
-def all_pairs(records: DataFrame, policy: MatchPolicy, tile_rows: int = _TILE_ROWS) -> DataFrame:
+def all_pairs(records: DataFrame, policy: MatchPolicy) -> DataFrame:
     """Every pair of records within a block, scored, with ``id_a`` below ``id_b``.
 
     The result grows with the square of a block's size; tiles spread that work evenly. Prefer
@@ -39,7 +37,7 @@ def all_pairs(records: DataFrame, policy: MatchPolicy, tile_rows: int = _TILE_RO
     """
     paired = materialize(records.dropna(subset=["id", "block"]))
     pairs = tiled_join(
-        suffixed(paired, "a", "block"), suffixed(paired, "b", "block"), ["block"], tile_rows
+        suffixed(paired, "a", "block"), suffixed(paired, "b", "block"), ["block"], SCORED_TILE_ROWS
     )
     return with_scores(with_distance(pairs.where(F.col("id_a") < F.col("id_b"))), policy)
 
@@ -50,18 +48,14 @@ def likely_name_pairs(records: DataFrame, policy: MatchPolicy, confidence: float
     A name also pairs with itself, which stands for the exact duplicates among its records.
     """
     names = records.dropna().select("block", "name").distinct()
-    close = close_names(
-        names,
-        policy.edit_rate(confidence, same_first_word=False),
-        policy.edit_rate(confidence, same_first_word=True),
-    )
+    close = close_names(names, policy.budget(confidence))
     scored = with_scores(close.unionByName(_self_pairs(names)), policy)
     return materialize(scored.where(F.col("match_confidence") >= confidence))
 
 
 def similar_name_pairs(names: DataFrame, min_similarity: float) -> DataFrame:
     """Like ``likely_name_pairs``, by ``name_similarity`` alone, for distinct non-empty names."""
-    close = close_names(names, edit_rate_for_similarity(min_similarity))
+    close = close_names(names, similarity_budget(min_similarity))
     scored = close.unionByName(_self_pairs(names)).withColumn("name_similarity", name_similarity())
     return materialize(scored.drop("distance"))
 
@@ -92,7 +86,7 @@ def _with_members(
         return [*shared, *(f"{name}_{side}" for name in per_side)]
 
     one_end = pairs.join(suffixed(members, "a", *shared), keys("a"))
-    return tiled_join(one_end, suffixed(members, "b", *shared), keys("b"), _TILE_ROWS)
+    return tiled_join(one_end, suffixed(members, "b", *shared), keys("b"))
 
 
 def count_pairs_by_block(records: DataFrame, name_pairs: DataFrame) -> DataFrame:
@@ -153,27 +147,6 @@ def duplicate_candidates_rate() -> Column:
     return F.coalesce(F.try_divide(_candidate_pairs(), F.col("pairs_compared")), F.lit(0.0))
 
 
-def best_matches(incoming: DataFrame, master: DataFrame, policy: MatchPolicy) -> DataFrame:
-    """Add to each incoming record, of unique id, the most confident master record of its block.
-
-    The best match is reported however weak it is, ties going to the least id, so no threshold can
-    narrow the search. Tiles share out the comparisons and reduce them before anything is shuffled.
-    """
-    incoming = materialize(incoming)
-    compared = tiled_join(
-        suffixed(incoming.dropna(), "a", "block"),
-        suffixed(materialize(master.dropna()), "b", "block"),
-        ["block"],
-        _TILE_ROWS,
-    )
-    scores = with_scores(with_distance(compared), policy).select(
-        F.col("id_a").alias("id"), F.col("id_b").alias("matched_id"), "match_confidence"
-    )
-    best = first_per_key(scores, ["id"], F.struct(-F.col("match_confidence"), "matched_id"))
-    matched = incoming.join(best, "id", "left")
-    return matched.withColumn("decision", decision(F.col("match_confidence"), policy))
-
-
 def cross_block_pairs(records: DataFrame, min_similarity: float) -> DataFrame:
     """All pairs of distinct records with similar names whose blocks differ or include a null.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import quotient_half_up
 from lakewarden.functions.text import first_word
+from lakewarden.operators.matching.search import EditBudget
 
 AUTO_MERGE = "AUTO_MERGE"
 STEWARD_REVIEW = "STEWARD_REVIEW"
@@ -36,23 +37,24 @@ class MatchPolicy:
             raise ValueError("name_weight must be above 0 and at most 1")
         if not self.review <= self.auto_merge <= 1:
             raise ValueError("The thresholds must satisfy review <= auto_merge <= 1")
-        if self.edit_rate(self.review, same_first_word=True) >= 1:
+        if self.budget(self.review).same_word_rate >= 1:
             raise ValueError("review must be above the confidence that equal first words give")
 
-    def edit_rate(self, confidence: float, *, same_first_word: bool) -> Fraction:
-        """The most edits per character with which a pair still reaches ``confidence``.
-
-        It is negative if not even equal names would.
-        """
+    def budget(self, confidence: float) -> EditBudget:
+        """The most edits with which a pair still reaches ``confidence``."""
         weight = round(self.name_weight * _POINTS)
-        bonus = (_POINTS - weight) * same_first_word
-        needed = (_points_reaching(confidence) - bonus - Fraction(1, 2)) * _POINTS / weight
-        return _edit_rate(math.ceil(needed))
+
+        def rate(bonus: int) -> Fraction:
+            needed = (_points_reaching(confidence) - bonus - Fraction(1, 2)) * _POINTS / weight
+            return _edit_rate(math.ceil(needed))
+
+        return EditBudget(rate(bonus=0), rate(bonus=_POINTS - weight))
 
 
-def edit_rate_for_similarity(similarity: float) -> Fraction:
-    """The most edits per character of the longer name that leave this rounded similarity."""
-    return _edit_rate(_points_reaching(similarity))
+def similarity_budget(similarity: float) -> EditBudget:
+    """The most edits that leave this rounded name similarity, whatever the first words."""
+    rate = _edit_rate(_points_reaching(similarity))
+    return EditBudget(rate, rate)
 
 
 def _points_reaching(score: float) -> int:
@@ -63,15 +65,6 @@ def _edit_rate(similarity_points: int) -> Fraction:
     return 1 - (similarity_points - Fraction(1, 2)) / _POINTS
 
 
-def with_distance(pairs: DataFrame, most_edits: Column | None = None) -> DataFrame:
-    """Add the Levenshtein ``distance`` of ``name_a`` and ``name_b``; -1 beyond ``most_edits``."""
-    limit = [] if most_edits is None else [most_edits.cast("int")]
-    distance = F.call_function("levenshtein", F.col("name_a"), F.col("name_b"), *limit)
-    # Behind a generator the distance is computed once; as a plain column, the optimizer would
-    # copy it into every filter that depends on it.
-    return pairs.select("*", F.explode(F.array(distance)).alias("distance"))
-
-
 def _similarity_points() -> Column:
     longer = F.greatest(F.length("name_a"), F.length("name_b")).cast("long")
     return quotient_half_up((longer - F.col("distance")) * _POINTS, F.greatest(longer, F.lit(1)))

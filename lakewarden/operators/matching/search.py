@@ -8,74 +8,94 @@ compared. Nothing is sampled or capped, and no pair is missed.
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewarden.functions.numbers import quotient
+from lakewarden.functions.numbers import quotient, total
+from lakewarden.functions.structures import all_of
 from lakewarden.functions.text import first_word
-from lakewarden.operators.joins import suffixed, tiled_join
-from lakewarden.operators.matching.scoring import with_distance
-from lakewarden.sources.scratch import materialize
+from lakewarden.operators.joins import suffixed, task_count, tiled_join
+from lakewarden.session import concurrently
+from lakewarden.sources.scratch import materialize, materialize_counted
 
 # Up to this many names, screening a block by length and letters costs less than indexing it.
 SMALL_BLOCK_NAMES = 512
 
-_TILE_ROWS = 4_096
+_NAMES_PER_TASK = 2_000
 # Chunks from this one on share a place in the index, so that work stays linear in name length.
 _LAST_PLACE = 8
 
 
+@dataclass(frozen=True)
+class EditBudget:
+    """The edits allowed per character of the longer name; a negative rate allows no pair at all.
+
+    ``same_word_rate``, which is never the lower, applies to names with equal first words.
+    """
+
+    rate: Fraction
+    same_word_rate: Fraction
+
+
 def close_names(
-    names: DataFrame,
-    edit_rate: Fraction,
-    same_word_edit_rate: Fraction | None = None,
-    small_block_names: int = SMALL_BLOCK_NAMES,
+    names: DataFrame, budget: EditBudget, small_block_names: int = SMALL_BLOCK_NAMES
 ) -> DataFrame:
-    """Each unordered pair of different, close names of a block, once.
+    """Each unordered pair of a block's different names that lies within the budget, once.
 
-    ``names`` holds distinct, non-null ``(block, name)`` rows. Two names are close if their
-    distance is at most ``edit_rate`` times the longer length, or ``same_word_edit_rate`` times
-    that length if their first words are equal. Returns ``(block, name_a, name_b, distance)``.
+    Takes distinct, non-null ``(block, name)`` rows; returns ``(block, name_a, name_b, distance)``.
     """
-    word_rate = max(edit_rate, edit_rate if same_word_edit_rate is None else same_word_edit_rate)
-    name = F.col("name")
-    described = materialize(
-        names.select(
-            "block",
-            "name",
-            first_word(name).alias("word"),
-            F.length(name).cast("long").alias("length"),
-            _letter_pairs(name).alias("letters"),
-            F.xxhash64("block", "name").alias("tag"),
-        )
-    )
-    large_blocks = materialize(
-        described.groupBy("block").count().where(F.col("count") > small_block_names).drop("count")
+    described = materialize(with_outline(names).withColumn("tag", F.xxhash64("block", "name")))
+    large_blocks, any_large = materialize_counted(
+        described.groupBy("block").count().where(F.col("count") > small_block_names)
     )
-    small = described.join(large_blocks, "block", "left_anti")
+    small = described.join(large_blocks, "block", "left_anti") if any_large else described
     candidates = suffixed(small, "a", "block").join(suffixed(small, "b", "block"), "block")
-    if not large_blocks.isEmpty():
-        large = described.join(large_blocks, "block", "left_semi")
-        candidates = candidates.unionByName(_indexed_candidates(large, edit_rate, word_rate))
+    if any_large:
+        names_to_index = large_blocks.agg(total("count")).first()[0]
+        tasks = task_count(names.sparkSession, names_to_index, _NAMES_PER_TASK)
+        large = described.join(large_blocks, "block", "left_semi").repartition(tasks, "tag")
+        candidates = candidates.unionByName(_indexed_candidates(large, budget))
 
-    budget = F.when(F.col("word_a") == F.col("word_b"), _edits("length_a", word_rate)).otherwise(
-        _edits("length_a", edit_rate)
-    )
     longer_first = F.struct("length_a", "tag_a", "name_a") > F.struct("length_b", "tag_b", "name_b")
-    return (
-        with_distance(candidates.where(_may_be_within(budget) & longer_first), budget)
-        .where(F.col("distance") >= 0)
-        .select("block", "name_a", "name_b", "distance")
+    close = within_budget(candidates, budget, longer_first)
+    return close.select("block", "name_a", "name_b", "distance")
+
+
+def with_outline(named: DataFrame) -> DataFrame:
+    """Add what ``within_budget`` needs to know about each ``name`` to turn most pairs down."""
+    name = F.col("name")
+    return named.withColumns(
+        {"word": first_word(name), "length": F.length(name).cast("long"), "letters": _letters(name)}
     )
 
 
-def _edits(length: str, rate: Fraction) -> Column:
-    return quotient(F.col(length) * rate.numerator, rate.denominator)
+def within_budget(pairs: DataFrame, budget: EditBudget, *conditions: Column) -> DataFrame:
+    """The pairs of outlined names that meet budget and conditions, with their ``distance``."""
+    longer = F.greatest("length_a", "length_b")
+    most_edits = F.when(
+        F.col("word_a") == F.col("word_b"), _edits(longer, budget.same_word_rate)
+    ).otherwise(_edits(longer, budget.rate))
+    screened = pairs.where(all_of([_may_be_within(most_edits), *conditions]))
+    return with_distance(screened, most_edits).where(F.col("distance") >= 0)
+
+
+def with_distance(pairs: DataFrame, most_edits: Column | None = None) -> DataFrame:
+    """Add the Levenshtein ``distance`` of ``name_a`` and ``name_b``; -1 beyond ``most_edits``."""
+    limit = [] if most_edits is None else [most_edits.cast("int")]
+    distance = F.call_function("levenshtein", F.col("name_a"), F.col("name_b"), *limit)
+    # Behind a generator the distance is computed once; as a plain column, the optimizer would
+    # copy it into every filter that depends on it.
+    return pairs.select("*", F.explode(F.array(distance)).alias("distance"))
+
+
+def _edits(length: Column, rate: Fraction) -> Column:
+    return quotient(length * rate.numerator, rate.denominator)
 
 
-def _letter_pairs(name: Column) -> Column:
+def _letters(name: Column) -> Column:
     """The pairs of neighbouring characters in a name, hashed to 64 bits."""
 
     def add(bits: Column, start: Column) -> Column:
@@ -85,8 +105,8 @@ def _letter_pairs(name: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(name)), F.lit(0).cast("long"), add)
 
 
-def _may_be_within(budget: Column) -> Column:
-    """A test of a few machine instructions that never turns down a pair within the budget.
+def _may_be_within(edits: Column) -> Column:
+    """A test of a few machine instructions that never turns down a pair within so many edits.
 
     One edit changes the length by at most one and destroys at most two pairs of characters.
     """
@@ -94,40 +114,40 @@ def _may_be_within(budget: Column) -> Column:
     def lost(side: str, other: str) -> Column:
         return F.bit_count(F.col(f"letters_{side}").bitwiseAND(F.bitwise_not(f"letters_{other}")))
 
-    shorter_by = F.col("length_a") - F.col("length_b")
     most_lost = F.greatest(lost("a", "b"), lost("b", "a"))
-    return (shorter_by >= 0) & (shorter_by <= budget) & (most_lost <= budget * 2)
+    return (F.abs(F.col("length_a") - F.col("length_b")) <= edits) & (most_lost <= edits * 2)
 
 
-def _indexed_candidates(names: DataFrame, edit_rate: Fraction, word_rate: Fraction) -> DataFrame:
+def _indexed_candidates(names: DataFrame, budget: EditBudget) -> DataFrame:
     """The pairs that meet in the chunk index. Only fixed-width rows pass through the index."""
-    indexes = [_ChunkIndex(("block",), edit_rate)] if edit_rate > 0 else []
-    if word_rate > edit_rate:
-        indexes.append(_ChunkIndex(("block", "word"), word_rate))
+    indexes = [_ChunkIndex(("block",), budget.rate)] if budget.rate > 0 else []
+    if budget.same_word_rate > budget.rate:
+        indexes.append(_ChunkIndex(("block", "word"), budget.same_word_rate))
+    outline = ("tag", "length", "letters")
 
     def entries(make: Callable[[_ChunkIndex], Column]) -> Column:
         return F.concat(*map(make, indexes))
 
-    screened = ("tag", "length", "letters")
-    chunks = names.select(*screened, F.inline(entries(_ChunkIndex.chunks)))
-    frequencies = materialize(chunks.groupBy("signature").count().where(F.col("count") > 1))
-    rarest_first = Window.partitionBy(*screened, "scope").orderBy("count", "signature")
-    indexed = materialize(
-        chunks.join(frequencies, "signature", "left")
-        .withColumn("rarity", F.row_number().over(rarest_first))
-        .where(F.col("rarity") <= F.col("budget") + 1)
-        .select(*screened, "budget", "signature")
-    )
-    probes = names.select(*screened, F.explode(entries(_ChunkIndex.probes)).alias("signature"))
-    probes = materialize(probes)
-    met = tiled_join(
-        suffixed(indexed, "a", "signature"),
-        suffixed(probes, "b", "signature"),
-        ["signature"],
-        _TILE_ROWS,
-    )
+    def rarest_chunks() -> DataFrame:
+        chunks = names.select(*outline, F.inline(entries(_ChunkIndex.chunks)))
+        shared = materialize(chunks.groupBy("signature").count().where(F.col("count") > 1))
+        rarest_first = Window.partitionBy(*outline, "scope").orderBy("count", "signature")
+        return materialize(
+            chunks.join(shared, "signature", "left")
+            .withColumn("rarity", F.row_number().over(rarest_first))
+            .where(F.col("rarity") <= F.col("edits") + 1)
+            .select(*outline, "edits", "signature")
+        )
+
+    def all_probes() -> DataFrame:
+        signature = F.explode(entries(_ChunkIndex.probes)).alias("signature")
+        return materialize(names.select(*outline, signature))
+
+    indexed, probes = concurrently(names.sparkSession, rarest_chunks, all_probes)
+    longer, shorter = suffixed(indexed, "a", "signature"), suffixed(probes, "b", "signature")
     return (
-        met.where(_may_be_within(F.col("budget_a")))
+        tiled_join(longer, shorter, ["signature"])
+        .where((F.col("length_a") >= F.col("length_b")) & _may_be_within(F.col("edits_a")))
         .select("tag_a", "tag_b")
         .distinct()
         .join(suffixed(names, "a", "block"), "tag_a")
@@ -151,7 +171,7 @@ class _ChunkIndex:
             place = F.least(number, F.lit(_LAST_PLACE))
             return F.struct(
                 F.lit(len(self._scope)).alias("scope"),
-                _edits("length", self._rate).alias("budget"),
+                _edits(F.col("length"), self._rate).alias("edits"),
                 self._signature(place, number * self._size).alias("signature"),
             )
 
@@ -159,7 +179,7 @@ class _ChunkIndex:
 
     def probes(self) -> Column:
         """Every piece of a name that could be an unchanged chunk of a longer, close name."""
-        most_edits = _edits("length", self._rate / (1 - self._rate))
+        most_edits = _edits(F.col("length"), self._rate / (1 - self._rate))
         last_start = F.col("length") - 1
 
         def pieces(place: Column) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import reaches
 from lakewarden.operators.joins import suffixed
-from lakewarden.operators.matching.scoring import MatchPolicy, with_distance, with_scores
+from lakewarden.operators.matching.scoring import MatchPolicy, with_scores
+from lakewarden.operators.matching.search import with_distance
 from lakewarden.operators.ordering import last_per_key
 from lakewarden.sources.scratch import materialize
 

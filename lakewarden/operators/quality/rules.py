@@ -1,4 +1,4 @@
-"""Named row conditions, and splitting a table by them. Nothing here shuffles."""
+"""Named row conditions, and splitting a table by them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.functions.structures import all_of, names_where, no_names
+from lakewarden.functions.structures import all_of, no_names
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,7 +65,7 @@ def flag_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add one flag per applicable rule, ``dq_pass``, and ``failed_rules`` in rule order."""
     rules = applicable(rows, rules)
     flags = {rule.name: F.col(rule.name) for rule in rules}
-    broken = names_where({name: ~flag for name, flag in flags.items()})
+    broken = F.array_compact(F.array(*(F.when(~flag, name) for name, flag in flags.items())))
     clean = all_of(flags.values())
     return rows.withColumns({rule.name: rule.holds for rule in rules}).withColumns(
         {"dq_pass": clean, "failed_rules": F.when(clean, no_names()).otherwise(broken)}
@@ -83,8 +83,12 @@ def passing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def failing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The other rows, with their flags and ``failed_rules``: the contents of a quarantine."""
-    return flag_rows(rows, rules).where(~F.col("dq_pass")).drop("dq_pass")
+    """The other rows, with their flags and ``failed_rules``: the contents of a quarantine.
+
+    They are gathered into evenly filled partitions, as each input partition has only a few.
+    """
+    failing = rows.where(~passes(rows, rules)).hint("rebalance")
+    return flag_rows(failing, rules).drop("dq_pass")
 
 
 def failure_combinations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -23,7 +23,7 @@ from lakewarden.session import concurrently
 from lakewarden.sources.database import DatabaseTable
 from lakewarden.sources.feeds import Delivery, FeedLayout, FeedSource, read_feed
 from lakewarden.sources.files import one_row
-from lakewarden.sources.scratch import materialize, scratch_scope
+from lakewarden.sources.scratch import materialize, materialize_counted, scratch_scope
 from lakewarden.sources.tables import StagedWrite, publish
 
 log = logging.getLogger(__name__)
@@ -36,12 +36,16 @@ _STALE_MESSAGE = "STALE_RUN: the run is older than a current version of the dime
 
 @scratch_scope()
 def run_dimension_flow(
-    store: DimensionStore, source: FeedSource, layout: FeedLayout, run: RunContext
+    store: DimensionStore,
+    source: FeedSource,
+    layout: FeedLayout,
+    run: RunContext,
+    strict: bool = False,
 ) -> DataFrame:
     """Process every run of a feed, and return one row per run with its outcome.
 
     A refused run is closed as ``FAILED`` and does not hold up the others. An error closes all the
-    feed's runs that way and is raised.
+    feed's runs that way and is raised; with ``strict``, a failed check is such an error.
     """
     runs = one_row(store.spark, run_id=run.run_id, run_at=run.time)
     try:
@@ -51,7 +55,7 @@ def run_dimension_flow(
         store.runs.replace(opened, run.step("open"))
         stage_delivery(store, delivery, run)
         staged = store.staging.read().join(runs, "run_id", "left_semi")
-        verdicts = check_staged_runs(store, staged, run)
+        verdicts = check_staged_runs(store, staged, run, strict)
         changes = apply_runs(store, staged, accepted(verdicts), run)
         store.run_outcomes.replace(_outcomes(verdicts, changes), run)
     except Exception as error:
@@ -113,26 +117,28 @@ def stage_delivery(store: DimensionStore, delivery: Delivery, run: RunContext) -
 
 
 def append_runs_to_database(staged: DataFrame, table: DatabaseTable) -> None:
-    """Append staged rows to a database table, one run after the other in the order of their times.
-
-    Rows go out as tasks finish, so this is not idempotent: a task that is run again after it has
-    committed repeats its rows, and the feed's uniqueness check then refuses that run.
-    """
-    table.append(staged.where(F.lit(False)))
+    """Append staged rows to a database table, one whole run after the other, oldest first."""
+    table.create_if_absent(staged.schema)
     for run in runs_of(staged).orderBy("run_at", "run_id").toLocalIterator():
-        table.append(staged.where(F.col("run_id") == run.run_id))
+        table.append(staged.where(F.col("run_id") == run.run_id), run.incoming_rows)
 
 
-def check_staged_runs(store: DimensionStore, staged: DataFrame, run: RunContext) -> DataFrame:
-    """Check each staged run and return its verdict. The results are recorded whatever they are."""
+def check_staged_runs(
+    store: DimensionStore, staged: DataFrame, run: RunContext, strict: bool = False
+) -> DataFrame:
+    """Check each staged run, record the results and return the runs' verdicts.
+
+    With ``strict``, a run that fails a check raises its error message once that is recorded.
+    """
     checked = feed_checks.check_runs(staged, store.spec)
     verdicts = materialize(
         feed_checks.gate_runs(checked, store.dimension.read(), store.headers.read(), store.spec)
     )
+    results = feed_checks.check_results(verdicts).withColumn("checked_at", run.time)
     last_id = greatest_id(store.checks.read(), "dq_id")
-    results = feed_checks.check_results(verdicts)
-    numbered = number_rows(results, ["run_id", "rule_name"], "dq_id", after=last_id)
-    store.checks.append(numbered.select("dq_id", *results.columns, run.time.alias("checked_at")), run)
+    store.checks.append(number_rows(results, ["run_id", "rule_name"], "dq_id", last_id), run)
+    if strict:
+        feed_checks.assert_checks_passed(verdicts)
     return verdicts
 
 
@@ -159,8 +165,8 @@ def prepare_apply(
     spec = store.spec
     dimension, headers, ledger = store.dimension.read(), store.headers.read(), store.changes.read()
     unregistered = runs.join(spec.own_headers(headers), "run_id", "left_anti")
-    runs = materialize(unregistered.select("run_id", "run_at"))
-    if runs.isEmpty():
+    runs, run_count = materialize_counted(unregistered.select("run_id", "run_at"))
+    if not run_count:
         return PreparedApply(ledger.where(F.lit(False)), [])
 
     changes = merge.classify_changes(staged, runs, dimension, spec)

@@ -44,10 +44,10 @@ def staging_database_append(spark: SparkSession, data_dir: str) -> DataFrame:
     embedded one, which lives inside the application and which no other process can see.
     """
     staged = Dataset(spark, data_dir)["zone_staging"]
-    table = DatabaseTable(_staging_url(spark), f"zone_staging_{uuid.uuid4().hex[:12]}")
+    table = DatabaseTable(spark, _staging_url(spark), f"zone_staging_{uuid.uuid4().hex[:12]}")
     dimension_flow.append_runs_to_database(staged, table)
     return (
-        table.read(spark, split_by=ZONE.key)
+        table.read(split_by=ZONE.key)
         .groupBy("run_id")
         .agg(
             F.count("*").alias("staged_rows"),
@@ -176,7 +176,7 @@ def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_approve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension's approval state after the requested approvals."""
-    return _dimension_after(Dataset(spark, data_dir), APPROVE).select(
+    return _dimension_after(Dataset(spark, data_dir), APPROVE, "dimension", "headers").select(
         "zone_sk",
         ZONE.key,
         *_VALIDITY,
@@ -189,13 +189,13 @@ def version_approve_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension after the requested rollbacks."""
-    return _dimension_after(Dataset(spark, data_dir), ROLLBACK).select(
+    return _dimension_after(Dataset(spark, data_dir), ROLLBACK, *_STATE).select(
         "zone_sk", ZONE.key, *ATTRIBUTES, *_VALIDITY, "approval_status", "source_run_id"
     )
 
 
-def _dimension_after(data: Dataset, action_type: str) -> DataFrame:
-    store = data.new_store(*_STATE)
+def _dimension_after(data: Dataset, action_type: str, *stored: str) -> DataFrame:
+    store = data.new_store(*stored)
     requests = data["steward_actions"].where(F.col("action_type") == action_type)
     process_requests(store, requests, RunContext(action_type.lower()))
     return store.dimension.read()

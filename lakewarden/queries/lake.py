@@ -28,7 +28,8 @@ _NEWLY_ACCEPTED_RATE_CODE = 99
 
 def validate_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated table that the validate job makes of the raw trips."""
-    return _validated_lake(Dataset(spark, data_dir), "trips").validated.read()
+    data = Dataset(spark, data_dir)
+    return _validated_lake(data, "trips", data.lookup_csv).validated.read()
 
 
 def validate_green_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +38,16 @@ def validate_green_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.validated.read().drop("source_system", "ingested_at")
 
 
-def _validated_lake(data: Dataset, feed: str) -> Lake:
+def _validated_lake(data: Dataset, feed: str, lookup_csv: str | None = None) -> Lake:
     lake = data.new_lake()
-    ingest.validate_trips(data.path(feed), data.lookup_csv, lake.validated, RunContext("validate"))
+    ingest.validate_trips(data.path(feed), lookup_csv, lake.validated, RunContext("validate"))
     return lake
 
 
 def enrich_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table that the enrich job makes of the validated table and a CSV lookup."""
     data = Dataset(spark, data_dir)
-    lake = _validated_lake(data, "trips")
+    lake = _validated_lake(data, "trips", data.lookup_csv)
     ingest.enrich_trips(lake.validated, data.lookup_csv, lake.curated, RunContext("enrich"))
     return lake.curated.read().select(*ENRICHED_COLUMNS, "governance_zone", "curated_at")
 

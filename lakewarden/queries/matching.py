@@ -13,6 +13,7 @@ from lakewarden.models.match_weights import estimate_match_weights
 from lakewarden.operators.matching import pairs
 from lakewarden.operators.matching.clusters import merge_clusters
 from lakewarden.operators.matching.golden import crosswalk, with_member_counts
+from lakewarden.operators.matching.nearest import best_matches
 from lakewarden.operators.matching.scoring import MatchPolicy
 from lakewarden.operators.matching.verdicts import standing_verdicts, sweep_thresholds
 from lakewarden.plans import matching
@@ -79,7 +80,7 @@ def incoming_zone_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     unknown = zones.with_match_keys(zones.unknown_staged_zones(data["zone_staging"], data["zones"]))
     golden = zones.match_records(zones.golden_records(data.keyed_zones()))
-    matched = pairs.best_matches(zones.match_records(unknown, "location_id"), golden, _POLICY)
+    matched = best_matches(zones.match_records(unknown, "location_id"), golden, _POLICY)
     names = {"id": "location_id", "block": "borough_norm", "name": "zone_norm"}
     return matched.withColumnsRenamed(names)
 

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lakewarden.errors import LakewardenError
 from lakewarden.sources.filesystem import TemporaryFolder
@@ -62,3 +63,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, together with the number of rows, which costs no further job."""
+    counter = Observation()
+    stored = materialize(rows.observe(counter, F.count("*").alias("rows")))
+    return stored, counter.get["rows"]

@@ -40,7 +40,7 @@ def curate_trips(
         enriched = trips.stamp_curated(trips.enrich(validated, lookup), run)
         rules = trips.quality_rules(enriched)
         clean = trips.grouped_by_day(passing_rows(enriched, rules))
-        unclean = failing_rows(enriched, rules).hint("rebalance")
+        unclean = failing_rows(enriched, rules)
         writes = concurrently(
             batch.sparkSession,
             lambda: lake.curated.stage_append(clean, run),

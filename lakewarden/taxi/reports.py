@@ -128,8 +128,9 @@ def reattributed_trips(validated: DataFrame, before: DataFrame, after: DataFrame
     Only the zones with a changed interval, and their trips, are looked at.
     """
     columns = [ZONE.key, ZONE.surrogate_key, "effective_from", "effective_to"]
-    before, after = before.select(columns), after.select(columns)
-    changed_zones = materialize(after.subtract(before).select(ZONE.key).distinct())
+    before, after = before.select(columns), materialize(after.select(columns))
+    in_one_state = before.union(after).groupBy(columns).count().where(F.col("count") == 1)
+    changed_zones = materialize(in_one_state.select(ZONE.key).distinct())
 
     def timeline_of(dimension: DataFrame) -> Timeline:
         versions = dimension.join(changed_zones, ZONE.key, "left_semi")
