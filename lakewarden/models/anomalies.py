@@ -87,19 +87,22 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     """Add to validated trips an ``anomaly_score`` and the ``unusual_aspect`` that adds most to it.
 
     Scores are bits of surprise beyond the average trip's: 10 is a thousand times rarer than usual.
-    ``aspect_score`` is the named aspect's part.
+    ``aspect_score`` is the named aspect's part. A missing value is no evidence either way.
     """
     rows = _binned(trips)
     cells = [F.struct(F.lit(n).alias("_aspect"), *aspect.cell) for n, aspect in enumerate(_ASPECTS)]
     count = F.col("count")
     context, whole = Window.partitionBy("_aspect", "_context"), Window.partitionBy("_aspect")
+    # A bin borrows from its neighbours, or a value just beyond a full bin's edge would look rare.
+    smoothed = (count + F.sum(count).over(context.orderBy("_bin").rangeBetween(-1, 1))) / 4
     aspect_mean = F.sum(count * F.col("bits")).over(whole) / F.sum(count).over(whole)
     # With 50 bins per column and three columns per aspect, this table's size is fixed.
     surprises = materialize(
         rows.select(F.inline(F.array(*cells)))
+        .where(F.col("_bin") != _NULL_BIN)
         .groupBy("_aspect", "_context", "_bin")
         .count()
-        .withColumn("bits", F.log2((F.sum(count).over(context) + _UNSEEN_TRIPS) / count))
+        .withColumn("bits", F.log2((F.sum(count).over(context) + _UNSEEN_TRIPS) / smoothed))
         .withColumn("bits", F.round(F.col("bits") - aspect_mean, 6))
     )
     for number, aspect in enumerate(_ASPECTS):
@@ -108,7 +111,7 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
         rows = rows.select("*", *aspect.cell).join(F.broadcast(own), ["_context", "_bin"], "left")
         rows = rows.drop("_context", "_bin")
 
-    scores = {aspect.name: F.col(aspect.name) for aspect in _ASPECTS}
+    scores = {aspect.name: F.zeroifnull(aspect.name) for aspect in _ASPECTS}
     top = F.greatest(*scores.values())
     leaders = (F.when(score == top, name) for name, score in scores.items())
     return rows.select(

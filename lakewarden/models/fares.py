@@ -24,11 +24,11 @@ MODEL_SCHEMA = (
 _TARIFFS = range(7)
 _MOST_MILES = 200
 _MOST_MINUTES = 360
-_ONE_CENT = 0.01
+_SMALLEST_VALUE = 0.01
 # The relative error beyond which a trip loses influence, narrowed from one pass to the next.
-_TOLERANCES = (2.0, 0.5, 0.2, 0.1)
-# A tariff's line is pulled toward that of all trips as if by this many average trips.
-_POOLED_TRIPS = 0.05
+_TOLERANCES = (1.0, 0.4, 0.2, 0.1)
+# A tariff with fewer trips than this takes the line of all trips together.
+_FEWEST_TRIPS = 10
 
 
 def with_usable_fare(validated: DataFrame) -> DataFrame:
@@ -56,10 +56,18 @@ def train_fare_model(trips: DataFrame) -> DataFrame:
     examples = materialize(
         trips.withColumns(_inputs()).select("tariff", "miles", "minutes", "fare_amount")
     )
-    fares = examples.agg(F.percentile_approx("fare_amount", [0.001, 0.5])).first()[0]
-    least_fare, typical_fare = (max(fare, _ONE_CENT) for fare in fares or (0, 0))
+    least_fare, typical_fare, typical_miles, typical_minutes = (
+        max(value or 0, _SMALLEST_VALUE)
+        for value in examples.agg(
+            F.percentile_approx("fare_amount", 0.001),
+            *(F.percentile_approx(name, 0.5) for name in ("fare_amount", "miles", "minutes")),
+        ).first()
+    )
 
-    lines = np.tile([typical_fare, 0.0, 0.0], (len(_TARIFFS), 1))
+    # The first guess splits the typical fare in three. From a flat line, trips with a far too
+    # long distance would look right and keep the line flat.
+    first_guess = typical_fare / 3 / np.array([1, typical_miles, typical_minutes])
+    lines = np.tile(first_guess, (len(_TARIFFS), 1))
     for tolerance in _TOLERANCES:
         moments = _weighted_moments(examples.dropna(), lines, least_fare, tolerance)
         lines = np.array([_solve(matrix, True, True, typical_fare) for matrix in moments])
@@ -79,21 +87,22 @@ def _weighted_moments(
     """Per tariff, the weighted sums of products of 1, miles, minutes and fare."""
     terms = [F.lit(1.0), F.col("miles"), F.col("minutes"), F.col("fare_amount")]
     prices = [F.get(F.lit(column.tolist()), "tariff") for column in lines.T]
-    expected = F.greatest(sum(price * term for price, term in zip(prices, terms)), F.lit(least_fare))
+    metered = sum(price * term for price, term in zip(prices, terms))
     error, allowed = F.col("fare_amount") - F.col("expected"), F.col("expected") * tolerance
     cells = list(combinations_with_replacement(range(len(terms)), 2))
     one_row_per_tariff = (
-        examples.withColumn("expected", expected)
+        examples.withColumn("expected", F.greatest(metered, F.lit(least_fare)))
         .withColumn("weight", 1 / (allowed * allowed + error * error))
         .groupBy("tariff")
         .agg(F.count("*"), *(F.sum(F.col("weight") * terms[i] * terms[j]) for i, j in cells))
     )
-    moments, trips = np.zeros((len(_TARIFFS), len(terms), len(terms))), 0
+    moments, trips = np.zeros((len(_TARIFFS), len(terms), len(terms))), np.zeros(len(_TARIFFS))
     for tariff, count, *sums in one_row_per_tariff.collect():
-        trips += count
+        trips[tariff] = count
         for (i, j), value in zip(cells, sums):
             moments[tariff, i, j] = moments[tariff, j, i] = value
-    return moments + moments.sum(axis=0) * _POOLED_TRIPS / max(trips, 1)
+    moments[trips < _FEWEST_TRIPS] = moments.sum(axis=0)
+    return moments
 
 
 def _solve(moments: np.ndarray, has_miles: bool, has_minutes: bool, default: float) -> list[float]:
@@ -111,8 +120,9 @@ def check_fares(trips: DataFrame, model: DataFrame, factor: float = 3.0) -> Data
     inputs = trips.withColumns(_inputs()).withColumns(
         {"has_miles": F.isnotnull("miles"), "has_minutes": F.isnotnull("minutes")}
     )
-    charges = [F.zeroifnull(F.col(f"per_{unit}") * F.col(f"{unit}s")) for unit in ("mile", "minute")]
-    expected = F.greatest(sum(charges, F.col("base")), "least_fare")
+    for_distance = F.col("per_mile") * F.zeroifnull("miles")
+    for_time = F.col("per_minute") * F.zeroifnull("minutes")
+    expected = F.greatest(F.col("base") + for_distance + for_time, "least_fare")
     fare = F.col("fare_amount")
     is_suspect = (fare > F.col("expected_fare") * factor) | (fare < F.col("expected_fare") / factor)
     return (

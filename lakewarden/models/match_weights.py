@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import pairs_among
-from lakewarden.operators.joins import suffixed
-from lakewarden.operators.matching.pairs import similar_name_pairs
+from lakewarden.operators.matching.pairs import pairs_between_groups, similar_name_pairs
+from lakewarden.session import concurrently
 from lakewarden.sources.files import literal_rows
 from lakewarden.sources.scratch import materialize
 
@@ -26,35 +26,60 @@ _NAME_BANDS = (0.8, 0.9, 1.0)
 _NAME_LEVELS = ("below 0.8", "from 0.8", "from 0.9", "equal")
 _FIELD_LEVELS = ("different", "equal")
 
-# Where the estimation starts for duplicates, look-alikes and unrelated pairs.
-_START_SHARES = (0.01, 0.01, 0.98)
-_START_NAME_LEVELS = ((0.05, 0.15, 0.3, 0.5), (0.3, 0.4, 0.29, 0.01), (0.997, 0.001, 0.001, 0.001))
-_START_FIELD_LEVELS = ((0.1, 0.9), (0.5, 0.5), (0.9, 0.1))
-_ITERATIONS = 500
-# The starting values count as this many pairs, which keeps every probability above 0.
-_PRIOR_PAIRS = 2.0
+# First guesses of the levels' probabilities, one row per kind of pair.
+_DUPLICATES, _LOOK_ALIKES, _UNRELATED = range(3)
+_GUESSED_SHARES = (0.01, 0.01, 0.98)
+_GUESSED_NAME = ((0.05, 0.15, 0.3, 0.5), (0.3, 0.4, 0.29, 0.01), (0.997, 0.001, 0.001, 0.001))
+_GUESSED_FIELD = ((0.1, 0.9), (0.1, 0.9), (0.9, 0.1))
+_GUESSED_DISTINGUISHING_FIELD = ((0.1, 0.9), (0.9, 0.1), (0.5, 0.5))
+# The guesses count as this many pairs, which keeps every probability above 0.
+_GUESSED_PAIRS = 2.0
+# Among duplicates they keep this share as well. Any field can be mistyped, and left to itself the
+# estimation would hand all such pairs to the look-alikes and make a single difference decisive.
+_MISTYPED_SHARE = 0.5
+_ITERATIONS = 300
+
+_REPORT_SCHEMA = (
+    "field string, agreement string, pairs long, m_probability double, u_probability double, "
+    "match_weight double, duplicate_share double, auto_merge_threshold double, "
+    "review_threshold double"
+)
 
 
 @dataclass(frozen=True, eq=False)
-class MatchWeights:
-    """Per field and level of agreement, its probability among duplicates and among other pairs.
+class FieldWeights:
+    """By level of agreement: the pairs seen, and the probability among duplicates and others."""
 
-    A pair's weight is the sum of ``log2(m / u)`` over its fields, of which the name is the first.
-    """
+    pairs: np.ndarray
+    m: np.ndarray
+    u: np.ndarray
+
+    @property
+    def weights(self) -> np.ndarray:
+        """The evidence for a duplicate that each level gives, in bits."""
+        return np.log2(self.m / self.u)
+
+
+@dataclass(frozen=True, eq=False)
+class MatchWeights:
+    """The fields' weights, the name's first, and the thresholds for the sum of a pair's weights."""
 
-    fields: Sequence[str]
-    pairs: Sequence[np.ndarray]
-    m: Sequence[np.ndarray]
-    u: Sequence[np.ndarray]
+    fields: Mapping[str, FieldWeights]
     duplicate_share: float
     auto_merge_threshold: float
     review_threshold: float
 
-    def weigh(self, name_similarity: Column, equal: Mapping[str, Column]) -> Column:
-        """The weight of a pair, from its names' similarity and which other fields are equal."""
-        levels = [_name_level(name_similarity), *(_count_of(equal[f]) for f in self.fields[1:])]
-        weights = (F.lit(np.log2(m / u).tolist()) for m, u in zip(self.m, self.u))
-        return sum(F.get(weight, level) for weight, level in zip(weights, levels))
+    def pair_weight(self) -> Column:
+        """The weight of a pair that has ``name_similarity``, ``<field>_a`` and ``<field>_b``."""
+
+        def level(field: str) -> Column:
+            if field == "name":
+                return _name_level()
+            return _one_if(F.col(f"{field}_a") == F.col(f"{field}_b"))
+
+        return sum(
+            F.get(F.lit(own.weights.tolist()), level(field)) for field, own in self.fields.items()
+        )
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
         """One row per field and level, each with the estimated share and both thresholds."""
@@ -62,65 +87,48 @@ class MatchWeights:
             {
                 "field": field,
                 "agreement": label,
-                "pairs": int(self.pairs[index][level]),
-                "m_probability": self.m[index][level],
-                "u_probability": self.u[index][level],
-                "match_weight": np.log2(self.m[index][level] / self.u[index][level]),
+                "pairs": int(own.pairs[level]),
+                "m_probability": own.m[level],
+                "u_probability": own.u[level],
+                "match_weight": own.weights[level],
                 "duplicate_share": self.duplicate_share,
                 "auto_merge_threshold": self.auto_merge_threshold,
                 "review_threshold": self.review_threshold,
             }
-            for index, field in enumerate(self.fields)
-            for level, label in enumerate(_FIELD_LEVELS if index else _NAME_LEVELS)
+            for field, own in self.fields.items()
+            for level, label in enumerate(_NAME_LEVELS if field == "name" else _FIELD_LEVELS)
         ]
-        numbers = ", ".join(f"{name} double" for name in list(records[0])[3:])
-        return literal_rows(spark, records, f"field string, agreement string, pairs long, {numbers}")
+        return literal_rows(spark, records, _REPORT_SCHEMA)
 
 
-def _count_of(condition: Column) -> Column:
+def _one_if(condition: Column) -> Column:
     return condition.eqNullSafe(True).cast("int")
 
 
-def _name_level(similarity: Column) -> Column:
-    return sum(_count_of(similarity >= band) for band in _NAME_BANDS)
+def _name_level() -> Column:
+    return sum(_one_if(F.col("name_similarity") >= band) for band in _NAME_BANDS)
 
 
 def count_patterns(records: DataFrame, fields: Sequence[str]) -> np.ndarray:
     """The pairs within blocks by name level (first axis) and by equality of each text field."""
     subsets = list(product((0, 1), repeat=len(fields)))
-    views = [
-        F.struct(
-            F.lit(number).alias("subset"),
-            F.array(*(F.col(name) if used else F.lit("") for name, used in zip(fields, subset)))
-            .cast("array<string>")
-            .alias("values"),
-        )
-        for number, subset in enumerate(subsets)
-    ]
     named = materialize(records.dropna(subset=["id", "block"]).where(F.col("name") != ""))
-    agreeing = ["block", "subset", "values"]
-    groups = materialize(
-        named.select("block", "name", F.inline(F.array(*views)))
-        .where(~F.exists("values", lambda value: value.isNull()))
-        .groupBy(*agreeing, "name")
-        .count()
+    groups, name_pairs = concurrently(
+        records.sparkSession,
+        lambda: _agreeing_groups(named, fields, subsets),
+        lambda: similar_name_pairs(named.select("block", "name").distinct(), _NAME_BANDS[0]),
     )
-    size_a, size_b = F.col("count_a"), F.col("count_b")
-    between = F.when(F.col("name_a") == F.col("name_b"), pairs_among(size_a)).otherwise(size_a * size_b)
-    similar = (
-        similar_name_pairs(named.select("block", "name").distinct(), _NAME_BANDS[0])
-        .join(suffixed(groups, "a", *agreeing), ["block", "name_a"])
-        .join(suffixed(groups, "b", *agreeing), [*agreeing, "name_b"])
-        .select("subset", _name_level(F.col("name_similarity")).alias("level"), between.alias("pairs"))
+    similar = pairs_between_groups(name_pairs, groups, "subset", "values")
+    regardless_of_name = groups.groupBy("block", "subset", "values").agg(
+        pairs_among(F.sum("count")).alias("pairs")
     )
-    everything = (
-        groups.groupBy(agreeing)
-        .agg(pairs_among(F.sum("count")).alias("pairs"))
-        .select("subset", F.lit(0), "pairs")
+    one_row_per_pattern = (
+        similar.select(_name_level().alias("level"), "subset", "pairs")
+        .union(regardless_of_name.select(F.lit(0), "subset", "pairs"))
+        .groupBy("level", "subset")
+        .sum("pairs")
     )
-
     counts = np.zeros((len(_NAME_LEVELS), *[2] * len(fields)), dtype=np.int64)
-    one_row_per_pattern = similar.union(everything).groupBy("level", "subset").sum("pairs")
     for level, subset, pairs in one_row_per_pattern.collect():
         counts[level, *subsets[subset]] = pairs
     # So far index 0 of each axis means "any level"; taking out the others leaves the lowest.
@@ -130,45 +138,88 @@ def count_patterns(records: DataFrame, fields: Sequence[str]) -> np.ndarray:
     return counts
 
 
+def _agreeing_groups(
+    records: DataFrame, fields: Sequence[str], subsets: Sequence[tuple[int, ...]]
+) -> DataFrame:
+    """For each subset of the fields, the sizes of a name's groups with equal, non-null values."""
+
+    def view(number: int) -> Column:
+        chosen = (name for name, is_in in zip(fields, subsets[number]) if is_in)
+        values = F.array(*chosen).cast("array<string>")
+        return F.struct(F.lit(number).alias("subset"), values.alias("values"))
+
+    return materialize(
+        records.select("block", "name", F.inline(F.array(*map(view, range(len(subsets))))))
+        .where(F.forall("values", lambda value: value.isNotNull()))
+        .groupBy("block", "name", "subset", "values")
+        .count()
+    )
+
+
 def estimate_match_weights(
-    records: DataFrame, fields: Sequence[str], precision: float = 0.99, recall: float = 0.95
+    records: DataFrame,
+    distinguishing: Sequence[str] = (),
+    precision: float = 0.995,
+    recall: float = 0.99,
 ) -> MatchWeights:
-    """Estimate the weights of ``(id, block, name)`` records that have further text ``fields``.
+    """Estimate weights for ``(id, block, name)`` records of unique id and further text fields.
 
-    Pairs from the auto-merge threshold up are expected to be duplicates with the given
-    ``precision``, and pairs from the review threshold up to hold ``recall`` of all duplicates.
+    Look-alikes are expected to differ in the ``distinguishing`` fields. Pairs from the auto-merge
+    threshold up should be duplicates with the given ``precision``, and pairs from the review
+    threshold up should hold ``recall`` of the duplicates that the model sees.
     """
+    fields = records.drop("id", "block", "name").columns
     table = count_patterns(records, fields)
-    counts, levels = table.ravel(), np.indices(table.shape).reshape(table.ndim, -1)
-    starts = [np.array(_START_NAME_LEVELS), *[np.array(_START_FIELD_LEVELS)] * len(fields)]
-
-    def distributions(pairs: np.ndarray, kind: int) -> list[np.ndarray]:
-        seen = [np.bincount(level, pairs) for level in levels]
-        smoothed = [own + _PRIOR_PAIRS * start[kind] for own, start in zip(seen, starts)]
-        return [own / own.sum() for own in smoothed]
-
-    def likelihood(pairs: np.ndarray, kind: int) -> np.ndarray:
-        size = pairs.sum() + _PRIOR_PAIRS * _START_SHARES[kind]
-        return size * np.prod([p[level] for p, level in zip(distributions(pairs, kind), levels)], 0)
-
-    membership = np.zeros((len(_START_SHARES), len(counts)))
-    for _ in range(_ITERATIONS):
-        joint = np.array([likelihood(counts * share, kind) for kind, share in enumerate(membership)])
-        membership = joint / joint.sum(axis=0)
-
-    duplicates = counts * membership[0]
-    m, u = distributions(duplicates, 0), distributions(counts - duplicates, 2)
-    weights = sum(np.log2(own_m / own_u)[level] for own_m, own_u, level in zip(m, u, levels))
+    pairs, levels = table.ravel(), np.indices(table.shape).reshape(table.ndim, -1)
+    guesses = [
+        _GUESSED_DISTINGUISHING_FIELD if field in distinguishing else _GUESSED_FIELD
+        for field in fields
+    ]
+    mixture = _Mixture(levels, [np.array(guess) for guess in (_GUESSED_NAME, *guesses)])
+
+    duplicates = mixture.split(pairs)[_DUPLICATES]
+    seen = (np.bincount(level, pairs) for level in levels)
+    m = mixture.level_probabilities(duplicates, _DUPLICATES)
+    u = mixture.level_probabilities(pairs - duplicates, _UNRELATED)
+    estimates = list(map(FieldWeights, seen, m, u))
+    pattern_weights = sum(own.weights[level] for own, level in zip(estimates, levels))
     return MatchWeights(
-        ("name", *fields),
-        [np.moveaxis(table, axis, 0).reshape(size, -1).sum(1) for axis, size in enumerate(table.shape)],
-        m,
-        u,
-        float(duplicates.sum() / max(counts.sum(), 1)),
-        *_thresholds(weights, counts, duplicates, precision, recall),
+        dict(zip(("name", *fields), estimates)),
+        float(duplicates.sum() / max(pairs.sum(), 1)),
+        *_thresholds(pattern_weights, pairs, duplicates, precision, recall),
     )
 
 
+@dataclass(frozen=True, eq=False)
+class _Mixture:
+    """Three kinds of pair, within each of which the fields agree independently of each other."""
+
+    levels: np.ndarray
+    guesses: Sequence[np.ndarray]
+
+    def level_probabilities(self, pairs: np.ndarray, kind: int) -> list[np.ndarray]:
+        """Per field, how a kind's pairs, given by pattern, are spread over the levels."""
+        guessed = _GUESSED_PAIRS + (_MISTYPED_SHARE * pairs.sum() if kind == _DUPLICATES else 0)
+        counts = [
+            np.bincount(level, pairs) + guessed * guess[kind]
+            for level, guess in zip(self.levels, self.guesses)
+        ]
+        return [count / count.sum() for count in counts]
+
+    def split(self, pairs: np.ndarray) -> np.ndarray:
+        """How many of each pattern's pairs are of each kind."""
+        by_kind = np.zeros((len(_GUESSED_SHARES), len(pairs)))
+        for _ in range(_ITERATIONS):
+            expected = np.array([self._expected(own, kind) for kind, own in enumerate(by_kind)])
+            by_kind = pairs * expected / expected.sum(axis=0)
+        return by_kind
+
+    def _expected(self, pairs: np.ndarray, kind: int) -> np.ndarray:
+        fields = zip(self.level_probabilities(pairs, kind), self.levels)
+        pattern_probabilities = np.prod([own[level] for own, level in fields], axis=0)
+        return (pairs.sum() + _GUESSED_PAIRS * _GUESSED_SHARES[kind]) * pattern_probabilities
+
+
 def _thresholds(
     weights: np.ndarray, pairs: np.ndarray, duplicates: np.ndarray, precision: float, recall: float
 ) -> tuple[float, float]:

@@ -15,10 +15,8 @@ from lakewarden.functions.text import first_word, last_word, normalize
 from lakewarden.operators.joins import suffixed
 from lakewarden.sources.files import literal_rows
 from lakewarden.sources.scratch import materialize
-from lakewarden.taxi.zones import ATTRIBUTES, one_row_per_id
+from lakewarden.taxi.zones import ATTRIBUTES, one_row_per_id, qualifiers
 
-# Words that tell neighbouring places apart: compass points, numbers and Roman numerals.
-_QUALIFIER = r"\A(NORTH|SOUTH|EAST|WEST|\d+|[IVX]+)\z"
 _INTERCEPT = "intercept"
 # Used until both verdicts have been seen: even odds at the hand-set review threshold.
 _UNTRAINED = {_INTERCEPT: -8.0, "name_similarity": 9.0, "same_first_word": 1.0}
@@ -51,11 +49,12 @@ def _comparisons() -> dict[str, Column]:
 
     words_a, words_b = both("zone_name", words)
     unshared = [F.array_except(words_a, words_b), F.array_except(words_b, words_a)]
-    qualified = [F.exists(own, lambda word: word.rlike(_QUALIFIER)) for own in unshared]
+    qualified = [qualifiers(F.array_join(own, " ")) != "" for own in unshared]
     comparisons = {
         "name_similarity": similarity(*both("zone_name")),
         "sorted_words_similarity": similarity(F.array_join(words_a, ""), F.array_join(words_b, "")),
         "unshared_words_similarity": similarity(*(F.array_join(own, "") for own in unshared)),
+        "name_missing": F.least(*both("zone_name")) == "",
         "same_words": words_a == words_b,
         "qualifiers_conflict": qualified[0] & qualified[1],
         "one_has_qualifier": qualified[0] != qualified[1],

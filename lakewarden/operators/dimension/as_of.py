@@ -15,7 +15,7 @@ from lakewarden.operators.dimension.spec import DimensionSpec
 from lakewarden.operators.dimension.temporal import ever_valid
 from lakewarden.operators.joins import Role
 from lakewarden.operators.ordering import number_rows
-from lakewarden.sources.scratch import materialize, materialize_counted
+from lakewarden.sources.scratch import materialize
 
 # A key with more stretches than this is joined on a time cell as well as on the key.
 BUSY_KEY_STRETCHES = 64
@@ -38,7 +38,7 @@ class Timeline:
         busy_key_stretches: int = BUSY_KEY_STRETCHES,
     ):
         stretches = materialize(_flatten(dimension, spec, columns))
-        layouts, busy_keys = materialize_counted(
+        self._layouts = materialize(
             stretches.groupBy(F.col("_key").alias("_busy_key"))
             .agg(
                 F.count("*").alias("_cells"),
@@ -49,38 +49,36 @@ class Timeline:
             .orderBy(F.desc("_cells"), "_busy_key")
             .limit(_MOST_BUSY_KEYS)
         )
-        self._layouts = F.broadcast(layouts) if busy_keys else None
-        self._stretches = self._by_cell(stretches) if busy_keys else stretches
+        # One row per stretch and cell that it touches, which at most doubles the rows.
+        cells = F.sequence(_cell(F.col("_from")), _cell(F.coalesce("_to", "_last")))
+        self._stretches = materialize(
+            self._with_layout(stretches, "_key").select(
+                *stretches.columns, F.explode(cells).alias("_cell")
+            )
+        )
 
     def attach(self, facts: DataFrame, role: Role, columns: Mapping[str, str]) -> DataFrame:
         """Add the version in force for the role's key at the role's time, or nulls without one.
 
         ``columns`` maps the dimension's columns to their names in the result.
         """
-        stretches = self._stretches.withColumnsRenamed({name: f"_{name}" for name in columns})
         time = F.col(role.time)
         covers = (
             (F.col(role.key) == F.col("_key"))
+            & (F.col("_fact_cell") == F.col("_cell"))
             & (F.col("_from") <= time)
             & (F.isnull("_to") | (F.col("_to") > time))
         )
-        probes = facts
-        if self._layouts is not None:
-            probes = self._with_layout(facts, role.key).withColumn("_fact_cell", _cell(time))
-            covers &= F.col("_fact_cell") == F.col("_cell")
-        hidden = [name for name in stretches.columns if name.startswith("_")]
-        return probes.join(stretches.select(hidden), covers, "left").select(
-            *facts.columns, *(F.col(f"_{name}").alias(shown) for name, shown in columns.items())
+        found = (F.col(f"_found_{name}").alias(shown) for name, shown in columns.items())
+        return (
+            self._with_layout(facts, role.key)
+            .withColumn("_fact_cell", _cell(time))
+            .join(self._stretches, covers, "left")
+            .select(*facts.columns, *found)
         )
 
     def _with_layout(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(self._layouts, F.col(key) == F.col("_busy_key"), "left")
-
-    def _by_cell(self, stretches: DataFrame) -> DataFrame:
-        """One row per stretch and cell that it touches: at most about twice as many rows."""
-        last_cell = _cell(F.coalesce("_to", "_last"))
-        cells = F.explode(F.sequence(_cell(F.col("_from")), last_cell)).alias("_cell")
-        return materialize(self._with_layout(stretches, "_key").select(*stretches.columns, cells))
+        return rows.join(F.broadcast(self._layouts), F.col(key) == F.col("_busy_key"), "left")
 
 
 def _cell(time: Column) -> Column:
@@ -107,20 +105,19 @@ def _flatten(dimension: DataFrame, spec: DimensionSpec, columns: Sequence[str])
     claims = edges.groupBy(spec.surrogate_key).agg(
         F.min("edge").alias("start"), F.max("edge").alias("end")
     )
-    bounds = [
-        edges.select(F.col("edge").alias("slot"), F.col("at").alias("_from")),
-        edges.select((F.col("edge") - 1).alias("slot"), F.col("at").alias("_to")),
-    ]
-    slots = _claimed_slots(claims)
-    for bound in bounds:
-        slots = slots.unionByName(bound, allowMissingColumns=True)
+    slot_starts = edges.select(F.col("edge").alias("slot"), F.col("at").alias("_from"))
+    slot_ends = edges.select((F.col("edge") - 1).alias("slot"), F.col("at").alias("_to"))
     return (
-        slots.groupBy("slot")
+        _claimed_slots(claims)
+        .unionByName(slot_starts, allowMissingColumns=True)
+        .unionByName(slot_ends, allowMissingColumns=True)
+        .groupBy("slot")
         .agg(*(F.max(name).alias(name) for name in ("start", "_from", "_to")))
         .where(F.isnotnull("_from") & ~F.col("_from").eqNullSafe(F.col("_to")))
         .join(edges.select(F.col("edge").alias("start"), spec.surrogate_key), "start")
         .join(versions, spec.surrogate_key)
         .select(F.col(spec.key).alias("_key"), "_from", "_to", *columns)
+        .withColumnsRenamed({name: f"_found_{name}" for name in columns})
     )
 
 
@@ -138,13 +135,12 @@ def _claimed_slots(claims: DataFrame) -> DataFrame:
     last_run = quotient(F.col("end"), width) - 1
     run = F.explode(F.array_distinct(F.array(first_run, last_run))).alias("run")
     first_slot = F.col("run") * F.col("width")
+    slot = F.explode(F.sequence(first_slot, first_slot + F.col("width") - 1)).alias("slot")
     return (
         claims.select("start", "end", level)
         .where(first_run <= last_run)
         .select("start", width.alias("width"), run)
         .groupBy("width", "run")
         .agg(F.max("start").alias("start"))
-        .select(
-            F.explode(F.sequence(first_slot, first_slot + F.col("width") - 1)).alias("slot"), "start"
-        )
+        .select(slot, "start")
     )

@@ -13,14 +13,15 @@ FAILED = "FAILED"
 REPLAY = "REPLAY"
 STALE = "STALE"
 
+STALE_MESSAGE = "STALE_RUN: the run is older than a current version of the dimension"
 _ASSERTION_MESSAGE = "DQ_ASSERTION_FAILED: %d rules failed for run_id=%s"
 
 
-def check_runs(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
+def check_runs(staged: DataFrame, spec: DimensionSpec, runs: DataFrame | None = None) -> DataFrame:
     """One row per run: ``run_at``, ``staged_rows``, ``failed_rules`` and the array ``checks``.
 
     A run's key must be present and unique, and its attributes present. All three checks of all
-    runs come from one aggregation.
+    runs come from one aggregation. Runs listed in ``runs`` are checked even if they have no rows.
     """
     complete = all_of(F.isnotnull(name) for name in spec.attributes)
     per_key = staged.groupBy("run_id", spec.key).agg(
@@ -28,6 +29,8 @@ def check_runs(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
         F.count_if(~complete).alias("incomplete_rows"),
         F.max("ingested_at").alias("run_at"),
     )
+    if runs is not None:
+        per_key = per_key.unionByName(runs.select("run_id", "run_at"), allowMissingColumns=True)
 
     def check(name: str, offences: Column) -> Column:
         least_offender = F.min(F.when(offences > 0, F.col(spec.key)))
@@ -48,7 +51,7 @@ def check_runs(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
         per_key.groupBy("run_id")
         .agg(
             F.max("run_at").alias("run_at"),
-            F.sum("rows").alias("staged_rows"),
+            total("rows").alias("staged_rows"),
             checks.alias("checks"),
         )
         .withColumn("failed_rules", failed_rules)

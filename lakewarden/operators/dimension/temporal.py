@@ -36,8 +36,9 @@ def current_versions(dimension: DataFrame, spec: DimensionSpec, *columns: str) -
 def current_with_approved(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Every current row, next to its key's latest approved version in ``approved_*`` columns."""
     shown = (spec.surrogate_key, *spec.attributes)
-    approved = dimension.where((F.col("approval_status") == APPROVED) & ever_valid())
-    latest = last_per_key(approved.select(spec.key, "effective_from", *shown), [spec.key], spec.recency)
+    qualifies = (F.col("approval_status") == APPROVED) & ever_valid()
+    approved = dimension.where(qualifies).select(spec.key, "effective_from", *shown)
+    latest = last_per_key(approved, [spec.key], spec.recency)
     renamed = latest.select(spec.key, *(F.col(name).alias(f"approved_{name}") for name in shown))
     return dimension.where("is_current").join(materialize(renamed), spec.key, "left")
 

@@ -9,7 +9,7 @@ from lakewarden.context import RunContext
 from lakewarden.functions.numbers import total
 from lakewarden.functions.times import days_between, instant
 from lakewarden.operators.columns import find_column
-from lakewarden.operators.dimension.spec import NO_CHANGE, DimensionSpec
+from lakewarden.operators.dimension.spec import NO_CHANGE, PROPOSED, DimensionSpec
 
 ACTIVE = "ACTIVE"
 MAX_AGE_DAYS = 7
@@ -76,6 +76,21 @@ def compliance_report(
     )
 
 
+def approval_backlog(headers: DataFrame, dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The runs that await approval, oldest first, with how many of their versions are in use."""
+    unapproved = (
+        dimension.where(F.col("approval_status") == PROPOSED)
+        .groupBy(F.col("source_run_id").alias("run_id"))
+        .agg(
+            F.count("*").alias("proposed_versions"),
+            F.count_if("is_current").alias("current_versions"),
+        )
+    )
+    waiting = spec.own_headers(headers).where(F.col("status") == PROPOSED)
+    backlog = waiting.select("run_id", "proposed_at").join(unapproved, "run_id", "left")
+    return backlog.fillna(0).orderBy("proposed_at", "run_id")
+
+
 def count_by_state(master: DataFrame, state_column: str = "mdm_state") -> DataFrame:
     """The ``record_count`` per ``mdm_state``. A master without states is all ``ACTIVE``."""
     state = F.col(state_column) if find_column(master, state_column) else F.lit(ACTIVE)

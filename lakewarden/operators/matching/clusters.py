@@ -107,7 +107,7 @@ def _link_around_vetoes(
 
 
 def describe_clusters(mapping: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Per ``golden_id``: its ``member_count``, and the false verdicts inside as ``conflict_pairs``."""
+    """Per ``golden_id``: ``member_count``, and the false verdicts inside as ``conflict_pairs``."""
     conflicts = (
         verdicts.where(~F.col("is_match"))
         .join(suffixed(mapping, "a", "golden_id"), "id_a")

@@ -89,6 +89,21 @@ def _with_members(
     return tiled_join(one_end, suffixed(members, "b", *shared), keys("b"))
 
 
+def pairs_between_groups(name_pairs: DataFrame, groups: DataFrame, *alike: str) -> DataFrame:
+    """How many ``pairs`` of records each pair of names stands for, without forming them.
+
+    ``groups`` has the ``count`` of records per block, name and the ``alike`` columns, in which the
+    two records of a pair must agree.
+    """
+    size_a, size_b = F.col("count_a"), F.col("count_b")
+    same_name = F.col("name_a") == F.col("name_b")
+    return (
+        name_pairs.join(suffixed(groups, "a", "block", *alike), ["block", "name_a"])
+        .join(suffixed(groups, "b", "block", *alike), ["block", *alike, "name_b"])
+        .withColumn("pairs", F.when(same_name, pairs_among(size_a)).otherwise(size_a * size_b))
+    )
+
+
 def count_pairs_by_block(records: DataFrame, name_pairs: DataFrame) -> DataFrame:
     """Per block: its records, its pairs, and how many of these get each decision.
 
@@ -103,24 +118,16 @@ def count_pairs_by_block(records: DataFrame, name_pairs: DataFrame) -> DataFrame
         (pairs_among(total(with_id)) - total(pairs_among(with_id))).alias("pairs_compared"),
     )
 
-    def pairs_between(groups: DataFrame, *shared: str, sign: int) -> DataFrame:
-        size_a, size_b = F.col("count_a"), F.col("count_b")
-        same_name = F.col("name_a") == F.col("name_b")
-        pairs = F.when(same_name, pairs_among(size_a)).otherwise(size_a * size_b)
-        return (
-            name_pairs.join(suffixed(groups, "a", *shared), ["block", "name_a"])
-            .join(suffixed(groups, "b", *shared), [*shared, "name_b"])
-            .select("block", "decision", (pairs * sign).alias("pairs"))
-        )
-
     def decided(outcome: str) -> Column:
         return total(F.when(F.col("decision") == outcome, F.col("pairs")))
 
     per_name = copies.dropna().groupBy("block", "name").agg(F.sum("count").alias("count"))
     of_repeated_ids = copies.join(per_id.where(F.col("count") > 1), ["block", "id"], "left_semi")
+    with_itself = pairs_between_groups(name_pairs, of_repeated_ids, "id")
     likely = (
-        pairs_between(per_name, "block", sign=1)
-        .union(pairs_between(of_repeated_ids, "block", "id", sign=-1))
+        pairs_between_groups(name_pairs, per_name)
+        .select("block", "decision", "pairs")
+        .union(with_itself.select("block", "decision", -F.col("pairs")))
         .groupBy("block")
         .agg(
             decided(AUTO_MERGE).alias("auto_merge_pairs"),

@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.functions.numbers import total
+from lakewarden.sources.files import literal_rows
+
 
 def profile_columns(rows: DataFrame, by: str, sketch_bits: int = 14) -> DataFrame:
     """Exact null counts and estimated distinct counts of every column but ``by``.
@@ -22,16 +25,19 @@ def profile_columns(rows: DataFrame, by: str, sketch_bits: int = 14) -> DataFram
             F.hll_sketch_agg(fingerprint, sketch_bits).alias("sketch"),
         )
 
-    profiles = F.array(*(profile(name) for name in rows.columns if name != by))
+    names = rows.drop(by).columns
+    per_group = rows.groupBy(by).agg(F.array(*map(profile, names)).alias("profiles"))
+    once_more_overall = F.explode(F.array(by, F.lit(None))).alias(by)
+    even_without_rows = [{"column_name": name} for name in names]
     return (
-        rows.groupBy(by)
-        .agg(profiles.alias("profiles"))
+        per_group.select(once_more_overall, "profiles")
         .select(by, F.inline("profiles"))
-        .groupingSets([[by, "column_name"], ["column_name"]], by, "column_name")
+        .unionByName(literal_rows(rows.sparkSession, even_without_rows, "column_name string"), True)
+        .groupBy(by, "column_name")
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("null_count").alias("null_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+            total("row_count").alias("row_count"),
+            total("null_count").alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("distinct_estimate"),
         )
     )
 

@@ -1,29 +1,24 @@
-"""The dimension flow: stage a feed, check it, apply the runs that pass, and report.
+"""The dimension flow: open the runs of a feed, stage, check, apply, close and report.
 
-A feed may hold any number of runs. They go through each step together, as rows, so the dimension
-is read and written once however many there are. Approval is a separate step for stewards.
+Nothing is approved or rolled back here; that is left to the stewards.
 """
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext, utc_now
-from lakewarden.errors import FeedRejectedError
-from lakewarden.functions.structures import nulls_last
 from lakewarden.operators import governance
-from lakewarden.operators.dimension import feed_checks, merge
 from lakewarden.operators.dimension.audits import check_integrity
-from lakewarden.operators.dimension.feed_checks import ACCEPTED, REPLAY, STALE
-from lakewarden.operators.ordering import first_per_key, greatest_id, number_rows
+from lakewarden.operators.dimension.feed_checks import ACCEPTED, REPLAY, STALE, STALE_MESSAGE
+from lakewarden.plans.dimension_apply import accepted, apply_runs, check_staged_runs
 from lakewarden.plans.dimension_store import DimensionStore
+from lakewarden.plans.staging import stage_delivery
 from lakewarden.session import concurrently
-from lakewarden.sources.database import DatabaseTable
-from lakewarden.sources.feeds import Delivery, FeedLayout, FeedSource, read_feed
+from lakewarden.sources.feeds import FeedLayout, FeedSource, read_feed
 from lakewarden.sources.files import one_row
-from lakewarden.sources.scratch import materialize, materialize_counted, scratch_scope
+from lakewarden.sources.scratch import materialize, scratch_scope
 from lakewarden.sources.tables import StagedWrite, publish
 
 log = logging.getLogger(__name__)
@@ -31,8 +26,6 @@ log = logging.getLogger(__name__)
 SUCCEEDED = "SUCCEEDED"
 FAILED = "FAILED"
 
-_STALE_MESSAGE = "STALE_RUN: the run is older than a current version of the dimension"
-
 
 @scratch_scope()
 def run_dimension_flow(
@@ -45,41 +38,37 @@ def run_dimension_flow(
     """Process every run of a feed, and return one row per run with its outcome.
 
     A refused run is closed as ``FAILED`` and does not hold up the others. An error closes all the
-    feed's runs that way and is raised; with ``strict``, a failed check is such an error.
+    feed's runs that way and is raised; with ``strict``, a failed check is such an error. After any
+    stop the flow can simply be started again.
     """
     runs = one_row(store.spark, run_id=run.run_id, run_at=run.time)
     try:
         delivery = read_feed(store.spark, source, layout, run)
-        runs = materialize(runs_of(delivery.rows))
-        opened = governance.open_runs(store.runs.read(), runs, run)
-        store.runs.replace(opened, run.step("open"))
+        runs = materialize(delivery.runs)
+        store.runs.replace(governance.open_runs(store.runs.read(), runs, run), run.step("open"))
         stage_delivery(store, delivery, run)
         staged = store.staging.read().join(runs, "run_id", "left_semi")
-        verdicts = check_staged_runs(store, staged, run, strict)
+        verdicts = check_staged_runs(store, staged, run, runs=runs, strict=strict)
         changes = apply_runs(store, staged, accepted(verdicts), run)
-        store.run_outcomes.replace(_outcomes(verdicts, changes), run)
+        outcomes = store.run_outcomes.stage_replace(_outcomes(verdicts, changes), run)
     except Exception as error:
         failures = runs.withColumns({"status": F.lit(FAILED), "error_message": F.lit(str(error))})
-        opened = governance.open_runs(store.runs.read(), runs, run)
-        store.runs.replace(governance.close_runs(opened, failures, utc_now()), run.step("fail"))
+        publish(_closing(store, governance.open_runs(store.runs.read(), runs, run), failures, run))
         raise
-    outcomes = store.run_outcomes.read()
-    closed = governance.close_runs(store.runs.read(), outcomes, utc_now())
-    store.runs.replace(closed, run.step("close"))
+    publish(outcomes, _closing(store, store.runs.read(), outcomes.read(), run))
     report_on_dimension(store, run)
-    return outcomes
+    return outcomes.read()
 
 
-def runs_of(rows: DataFrame) -> DataFrame:
-    """One row per run of staged rows, with its ``run_at`` and its ``incoming_rows``."""
-    return rows.groupBy("run_id").agg(
-        F.max("ingested_at").alias("run_at"), F.count("*").alias("incoming_rows")
-    )
+def _closing(
+    store: DimensionStore, ledger: DataFrame, outcomes: DataFrame, run: RunContext
+) -> StagedWrite:
+    return store.runs.stage_replace(governance.close_runs(ledger, outcomes, utc_now()), run)
 
 
 def _outcomes(verdicts: DataFrame, changes: DataFrame) -> DataFrame:
     verdict = F.col("verdict")
-    error_message = F.when(verdict == STALE, _STALE_MESSAGE).otherwise(F.col("error_message"))
+    error_message = F.when(verdict == STALE, STALE_MESSAGE).otherwise(F.col("error_message"))
     return (
         verdicts.join(governance.count_changes(changes), "run_id", "left")
         .fillna(0, list(governance.CHANGE_COUNTS))
@@ -96,110 +85,6 @@ def _outcomes(verdicts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-@scratch_scope()
-def load_feed(store: DimensionStore, source: FeedSource, layout: FeedLayout, run: RunContext) -> None:
-    """Read a feed and append its new runs to the staging table."""
-    stage_delivery(store, read_feed(store.spark, source, layout, run), run)
-
-
-def stage_delivery(store: DimensionStore, delivery: Delivery, run: RunContext) -> None:
-    """Append the runs that staging does not hold yet, and record the files that were refused."""
-    loaded = materialize(store.staging.read().select("run_id").distinct())
-    new_rows = delivery.rows.join(loaded, "run_id", "left_anti").select(delivery.rows.columns)
-    refusals = delivery.refused.withColumns(run.stamp("refused_at"))
-    _, refused = concurrently(
-        store.spark,
-        lambda: store.staging.append(new_rows, run),
-        lambda: store.refused_files.append(refusals, run),
-    )
-    if refused.rows_written:
-        log.warning("%d files lack a column; see %s", refused.rows_written, store.refused_files.path)
-
-
-def append_runs_to_database(staged: DataFrame, table: DatabaseTable) -> None:
-    """Append staged rows to a database table, one whole run after the other, oldest first."""
-    table.create_if_absent(staged.schema)
-    for run in runs_of(staged).orderBy("run_at", "run_id").toLocalIterator():
-        table.append(staged.where(F.col("run_id") == run.run_id), run.incoming_rows)
-
-
-def check_staged_runs(
-    store: DimensionStore, staged: DataFrame, run: RunContext, strict: bool = False
-) -> DataFrame:
-    """Check each staged run, record the results and return the runs' verdicts.
-
-    With ``strict``, a run that fails a check raises its error message once that is recorded.
-    """
-    checked = feed_checks.check_runs(staged, store.spec)
-    verdicts = materialize(
-        feed_checks.gate_runs(checked, store.dimension.read(), store.headers.read(), store.spec)
-    )
-    results = feed_checks.check_results(verdicts).withColumn("checked_at", run.time)
-    last_id = greatest_id(store.checks.read(), "dq_id")
-    store.checks.append(number_rows(results, ["run_id", "rule_name"], "dq_id", last_id), run)
-    if strict:
-        feed_checks.assert_checks_passed(verdicts)
-    return verdicts
-
-
-def accepted(verdicts: DataFrame) -> DataFrame:
-    """The runs that may be applied."""
-    return verdicts.where(F.col("verdict") == ACCEPTED)
-
-
-@dataclass(frozen=True, eq=False)
-class PreparedApply:
-    """Classified ``changes``, and the unpublished ``writes`` that carry them out."""
-
-    changes: DataFrame
-    writes: list[StagedWrite]
-
-
-def prepare_apply(
-    store: DimensionStore, staged: DataFrame, runs: DataFrame, run: RunContext
-) -> PreparedApply:
-    """Write the dimension, ledger entries and headers that result from applying ``runs``.
-
-    Readers see none of it yet. Runs that already have a header are left out.
-    """
-    spec = store.spec
-    dimension, headers, ledger = store.dimension.read(), store.headers.read(), store.changes.read()
-    unregistered = runs.join(spec.own_headers(headers), "run_id", "left_anti")
-    runs, run_count = materialize_counted(unregistered.select("run_id", "run_at"))
-    if not run_count:
-        return PreparedApply(ledger.where(F.lit(False)), [])
-
-    changes = merge.classify_changes(staged, runs, dimension, spec)
-    entries = merge.ledger_entries(changes, ledger, spec, run.actor)
-    writes = concurrently(
-        store.spark,
-        lambda: store.dimension.stage_replace(
-            merge.apply_changes(dimension, changes, spec, run.actor), run
-        ),
-        lambda: store.changes.stage_append(entries, run),
-        lambda: store.headers.stage_replace(merge.register_runs(headers, runs, spec), run),
-    )
-    return PreparedApply(changes, writes)
-
-
-def apply_runs(
-    store: DimensionStore, staged: DataFrame, runs: DataFrame, run: RunContext
-) -> DataFrame:
-    """Merge checked runs into the stored dimension, and return the classified changes.
-
-    Dimension, ledger and headers change together or not at all, and a run is applied only once.
-    """
-    prepared = prepare_apply(store, staged, runs, run)
-    publish(*prepared.writes)
-    return prepared.changes
-
-
-@scratch_scope()
-def check_and_apply(store: DimensionStore, staged: DataFrame, run: RunContext) -> None:
-    """Check all runs among the staged rows and apply the accepted ones."""
-    apply_runs(store, staged, accepted(check_staged_runs(store, staged, run)), run)
-
-
 def report_on_dimension(store: DimensionStore, run: RunContext) -> None:
     """Write the keys that fail the integrity check, and the compliance report."""
     headers = store.headers.read()
@@ -213,30 +98,6 @@ def report_on_dimension(store: DimensionStore, run: RunContext) -> None:
         if findings:
             log.warning("%d keys are unsound; see %s", findings, store.integrity_findings.path)
 
-    concurrently(store.spark, write_findings, lambda: store.compliance_report.replace(compliance, run))
-
-
-@scratch_scope()
-def merge_unchecked(
-    store: DimensionStore, source: FeedSource, layout: FeedLayout, run: RunContext
-) -> None:
-    """Merge incoming batches into a lake-side dimension without refusing any for its contents.
-
-    Rows without a key are left out, and of a key's rows in one batch the least counts. Each
-    batch's incoming row count is appended to the store's run outcomes.
-    """
-    spec = store.spec
-    incoming = read_feed(store.spark, source, layout, run).rows
-    batches = materialize(
-        runs_of(incoming).join(spec.own_headers(store.headers.read()), "run_id", "left_anti")
-    )
-    if not batches.where(feed_checks.is_stale(store.dimension.read())).isEmpty():
-        raise FeedRejectedError(_STALE_MESSAGE)
-    keyed = incoming.where(F.isnotnull(spec.key))
-    unique = first_per_key(keyed, ["run_id", spec.key], nulls_last(*spec.attributes))
-    prepared, counts = concurrently(
-        store.spark,
-        lambda: prepare_apply(store, unique, batches, run),
-        lambda: store.run_outcomes.stage_append(batches, run),
+    concurrently(
+        store.spark, write_findings, lambda: store.compliance_report.replace(compliance, run)
     )
-    publish(*prepared.writes, counts)

@@ -34,6 +34,7 @@ class DimensionStore:
         self.refused_files = table("refused_files")
 
         self.run_outcomes = table("run_outcomes")
+        self.merged_batches = table("merged_batches")
         self.request_outcomes = table("request_outcomes")
         self.integrity_findings = table("integrity_findings")
         self.compliance_report = table("compliance_report")

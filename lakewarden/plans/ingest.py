@@ -30,7 +30,9 @@ def validate_trips(
     """
     spark = validated.spark
     rows = _validated_rows(spark.read.parquet(raw_trips), run, source_system)
-    concurrently(spark, lambda: validated.replace(rows, run), lambda: count_lookup(spark, lookup_csv))
+    concurrently(
+        spark, lambda: validated.replace(rows, run), lambda: count_lookup(spark, lookup_csv)
+    )
 
 
 def count_lookup(spark: SparkSession, lookup_csv: str | None) -> int | None:

@@ -75,11 +75,12 @@ def run_lake(
 
     Every outcome is appended to the run log, also when an error is raised. A run that ended early,
     by accident or by ``stop_after`` one of the ``STEPS``, goes on from what it has stored when it
-    is started again with the same context.
+    is started again under the same job name and run id.
     """
     if stop_after not in (None, *STEPS):
         raise ValueError(f"stop_after must be one of {STEPS}")
     lake = config.open_lake(spark)
+    run = lake.validated.resume(run)
     results: dict[str, Any] = {}
     try:
         for step in _steps(lake, config, run, results):
@@ -94,7 +95,9 @@ def run_lake(
     return status
 
 
-def _steps(lake: Lake, config: LakeConfig, run: RunContext, results: dict[str, Any]) -> Iterator[str]:
+def _steps(
+    lake: Lake, config: LakeConfig, run: RunContext, results: dict[str, Any]
+) -> Iterator[str]:
     """Do the steps in order, yielding each one's name and noting the gates' figures."""
     validate_trips(config.raw_trips, config.zones_csv, lake.validated, run, config.source_system)
     yield "validate"

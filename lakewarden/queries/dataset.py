@@ -81,5 +81,6 @@ class Dataset:
     def new_store(self, *stored: str, spec: DimensionSpec = zones.ZONE) -> DimensionStore:
         """A zone dimension whose ``stored`` tables start as the dataset has them."""
         store = DimensionStore(self.spark, scratch_folder(self.spark, "dimension"), spec)
-        store.adopt(RunContext("adopt"), **{name: self.path(_STORED_STATE[name]) for name in stored})
+        locations = {name: self.path(_STORED_STATE[name]) for name in stored}
+        store.adopt(RunContext("adopt"), **locations)
         return store

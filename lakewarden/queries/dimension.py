@@ -11,13 +11,21 @@ from lakewarden.functions.numbers import total
 from lakewarden.operators.dimension.merge import with_change_hash
 from lakewarden.operators.dimension.spec import APPROVE, ROLLBACK
 from lakewarden.operators.ordering import greatest_id, number_rows
-from lakewarden.plans import dimension_flow
-from lakewarden.plans.dimension_flow import accepted, apply_runs, check_staged_runs, runs_of
+from lakewarden.plans.dimension_apply import (
+    accepted,
+    apply_runs,
+    check_and_apply,
+    check_staged_runs,
+    merge_unchecked,
+    prepare_apply,
+)
+from lakewarden.plans.dimension_flow import run_dimension_flow
+from lakewarden.plans.staging import append_runs_to_database, load_feed
 from lakewarden.plans.stewardship import process_requests
 from lakewarden.queries import replay
 from lakewarden.queries.dataset import Dataset
 from lakewarden.sources.database import DatabaseTable, embedded_database_url
-from lakewarden.sources.feeds import FeedSource
+from lakewarden.sources.feeds import FeedSource, runs_of
 from lakewarden.sources.scratch import materialize, runs_on_one_machine, scratch_folder
 from lakewarden.taxi.zones import ATTRIBUTES, UNTRIMMED_ZONE, ZONE, ZONE_FEED
 
@@ -33,7 +41,7 @@ def zone_feed_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.new_store()
     source = FeedSource(data.path("zone_file_lines"), "parquet", run_per_file=True)
-    dimension_flow.load_feed(store, source, ZONE_FEED, RunContext("load_feed"))
+    load_feed(store, source, ZONE_FEED, RunContext("load_feed"))
     return store.staging.read()
 
 
@@ -45,7 +53,7 @@ def staging_database_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staged = Dataset(spark, data_dir)["zone_staging"]
     table = DatabaseTable(spark, _staging_url(spark), f"zone_staging_{uuid.uuid4().hex[:12]}")
-    dimension_flow.append_runs_to_database(staged, table)
+    append_runs_to_database(staged, table)
     return (
         table.read(split_by=ZONE.key)
         .groupBy("run_id")
@@ -101,7 +109,7 @@ def scd2_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that applying all accepted runs adds to the change ledger."""
     data, run = Dataset(spark, data_dir), RunContext("apply")
     store = data.new_store("dimension", "headers")
-    dimension_flow.check_and_apply(store, data["zone_staging"], run)
+    check_and_apply(store, data["zone_staging"], run)
     return store.changes.read().select(
         "run_id", ZONE.key, "action_type", ZONE.old_key, ZONE.new_key, "changed_at", "details"
     )
@@ -111,7 +119,7 @@ def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dimension rebuilt from nothing, out of all staged runs that pass their checks."""
     data = Dataset(spark, data_dir)
     store = data.new_store()
-    dimension_flow.check_and_apply(store, data["zone_staging"], RunContext("backfill"))
+    check_and_apply(store, data["zone_staging"], RunContext("backfill"))
     return store.dimension.read().select("zone_sk", *_VERSION, "change_reason", "source_run_id")
 
 
@@ -121,7 +129,7 @@ def scd2_lake_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data.new_store(spec=UNTRIMMED_ZONE)
     for delivery in replay.by_run(data["zone_staging"]):
         source = FeedSource(delivery, "parquet")
-        dimension_flow.merge_unchecked(store, source, ZONE_FEED, RunContext("merge"))
+        merge_unchecked(store, source, ZONE_FEED, RunContext("merge"))
     return store.dimension.read().select(*_VERSION, "source_run_id")
 
 
@@ -132,7 +140,7 @@ def dimension_run(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered_names = {"location_id": "LocationID", "borough": "Borough", "zone_name": "Zone"}
     data["zone_staging"].withColumnsRenamed(delivered_names).write.parquet(feed)
     store, run = data.new_store(*_STATE, "runs", "checks"), RunContext("dimension")
-    outcomes = dimension_flow.run_dimension_flow(store, FeedSource(feed, "parquet"), ZONE_FEED, run)
+    outcomes = run_dimension_flow(store, FeedSource(feed, "parquet"), ZONE_FEED, run)
     return outcomes.drop("error_message")
 
 
@@ -147,9 +155,9 @@ def dimension_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     is_last = F.col("apply_order") == runs.count()
     apply_runs(store, staged, runs.where(~is_last), run)
     # The first attempt ends here: the last run's files are written, but nothing is published.
-    dimension_flow.prepare_apply(store, staged, runs.where(is_last), run)
+    prepare_apply(store, staged, runs.where(is_last), run)
 
-    dimension_flow.check_and_apply(store, staged, run)
+    check_and_apply(store, staged, run)
 
     run_id = F.col("run_id").alias("source_run_id")
     entries = store.changes.read().groupBy(run_id, F.col(ZONE.new_key).alias("zone_sk"))

@@ -44,7 +44,8 @@ _GATE_STEPS = f"""
 def applied(runs: str, start: str = "zone_dim", candidates: str = STAGE_CANDIDATES) -> str:
     """Steps that give the dimension's ``states`` after each run, and the ``result`` after all."""
     return f"""{_GATE_STEPS},
-    turns AS (SELECT run_id, run_at, row_number() OVER (ORDER BY run_at, run_id) AS turn FROM {runs}),
+    turns AS (
+        SELECT run_id, run_at, row_number() OVER (ORDER BY run_at, run_id) AS turn FROM {runs}),
     feed AS (SELECT * FROM ({candidates}) JOIN turns USING (run_id)),
     states AS (
         SELECT 0::BIGINT AS turn, d.* FROM (SELECT 1) LEFT JOIN {start} d ON false
@@ -65,8 +66,8 @@ def applied(runs: str, start: str = "zone_dim", candidates: str = STAGE_CANDIDAT
             FROM states s LEFT JOIN opened o USING (location_id)
             WHERE s.turn < (SELECT count(*) FROM turns)
             UNION ALL
-            SELECT turn, NULL, location_id, borough, zone_name, service_zone, hashdiff, run_at, NULL,
-                true, coalesce(old_version, 0) + 1, run_at, NULL, NULL, NULL, 'PROPOSED',
+            SELECT turn, NULL, location_id, borough, zone_name, service_zone, hashdiff, run_at,
+                NULL, true, coalesce(old_version, 0) + 1, run_at, NULL, NULL, NULL, 'PROPOSED',
                 if(old_version IS NULL, 'Initial load', 'Attribute change detected'), run_id
             FROM opened)),
     result AS (
@@ -78,7 +79,8 @@ def applied(runs: str, start: str = "zone_dim", candidates: str = STAGE_CANDIDAT
         FROM feed f LEFT JOIN states s
             ON s.location_id = f.location_id AND s.turn = f.turn - 1 AND s.is_current
         QUALIFY row_number() OVER (
-            PARTITION BY f.turn, f.location_id ORDER BY s.effective_from DESC, s.zone_sk DESC) = 1)"""
+            PARTITION BY f.turn, f.location_id
+            ORDER BY s.effective_from DESC, s.zone_sk DESC) = 1)"""
 
 
 def replayed(action_filter: str) -> str:
@@ -156,7 +158,8 @@ FEED_QUALITY_CHECKS = f"""
         '{{"sample_location_id":' || coalesce(min(location_id)::VARCHAR, 'null') || '}}' AS sample
     FROM (
         SELECT run_id,
-            unnest(['ZONE_BK_NOT_NULL', 'ZONE_BK_UNIQUE_IN_RUN', 'ZONE_ATTRS_NOT_NULL']) AS rule_name
+            unnest(['ZONE_BK_NOT_NULL', 'ZONE_BK_UNIQUE_IN_RUN', 'ZONE_ATTRS_NOT_NULL'])
+                AS rule_name
         FROM runs)
     LEFT JOIN offences o USING (run_id, rule_name) GROUP BY run_id, rule_name"""
 

@@ -27,14 +27,14 @@ from lakewarden.taxi.zones import ZONE
 
 log = logging.getLogger(__name__)
 
-_FRESHNESS_CHECKED_AT = datetime(2025, 3, 1)
+_CHECKED_AT = datetime(2025, 3, 1)
 
 
 def orphan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orphans: each end of a validated trip whose zone is not in the golden master."""
     data = Dataset(spark, data_dir)
-    lake, golden_ids = data.new_lake(), zones.golden_ids(data.keyed_zones())
-    publish_orphans(lake, data.validated_trips().select(*RAW_COLUMNS), golden_ids, RunContext("audit"))
+    lake, validated = data.new_lake(), data.validated_trips().select(*RAW_COLUMNS)
+    publish_orphans(lake, validated, zones.golden_ids(data.keyed_zones()), RunContext("audit"))
     return lake.orphans.read().select(*RAW_COLUMNS, "orphan_type")
 
 
@@ -75,10 +75,11 @@ def reference_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifecycle_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored record counts by lifecycle state of golden master, lookup and dimension."""
     data = Dataset(spark, data_dir)
+    current = data["zone_dim"].where("is_current")
     counts = {
         "golden": governance.count_by_state(zones.golden_records(data.keyed_zones())),
         "lookup": governance.count_by_state(data["zones"]),
-        "dimension": governance.count_by_state(data["zone_dim"].where("is_current"), "approval_status"),
+        "dimension": governance.count_by_state(current, "approval_status"),
     }
     named = [rows.select(F.lit(name).alias("master_name"), "*") for name, rows in counts.items()]
     lake = data.new_lake()
@@ -89,7 +90,7 @@ def lifecycle_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of the current zones on March 1, per borough and overall. Staleness only warns."""
     current = Dataset(spark, data_dir)["zone_dim"].where("is_current")
-    ages = materialize(governance.freshness(current, "created_at", _FRESHNESS_CHECKED_AT, by="borough"))
+    ages = materialize(governance.freshness(current, "created_at", _CHECKED_AT, by="borough"))
     if not ages.where("is_stale").isEmpty():
         log.warning("Some zones have not been updated for over %d days", governance.MAX_AGE_DAYS)
     return ages
@@ -99,8 +100,9 @@ def golden_dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each zone id, whether the golden master and the dimension's current version agree."""
     data = Dataset(spark, data_dir)
     golden = zones.golden_records(data.keyed_zones()).where(F.isnotnull("locationid"))
-    master = first_per_key(golden, ["locationid"], F.col("match_key"))
-    return compare_with_master(data["zone_dim"], master.withColumnRenamed("locationid", ZONE.key), ZONE)
+    keyed = golden.withColumnRenamed("locationid", ZONE.key)
+    master = first_per_key(keyed, [ZONE.key], F.col("match_key"))
+    return compare_with_master(data["zone_dim"], master, ZONE)
 
 
 def compliance_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +111,9 @@ def compliance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.compliance_report(
         data["run_audit"], data["dq_results"], data["version_headers"], data["change_audit"], ZONE
     )
+
+
+def approval_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that still await a steward, and how many unapproved versions readers already see."""
+    data = Dataset(spark, data_dir)
+    return governance.approval_backlog(data["version_headers"], data["zone_dim"], ZONE)

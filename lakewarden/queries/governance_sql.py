@@ -91,4 +91,12 @@ COMPLIANCE_REPORT = """
             AS scd_expires,
         (SELECT count(*) FROM change_audit WHERE run_id = r.run_id AND action_type = 'NOCHANGE')
             AS scd_nochange
-    FROM run_audit r LEFT JOIN version_headers h ON h.run_id = r.run_id AND h.entity_name = 'ZONE'"""
+    FROM run_audit r
+    LEFT JOIN version_headers h ON h.run_id = r.run_id AND h.entity_name = 'ZONE'"""
+
+APPROVAL_BACKLOG = """
+    SELECT run_id, proposed_at, count(zone_sk) AS proposed_versions,
+        count(*) FILTER (is_current) AS current_versions
+    FROM version_headers
+    LEFT JOIN zone_dim ON source_run_id = run_id AND approval_status = 'PROPOSED'
+    WHERE entity_name = 'ZONE' AND status = 'PROPOSED' GROUP BY ALL"""

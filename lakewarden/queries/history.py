@@ -38,9 +38,9 @@ def scd2_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole dimension as it stood at its first load and at the start of three months."""
     moments = [_FIRST_LOAD, _JANUARY, _FEBRUARY, _MARCH]
-    return temporal.snapshots(Dataset(spark, data_dir)["zone_dim"], moments).select(
-        "as_of", "zone_sk", ZONE.key, *ATTRIBUTES, "effective_from", "effective_to", "version_number"
-    )
+    versions = temporal.snapshots(Dataset(spark, data_dir)["zone_dim"], moments)
+    validity = ("effective_from", "effective_to", "version_number")
+    return versions.select("as_of", "zone_sk", ZONE.key, *ATTRIBUTES, *validity)
 
 
 def scd2_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,8 @@ REVENUE_AS_WAS_AS_IS = f"""
 ROLLBACK_IMPACT = f"""
     WITH RECURSIVE {TRIP_STEPS}, {replayed("action_type = 'ROLLBACK'")}
     SELECT pulocationid AS location_id, zone_sk_before, zone_sk_after, count(*) AS trip_count,
-        sum(fare_amount) AS fare_total, min(pickup_ts) AS first_pickup, max(pickup_ts) AS last_pickup
+        sum(fare_amount) AS fare_total,
+        min(pickup_ts) AS first_pickup, max(pickup_ts) AS last_pickup
     FROM (
         SELECT *, {_AT_PICKUP} AS zone_sk_before,
             {version_at("pulocationid", "pickup_ts", "result")} AS zone_sk_after

@@ -136,6 +136,14 @@ def match_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_scorecard_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match job's scorecard, in the mode for large lookups that only counts rejected pairs."""
+    data = Dataset(spark, data_dir)
+    lake = data.new_lake()
+    match_zones(lake, data.lookup_csv, RunContext("match"), keep_rejects=False)
+    return lake.match_scorecard.read().drop("run_id", "job_name", "generated_at_utc")
+
+
 def orphan_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the audit job on a stored curated table and golden master."""
     data, run = Dataset(spark, data_dir), RunContext("audit")
@@ -146,9 +154,8 @@ def orphan_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: publish_master(lake, data.keyed_zones(), run),
     )
     audit_orphans(lake, run)
-    return lake.run_summary.read().select(
-        "zones_count", "trips_count", "pickup_orphans", "dropoff_orphans", "orphans_count", "details"
-    )
+    counts = ("zones_count", "trips_count", "pickup_orphans", "dropoff_orphans", "orphans_count")
+    return lake.run_summary.read().select(*counts, "details")
 
 
 def lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +215,7 @@ def lake_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day in each table after a run was stopped before publishing and started again."""
     config, run = _new_config(Dataset(spark, data_dir), "trips"), RunContext("lake")
     run_lake(spark, config, run, stop_after="assess")
-    run_lake(spark, config, run)
+    run_lake(spark, config, RunContext("lake", run.run_id))
     lake = config.open_lake(spark)
     tables = {
         "validated_rows": lake.validated,

@@ -65,6 +65,16 @@ MATCH_ZONES_JOB = f"""
         'parquet' AS master_format
     FROM pairs"""
 
+MATCH_SCORECARD_LOG = f"""
+    SELECT total_zone_rows AS total_records, total_pairs_compared AS pairs_compared,
+        auto_merge_pairs, steward_review_pairs, reject_pairs, golden_records,
+        duplicate_candidates_rate, 'taxi_zones' AS domain, 'duplicate_candidates_rate' AS metric,
+        'Duplicate zones split a place''s trips over several ids in every report'
+            AS business_impact,
+        'MDM Steward' AS owner, '<= 2%' AS threshold,
+        'Trigger steward review workflow' AS action_on_failure
+    FROM ({MATCH_ZONES_JOB})"""
+
 ORPHAN_AUDIT_JOB = f"""
     WITH {CURATION_STEPS}, {MASTER_STEPS},
     counts AS (
@@ -132,7 +142,8 @@ TRIP_RESEND_UPSERT = f"""
     FROM validated
     WINDOW trip AS (PARTITION BY vendorid, pickup_ts, dropoff_ts, pulocationid, dolocationid)
     QUALIFY row_number() OVER (
-        trip ORDER BY delivery_date DESC, total_amount DESC, tip_amount DESC, fare_amount DESC) = 1"""
+        trip ORDER BY delivery_date DESC, total_amount DESC, tip_amount DESC, fare_amount DESC
+    ) = 1"""
 
 TRIPS_SCHEMA_MERGE = f"""
     WITH {TRIP_STEPS}, {GREEN_STEPS}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext
-from lakewarden.functions.text import first_word, last_word
 from lakewarden.functions.times import instant
 from lakewarden.models import zone_matcher
 from lakewarden.models.match_weights import estimate_match_weights
@@ -138,10 +137,5 @@ def learned_zone_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlabelled_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each kind of agreement between zones, and both thresholds, without verdicts."""
-    keyed = zones.with_match_keys(zones.one_row_per_id(Dataset(spark, data_dir)["zones"]))
-    fields = {
-        "first_word": first_word(F.col("zone_norm")),
-        "last_word": last_word(F.col("zone_norm")),
-        "service_zone": F.col("service_zone"),
-    }
-    return estimate_match_weights(zones.match_records(keyed, **fields), list(fields)).to_rows(spark)
+    records = zones.comparable_records(Dataset(spark, data_dir)["zones"])
+    return estimate_match_weights(records, zones.DISTINGUISHING_FIELDS).to_rows(spark)

@@ -77,7 +77,8 @@ INCOMING_ZONE_MATCHING = f"""
 
 CROSS_BOROUGH_MATCHING = f"""
     WITH {MASTER_STEPS},
-    records AS (SELECT DISTINCT locationid, borough_norm, zone_norm FROM keyed WHERE zone_norm <> ''),
+    records AS (
+        SELECT DISTINCT locationid, borough_norm, zone_norm FROM keyed WHERE zone_norm <> ''),
     apart AS (
         SELECT a.locationid AS id_a, b.locationid AS id_b, a.borough_norm AS borough_a,
             b.borough_norm AS borough_b, a.zone_norm AS zone_a, b.zone_norm AS zone_b
@@ -110,7 +111,8 @@ STEWARD_RESOLVED_MASTER = f"""
         (SELECT count(*) FROM clusters c WHERE c.golden_id = locationid) AS member_count,
         (SELECT count(*) FROM conflicts c WHERE c.golden_id = locationid) AS conflict_pairs
     FROM zones WHERE locationid IN (SELECT golden_id FROM clusters)
-    QUALIFY row_number() OVER (PARTITION BY locationid ORDER BY borough, zone_name, service_zone) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY locationid ORDER BY borough, zone_name, service_zone) = 1"""
 
 MATCH_THRESHOLD_SWEEP = f"""
     WITH {PAIR_STEPS}, {_LABELS_STEP},

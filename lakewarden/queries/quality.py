@@ -68,6 +68,17 @@ def dq_by_domain_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.quality_by_domain.read().drop("generated_at_utc")
 
 
+def dq_threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries in which a governed rule breaks its threshold, with who must do what.
+
+    A scorecard shows ``FAIL`` for a single bad row; this lists the cases that call for action.
+    """
+    raw = Dataset(spark, data_dir)["trips"]
+    summaries = scorecards.summarize(raw, _governed(raw), ["delivery_date"])
+    breaches = scorecards.scorecard(summaries, GOVERNED_RULES).where(scorecards.over_threshold())
+    return breaches.select("delivery_date", *scorecards.SCORECARD_COLUMNS).drop("pass_fail")
+
+
 def dq_gate_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass-rate gate on each delivery's validated trips, with the rule that fails most."""
     timed = trips.with_standard_times(Dataset(spark, data_dir)["trips"])

@@ -30,28 +30,43 @@ DQ_ROW_FLAGS = f"WITH {TRIP_STEPS} SELECT {TRIP}, {_FLAGS}, dq_pass, failed_rule
 DQ_QUARANTINE = f"""
     WITH {CURATION_STEPS} SELECT {ENRICHED_TRIP}, {_FLAGS}, failed_rules FROM quarantine"""
 
+_GOVERNED_STEP = """
+    governed AS (
+        SELECT rule_name, 'trips' AS domain,
+            if(rule_name LIKE '%not_null', 'Completeness', 'Validity') AS quality_dimension,
+            '% trips ' || what AS business_metric,
+            if(rule_name LIKE '%not_null', 'Data Steward', 'Data Owner') AS owner,
+            threshold, if(blocks, 'Block load', 'Quarantine bad rows') AS action_on_failure
+        FROM (VALUES
+            ('vendor_not_null', 'missing VendorID', '< 1%', true),
+            ('pickup_not_null', 'missing pickup datetime', '< 0.1%', true),
+            ('dropoff_not_null', 'missing dropoff datetime', '< 0.1%', true),
+            ('pickup_before_dropoff', 'with dropoff before pickup', '0%', false),
+            ('pu_location_not_null', 'missing pickup zone', '< 0.5%', false),
+            ('do_location_not_null', 'missing dropoff zone', '< 0.5%', false)
+        ) AS rules(rule_name, what, threshold, blocks))"""
+
 DQ_SCORECARD = f"""
-    WITH {TRIP_STEPS}, {_RULE_OUTCOMES},
-    governed(rule_name, business_metric, threshold, action_on_failure) AS (VALUES
-        ('vendor_not_null', '% trips missing VendorID', '< 1%', 'Block load'),
-        ('pickup_not_null', '% trips missing pickup datetime', '< 0.1%', 'Block load'),
-        ('dropoff_not_null', '% trips missing dropoff datetime', '< 0.1%', 'Block load'),
-        ('pickup_before_dropoff', '% trips with dropoff before pickup', '0%',
-            'Quarantine bad rows'),
-        ('pu_location_not_null', '% trips missing pickup zone', '< 0.5%', 'Quarantine bad rows'),
-        ('do_location_not_null', '% trips missing dropoff zone', '< 0.5%', 'Quarantine bad rows')),
+    WITH {TRIP_STEPS}, {_RULE_OUTCOMES}, {_GOVERNED_STEP},
     counts AS (
         SELECT rule_name, {_OBSERVED_VALUE} AS observed, count(*) FILTER (NOT holds) AS failed,
             count(*) AS total
         FROM outcomes GROUP BY rule_name)
-    SELECT rule_name, 'trips' AS domain,
-        if(rule_name LIKE '%not_null', 'Completeness', 'Validity') AS quality_dimension,
-        business_metric, if(rule_name LIKE '%not_null', 'Data Steward', 'Data Owner') AS owner,
-        threshold, action_on_failure, coalesce(observed, 0) AS observed_value,
+    SELECT governed.*, coalesce(observed, 0) AS observed_value,
         if(failed > 0, 'FAIL', 'PASS') AS pass_fail,
         coalesce(failed, 0) AS failed_rows, coalesce(total, 0) AS total_rows
     FROM governed LEFT JOIN counts USING (rule_name)"""
 
+DQ_THRESHOLD_BREACHES = f"""
+    WITH {TRIP_STEPS}, {_RULE_OUTCOMES}, {_GOVERNED_STEP}
+    SELECT delivery_date, governed.*, {_OBSERVED_VALUE} AS observed_value,
+        count(*) FILTER (NOT holds) AS failed_rows, count(*) AS total_rows
+    FROM outcomes JOIN governed USING (rule_name) GROUP BY ALL
+    HAVING CASE threshold WHEN '0%' THEN failed_rows > 0
+        WHEN '< 1%' THEN failed_rows * 100 >= total_rows
+        WHEN '< 0.5%' THEN failed_rows * 200 >= total_rows
+        WHEN '< 0.1%' THEN failed_rows * 1000 >= total_rows END"""
+
 DQ_BY_DOMAIN_LOG = f"""
     WITH {TRIP_STEPS}, {_RULE_OUTCOMES},
     scorecards AS (

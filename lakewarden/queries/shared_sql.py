@@ -83,7 +83,7 @@ def version_at(key: str, time: str, dimension: str = "zone_dim") -> str:
 def _green_time(column: str) -> str:
     pattern = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?"
     text = f"trim({column}, ' ')"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS TIMESTAMP) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS TIMESTAMP), NULL)"
 
 
 def _enriched(table: str) -> str:
@@ -134,7 +134,8 @@ PAIR_STEPS = f"""{MASTER_STEPS},
     paired AS (
         SELECT a.locationid AS id_a, b.locationid AS id_b, a.zone_norm AS zone_a,
             b.zone_norm AS zone_b, a.borough_norm AS borough
-        FROM keyed a JOIN keyed b ON a.borough_norm = b.borough_norm AND a.locationid < b.locationid),
+        FROM keyed a
+        JOIN keyed b ON a.borough_norm = b.borough_norm AND a.locationid < b.locationid),
     pairs AS ({scored("paired")})"""
 
 CURRENT_STEP = """

@@ -20,7 +20,8 @@ def stream_curate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     replay.stream(spark, deliveries, lambda inbox: trips.curate_trips(inbox, data["zones"], lake))
 
     def labelled(destination: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(destination).alias("destination"), *ENRICHED_COLUMNS, "failed_rules")
+        label = F.lit(destination).alias("destination")
+        return rows.select(label, *ENRICHED_COLUMNS, "failed_rules")
 
     curated = labelled("curated", lake.curated.read().withColumn("failed_rules", no_names()))
     return curated.union(labelled("quarantine", lake.quarantine.read()))

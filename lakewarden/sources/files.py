@@ -31,7 +31,7 @@ FORMAT_OPTIONS: Mapping[str, Mapping[str, str]] = {
 }
 
 # Spark reads a quoted empty field as null unless null is spelled in some other way.
-_UNUSED_NULL_SPELLING = "￾￿"
+_UNUSED_NULL_SPELLING = "\x00null\x00"
 
 
 def read_csv(

@@ -11,8 +11,10 @@ ever overwritten. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
+from datetime import datetime
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -39,6 +41,7 @@ class Version:
     written_at: str
     job_name: str
     run_id: str
+    run_at: str
     file_format: str
     schema_json: str
     partition_by: str | None
@@ -89,7 +92,6 @@ class Table:
         self.file_format = file_format
         self.partition_by = partition_by
         self._empty_schema = empty_schema
-        self._history = f"{self.path}/_history"
 
     @cached_property
     def _files(self) -> FileSystem:
@@ -97,8 +99,8 @@ class Table:
 
     def versions(self) -> Iterator[Version]:
         """The completed writes, newest first."""
-        for name in reversed(self._entry_names()):
-            version = Version(**json.loads(self._files.read_text(f"{self._history}/{name}")))
+        for position in reversed(range(self._entry_count())):
+            version = Version(**json.loads(self._files.read_text(self._entry_path(position))))
             marker = version.awaits
             if marker is None or FileSystem(self.spark, marker).exists(marker):
                 yield version
@@ -123,6 +125,13 @@ class Table:
         version = self.latest()
         return version is not None and version.batches.get(_writer(run), -1) >= run.batch
 
+    def resume(self, run: RunContext) -> RunContext:
+        """The run with its original time, if the table's contents are from an attempt at it."""
+        version = self.latest()
+        if version is None or (version.job_name, version.run_id) != (run.job_name, run.run_id):
+            return run
+        return replace(run, run_at=datetime.fromisoformat(version.run_at))
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The table's rows. The frame keeps showing them after the table is replaced."""
         if version is None and self._empty_schema and not self.exists():
@@ -157,6 +166,11 @@ class Table:
 
         return self._once(run, stage)
 
+    def compact(self, run: RunContext) -> Version:
+        """Rewrite the files of many small appends as few well-filled ones."""
+        by = [self.partition_by] if self.partition_by else []
+        return self.replace(self.read().hint("rebalance", *by), run)
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in; none if the table is absent."""
         return self._split_by_partitions_of(rows)[0]
@@ -199,8 +213,22 @@ class Table:
             publish(stage())
         return self.current()
 
-    def _entry_names(self) -> list[str]:
-        return [name for name in self._files.names_in(self._history) if name.endswith(".json")]
+    def _entry_path(self, position: int) -> str:
+        return f"{self.path}/_history/{position:012}.json"
+
+    def _entry_count(self) -> int:
+        """Entries are numbered without gaps, so even a long history needs no listing."""
+
+        def is_free(position: int) -> bool:
+            return not self._files.exists(self._entry_path(position))
+
+        limit = 0
+        while not is_free(limit):
+            limit = 2 * limit + 1
+        return bisect_left(range(limit), True, key=is_free)
+
+    def _new_path(self, prefix: str) -> str:
+        return self._files.absolute(f"{self.path}/{prefix}{uuid.uuid4().hex[:16]}")
 
     def _stage(
         self,
@@ -210,7 +238,7 @@ class Table:
         base: Version | None,
         kept: list[str],
     ) -> StagedWrite:
-        folder = f"{self.path}/write=w{uuid.uuid4().hex[:16]}"
+        folder = self._new_path("write=w")
         counter = Observation()
         writer = rows.observe(counter, F.count("*").alias("rows")).write
         options = FORMAT_OPTIONS.get(self.file_format, {})
@@ -238,6 +266,7 @@ class Table:
             written_at=max(now, base.written_at) if base else now,
             job_name=run.job_name,
             run_id=run.run_id,
+            run_at=run.run_at.isoformat(),
             file_format=self.file_format,
             schema_json=schema.toNullable().json(),
             partition_by=self.partition_by,
@@ -247,12 +276,11 @@ class Table:
         return StagedWrite(self, version)
 
     def _record(self, version: Version) -> None:
-        names = self._entry_names()
+        entry = self._entry_path(self._entry_count())
         latest = self.latest()
         if version.number != (latest.number + 1 if latest else 0):
             raise ConcurrentWriteError(f"{self.path} changed while it was being written")
-        position = int(names[-1].removesuffix(".json")) + 1 if names else 0
-        self._files.create_text(f"{self._history}/{position:012}.json", json.dumps(asdict(version)))
+        self._files.create_text(entry, json.dumps(asdict(version)))
 
     def _split_by_partitions_of(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The stored rows in the partitions of ``rows``, and the folders of all other rows."""
@@ -281,7 +309,7 @@ class Table:
 
 def publish(*writes: StagedWrite) -> None:
     """Show staged writes to the readers of their tables, all together or not at all."""
-    marker = f"{writes[0].table.path}/_published/{uuid.uuid4().hex}" if len(writes) > 1 else None
+    marker = writes[0].table._new_path("_published/") if len(writes) > 1 else None
     for write in writes:
         write.table._record(replace(write.version, awaits=marker))
     if marker:

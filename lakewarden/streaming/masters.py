@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.context import RunContext
-from lakewarden.plans.dimension_flow import check_and_apply
+from lakewarden.plans.dimension_apply import check_and_apply
 from lakewarden.plans.dimension_store import DimensionStore
 from lakewarden.sources.tables import Table
 from lakewarden.streaming.inbox import Inbox

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext
 from lakewarden.functions.structures import nulls_last
-from lakewarden.functions.text import normalize
+from lakewarden.functions.text import first_word, last_word, normalize
 from lakewarden.functions.times import instant
 from lakewarden.operators.columns import find_column, id_column, require_column
 from lakewarden.operators.dimension.spec import DimensionSpec
@@ -38,9 +38,14 @@ ZONE_FEED = FeedLayout(
     id_column="location_id",
 )
 
+# The fields of ``comparable_records`` in which neighbouring places tend to differ.
+DISTINGUISHING_FIELDS = ("last_word", "qualifiers")
+
 _SURVIVORSHIP_RULE = "min(location_id) per match_key"
 # The one block of a lookup that has no borough column.
 _UNKNOWN_BOROUGH = "UNKNOWN"
+# Words that tell neighbouring places apart: compass points, numbers and Roman numerals.
+_QUALIFIER = r"\b(NORTH|SOUTH|EAST|WEST|\d+|[IVX]+)\b"
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
@@ -75,6 +80,11 @@ def match_records(keyed: DataFrame, id_name: str = "locationid", **fields: Colum
     return records.toDF("id", "block", "name", *fields)
 
 
+def qualifiers(name: Column) -> Column:
+    """The words of a normalised name that set it off from its neighbours, such as ``NORTH``."""
+    return F.array_join(F.regexp_extract_all(name, F.lit(_QUALIFIER)), " ")
+
+
 def as_zone_pairs(pairs: DataFrame) -> DataFrame:
     """Scored pairs of records under the column names that stewards know."""
     return pairs.select(
@@ -93,8 +103,8 @@ def as_zone_pairs(pairs: DataFrame) -> DataFrame:
 def review_queue(name_pairs: DataFrame, records: DataFrame, run: RunContext) -> DataFrame:
     """The pairs that a steward must review, with their ``queue_rank`` by confidence."""
     doubtful = record_pairs(name_pairs.where(F.col("decision") == STEWARD_REVIEW), records)
-    queue = as_zone_pairs(doubtful).drop("token_match").withColumn("review_status", F.lit("PENDING"))
-    ranked = rank_descending(queue, "match_confidence", "queue_rank")
+    queue = as_zone_pairs(doubtful).withColumn("review_status", F.lit("PENDING"))
+    ranked = rank_descending(queue.drop("token_match"), "match_confidence", "queue_rank")
     return ranked.withColumn("submitted_at_utc", run.time)
 
 
@@ -123,6 +133,18 @@ def one_row_per_id(zones: DataFrame) -> DataFrame:
     return first_per_key(identified, ["locationid"], nulls_last(*ATTRIBUTES))
 
 
+def comparable_records(zones: DataFrame) -> DataFrame:
+    """One record per id, with the fields besides its name on which two zones can agree."""
+    name = F.col("zone_norm")
+    return match_records(
+        with_match_keys(one_row_per_id(zones)),
+        first_word=first_word(name),
+        last_word=last_word(name),
+        qualifiers=qualifiers(name),
+        service_zone=F.col("service_zone"),
+    )
+
+
 def unknown_staged_zones(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """The latest staged row of each id that the lookup lacks."""
     known = distinct_keys(zones, "locationid").toDF(ZONE.key)

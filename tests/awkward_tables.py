@@ -151,7 +151,7 @@ class AwkwardTables:
     def zone_file_lines(self):
         headers = {
             "plain.csv": "LocationID,Borough,Zone,service_zone",
-            "marked.csv": '﻿"ZONE",remark,"LocationId",SERVICE_ZONE,borough',
+            "marked.csv": '\N{BOM}"ZONE",remark,"LocationId",SERVICE_ZONE,borough',
             "narrow.csv": "LocationID,Borough,Zone",
             "headless.csv": "",
         }
@@ -161,7 +161,7 @@ class AwkwardTables:
             yield name, first, header
             for number in range(first + 1, first + 60):
                 line = ",".join(self.pick(*fields) for _ in range(self.random.randrange(8)))
-                yield name, number, self.mostly(line, header.lstrip("﻿"))
+                yield name, number, self.mostly(line, header.lstrip("\N{BOM}"))
         yield "only a header.csv", 1, headers["plain.csv"]
 
     def zone_staging(self):
@@ -190,7 +190,8 @@ class AwkwardTables:
                 *(self.pick(1, 2, 3), self.pick(*INSTANTS, datetime(2025, 3, 2)), "loader"),
                 *(self.pick(None, start), self.pick(None, "someone")),
                 self.pick("PROPOSED", "PROPOSED", "APPROVED", "approved"),
-                *(self.pick(None, "Initial load"), self.mostly(self.pick(*PAST_RUNS), None, "lost")),
+                self.pick(None, "Initial load"),
+                self.mostly(self.pick(*PAST_RUNS), None, "lost"),
             )
 
     def change_audit(self):
@@ -200,7 +201,8 @@ class AwkwardTables:
                 *(audit_id, self.mostly(self.pick(*PAST_RUNS), "lost")),
                 self.pick("INSERT", "EXPIRE+INSERT", "NOCHANGE", "ROLLBACK", "insert", "REINSERT"),
                 self.mostly(self.zone_id(), None),
-                *(self.mostly(new - self.pick(1, 1, 2, 3), None, new, new + 1), self.mostly(new, None)),
+                self.mostly(new - self.pick(1, 1, 2, 3), None, new, new + 1),
+                self.mostly(new, None),
                 *(self.pick(*INSTANTS), "loader", self.pick(None, "{}")),
             )
 
@@ -228,8 +230,8 @@ class AwkwardTables:
     def steward_actions(self):
         for action_id in self.random.sample(range(100), 16):
             action = self.mostly(self.pick("APPROVE", "ROLLBACK"), "approve", "REJECT")
-            run_id, actor = self.mostly(self.pick(*PAST_RUNS), "lost"), self.pick(None, "ash", "kit")
-            yield action_id, run_id, action, actor, self.pick(*INSTANTS[-3:])
+            run_id = self.mostly(self.pick(*PAST_RUNS), "lost")
+            yield action_id, run_id, action, self.pick(None, "a", "b"), self.pick(*INSTANTS[-3:])
 
     def lineitem(self):
         for _ in range(300):

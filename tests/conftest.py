@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from lakewarden import RunContext, build_session
+from tests.awkward_tables import AwkwardTables, write_tables
 
 settings.register_profile(
     "spark",
@@ -23,7 +24,7 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     session = build_session(
         "lakewarden-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
@@ -51,6 +52,21 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=1).all())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["medium_data", "awkward_data", "empty_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def run() -> RunContext:
     return RunContext("test")

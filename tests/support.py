@@ -3,7 +3,9 @@
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakewarden.sources.filesystem import FileSystem
+
+# Columns whose values a run chooses, and which SQL therefore leaves out.
+ONE_VALUE_PER_RUN = {"source_system", "ingested_at", "curated_at", "submitted_at_utc"}
+CHOSEN_FREELY = {"zone_sk", "old_zone_sk", "new_zone_sk", "written_at"}
+
 
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     """A table of tuples, or of dicts in which missing columns are null."""
@@ -69,6 +77,18 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
     return duckdb_over(folder).sql(sql).to_arrow_table()
 
 
+def assert_matches_sql(spark, query, sql, folder):
+    actual, expected = query(spark, str(folder)).toArrow(), run_sql(folder, sql)
+    stated = expected.column_names
+    left_out = set(actual.column_names) - set(stated)
+    assert left_out <= ONE_VALUE_PER_RUN | CHOSEN_FREELY
+    assert [name for name in actual.column_names if name in stated] == stated
+    assert [actual[name].type.id for name in stated] == [field.type.id for field in expected.schema]
+    assert_same_rows(rows_of(actual, *stated), rows_of(expected))
+    for name in left_out & ONE_VALUE_PER_RUN:
+        assert len(actual[name].unique()) <= 1 and actual[name].null_count == 0
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
@@ -88,3 +108,40 @@ def executed_plan(result: DataFrame) -> str:
     """The final adaptive plan, after running it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Crash(BaseException):
+    """Stands for the death of the application, which no error handler gets to see."""
+
+
+@contextmanager
+def crashing(path_part: str, after: int = 0, error: type[BaseException] = Crash) -> Iterator[None]:
+    """Fail to create history entries or markers whose path holds ``path_part``, but for a few."""
+    create, matches = FileSystem.create_text, count()
+
+    def create_or_crash(files: FileSystem, path: str, text: str) -> None:
+        if path_part in path and next(matches) >= after:
+            raise error(path)
+        create(files, path, text)
+
+    with patch.object(FileSystem, "create_text", create_or_crash):
+        yield
+
+
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for i, letter in enumerate(one, 1):
+        diagonal, row[0] = row[0], i
+        for j, other_letter in enumerate(other, 1):
+            substituted = diagonal + (letter != other_letter)
+            diagonal, row[j] = row[j], min(substituted, row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def components(nodes: Iterable, links: Iterable[tuple]) -> dict:
+    """Each node's least connected node, by brute force."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        merged = groups[one] | groups[other]
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
