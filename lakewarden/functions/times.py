@@ -31,14 +31,17 @@ def as_utc_time(value: Column, data_type: T.DataType) -> Column:
     return value.cast("timestamp_ntz")
 
 
-def _whole_seconds(time: Column) -> Column:
-    # Counted from the first possible day, so that cutting off the fraction always goes down.
-    return (time - instant(datetime.min)).cast("long")
+def epoch_seconds(time: Column) -> Column:
+    """Whole seconds since 1970, rounded down."""
+    # The quick conversion rounds toward zero, so earlier times are counted from the year 1.
+    since_year_one = (time - instant(datetime.min)).cast("long")
+    before_1970 = since_year_one - int((_UNIX_EPOCH - datetime.min).total_seconds())
+    return F.when(time < instant(_UNIX_EPOCH), before_1970).otherwise(F.to_unix_timestamp(time))
 
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to ``end``, each first cut down to a whole second."""
-    return (_whole_seconds(end) - _whole_seconds(start)) / 60.0
+    return (epoch_seconds(end) - epoch_seconds(start)) / 60.0
 
 
 def days_between(start: Column, end: Column) -> Column:

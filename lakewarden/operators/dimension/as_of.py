@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import quotient
+from lakewarden.functions.times import epoch_seconds
 from lakewarden.operators.dimension.spec import DimensionSpec
 from lakewarden.operators.dimension.temporal import ever_valid
 from lakewarden.operators.joins import Role
@@ -42,15 +43,15 @@ class Timeline:
             stretches.groupBy(F.col("_key").alias("_busy_key"))
             .agg(
                 F.count("*").alias("_cells"),
-                F.min("_from").alias("_first"),
-                F.max("_from").alias("_last"),
+                epoch_seconds(F.min("_from")).alias("_first"),
+                epoch_seconds(F.max("_from")).alias("_last"),
             )
             .where(F.col("_cells") > busy_key_stretches)
             .orderBy(F.desc("_cells"), "_busy_key")
             .limit(_MOST_BUSY_KEYS)
         )
         # One row per stretch and cell that it touches, which at most doubles the rows.
-        cells = F.sequence(_cell(F.col("_from")), _cell(F.coalesce("_to", "_last")))
+        cells = F.sequence(_cell(F.col("_from")), _cell(F.col("_to")))
         self._stretches = materialize(
             self._with_layout(stretches, "_key").select(
                 *stretches.columns, F.explode(cells).alias("_cell")
@@ -82,10 +83,12 @@ class Timeline:
 
 
 def _cell(time: Column) -> Column:
-    """A busy key's history is cut into as many equal cells as it has stretches; others have one."""
-    first = F.col("_first")
-    cell = F.width_bucket(time - first, first - first, F.col("_last") - first, F.col("_cells"))
-    return F.coalesce(cell, F.lit(0))
+    """The cell of a time, or the last cell for an open end.
+
+    A busy key's history is cut into as many equal cells as it has stretches; other keys have one.
+    """
+    second = F.coalesce(epoch_seconds(time), "_last")
+    return F.coalesce(F.width_bucket(second, "_first", "_last", "_cells"), F.lit(0))
 
 
 def _flatten(dimension: DataFrame, spec: DimensionSpec, columns: Sequence[str]) -> DataFrame:

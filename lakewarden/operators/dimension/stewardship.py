@@ -99,7 +99,7 @@ def update_headers(headers: DataFrame, decided: DataFrame, spec: DimensionSpec)
 
 def _first_approvals(decided: DataFrame) -> DataFrame:
     first = first_per_key(carried_out(decided, APPROVE), ["run_id"], F.col("turn"))
-    return first.select(
+    return materialize(first).select(
         F.col("run_id").alias("source_run_id"),
         F.lit(PROPOSED).alias("approval_status"),
         F.struct("action_id", "requested_at", "actor").alias("_approval"),

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import total
+from lakewarden.functions.structures import all_of
 from lakewarden.sources.scratch import materialize_counted
 
+_MOST_BROADCAST_HASHES = 2_000_000
 _TILES_PER_TASK = 8
 
 
@@ -55,6 +57,19 @@ def suffixed(rows: DataFrame, suffix: str, *unchanged: str) -> DataFrame:
     return rows.toDF(*(name if name in unchanged else f"{name}_{suffix}" for name in rows.columns))
 
 
+def rows_not_in(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` that equal no ``known`` row in the given columns; null equals null.
+
+    An anti-join cannot broadcast its left side. So when the rows are few, their hashes are
+    broadcast instead, and only the known rows with such a hash are shuffled.
+    """
+    if rows.count() <= _MOST_BROADCAST_HASHES:
+        hashes = F.broadcast(rows.select(F.xxhash64(*on).alias("_hash")))
+        known = known.join(hashes, F.xxhash64(*on) == F.col("_hash"), "left_semi")
+    equal = all_of(F.col(name).eqNullSafe(F.col(f"{name}_known")) for name in on)
+    return rows.join(suffixed(known.select(*on), "known"), equal, "left_anti")
+
+
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
     """How many tasks to give work that is much heavier than the bytes of its input suggest."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

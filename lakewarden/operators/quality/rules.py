@@ -36,13 +36,13 @@ def not_null(name: str, column: str) -> Rule:
 
 def non_negative(name: str, column: str) -> Rule:
     """The column is null or at least 0."""
-    return Rule(name, F.isnull(column) | (F.col(column) >= 0), (column,))
+    return Rule(name, _unless_null(F.col(column) >= 0), (column,))
 
 
 def in_range(name: str, column: str, low: float, high: float, also: Sequence[float] = ()) -> Rule:
     """The column is null, lies from ``low`` to ``high`` inclusive, or is one of ``also``."""
     value = F.col(column)
-    return Rule(name, value.isNull() | value.between(low, high) | value.isin(*also), (column,))
+    return Rule(name, _unless_null(value.between(low, high) | value.isin(*also)), (column,))
 
 
 def ordered(name: str, lesser: str, greater: str) -> Rule:
@@ -50,6 +50,10 @@ def ordered(name: str, lesser: str, greater: str) -> Rule:
     return Rule(name, F.col(lesser) <= F.col(greater), (lesser, greater))
 
 
+def _unless_null(condition: Column) -> Column:
+    return F.coalesce(condition, F.lit(True))
+
+
 def applicable(rows: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
     """The rules whose columns the table has, in any letter case."""
     present = {name.lower() for name in rows.columns}
@@ -78,7 +82,7 @@ def without_flags(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def passing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rows that meet all applicable rules, by a filter that can reach the scan."""
+    """The rows that meet all applicable rules. Plain comparisons are pushed down to the scan."""
     return rows.where(all_of(rule.condition for rule in applicable(rows, rules)))
 
 

@@ -1,5 +1,7 @@
 """The tables of a trip lake."""
 
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 from lakewarden.sources.files import available_format
@@ -12,50 +14,61 @@ class Lake:
 
     Each table lies at ``<root>/<its name>`` unless a keyword gives it another location, as in
     ``Lake(spark, root, curated="hdfs:///gold/trips")``. The master is written in ``master_format``
-    if the session has that data source, and as Parquet if not.
+    if the session has that data source, and as Parquet if not. Reports and logs get one file per
+    run. CSV exports grow with the data, so they do only with ``single_file_exports``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, master_format: str = "parquet", **locations: str
+        self,
+        spark: SparkSession,
+        root: str,
+        master_format: str = "parquet",
+        single_file_exports: bool = False,
+        **locations: str,
     ):
-        def table(name: str, file_format: str = "parquet", by: str | None = None) -> Table:
-            path = locations.pop(name, f"{root.rstrip('/')}/{name}")
-            return Table(spark, path, file_format=file_format, partition_by=by)
+        def table(name: str, **options: Any) -> Table:
+            return Table(spark, locations.pop(name, f"{root.rstrip('/')}/{name}"), **options)
+
+        def report(name: str, file_format: str) -> Table:
+            return table(name, file_format=file_format, single_file=True)
+
+        def export(name: str) -> Table:
+            return table(name, file_format="csv", single_file=single_file_exports)
 
         self.spark = spark
 
-        self.validated = table("validated", by=DAY)
+        self.validated = table("validated", partition_by=DAY)
         self.validation_rejects = table("validation_rejects")
-        self.enriched = table("enriched", by=DAY)
-        self.curated = table("curated", by=DAY)
+        self.enriched = table("enriched", partition_by=DAY)
+        self.curated = table("curated", partition_by=DAY)
 
         self.quarantine = table("quarantine")
-        self.quality_report = table("quality_report", "json")
-        self.quality_scorecard = table("quality_scorecard", "csv")
-        self.quality_by_domain = table("quality_by_domain", "csv")
-        self.review_sample = table("review_sample", "csv")
+        self.quality_report = report("quality_report", "json")
+        self.quality_scorecard = report("quality_scorecard", "csv")
+        self.quality_by_domain = report("quality_by_domain", "csv")
+        self.review_sample = export("review_sample")
 
-        self.master = table("master", available_format(spark, master_format))
+        self.master = table("master", file_format=available_format(spark, master_format))
         self.steward_queue = table("steward_queue")
-        self.steward_queue_export = table("steward_queue_export", "csv")
+        self.steward_queue_export = export("steward_queue_export")
         self.auto_merge_pairs = table("auto_merge_pairs")
         self.rejected_pairs = table("rejected_pairs")
-        self.match_audit = table("match_audit", "json")
-        self.match_scorecard = table("match_scorecard", "csv")
+        self.match_audit = report("match_audit", "json")
+        self.match_scorecard = report("match_scorecard", "csv")
         self.crosswalk = table("crosswalk")
         self.resolved_master = table("resolved_master")
         self.resolved_ids = table("resolved_ids")
 
         self.orphans = table("orphans")
-        self.orphans_export = table("orphans_export", "csv")
-        self.repaired_orphans = table("repaired_orphans", by="outcome")
+        self.orphans_export = export("orphans_export")
+        self.repaired_orphans = table("repaired_orphans", partition_by="outcome")
         self.lifecycle = table("lifecycle")
         self.table_history = table("table_history")
         self.run_summary = table("run_summary")
-        self.steward_log = table("steward_log", "csv")
+        self.steward_log = report("steward_log", "csv")
 
-        self.alerts = table("alerts", "json")
-        self.run_log = table("run_log", "json")
+        self.alerts = report("alerts", "json")
+        self.run_log = report("run_log", "json")
 
         if locations:
             raise ValueError(f"The lake has no tables named {sorted(locations)}")

@@ -45,7 +45,8 @@ class LakeConfig:
     max_age_days: float = MAX_AGE_DAYS
     source_system: str = SOURCE_SYSTEM
     master_format: str = "parquet"
-    keep_rejects: bool = True
+    keep_rejects: bool = False
+    single_file_exports: bool = False
 
     @classmethod
     def from_document(cls, document: Mapping[str, Mapping[str, Any]]) -> "LakeConfig":
@@ -65,7 +66,9 @@ class LakeConfig:
 
     def open_lake(self, spark: SparkSession) -> Lake:
         """The tables at the configured locations."""
-        return Lake(spark, self.root, self.master_format, **self.locations)
+        return Lake(
+            spark, self.root, self.master_format, self.single_file_exports, **self.locations
+        )
 
 
 def run_lake(

@@ -35,12 +35,12 @@ def match_zones(
     lookup_csv: str,
     run: RunContext,
     policy: MatchPolicy = MatchPolicy(),
-    keep_rejects: bool = True,
+    keep_rejects: bool = False,
 ) -> None:
     """Write the golden master, the pairs by decision, the audit and the scorecard of a lookup.
 
-    The rejected pairs are the one output that grows with the square of a borough's size. Without
-    ``keep_rejects`` they are only counted; no other output depends on them.
+    Rejected pairs are counted without being formed. ``keep_rejects`` writes them out as well, which
+    is the one thing here that grows with the square of a borough's size.
     """
     keyed = materialize(zones.with_match_keys(zones.read_lookup(lake.spark, lookup_csv)))
     records = zones.match_records(keyed)

@@ -44,11 +44,17 @@ def _single_request(
 def process_requests(store: DimensionStore, requests: DataFrame, run: RunContext) -> DataFrame:
     """Carry out approvals and rollbacks in their order, and return what each request did.
 
-    The dimension, the headers, the rollbacks' ledger entries and the report of outcomes are
-    published together.
+    The dimension, the headers, the rollbacks' ledger entries and the log of all outcomes, refusals
+    included, are published together.
     """
-    if store.request_outcomes.holds(run):
-        return store.request_outcomes.read()
+    if not store.request_outcomes.holds(run):
+        publish(*_stage_effects(store, requests, run))
+    return store.request_outcomes.read().where(F.col("processed_in") == run.run_id)
+
+
+def _stage_effects(
+    store: DimensionStore, requests: DataFrame, run: RunContext
+) -> list[StagedWrite]:
     spec, dimension, headers = store.spec, store.dimension.read(), store.headers.read()
     decided = stewardship.decide_requests(requests, headers, spec)
     done = decided.where(F.col("outcome") == stewardship.DONE)
@@ -56,7 +62,8 @@ def process_requests(store: DimensionStore, requests: DataFrame, run: RunContext
 
     def write_outcomes() -> StagedWrite:
         outcomes = stewardship.with_keys_affected(decided, dimension, headers, spec)
-        return store.request_outcomes.stage_replace(outcomes.drop("turn"), run)
+        entries = outcomes.drop("turn").withColumn("processed_in", F.lit(run.run_id))
+        return store.request_outcomes.stage_append(entries, run)
 
     def write_headers() -> StagedWrite:
         return store.headers.stage_replace(stewardship.update_headers(headers, decided, spec), run)
@@ -65,7 +72,9 @@ def process_requests(store: DimensionStore, requests: DataFrame, run: RunContext
         versions = dimension
         if ROLLBACK in done_types:
             versions = stewardship.roll_back_versions(versions, headers, decided, spec)
-        return store.dimension.stage_replace(stewardship.approve_versions(versions, decided), run)
+        if APPROVE in done_types:
+            versions = stewardship.approve_versions(versions, decided)
+        return store.dimension.stage_replace(versions, run)
 
     def write_ledger() -> StagedWrite:
         entries = stewardship.rollback_entries(decided, store.changes.read())
@@ -76,5 +85,4 @@ def process_requests(store: DimensionStore, requests: DataFrame, run: RunContext
         writers += [write_dimension, write_headers]
     if ROLLBACK in done_types:
         writers.append(write_ledger)
-    publish(*concurrently(store.spark, *writers))
-    return store.request_outcomes.read()
+    return concurrently(store.spark, *writers)

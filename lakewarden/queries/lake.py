@@ -121,7 +121,7 @@ def match_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of the match job, whose master is a Delta table if the session can write one."""
     data = Dataset(spark, data_dir)
     lake = data.new_lake(master_format="delta")
-    match_zones(lake, data.lookup_csv, RunContext("match"))
+    match_zones(lake, data.lookup_csv, RunContext("match"), keep_rejects=True)
     return lake.match_audit.read().select(
         "total_zone_rows",
         "total_pairs_compared",
@@ -137,10 +137,10 @@ def match_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_scorecard_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match job's scorecard, in the mode for large lookups that only counts rejected pairs."""
+    """The scorecard that the match job logs; rejected pairs are counted but never formed."""
     data = Dataset(spark, data_dir)
     lake = data.new_lake()
-    match_zones(lake, data.lookup_csv, RunContext("match"), keep_rejects=False)
+    match_zones(lake, data.lookup_csv, RunContext("match"))
     return lake.match_scorecard.read().drop("run_id", "job_name", "generated_at_utc")
 
 
@@ -185,7 +185,7 @@ def _new_config(data: Dataset, feed: str) -> LakeConfig:
         "zones_csv": data.lookup_csv,
         "root": scratch_folder(data.spark, "lake"),
     }
-    return LakeConfig.from_document({"paths": paths})
+    return LakeConfig.from_document({"paths": paths, "options": {"keep_rejects": True}})
 
 
 def _row_count(table: Table) -> Column:

@@ -8,13 +8,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Joins and partitioned writes count on adaptive execution to split hot keys and hot days.
 SETTINGS = {
+    # Joins and partitioned writes count on adaptive execution to split hot keys and hot days.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # A task gets its trips a few days at a time, so it can write them without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A flow is made of many short queries; these keep their fixed costs down.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 

@@ -74,8 +74,10 @@ class Table:
 
     ``replace``, ``append`` and ``merge`` take effect once per run and batch, which is what makes
     jobs and streams safe to restart. Their ``stage_`` forms only write the files, for ``publish``
-    to show several tables' changes at once. With ``empty_schema``, a table that was never written
-    reads as empty instead of raising.
+    to show several tables' changes at once.
+
+    ``single_file`` puts each write through one task and suits small reports only. With
+    ``empty_schema``, a table that was never written reads as empty instead of raising.
     """
 
     def __init__(
@@ -85,12 +87,14 @@ class Table:
         *,
         file_format: str = "parquet",
         partition_by: str | None = None,
+        single_file: bool = False,
         empty_schema: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
         self.partition_by = partition_by
+        self._single_file = single_file
         self._empty_schema = empty_schema
 
     @cached_property
@@ -239,6 +243,8 @@ class Table:
         kept: list[str],
     ) -> StagedWrite:
         folder = self._new_path("write=w")
+        if self._single_file:
+            rows = rows.coalesce(1)
         counter = Observation()
         writer = rows.observe(counter, F.count("*").alias("rows")).write
         options = FORMAT_OPTIONS.get(self.file_format, {})

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.context import RunContext
-from lakewarden.functions.structures import all_of
 from lakewarden.operators.dimension.as_of import Timeline
-from lakewarden.operators.joins import suffixed
+from lakewarden.operators.joins import rows_not_in
 from lakewarden.operators.quality.orphans import key_uses
 from lakewarden.operators.quality.rules import failing_rows, passes, passing_rows
 from lakewarden.operators.quality.scorecards import MIN_PASS_RATE, with_gate
 from lakewarden.plans.lake import Lake
 from lakewarden.session import concurrently
+from lakewarden.sources.scratch import materialize
 from lakewarden.sources.tables import Table, publish
 from lakewarden.streaming.inbox import Inbox, upsert_into
 from lakewarden.taxi import trips
@@ -118,15 +118,10 @@ def drop_redelivered_trips(
     def append_new(batch: DataFrame, run: RunContext) -> None:
         if unique_trips.holds(run):
             return
-        arrived = trips.validate(batch)
-        compared = [name for name in batch.columns if name != "delivery_date"]
-        stored = suffixed(unique_trips.read_partitions_of(arrived).select(compared), "stored")
-        is_copy = all_of(F.col(name).eqNullSafe(F.col(f"{name}_stored")) for name in compared)
-        new = (
-            arrived.groupBy(compared)
-            .agg(F.min("delivery_date").alias("delivery_date"))
-            .join(stored, is_copy, "left_anti")
-        )
-        unique_trips.append(trips.grouped_by_day(trips.with_standard_times(new)), run)
+        compared = batch.drop("delivery_date").columns
+        first_delivery = F.min("delivery_date").alias("delivery_date")
+        arrived = materialize(trips.validate(batch.groupBy(compared).agg(first_delivery)))
+        new = rows_not_in(arrived, unique_trips.read_partitions_of(arrived), compared)
+        unique_trips.append(trips.grouped_by_day(new), run)
 
     return inbox.start(inbox.read(schema), "drop_redelivered_trips", append_new)

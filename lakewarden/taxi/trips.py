@@ -185,10 +185,7 @@ def latest_form(deliveries: DataFrame) -> DataFrame:
 
     It can be applied again to its own result together with newer deliveries.
     """
-    return last_per_key(
-        deliveries,
-        IDENTITY,
-        F.struct("delivery_date", "total_amount", "tip_amount", "fare_amount", *deliveries.columns),
-        first_delivery_date=F.min("first_delivery_date"),
-        copies=F.sum("copies"),
-    )
+    totals = {"first_delivery_date": F.min("first_delivery_date"), "copies": F.sum("copies")}
+    tie_break = F.xxhash64(*sorted(set(deliveries.columns) - set(totals)))
+    order = F.struct("delivery_date", "total_amount", "tip_amount", "fare_amount", tie_break)
+    return last_per_key(deliveries, IDENTITY, order, **totals)

@@ -77,8 +77,8 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
     return duckdb_over(folder).sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(spark, query, sql, folder):
-    actual, expected = query(spark, str(folder)).toArrow(), run_sql(folder, sql)
+def assert_matches_sql(actual: pa.Table, sql: str, folder: str) -> None:
+    expected = run_sql(folder, sql)
     stated = expected.column_names
     left_out = set(actual.column_names) - set(stated)
     assert left_out <= ONE_VALUE_PER_RUN | CHOSEN_FREELY

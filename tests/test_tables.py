@@ -160,6 +160,13 @@ def test_other_formats_keep_values_and_types(spark, tmp_path, run, file_format):
     assert rows_of(table.read()) == rows
 
 
+@pytest.mark.parametrize(("single_file", "files"), [(False, 4), (True, 1)])
+def test_a_single_file_is_written_only_on_request(spark, tmp_path, run, single_file, files):
+    table = Table(spark, str(tmp_path), file_format="csv", single_file=single_file)
+    table.replace(spark.range(8, numPartitions=4), run)
+    assert len(table.read().inputFiles()) == files
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope():
