@@ -14,7 +14,7 @@ class TableNotFoundError(LakewardenError):
 
 
 class SchemaMismatchError(LakewardenError):
-    """New rows give a stored column another type."""
+    """New rows do not fit the types or the layout of the stored ones."""
 
 
 class ConcurrentWriteError(LakewardenError):

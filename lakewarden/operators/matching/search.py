@@ -25,6 +25,8 @@ from lakewarden.sources.scratch import materialize, materialize_counted
 SMALL_BLOCK_NAMES = 512
 
 _NAMES_PER_TASK = 2_000
+# The columns of a bitmap to which a name's pairs of neighbouring characters are hashed.
+_LETTERS = ("letters0", "letters1", "letters2")
 # Chunks from this one on share a place in the index, so that work stays linear in name length.
 _LAST_PLACE = 8
 
@@ -67,9 +69,17 @@ def close_names(
 def with_outline(named: DataFrame) -> DataFrame:
     """Add what ``within_budget`` needs to know about each ``name`` to turn most pairs down."""
     name = F.col("name")
-    return named.withColumns(
-        {"word": first_word(name), "length": F.length(name).cast("long"), "letters": _letters(name)}
-    )
+
+    def bit(start: Column) -> Column:
+        return F.pmod(F.hash(F.substring(name, start, 2)), F.lit(64 * len(_LETTERS)))
+
+    basics = {
+        "word": first_word(name),
+        "length": F.length(name).cast("long"),
+        "_bits": F.transform(F.sequence(F.lit(1), F.length(name)), bit),
+    }
+    bitmap = {column: _bitmap_part(F.col("_bits"), part) for part, column in enumerate(_LETTERS)}
+    return named.withColumns(basics).withColumns(bitmap).drop("_bits")
 
 
 def within_budget(pairs: DataFrame, budget: EditBudget, *conditions: Column) -> DataFrame:
@@ -95,14 +105,12 @@ def _edits(length: Column, rate: Fraction) -> Column:
     return quotient(length * rate.numerator, rate.denominator)
 
 
-def _letters(name: Column) -> Column:
-    """The pairs of neighbouring characters in a name, hashed to 64 bits."""
-
-    def add(bits: Column, start: Column) -> Column:
-        bit = F.pmod(F.hash(F.substring(name, start, 2)), F.lit(64))
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+def _bitmap_part(bits: Column, part: int) -> Column:
+    def add(word: Column, bit: Column) -> Column:
+        is_in_part = (F.shiftright(bit, 6) == part).cast("long")
+        return word.bitwiseOR(F.call_function("shiftleft", is_in_part, bit % 64))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(name)), F.lit(0).cast("long"), add)
+    return F.aggregate(bits, F.lit(0).cast("long"), add)
 
 
 def _may_be_within(edits: Column) -> Column:
@@ -112,10 +120,11 @@ def _may_be_within(edits: Column) -> Column:
     """
 
     def lost(side: str, other: str) -> Column:
-        return F.bit_count(F.col(f"letters_{side}").bitwiseAND(F.bitwise_not(f"letters_{other}")))
+        parts = ((F.col(f"{part}_{side}"), F.col(f"{part}_{other}")) for part in _LETTERS)
+        return sum(F.bit_count(own.bitwiseAND(F.bitwise_not(theirs))) for own, theirs in parts)
 
-    most_lost = F.greatest(lost("a", "b"), lost("b", "a"))
-    return (F.abs(F.col("length_a") - F.col("length_b")) <= edits) & (most_lost <= edits * 2)
+    similar_length = F.abs(F.col("length_a") - F.col("length_b")) <= edits
+    return similar_length & (lost("a", "b") <= edits * 2) & (lost("b", "a") <= edits * 2)
 
 
 def _indexed_candidates(names: DataFrame, budget: EditBudget) -> DataFrame:
@@ -123,7 +132,7 @@ def _indexed_candidates(names: DataFrame, budget: EditBudget) -> DataFrame:
     indexes = [_ChunkIndex(("block",), budget.rate)] if budget.rate > 0 else []
     if budget.same_word_rate > budget.rate:
         indexes.append(_ChunkIndex(("block", "word"), budget.same_word_rate))
-    outline = ("tag", "length", "letters")
+    outline = ("tag", "length", *_LETTERS)
 
     def entries(make: Callable[[_ChunkIndex], Column]) -> Column:
         return F.concat(*map(make, indexes))

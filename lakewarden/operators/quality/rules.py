@@ -76,11 +76,6 @@ def flag_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def without_flags(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Undo ``flag_rows``."""
-    return flagged.drop(*(rule.name for rule in rules), "dq_pass", "failed_rules")
-
-
 def passing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that meet all applicable rules. Plain comparisons are pushed down to the scan."""
     return rows.where(all_of(rule.condition for rule in applicable(rows, rules)))

@@ -242,6 +242,8 @@ class Table:
         base: Version | None,
         kept: list[str],
     ) -> StagedWrite:
+        if kept and (base.file_format, base.partition_by) != (self.file_format, self.partition_by):
+            raise SchemaMismatchError(f"{self.path} is stored in another format or partitioning")
         folder = self._new_path("write=w")
         if self._single_file:
             rows = rows.coalesce(1)
