@@ -2,7 +2,7 @@
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
@@ -98,7 +98,10 @@ def _feed(args: Namespace) -> FeedSource:
 
 
 def _read_config(path: str) -> LakeConfig:
-    return LakeConfig.from_document(json.loads(Path(path).read_text(encoding="utf-8")))
+    try:
+        return LakeConfig.from_document(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, ValueError, KeyError, TypeError) as error:
+        raise ArgumentTypeError(f"cannot use {path}: {error!r}") from error
 
 
 def _parser() -> ArgumentParser:
@@ -152,5 +155,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     run = RunContext(**{name: value for name, value in given.items() if value is not None})
     log.info("Starting run %s of job %s", run.run_id, run.job_name)
     refused = args.command(build_session(f"lakewarden {run.job_name}"), args, run) is False
-    log.info("Run %s %s", run.run_id, "was refused" if refused else "is done")
+    log.info("Run %s %s", run.run_id, "was refused" if refused else "has ended")
     return int(refused)

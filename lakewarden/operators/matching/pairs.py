@@ -25,6 +25,7 @@ from lakewarden.sources.scratch import materialize
 
 # Tiles are small where every pair in them is scored.
 SCORED_TILE_ROWS = 128
+_BUNDLE_ROWS = 1_000
 # Stands in for a null block in join keys. No normalised text looks like it.
 _NO_BLOCK = "?"
 
@@ -35,11 +36,27 @@ def all_pairs(records: DataFrame, policy: MatchPolicy) -> DataFrame:
     The result grows with the square of a block's size; tiles spread that work evenly. Prefer
     ``likely_name_pairs`` unless the rejected pairs themselves are wanted.
     """
-    paired = materialize(records.dropna(subset=["id", "block"]))
+    paired = _bundled(records.dropna(subset=["id", "block"]))
     pairs = tiled_join(
         suffixed(paired, "a", "block"), suffixed(paired, "b", "block"), ["block"], SCORED_TILE_ROWS
     )
-    return with_scores(with_distance(pairs.where(F.col("id_a") < F.col("id_b"))), policy)
+    ordered = pairs.where(F.col("id_a") < F.col("id_b"))
+    return _unbundled(with_scores(with_distance(ordered), policy))
+
+
+def _bundled(records: DataFrame) -> DataFrame:
+    """Identical records never pair with each other, so they go through joins in bundles."""
+    first_copy = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_BUNDLE_ROWS)))
+    copies = F.least(F.col("count") - F.col("first_copy"), F.lit(_BUNDLE_ROWS))
+    bundles = records.groupBy(records.columns).count().withColumn("first_copy", first_copy)
+    return materialize(bundles.withColumn("copies", copies).drop("count"))
+
+
+def _unbundled(pairs: DataFrame) -> DataFrame:
+    for side in "ab":
+        once_per_copy = F.explode(F.sequence(F.lit(1), f"copies_{side}")).alias("copy")
+        pairs = pairs.select("*", once_per_copy).drop("copy")
+    return pairs.drop("copies_a", "first_copy_a", "copies_b", "first_copy_b")
 
 
 def likely_name_pairs(records: DataFrame, policy: MatchPolicy, confidence: float) -> DataFrame:
@@ -67,8 +84,9 @@ def _self_pairs(names: DataFrame) -> DataFrame:
 
 def record_pairs(name_pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Spread pairs of names to the pairs of records that bear them, ``id_a`` below ``id_b``."""
-    pairs = _with_members(_in_both_orders(name_pairs), records.dropna(), ["name"], shared=["block"])
-    return pairs.where(F.col("id_a") < F.col("id_b"))
+    members = _bundled(records.dropna())
+    pairs = _with_members(_in_both_orders(name_pairs), members, ["name"], shared=["block"])
+    return _unbundled(pairs.where(F.col("id_a") < F.col("id_b")))
 
 
 def _in_both_orders(name_pairs: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from lakewarden.operators.matching.verdicts import standing_verdicts
 from lakewarden.plans.lake import Lake
 from lakewarden.session import concurrently
 from lakewarden.sources.files import one_row
+from lakewarden.sources.history import Version
 from lakewarden.sources.scratch import materialize, scratch_scope
-from lakewarden.sources.tables import Version, publish
+from lakewarden.sources.tables import publish
 from lakewarden.taxi import zones
 
 MAX_DUPLICATE_RATE = 0.02

@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task gets its trips a few days at a time, so it can write them without sorting.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A flow is made of many short queries; these keep their fixed costs down.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.ui.explainMode": "simple",

@@ -9,11 +9,9 @@ Readers follow the newest entry, so a write that fails or stops changes nothing,
 ever overwritten. A table has one writer at a time.
 """
 
-import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 from urllib.parse import unquote
@@ -22,41 +20,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewarden.context import RunContext, utc_now
-from lakewarden.errors import ConcurrentWriteError, SchemaMismatchError, TableNotFoundError
+from lakewarden.context import RunContext
+from lakewarden.errors import SchemaMismatchError, TableNotFoundError
 from lakewarden.sources.files import FORMAT_OPTIONS, literal_rows, no_rows
 from lakewarden.sources.filesystem import FileSystem
+from lakewarden.sources.history import History, Version
 
 # Spark's folder name for a null or empty partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class Version:
-    """One completed write, and the folders that make up the table after it."""
-
-    number: int
-    operation: str
-    rows_written: int
-    written_at: str
-    job_name: str
-    run_id: str
-    run_at: str
-    file_format: str
-    schema_json: str
-    partition_by: str | None
-    folders: list[str]
-    # The last batch of each run that has written to the table.
-    batches: dict[str, int]
-    # Set if several tables were published together: the entry counts once this file exists.
-    awaits: str | None = None
-
-    @property
-    def schema(self) -> T.StructType:
-        """The table's columns."""
-        return T.StructType.fromJson(json.loads(self.schema_json))
-
-
 @dataclass(frozen=True)
 class StagedWrite:
     """Rows that are on storage, but invisible until they are published."""
@@ -101,37 +74,30 @@ class Table:
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
-    def versions(self) -> Iterator[Version]:
-        """The completed writes, newest first."""
-        for position in reversed(range(self._entry_count())):
-            version = Version(**json.loads(self._files.read_text(self._entry_path(position))))
-            marker = version.awaits
-            if marker is None or FileSystem(self.spark, marker).exists(marker):
-                yield version
-
-    def latest(self) -> Version | None:
-        """The newest completed write, if there is one."""
-        return next(self.versions(), None)
+    @cached_property
+    def history(self) -> History:
+        """The table's completed writes."""
+        return History(self.spark, f"{self.path}/_history")
 
     def exists(self) -> bool:
         """Whether a reader finds the table."""
-        return self.latest() is not None
+        return self.history.latest() is not None
 
     def current(self) -> Version:
         """The newest completed write of a table that must exist."""
-        version = self.latest()
+        version = self.history.latest()
         if version is None:
             raise TableNotFoundError(f"No completed write at {self.path}")
         return version
 
     def holds(self, run: RunContext) -> bool:
         """Whether this batch of the run has already been published."""
-        version = self.latest()
-        return version is not None and version.batches.get(_writer(run), -1) >= run.batch
+        version = self.history.latest()
+        return version is not None and version.includes(run)
 
     def resume(self, run: RunContext) -> RunContext:
         """The run with its original time, if the table's contents are from an attempt at it."""
-        version = self.latest()
+        version = self.history.latest()
         if version is None or (version.job_name, version.run_id) != (run.job_name, run.run_id):
             return run
         return replace(run, run_at=datetime.fromisoformat(version.run_at))
@@ -164,9 +130,9 @@ class Table:
         """Store ``combine(stored, rows)``, rewriting only the partitions that ``rows`` fall in."""
 
         def stage() -> StagedWrite:
-            touched, untouched = self._split_by_partitions_of(rows)
-            merged = combine(touched, rows)
-            return self._stage(merged, run, "MERGE", self.latest(), kept=untouched)
+            base = self.history.latest()
+            touched, untouched = self._split(base, rows)
+            return self._stage(combine(touched, rows), run, "MERGE", base, kept=untouched)
 
         return self._once(run, stage)
 
@@ -177,15 +143,15 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in; none if the table is absent."""
-        return self._split_by_partitions_of(rows)[0]
+        return self._split(self.history.latest(), rows)[0]
 
     def stage_replace(self, rows: DataFrame, run: RunContext) -> StagedWrite:
         """Write the files of a replacement without publishing it."""
-        return self._stage(rows, run, "REPLACE", self.latest(), kept=[])
+        return self._stage(rows, run, "REPLACE", self.history.latest(), kept=[])
 
     def stage_append(self, rows: DataFrame, run: RunContext) -> StagedWrite:
         """Write the files of an append without publishing it."""
-        base = self.latest()
+        base = self.history.latest()
         if base:
             rows = _aligned(rows, base.schema)
         elif self._empty_schema:
@@ -196,14 +162,14 @@ class Table:
         """Start an unpartitioned table from existing Parquet files, which stay where they are."""
 
         def stage() -> StagedWrite:
-            rows = self.spark.read.parquet(location)
-            return self._staged(run, "ADOPT", self.latest(), rows.schema, [location], rows.count())
+            base, rows = self.history.latest(), self.spark.read.parquet(location)
+            return self._staged(run, "ADOPT", base, rows.schema, [location], rows.count())
 
         return self._once(run, stage)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and unfinished writes, for a retention policy to remove."""
-        version = self.latest()
+        version = self.history.latest()
         folders = version.folders if version else []
         in_use = {part for folder in folders for part in folder.split("/")}
         return [
@@ -217,23 +183,6 @@ class Table:
             publish(stage())
         return self.current()
 
-    def _entry_path(self, position: int) -> str:
-        return f"{self.path}/_history/{position:012}.json"
-
-    def _entry_count(self) -> int:
-        """Entries are numbered without gaps, so even a long history needs no listing."""
-
-        def is_free(position: int) -> bool:
-            return not self._files.exists(self._entry_path(position))
-
-        limit = 0
-        while not is_free(limit):
-            limit = 2 * limit + 1
-        return bisect_left(range(limit), True, key=is_free)
-
-    def _new_path(self, prefix: str) -> str:
-        return self._files.absolute(f"{self.path}/{prefix}{uuid.uuid4().hex[:16]}")
-
     def _stage(
         self,
         rows: DataFrame,
@@ -244,7 +193,7 @@ class Table:
     ) -> StagedWrite:
         if kept and (base.file_format, base.partition_by) != (self.file_format, self.partition_by):
             raise SchemaMismatchError(f"{self.path} is stored in another format or partitioning")
-        folder = self._new_path("write=w")
+        folder = self._files.absolute(f"{self.path}/write=w{uuid.uuid4().hex[:16]}")
         if self._single_file:
             rows = rows.coalesce(1)
         counter = Observation()
@@ -266,33 +215,20 @@ class Table:
         folders: list[str],
         rows_written: int,
     ) -> StagedWrite:
-        now = utc_now().isoformat(timespec="microseconds")
-        version = Version(
-            number=base.number + 1 if base else 0,
+        version = Version.following(
+            base,
+            run,
             operation=operation,
             rows_written=rows_written,
-            written_at=max(now, base.written_at) if base else now,
-            job_name=run.job_name,
-            run_id=run.run_id,
-            run_at=run.run_at.isoformat(),
             file_format=self.file_format,
-            schema_json=schema.toNullable().json(),
             partition_by=self.partition_by,
+            schema_json=schema.toNullable().json(),
             folders=folders,
-            batches={**(base.batches if base else {}), _writer(run): run.batch},
         )
         return StagedWrite(self, version)
 
-    def _record(self, version: Version) -> None:
-        entry = self._entry_path(self._entry_count())
-        latest = self.latest()
-        if version.number != (latest.number + 1 if latest else 0):
-            raise ConcurrentWriteError(f"{self.path} changed while it was being written")
-        self._files.create_text(entry, json.dumps(asdict(version)))
-
-    def _split_by_partitions_of(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    def _split(self, version: Version | None, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The stored rows in the partitions of ``rows``, and the folders of all other rows."""
-        version = self.latest()
         if version is None:
             return no_rows(self.spark, rows.schema), []
         if version.partition_by is None:
@@ -317,11 +253,15 @@ class Table:
 
 def publish(*writes: StagedWrite) -> None:
     """Show staged writes to the readers of their tables, all together or not at all."""
-    marker = writes[0].table._new_path("_published/") if len(writes) > 1 else None
-    for write in writes:
-        write.table._record(replace(write.version, awaits=marker))
-    if marker:
-        FileSystem(writes[0].table.spark, marker).create_text(marker, "")
+    if len(writes) == 1:
+        writes[0].table.history.add(writes[0].version)
+    elif writes:
+        home = writes[0].table
+        files = FileSystem(home.spark, home.path)
+        marker = files.absolute(f"{home.path}/_published/{uuid.uuid4().hex}")
+        for write in writes:
+            write.table.history.add(replace(write.version, awaits=marker))
+        files.create_text(marker, "")
 
 
 def write_history(tables: Mapping[str, Table]) -> DataFrame:
@@ -339,7 +279,7 @@ def write_history(tables: Mapping[str, Table]) -> DataFrame:
             "is_latest": age == 0,
         }
         for name, table in tables.items()
-        for age, version in enumerate(table.versions())
+        for age, version in enumerate(table.history.newest_first())
     ]
     schema = (
         "table_name string, table_path string, table_version long, operation string, "
@@ -349,10 +289,6 @@ def write_history(tables: Mapping[str, Table]) -> DataFrame:
     return literal_rows(next(iter(tables.values())).spark, records, schema)
 
 
-def _writer(run: RunContext) -> str:
-    return f"{run.job_name}/{run.run_id}"
-
-
 def _aligned(rows: DataFrame, stored: T.StructType) -> DataFrame:
     """``rows`` with the stored columns first, null where they lack one, then their new ones."""
     stored_types = {field.name.lower(): field.dataType.simpleString() for field in stored}

@@ -127,6 +127,13 @@ def test_likely_pairs_of_a_large_block_equal_the_best_of_all_pairs(spark):
     assert count_pairs(records) == everything.count()
 
 
+def test_many_identical_records_repeat_their_pairs_without_meeting_each_other(spark):
+    copies = spark.range(200_500).select(F.lit(1).cast("long"), F.lit("B"), F.lit("MILL PARK"))
+    records = frame(spark, RECORDS, [(2, "B", "MILL PARKS")] * 2).union(copies)
+    likely = record_pairs(likely_name_pairs(records, POLICY, POLICY.review), records)
+    assert all_pairs(records, POLICY).count() == likely.count() == count_pairs(records) == 401_000
+
+
 def test_screening_does_not_change_the_best_matches(spark):
     names = families(8, range(4, 34, 2))
     random.Random(8).shuffle(names)
