@@ -53,8 +53,8 @@ def _quality(spark: SparkSession, args: Namespace, run: RunContext) -> bool:
 
 def _match(spark: SparkSession, args: Namespace, run: RunContext) -> None:
     """Find duplicate zones and write the golden master."""
-    config = args.config
-    match_zones(config.open_lake(spark), config.zones_csv, run, config.policy, config.keep_rejects)
+    config, lake = args.config, args.config.open_lake(spark)
+    match_zones(lake, config.zones_csv, run, config.policy, config.keep_all_pairs)
 
 
 def _audit(spark: SparkSession, args: Namespace, run: RunContext) -> None:

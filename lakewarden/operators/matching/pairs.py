@@ -156,11 +156,11 @@ def count_pairs_by_block(records: DataFrame, name_pairs: DataFrame) -> DataFrame
     return counts.withColumn("reject_pairs", F.col("pairs_compared") - _candidate_pairs())
 
 
-def count_pairs(records: DataFrame) -> int:
-    """How many pairs ``all_pairs`` would return."""
-    per_id = records.dropna(subset=["id", "block"]).groupBy("block", "id").count()
-    pairs = pairs_among(F.sum("count")) - F.sum(pairs_among(F.col("count")))
-    return per_id.groupBy("block").agg(pairs.alias("pairs")).agg(total("pairs")).first()[0]
+def count_pairs(records: DataFrame, name_pairs: DataFrame) -> DataFrame:
+    """The counts of all blocks in one row. Records without a block add to ``total_records``."""
+    by_block = count_pairs_by_block(records, name_pairs).drop("block", "total_records")
+    sums = by_block.agg(*(total(name).alias(name) for name in by_block.columns))
+    return sums.select(records.agg(F.count("*")).scalar().alias("total_records"), "*")
 
 
 def _candidate_pairs() -> Column:

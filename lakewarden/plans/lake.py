@@ -76,3 +76,7 @@ class Lake:
     def tables(self) -> dict[str, Table]:
         """All tables by name."""
         return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
+
+    def paths_of(self, *names: str) -> dict[str, str]:
+        """The named tables' locations as ``<name>_path``, the way reports list them."""
+        return {f"{name}_path": self.tables()[name].path for name in names}

@@ -45,7 +45,7 @@ class LakeConfig:
     max_age_days: float = MAX_AGE_DAYS
     source_system: str = SOURCE_SYSTEM
     master_format: str = "parquet"
-    keep_rejects: bool = False
+    keep_all_pairs: bool = False
     single_file_exports: bool = False
 
     @classmethod
@@ -114,7 +114,7 @@ def _steps(
         return
     publish_passing_rows(lake.enriched, lake.curated, run)
     yield "publish"
-    match_zones(lake, config.zones_csv, run, config.policy, config.keep_rejects)
+    match_zones(lake, config.zones_csv, run, config.policy, config.keep_all_pairs)
     results["freshness"] = check_master_freshness(lake, run, config.max_age_days)
     yield "match"
     audit_orphans(lake, run)

@@ -11,7 +11,6 @@ from lakewarden.operators.matching.scoring import AUTO_MERGE, REJECT, MatchPolic
 from lakewarden.operators.matching.verdicts import standing_verdicts
 from lakewarden.plans.lake import Lake
 from lakewarden.session import concurrently
-from lakewarden.sources.files import one_row
 from lakewarden.sources.history import Version
 from lakewarden.sources.scratch import materialize, scratch_scope
 from lakewarden.sources.tables import publish
@@ -19,6 +18,7 @@ from lakewarden.taxi import zones
 
 MAX_DUPLICATE_RATE = 0.02
 
+_AUDIT_NAMES = {"total_records": "total_zone_rows", "pairs_compared": "total_pairs_compared"}
 # The wording of the match scorecard.
 _SCORECARD_TEXT = {
     "domain": "taxi_zones",
@@ -36,70 +36,64 @@ def match_zones(
     lookup_csv: str,
     run: RunContext,
     policy: MatchPolicy = MatchPolicy(),
-    keep_rejects: bool = False,
+    keep_all_pairs: bool = False,
 ) -> None:
-    """Write the golden master, the pairs by decision, the audit and the scorecard of a lookup.
+    """Write the golden master, the steward queue, the audit and the scorecard of a lookup.
 
-    Rejected pairs are counted without being formed. ``keep_rejects`` writes them out as well, which
-    is the one thing here that grows with the square of a borough's size.
+    Auto-merge and rejected pairs are counted without being formed. ``keep_all_pairs`` writes them
+    out as well, which is the one thing here that grows with the square of a borough's size.
     """
     keyed = materialize(zones.with_match_keys(zones.read_lookup(lake.spark, lookup_csv)))
     records = zones.match_records(keyed)
-
-    def write_rejects() -> None:
-        if keep_rejects:
-            scored = zones.as_zone_pairs(pairs.all_pairs(records, policy))
-            lake.rejected_pairs.replace(scored.where(F.col("decision") == REJECT), run)
-
-    (merged, queued), master, zone_rows, compared, _ = concurrently(
+    name_pairs, master = concurrently(
         lake.spark,
-        lambda: _write_likely_pairs(lake, records, run, policy),
+        lambda: pairs.likely_name_pairs(records, policy, policy.review),
         lambda: publish_master(lake, keyed, run),
-        keyed.count,
-        lambda: pairs.count_pairs(records),
-        write_rejects,
     )
-    counts = one_row(
-        lake.spark,
-        **run.stamp("generated_at_utc"),
-        total_records=zone_rows,
-        pairs_compared=compared,
-        auto_merge_pairs=merged.rows_written,
-        steward_review_pairs=queued.rows_written,
-        reject_pairs=compared - merged.rows_written - queued.rows_written,
-        golden_records=master.rows_written,
-    ).withColumn("duplicate_candidates_rate", pairs.duplicate_candidates_rate())
     settings = {
         "high_conf_threshold": float(policy.auto_merge),
         "med_conf_threshold": float(policy.review),
         "master_format": master.file_format,
         "lookup_path": lookup_csv,
-        "master_path": lake.master.path,
-        "steward_queue_path": lake.steward_queue.path,
-        "rejects_path": lake.rejected_pairs.path,
     }
-    audit = counts.withColumns(constants(settings)).withColumnsRenamed(
-        {"total_records": "total_zone_rows", "pairs_compared": "total_pairs_compared"}
-    )
-    concurrently(
-        lake.spark,
-        lambda: lake.match_audit.replace(audit, run),
-        lambda: lake.match_scorecard.append(counts.withColumns(constants(_SCORECARD_TEXT)), run),
-    )
+    writers = [
+        lambda: publish_steward_queue(lake, name_pairs, records, run),
+        lambda: _report(lake, pairs.count_pairs(records, name_pairs), master, settings, run),
+    ]
+    if keep_all_pairs:
+        writers.append(lambda: _write_auto_merge_pairs(lake, name_pairs, records, run))
+        writers.append(lambda: _write_rejected_pairs(lake, records, policy, run))
+    concurrently(lake.spark, *writers)
+
+
+def _report(
+    lake: Lake, counts: DataFrame, master: Version, settings: dict, run: RunContext
+) -> None:
+    figures = {
+        "golden_records": F.lit(master.rows_written).cast("long"),
+        "duplicate_candidates_rate": pairs.duplicate_candidates_rate(),
+        **run.stamp("generated_at_utc"),
+    }
+    context = {**settings, **lake.paths_of("master", "steward_queue", "rejected_pairs")}
+    audit = counts.withColumns({**figures, **constants(context)})
+    lake.match_audit.replace(audit.withColumnsRenamed(_AUDIT_NAMES), run)
 
+    stored = lake.match_audit.read().toDF(*audit.columns).drop(*context)
+    lake.match_scorecard.append(stored.withColumns(constants(_SCORECARD_TEXT)), run)
 
-def _write_likely_pairs(
-    lake: Lake, records: DataFrame, run: RunContext, policy: MatchPolicy
-) -> list[Version]:
-    name_pairs = pairs.likely_name_pairs(records, policy, policy.review)
 
-    def write_auto_merges() -> Version:
-        certain = pairs.record_pairs(name_pairs.where(F.col("decision") == AUTO_MERGE), records)
-        return lake.auto_merge_pairs.replace(zones.as_zone_pairs(certain), run)
+def _write_auto_merge_pairs(
+    lake: Lake, name_pairs: DataFrame, records: DataFrame, run: RunContext
+) -> None:
+    certain = pairs.record_pairs(name_pairs.where(F.col("decision") == AUTO_MERGE), records)
+    lake.auto_merge_pairs.replace(zones.as_zone_pairs(certain), run)
 
-    return concurrently(
-        lake.spark, write_auto_merges, lambda: publish_steward_queue(lake, name_pairs, records, run)
-    )
+
+def _write_rejected_pairs(
+    lake: Lake, records: DataFrame, policy: MatchPolicy, run: RunContext
+) -> None:
+    scored = zones.as_zone_pairs(pairs.all_pairs(records, policy))
+    lake.rejected_pairs.replace(scored.where(F.col("decision") == REJECT), run)
 
 
 def publish_master(lake: Lake, keyed: DataFrame, run: RunContext) -> Version:

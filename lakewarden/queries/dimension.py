@@ -1,7 +1,5 @@
 """The jobs that load, check and apply zone feeds, and those that approve and roll back runs."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +20,11 @@ from lakewarden.plans.dimension_apply import (
 from lakewarden.plans.dimension_flow import run_dimension_flow
 from lakewarden.plans.staging import append_runs_to_database, load_feed
 from lakewarden.plans.stewardship import process_requests
-from lakewarden.queries import replay
 from lakewarden.queries.dataset import Dataset
+from lakewarden.queries.replay import Replay
 from lakewarden.sources.database import DatabaseTable, embedded_database_url
 from lakewarden.sources.feeds import FeedSource, runs_of
-from lakewarden.sources.scratch import materialize, runs_on_one_machine, scratch_folder
+from lakewarden.sources.scratch import materialize, runs_in_one_process, scratch_folder
 from lakewarden.taxi.zones import ATTRIBUTES, UNTRIMMED_ZONE, ZONE, ZONE_FEED
 
 STAGING_URL_SETTING = "spark.lakewarden.staging.jdbcUrl"
@@ -46,31 +44,32 @@ def zone_feed_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_database_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures per run, read from a new database table to which the runs were appended in turn.
+    """Figures per run, from a temporary database table to which the runs were appended in turn.
 
-    The database is the one at ``STAGING_URL_SETTING``. On a single machine it defaults to an
+    The database is the one at ``STAGING_URL_SETTING``. In local mode it defaults to an
     embedded one, which lives inside the application and which no other process can see.
     """
     staged = Dataset(spark, data_dir)["zone_staging"]
-    table = DatabaseTable(spark, _staging_url(spark), f"zone_staging_{uuid.uuid4().hex[:12]}")
-    append_runs_to_database(staged, table)
-    return (
-        table.read(split_by=ZONE.key)
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("staged_rows"),
-            F.count_distinct(ZONE.key).alias("distinct_keys"),
-            F.max(ZONE.key).alias("max_location_id"),
-            F.count_if(F.isnull("zone_name")).alias("null_names"),
-            total(F.length("zone_name")).alias("name_chars"),
-            F.max("ingested_at").alias("run_at"),
+    staging = DatabaseTable(spark, _staging_url(spark), "zone_staging")
+    with staging.temporary_sibling(staged.schema) as table:
+        append_runs_to_database(staged, table)
+        return materialize(
+            table.read(split_by=ZONE.key)
+            .groupBy("run_id")
+            .agg(
+                F.count("*").alias("staged_rows"),
+                F.count_distinct(ZONE.key).alias("distinct_keys"),
+                F.max(ZONE.key).alias("max_location_id"),
+                F.count_if(F.isnull("zone_name")).alias("null_names"),
+                total(F.length("zone_name")).alias("name_chars"),
+                F.max("ingested_at").alias("run_at"),
+            )
         )
-    )
 
 
 def _staging_url(spark: SparkSession) -> str:
     url = spark.conf.get(STAGING_URL_SETTING, None)
-    if url is None and not runs_on_one_machine(spark):
+    if url is None and not runs_in_one_process(spark):
         raise LakewardenError(f"Set {STAGING_URL_SETTING} to a database that all executors reach")
     return url or embedded_database_url(spark)
 
@@ -127,7 +126,7 @@ def scd2_lake_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lake-side dimension of untrimmed values, into which every run is merged unchecked."""
     data = Dataset(spark, data_dir)
     store = data.new_store(spec=UNTRIMMED_ZONE)
-    for delivery in replay.by_run(data["zone_staging"]):
+    for delivery in Replay.by_run(data["zone_staging"]).folders:
         source = FeedSource(delivery, "parquet")
         merge_unchecked(store, source, ZONE_FEED, RunContext("merge"))
     return store.dimension.read().select(*_VERSION, "source_run_id")

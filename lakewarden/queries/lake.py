@@ -118,10 +118,10 @@ def _rows_per_day(**tables: DataFrame | None) -> DataFrame:
 
 
 def match_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit of the match job, whose master is a Delta table if the session can write one."""
+    """The audit of the match job when it stores every pair, and its master as Delta if it can."""
     data = Dataset(spark, data_dir)
     lake = data.new_lake(master_format="delta")
-    match_zones(lake, data.lookup_csv, RunContext("match"), keep_rejects=True)
+    match_zones(lake, data.lookup_csv, RunContext("match"), keep_all_pairs=True)
     return lake.match_audit.read().select(
         "total_zone_rows",
         "total_pairs_compared",
@@ -137,7 +137,7 @@ def match_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_scorecard_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard that the match job logs; rejected pairs are counted but never formed."""
+    """The scorecard that the match job logs; only the pairs for review are ever formed."""
     data = Dataset(spark, data_dir)
     lake = data.new_lake()
     match_zones(lake, data.lookup_csv, RunContext("match"))
@@ -185,7 +185,7 @@ def _new_config(data: Dataset, feed: str) -> LakeConfig:
         "zones_csv": data.lookup_csv,
         "root": scratch_folder(data.spark, "lake"),
     }
-    return LakeConfig.from_document({"paths": paths, "options": {"keep_rejects": True}})
+    return LakeConfig.from_document({"paths": paths, "options": {"keep_all_pairs": True}})
 
 
 def _row_count(table: Table) -> Column:

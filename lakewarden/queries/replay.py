@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakewarden.sources.feeds import runs_of
 from lakewarden.sources.filesystem import FileSystem
 from lakewarden.sources.scratch import materialize, scratch_folder
 from lakewarden.streaming.inbox import Inbox
@@ -13,23 +14,48 @@ from lakewarden.streaming.inbox import Inbox
 _DELIVERIES = 3
 
 
-def by_delivery_date(trips: DataFrame) -> list[str]:
-    """Folders of trips, one for each of a few successive periods of delivery."""
-    day = F.unix_date("delivery_date")
-    return _write_deliveries(trips.withColumn("delivery", _period(trips, day)))
+class Replay:
+    """Scratch ``folders`` of Parquet files, one for each value of the rows' ``delivery`` column."""
 
+    def __init__(self, rows: DataFrame):
+        self._spark = rows.sparkSession
+        self._root = scratch_folder(self._spark, "replay")
+        self._files = FileSystem(self._spark, self._root)
 
-def by_run(staged: DataFrame) -> list[str]:
-    """Folders of staged rows, each holding whole runs, in the order of the runs' times."""
-    day = F.unix_date(F.max("ingested_at").cast("date"))
-    runs = materialize(staged.groupBy("run_id").agg(day.alias("day")))
-    deliveries = runs.select("run_id", _period(runs, F.col("day")).alias("delivery"))
-    return _write_deliveries(staged.join(deliveries, "run_id").select(*staged.columns, "delivery"))
+        waiting = f"{self._root}/waiting"
+        rows.write.parquet(waiting, partitionBy="delivery")
+        names = [name for name in self._files.names_in(waiting) if name.startswith("delivery=")]
+        self.folders = [f"{waiting}/{name}" for name in names or ["empty"]]
+        if not names:
+            rows.drop("delivery").write.parquet(self.folders[0])
 
+    @classmethod
+    def by_delivery_date(cls, trips: DataFrame) -> "Replay":
+        """Trips in a few successive periods of delivery."""
+        return cls(trips.withColumn("delivery", _period(trips, F.unix_date("delivery_date"))))
 
-def in_any_order(rows: DataFrame) -> list[str]:
-    """Folders over which the rows are scattered."""
-    return _write_deliveries(rows.withColumn("delivery", _period(rows, F.hash(*rows.columns))))
+    @classmethod
+    def by_run(cls, staged: DataFrame) -> "Replay":
+        """Staged rows as whole runs, a few at a time, in the order of the runs' times."""
+        runs = materialize(runs_of(staged))
+        period = _period(runs, F.unix_date(F.col("run_at").cast("date")))
+        deliveries = runs.select("run_id", period.alias("delivery"))
+        return cls(staged.join(deliveries, "run_id").select(*staged.columns, "delivery"))
+
+    @classmethod
+    def in_any_order(cls, rows: DataFrame) -> "Replay":
+        """Rows scattered over a few deliveries."""
+        return cls(rows.withColumn("delivery", _period(rows, F.hash(*rows.columns))))
+
+    def stream(self, start: Callable[[Inbox], StreamingQuery]) -> None:
+        """Move the deliveries into an inbox one by one, and let the query catch up after each.
+
+        The query stops in between, so each later delivery is a restart from the checkpoint.
+        """
+        inbox = Inbox(self._spark, f"{self._root}/inbox", f"{self._root}/checkpoint")
+        for number, folder in enumerate(self.folders):
+            self._files.move(folder, f"{inbox.folder}/delivery-{number}")
+            start(inbox).awaitTermination()
 
 
 def _period(rows: DataFrame, position: Column) -> Column:
@@ -37,28 +63,3 @@ def _period(rows: DataFrame, position: Column) -> Column:
     shares = [number / _DELIVERIES for number in range(1, _DELIVERIES)]
     bounds = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
     return sum(((position > bound).cast("int") for bound in bounds), F.lit(0))
-
-
-def _write_deliveries(rows: DataFrame) -> list[str]:
-    root = f"{scratch_folder(rows.sparkSession, 'deliveries')}/data"
-    rows.write.parquet(root, partitionBy="delivery")
-    names = FileSystem(rows.sparkSession, root).names_in(root)
-    folders = [f"{root}/{name}" for name in names if name.startswith("delivery=")]
-    if not folders:
-        folders = [f"{root}/empty"]
-        rows.drop("delivery").write.parquet(folders[0])
-    return folders
-
-
-def stream(
-    spark: SparkSession, deliveries: list[str], start: Callable[[Inbox], StreamingQuery]
-) -> None:
-    """Move the deliveries into an inbox one by one, and let the query catch up after each.
-
-    The query stops in between, so every delivery but the first is a restart from the checkpoint.
-    """
-    root = scratch_folder(spark, "stream")
-    inbox, files = Inbox(spark, f"{root}/inbox", f"{root}/checkpoint"), FileSystem(spark, root)
-    for number, delivery in enumerate(deliveries):
-        files.move(delivery, f"{inbox.folder}/delivery-{number}")
-        start(inbox).awaitTermination()

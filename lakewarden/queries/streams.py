@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lakewarden.functions.structures import no_names
 from lakewarden.operators.dimension.as_of import Timeline
 from lakewarden.operators.quality.orphans import distinct_keys
-from lakewarden.queries import replay
 from lakewarden.queries.dataset import Dataset
+from lakewarden.queries.replay import Replay
 from lakewarden.streaming import masters, trips
 from lakewarden.taxi.trips import DAY, ENRICHED_COLUMNS, RAW_COLUMNS
 from lakewarden.taxi.zones import LOOKUP_COLUMNS, ZONE
@@ -16,8 +16,8 @@ from lakewarden.taxi.zones import LOOKUP_COLUMNS, ZONE
 def stream_curate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table and the quarantine together, after trips were routed as they arrived."""
     data = Dataset(spark, data_dir)
-    lake, deliveries = data.new_lake(), replay.by_delivery_date(data["trips"])
-    replay.stream(spark, deliveries, lambda inbox: trips.curate_trips(inbox, data["zones"], lake))
+    lake, deliveries = data.new_lake(), Replay.by_delivery_date(data["trips"])
+    deliveries.stream(lambda inbox: trips.curate_trips(inbox, data["zones"], lake))
 
     def labelled(destination: str, rows: DataFrame) -> DataFrame:
         label = F.lit(destination).alias("destination")
@@ -30,42 +30,42 @@ def stream_curate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass rate of arriving raw trips per pickup hour and vendor, late rows included."""
     data = Dataset(spark, data_dir)
-    result, deliveries = data.new_table(), replay.by_delivery_date(data["trips"])
-    replay.stream(spark, deliveries, lambda inbox: trips.monitor_pass_rates(inbox, result))
+    result, deliveries = data.new_table(), Replay.by_delivery_date(data["trips"])
+    deliveries.stream(lambda inbox: trips.monitor_pass_rates(inbox, result))
     return result.read()
 
 
 def stream_orphan_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and since when, arriving trips use zone ids that have no current version."""
     data = Dataset(spark, data_dir)
-    result, deliveries = data.new_table(), replay.by_delivery_date(data["trips"])
+    result, deliveries = data.new_table(), Replay.by_delivery_date(data["trips"])
     current_ids = distinct_keys(data["zone_dim"].where("is_current"), ZONE.key)
-    replay.stream(spark, deliveries, lambda inbox: trips.watch_orphans(inbox, current_ids, result))
+    deliveries.stream(lambda inbox: trips.watch_orphans(inbox, current_ids, result))
     return result.read()
 
 
 def stream_as_of_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of arriving trips by the borough that their pickup zone lay in at the time."""
     data = Dataset(spark, data_dir)
-    result, deliveries = data.new_table(), replay.by_delivery_date(data["trips"])
+    result, deliveries = data.new_table(), Replay.by_delivery_date(data["trips"])
     timeline = Timeline(data["zone_dim"], ZONE, ["borough"])
-    replay.stream(spark, deliveries, lambda inbox: trips.total_by_borough(inbox, timeline, result))
+    deliveries.stream(lambda inbox: trips.total_by_borough(inbox, timeline, result))
     return result.read()
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid trip once, however much later its copies arrived."""
     data = Dataset(spark, data_dir)
-    result, deliveries = data.new_table(partition_by=DAY), replay.by_delivery_date(data["trips"])
-    replay.stream(spark, deliveries, lambda inbox: trips.drop_redelivered_trips(inbox, result))
+    result, deliveries = data.new_table(partition_by=DAY), Replay.by_delivery_date(data["trips"])
+    deliveries.stream(lambda inbox: trips.drop_redelivered_trips(inbox, result))
     return result.read().select(*RAW_COLUMNS).drop("delivery_date")
 
 
 def stream_golden_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden master that results from zone records arriving in any order."""
     data = Dataset(spark, data_dir)
-    master, deliveries = data.new_lake().master, replay.in_any_order(data["zones"])
-    replay.stream(spark, deliveries, lambda inbox: masters.maintain_golden_zones(inbox, master))
+    master, deliveries = data.new_lake().master, Replay.in_any_order(data["zones"])
+    deliveries.stream(lambda inbox: masters.maintain_golden_zones(inbox, master))
     return master.read().select("match_key", *LOOKUP_COLUMNS, "source_rows")
 
 
@@ -73,8 +73,8 @@ def stream_scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dimension after each waiting run was checked and applied as its files arrived."""
     data = Dataset(spark, data_dir)
     store = data.new_store("dimension", "headers", "changes")
-    deliveries = replay.by_run(data["zone_staging"])
-    replay.stream(spark, deliveries, lambda inbox: masters.maintain_dimension(inbox, store))
+    deliveries = Replay.by_run(data["zone_staging"])
+    deliveries.stream(lambda inbox: masters.maintain_dimension(inbox, store))
     return store.dimension.read().drop(
         "created_at", "created_by", "approved_at", "approved_by", "change_reason"
     )

@@ -14,9 +14,9 @@ from lakewarden.sources.filesystem import TemporaryFolder
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether the session has no workers on other machines."""
-    return spark.sparkContext.master.startswith("local")
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, without separate executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -24,7 +24,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not runs_on_one_machine(spark):
+    if not runs_in_one_process(spark):
         raise LakewardenError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lakewarden-"))
     return context.getCheckpointDir()

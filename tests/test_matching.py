@@ -122,16 +122,23 @@ def test_likely_pairs_of_a_large_block_equal_the_best_of_all_pairs(spark):
     records = frame(spark, RECORDS, [*rows, (5, "HOT", None)])
 
     everything = all_pairs(records, POLICY)
-    likely = record_pairs(likely_name_pairs(records, POLICY, POLICY.review), records)
+    name_pairs = likely_name_pairs(records, POLICY, POLICY.review)
+    likely, counts = record_pairs(name_pairs, records), count_pairs(records, name_pairs).first()
     assert rows_of(likely, *everything.columns) == rows_of(everything.where("decision <> 'REJECT'"))
-    assert count_pairs(records) == everything.count()
+    assert rows_of(everything.groupBy("decision").count()) == [
+        ("AUTO_MERGE", counts.auto_merge_pairs),
+        ("REJECT", counts.reject_pairs),
+        ("STEWARD_REVIEW", counts.steward_review_pairs),
+    ]
 
 
 def test_many_identical_records_repeat_their_pairs_without_meeting_each_other(spark):
     copies = spark.range(200_500).select(F.lit(1).cast("long"), F.lit("B"), F.lit("MILL PARK"))
     records = frame(spark, RECORDS, [(2, "B", "MILL PARKS")] * 2).union(copies)
-    likely = record_pairs(likely_name_pairs(records, POLICY, POLICY.review), records)
-    assert all_pairs(records, POLICY).count() == likely.count() == count_pairs(records) == 401_000
+    name_pairs = likely_name_pairs(records, POLICY, POLICY.review)
+    likely, counts = record_pairs(name_pairs, records), count_pairs(records, name_pairs).first()
+    assert all_pairs(records, POLICY).count() == likely.count() == 401_000
+    assert counts.pairs_compared == counts.steward_review_pairs == 401_000
 
 
 def test_screening_does_not_change_the_best_matches(spark):
