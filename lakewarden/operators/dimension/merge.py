@@ -17,6 +17,7 @@ from lakewarden.operators.dimension.spec import (
     DimensionSpec,
 )
 from lakewarden.operators.dimension.temporal import current_versions
+from lakewarden.operators.joins import Role, attach_lookup
 from lakewarden.operators.ordering import greatest_id, number_rows
 from lakewarden.sources.scratch import materialize
 
@@ -74,6 +75,21 @@ def classify_changes(
     )
 
 
+def preview_changes(changes: DataFrame, dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The new and changed keys among classified changes, with the attributes they would replace."""
+    opening = changes.where(F.col("action_type") != NO_CHANGE)
+    versions = dimension.select(spec.surrogate_key, *spec.attributes).union(
+        opening.select(spec.new_key, *spec.attributes)
+    )
+    shown = opening.select(
+        "run_id", spec.key, "action_type", "version_number", *spec.attributes, spec.old_key
+    )
+    replaced = Role("old", prefix="old", key=spec.old_key)
+    attributes = {name: name for name in spec.attributes}
+    described = attach_lookup(shown, versions, spec.surrogate_key, [replaced], attributes)
+    return described.drop(spec.old_key)
+
+
 def apply_changes(
     dimension: DataFrame, changes: DataFrame, spec: DimensionSpec, actor: str
 ) -> DataFrame:

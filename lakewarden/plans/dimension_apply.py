@@ -67,7 +67,7 @@ def prepare_apply(
 
     Readers see none of it yet. Runs that already have a header are left out.
     """
-    spec = store.spec
+    spec, actor = store.spec, run.actor
     dimension, headers, ledger = store.dimension.read(), store.headers.read(), store.changes.read()
     unregistered = runs.join(spec.own_headers(headers), "run_id", "left_anti")
     runs, run_count = materialize_counted(unregistered.select("run_id", "run_at"))
@@ -75,12 +75,10 @@ def prepare_apply(
         return PreparedApply(ledger.where(F.lit(False)), [])
 
     changes = merge.classify_changes(staged, runs, dimension, spec)
-    entries = merge.ledger_entries(changes, ledger, spec, run.actor)
+    entries = merge.ledger_entries(changes, ledger, spec, actor)
     writes = concurrently(
         store.spark,
-        lambda: store.dimension.stage_replace(
-            merge.apply_changes(dimension, changes, spec, run.actor), run
-        ),
+        lambda: store.stage_dimension(merge.apply_changes(dimension, changes, spec, actor), run),
         lambda: store.changes.stage_append(entries, run),
         lambda: store.headers.stage_replace(merge.register_runs(headers, runs, spec), run),
     )

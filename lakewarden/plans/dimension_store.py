@@ -2,13 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.context import RunContext
 from lakewarden.operators.dimension.spec import CHECK_SCHEMA, HEADER_SCHEMA, DimensionSpec
 from lakewarden.operators.governance import RUN_SCHEMA
 from lakewarden.session import concurrently
-from lakewarden.sources.tables import Table
+from lakewarden.sources.tables import StagedWrite, Table
 
 
 class DimensionStore:
@@ -43,6 +43,11 @@ class DimensionStore:
         """All tables by name."""
         return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
 
+    def stage_dimension(self, versions: DataFrame, run: RunContext) -> StagedWrite:
+        """Write the dimension's next state, sorted in each file so that a key is quick to find."""
+        in_order = versions.sortWithinPartitions(self.spec.key, "effective_from")
+        return self.dimension.stage_replace(in_order, run)
+
     def adopt(self, run: RunContext, **locations: str) -> None:
         """Start the named tables from existing Parquet exports, without copying them."""
         tables = self.tables()

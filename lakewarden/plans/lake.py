@@ -29,8 +29,8 @@ class Lake:
         def table(name: str, **options: Any) -> Table:
             return Table(spark, locations.pop(name, f"{root.rstrip('/')}/{name}"), **options)
 
-        def report(name: str, file_format: str) -> Table:
-            return table(name, file_format=file_format, single_file=True)
+        def report(name: str, file_format: str, **options: Any) -> Table:
+            return table(name, file_format=file_format, single_file=True, **options)
 
         def export(name: str) -> Table:
             return table(name, file_format="csv", single_file=single_file_exports)
@@ -67,7 +67,7 @@ class Lake:
         self.run_summary = table("run_summary")
         self.steward_log = report("steward_log", "csv")
 
-        self.alerts = report("alerts", "json")
+        self.alerts = report("alerts", "json", empty_schema="run_id string, alert string")
         self.run_log = report("run_log", "json")
 
         if locations:

@@ -6,7 +6,8 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext, utc_now
 from lakewarden.operators.governance import MAX_AGE_DAYS, freshness
@@ -28,7 +29,13 @@ STOPPED = "STOPPED"
 
 STEPS = ("validate", "enrich", "assess", "publish", "match", "audit")
 
-_GATE_FIGURES = ("total_rows", "passed_rows", "pass_rate", "min_pass_rate", "dq_ok")
+_GATE_FIGURES = {
+    "total_rows": "bigint",
+    "passed_rows": "bigint",
+    "pass_rate": "double",
+    "min_pass_rate": "double",
+    "dq_ok": "boolean",
+}
 
 
 @dataclass(frozen=True)
@@ -131,6 +138,16 @@ def check_master_freshness(
     return age
 
 
+def past_runs(lake: Lake) -> DataFrame:
+    """Each recorded outcome of the flow with its gate's figures, its error and its run's alerts."""
+    gate = ", ".join(f"{name} {data_type}" for name, data_type in _GATE_FIGURES.items())
+    results = F.from_json("results", f"quality_gate struct<{gate}>, error string")
+    outcomes = lake.run_log.read().withColumn("results", results)
+    return outcomes.select(
+        "run_id", "job_name", "started_at_utc", "status", "results.quality_gate.*", "results.error"
+    ).join(lake.alerts.read().select("run_id", "alert"), "run_id", "left")
+
+
 def _alert(lake: Lake, run: RunContext, kind: str, figures: Mapping[str, Any]) -> None:
     log.warning("%s in run %s: %s", kind, run.run_id, figures)
     alert = one_row(lake.spark, **run.stamp("raised_at_utc"), alert=kind, figures=_json(figures))

@@ -74,7 +74,7 @@ def _stage_effects(
             versions = stewardship.roll_back_versions(versions, headers, decided, spec)
         if APPROVE in done_types:
             versions = stewardship.approve_versions(versions, decided)
-        return store.dimension.stage_replace(versions, run)
+        return store.stage_dimension(versions, run)
 
     def write_ledger() -> StagedWrite:
         entries = stewardship.rollback_entries(decided, store.changes.read())

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from lakewarden.context import RunContext
 from lakewarden.errors import LakewardenError
 from lakewarden.functions.numbers import total
-from lakewarden.operators.dimension.merge import with_change_hash
+from lakewarden.operators.dimension import merge
+from lakewarden.operators.dimension.feed_checks import check_runs, gate_runs
 from lakewarden.operators.dimension.spec import APPROVE, ROLLBACK
+from lakewarden.operators.dimension.stewardship import decide_requests, update_headers
 from lakewarden.operators.ordering import greatest_id, number_rows
 from lakewarden.plans.dimension_apply import (
     accepted,
@@ -18,6 +20,7 @@ from lakewarden.plans.dimension_apply import (
     prepare_apply,
 )
 from lakewarden.plans.dimension_flow import run_dimension_flow
+from lakewarden.plans.dimension_store import DimensionStore
 from lakewarden.plans.staging import append_runs_to_database, load_feed
 from lakewarden.plans.stewardship import process_requests
 from lakewarden.queries.dataset import Dataset
@@ -76,7 +79,7 @@ def _staging_url(spark: SparkSession) -> str:
 
 def stage_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row with trimmed attributes and the hash by which changes are detected."""
-    candidates = with_change_hash(Dataset(spark, data_dir)["zone_staging"], ZONE)
+    candidates = merge.with_change_hash(Dataset(spark, data_dir)["zone_staging"], ZONE)
     return candidates.select(ZONE.key, *ATTRIBUTES, "hashdiff", "run_id")
 
 
@@ -132,15 +135,44 @@ def scd2_lake_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.dimension.read().select(*_VERSION, "source_run_id")
 
 
+def scd2_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the keys that the accepted runs would add or change, with old and new values."""
+    data = Dataset(spark, data_dir)
+    changes = merge.classify_changes(data["zone_staging"], _accepted(data), data["zone_dim"], ZONE)
+    return merge.preview_changes(changes, data["zone_dim"], ZONE)
+
+
+def version_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version headers once the accepted runs are registered and all requests carried out."""
+    data = Dataset(spark, data_dir)
+    headers = materialize(merge.register_runs(data["version_headers"], _accepted(data), ZONE))
+    return update_headers(headers, decide_requests(data["steward_actions"], headers, ZONE), ZONE)
+
+
+def _accepted(data: Dataset) -> DataFrame:
+    checked = check_runs(data["zone_staging"], ZONE)
+    verdicts = gate_runs(checked, data["zone_dim"], data["version_headers"], ZONE)
+    return materialize(accepted(verdicts))
+
+
 def dimension_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole dimension flow on the waiting runs: each one's outcome and what it changed."""
-    data = Dataset(spark, data_dir)
-    feed = f"{scratch_folder(spark, 'feed')}/zones"
+    return _store_after_flow(Dataset(spark, data_dir)).run_outcomes.read().drop("error_message")
+
+
+def dimension_run_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compliance report that the flow leaves: the earlier runs and those it just closed."""
+    report = _store_after_flow(Dataset(spark, data_dir)).compliance_report.read()
+    return report.withColumn("is_closed", F.isnotnull("ended_at")).drop("ended_at")
+
+
+def _store_after_flow(data: Dataset) -> DimensionStore:
+    feed = f"{scratch_folder(data.spark, 'feed')}/zones"
     delivered_names = {"location_id": "LocationID", "borough": "Borough", "zone_name": "Zone"}
     data["zone_staging"].withColumnsRenamed(delivered_names).write.parquet(feed)
-    store, run = data.new_store(*_STATE, "runs", "checks"), RunContext("dimension")
-    outcomes = run_dimension_flow(store, FeedSource(feed, "parquet"), ZONE_FEED, run)
-    return outcomes.drop("error_message")
+    store = data.new_store(*_STATE, "runs", "checks")
+    run_dimension_flow(store, FeedSource(feed, "parquet"), ZONE_FEED, RunContext("dimension"))
+    return store
 
 
 def dimension_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ Runs and requests are carried out one by one here, in recursive steps, whereas t
 all in one pass.
 """
 
+from lakewarden.queries.governance_sql import COMPLIANCE_REPORT
 from lakewarden.queries.shared_sql import CHANGE_HASH
 
 _VALIDITY = "effective_from, effective_to, is_current, version_number"
 _VERSION = f"location_id, borough, zone_name, service_zone, hashdiff, {_VALIDITY}"
-_ZONE_HEADERS = "zone_headers AS (SELECT * FROM version_headers WHERE entity_name = 'ZONE')"
 
 STAGE_CANDIDATES = f"""
     SELECT location_id, trim(borough, ' ') AS borough, trim(zone_name, ' ') AS zone_name,
@@ -27,7 +27,7 @@ _GATE_STEPS = f"""
             FROM zone_staging GROUP BY run_id, location_id HAVING count(*) > 1
             UNION ALL SELECT run_id, 'ZONE_ATTRS_NOT_NULL', location_id
             FROM zone_staging WHERE borough || zone_name || service_zone IS NULL)),
-    {_ZONE_HEADERS},
+    zone_headers AS (SELECT * FROM version_headers WHERE entity_name = 'ZONE'),
     judged AS (
         SELECT *, CASE WHEN failed_rules > 0 THEN 'FAILED'
             WHEN run_id IN (SELECT run_id FROM zone_headers) THEN 'REPLAY'
@@ -73,7 +73,8 @@ def applied(runs: str, start: str = "zone_dim", candidates: str = STAGE_CANDIDAT
     result AS (
         SELECT * FROM states WHERE turn = (SELECT count(*) FROM turns) AND location_id IS NOT NULL),
     classified AS (
-        SELECT f.*, s.version_number AS old_version,
+        SELECT f.*, s.version_number AS old_version, s.borough AS old_borough,
+            s.zone_name AS old_zone_name, s.service_zone AS old_service_zone,
             CASE WHEN s.hashdiff IS NULL THEN 'INSERT'
                 WHEN s.hashdiff = f.hashdiff THEN 'NOCHANGE' ELSE 'EXPIRE+INSERT' END AS action_type
         FROM feed f LEFT JOIN states s
@@ -83,9 +84,10 @@ def applied(runs: str, start: str = "zone_dim", candidates: str = STAGE_CANDIDAT
             ORDER BY s.effective_from DESC, s.zone_sk DESC) = 1)"""
 
 
-def replayed(action_filter: str) -> str:
+def replayed(action_filter: str, headers: str = "version_headers") -> str:
     """Steps that give the ``decided`` requests and the dimension's ``states`` and ``result``."""
-    return f"""{_ZONE_HEADERS},
+    return f"""
+    zone_headers AS (SELECT * FROM {headers} WHERE entity_name = 'ZONE'),
     requests AS (
         SELECT a.*, h.status, row_number() OVER (ORDER BY requested_at, action_id) AS position
         FROM steward_actions a LEFT JOIN zone_headers h USING (run_id) WHERE {action_filter}),
@@ -213,6 +215,50 @@ DIMENSION_RUN = f"""
         count(*) FILTER (action_type = 'NOCHANGE') AS scd_nochange
     FROM judged j LEFT JOIN classified USING (run_id) GROUP BY ALL"""
 
+_COUNTS = ("dq_rules_executed", "dq_rules_failed", "scd_inserts", "scd_expires", "scd_nochange")
+_ADDED_UP = ", ".join(
+    f"coalesce(past.{name}, 0) + coalesce(flow.{name}, 0) AS {name}" for name in _COUNTS
+)
+
+DIMENSION_RUN_COMPLIANCE = f"""
+    SELECT past.* EXCLUDE (ended_at) REPLACE (
+            coalesce(past.run_id, flow.run_id) AS run_id,
+            if(past.run_id IS NULL, 'dimension', job_name) AS job_name,
+            if(past.run_id IS NULL, 'manual', trigger_type) AS trigger_type,
+            if(past.run_id IS NULL, 'analytics-team', data_owner) AS data_owner,
+            coalesce(flow.status, past.status) AS status,
+            if(past.run_id IS NULL, flow.started_at, past.started_at) AS started_at,
+            if(version_registered, 'PROPOSED', mdm_version_status) AS mdm_version_status,
+            {_ADDED_UP}),
+        flow.run_id IS NOT NULL OR ended_at IS NOT NULL AS is_closed
+    FROM ({COMPLIANCE_REPORT}) past FULL JOIN ({DIMENSION_RUN}) flow ON past.run_id = flow.run_id"""
+
+SCD2_CHANGE_PREVIEW = f"""
+    WITH RECURSIVE {applied("accepted")}
+    SELECT run_id, location_id, action_type, coalesce(old_version, 0) + 1 AS version_number,
+        borough, zone_name, service_zone, old_borough, old_zone_name, old_service_zone
+    FROM classified WHERE action_type <> 'NOCHANGE'"""
+
+_REGISTERED_HEADERS = f"""(
+    WITH {_GATE_STEPS}
+    FROM version_headers
+    UNION ALL SELECT 'ZONE', run_id, run_at, NULL, NULL, 'PROPOSED', NULL FROM accepted)"""
+
+VERSION_REGISTER = f"""
+    WITH RECURSIVE {replayed("true", _REGISTERED_HEADERS)},
+    latest AS (
+        SELECT * FROM decided WHERE outcome = 'DONE'
+        QUALIFY position = max(position) OVER (PARTITION BY run_id, action_type))
+    SELECT entity_name, h.run_id, proposed_at, coalesce(a.requested_at, approved_at) AS approved_at,
+        if(a.run_id IS NULL, approved_by, coalesce(a.actor, 'steward')) AS approved_by,
+        CASE WHEN r.run_id IS NOT NULL THEN 'ROLLED_BACK' WHEN a.run_id IS NOT NULL THEN 'APPROVED'
+            ELSE h.status END AS status,
+        CASE WHEN r.run_id IS NOT NULL THEN 'Rollback executed'
+            WHEN a.run_id IS NOT NULL THEN 'Steward approved run' ELSE reason END AS reason
+    FROM {_REGISTERED_HEADERS} h
+    LEFT JOIN latest a ON (entity_name, a.run_id, a.action_type) = ('ZONE', h.run_id, 'APPROVE')
+    LEFT JOIN latest r ON (entity_name, r.run_id, r.action_type) = ('ZONE', h.run_id, 'ROLLBACK')"""
+
 DIMENSION_RUN_RESTART = f"""
     WITH RECURSIVE {applied("accepted")}
     SELECT location_id, source_run_id, borough, zone_name, service_zone, {_VALIDITY},

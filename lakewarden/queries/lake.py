@@ -11,7 +11,7 @@ from lakewarden.operators.columns import id_column
 from lakewarden.operators.quality.scorecards import by_rule, fail_count_columns
 from lakewarden.plans import ingest, quality_gate
 from lakewarden.plans.lake import Lake
-from lakewarden.plans.lake_flow import LakeConfig, run_lake
+from lakewarden.plans.lake_flow import LakeConfig, past_runs, run_lake
 from lakewarden.plans.matching import match_zones, publish_master
 from lakewarden.plans.orphan_audit import audit_orphans, audited_tables, capture_history
 from lakewarden.queries.dataset import Dataset
@@ -136,7 +136,7 @@ def match_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def match_scorecard_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def mdm_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard that the match job logs; only the pairs for review are ever formed."""
     data = Dataset(spark, data_dir)
     lake = data.new_lake()
@@ -160,7 +160,7 @@ def orphan_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow: the row count of each stored output, null if it was not published."""
-    config = _new_config(Dataset(spark, data_dir), "trips")
+    config = _new_config(Dataset(spark, data_dir), "trips", keep_all_pairs=True)
     status = run_lake(spark, config, RunContext("lake"))
     lake = config.open_lake(spark)
     outputs = {
@@ -179,13 +179,13 @@ def lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, rows)
 
 
-def _new_config(data: Dataset, feed: str) -> LakeConfig:
+def _new_config(data: Dataset, feed: str, **options: bool) -> LakeConfig:
     paths = {
         "raw_trips": data.path(feed),
         "zones_csv": data.lookup_csv,
         "root": scratch_folder(data.spark, "lake"),
     }
-    return LakeConfig.from_document({"paths": paths, "options": {"keep_all_pairs": True}})
+    return LakeConfig.from_document({"paths": paths, "options": options})
 
 
 def _row_count(table: Table) -> Column:
@@ -211,9 +211,17 @@ def lake_run_gate_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What operators see of the flow on a poor feed: its audit record and the alert it raised."""
+    config = _new_config(Dataset(spark, data_dir), "green_trips")
+    run_lake(spark, config, RunContext("lake"))
+    return past_runs(config.open_lake(spark)).drop("run_id", "started_at_utc", "error")
+
+
 def lake_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day in each table after a run was stopped before publishing and started again."""
-    config, run = _new_config(Dataset(spark, data_dir), "trips"), RunContext("lake")
+    config = _new_config(Dataset(spark, data_dir), "trips", keep_all_pairs=True)
+    run = RunContext("lake")
     run_lake(spark, config, run, stop_after="assess")
     run_lake(spark, config, RunContext("lake", run.run_id))
     lake = config.open_lake(spark)

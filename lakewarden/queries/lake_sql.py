@@ -3,6 +3,8 @@
 from lakewarden.queries.shared_sql import (
     CURATION_STEPS,
     ENRICHED_TRIP,
+    FAIL_COUNTS,
+    GATE_HOLDS,
     GREEN_STEPS,
     MASTER_STEPS,
     NOT_FOR_GREEN_TRIPS,
@@ -13,9 +15,6 @@ from lakewarden.queries.shared_sql import (
     orphans_of,
 )
 
-_GATE_HOLDS = "count(*) > 0 AND 100 * count(*) FILTER (dq_pass) >= 98 * count(*)"
-_FAIL_COUNTS = ", ".join(f"count(*) FILTER (NOT {rule}) AS {rule}_fail_count" for rule in RULES)
-
 VALIDATE_TRIPS_JOB = f"WITH {TRIP_STEPS} SELECT *, 'validated' AS governance_zone FROM validated"
 
 VALIDATE_GREEN_TRIPS_JOB = f"""
@@ -30,8 +29,8 @@ CURATED_TRIPS_PUBLISH = f"""
 QUALITY_GATES_JOB = f"""
     WITH {CURATION_STEPS}
     SELECT count(*) AS total_rows, count(*) FILTER (dq_pass) AS passed_rows,
-        count(*) FILTER (NOT dq_pass) AS failed_rows, {_FAIL_COUNTS},
-        'CURATED' AS base_source, {_GATE_HOLDS} AS dq_ok
+        count(*) FILTER (NOT dq_pass) AS failed_rows, {FAIL_COUNTS},
+        'CURATED' AS base_source, {GATE_HOLDS} AS dq_ok
     FROM enriched"""
 
 QUALITY_GATES_FALLBACK_JOB = f"""
@@ -41,7 +40,7 @@ QUALITY_GATES_FALLBACK_JOB = f"""
             AS failed_rows,
         (SELECT count(*) FROM checked) AS total_rows,
         (SELECT count(*) FROM checked WHERE dq_pass) AS passed_rows,
-        'INPUT' AS base_source, (SELECT {_GATE_HOLDS} FROM checked) AS dq_ok
+        'INPUT' AS base_source, (SELECT {GATE_HOLDS} FROM checked) AS dq_ok
     FROM unnest({list(RULES)}) AS rules(rule_name)"""
 
 QUARANTINE_RELEASE = f"""
@@ -65,7 +64,7 @@ MATCH_ZONES_JOB = f"""
         'parquet' AS master_format
     FROM pairs"""
 
-MATCH_SCORECARD_LOG = f"""
+MDM_SCORECARD = f"""
     SELECT total_zone_rows AS total_records, total_pairs_compared AS pairs_compared,
         auto_merge_pairs, steward_review_pairs, reject_pairs, golden_records,
         duplicate_candidates_rate, 'taxi_zones' AS domain, 'duplicate_candidates_rate' AS metric,
@@ -90,7 +89,7 @@ ORPHAN_AUDIT_JOB = f"""
 
 LAKE_RUN = f"""
     WITH {CURATION_STEPS}, {PAIR_STEPS},
-    gate AS (SELECT {_GATE_HOLDS} AS ok FROM enriched),
+    gate AS (SELECT {GATE_HOLDS} AS ok FROM enriched),
     outputs(output_name, row_count, before_gate) AS (
         SELECT 'validated', count(*), true FROM validated
         UNION ALL SELECT 'quarantine', count(*), true FROM quarantine
@@ -107,14 +106,19 @@ LAKE_RUN_GATE_STOP = f"""
     WITH {GREEN_STEPS}
     SELECT (SELECT count(*) FROM green_validated) AS validated_rows, count(*) AS total_rows,
         count(*) FILTER (dq_pass) AS passed_rows, total_rows - passed_rows AS quarantined_rows,
-        passed_rows / nullif(total_rows, 0) AS pass_rate, {_GATE_HOLDS} AS dq_ok,
+        passed_rows / nullif(total_rows, 0) AS pass_rate, {GATE_HOLDS} AS dq_ok,
         if(dq_ok, 'SUCCESS', 'FAILED') AS status,
         dq_ok AS curated_published, dq_ok AS master_published
     FROM ({flagged("green_enriched", NOT_FOR_GREEN_TRIPS)})"""
 
+AUDIT_PUBLISH = f"""
+    SELECT 'lake' AS job_name, status, total_rows, passed_rows, pass_rate,
+        0.98::DOUBLE AS min_pass_rate, dq_ok, if(dq_ok, NULL, 'QUALITY_GATE_FAILED') AS alert
+    FROM ({LAKE_RUN_GATE_STOP})"""
+
 LAKE_RUN_RESTART = f"""
     WITH {CURATION_STEPS}, {MASTER_STEPS},
-    published AS (SELECT * FROM curated WHERE (SELECT {_GATE_HOLDS} FROM enriched)),
+    published AS (SELECT * FROM curated WHERE (SELECT {GATE_HOLDS} FROM enriched)),
     stored AS (
         SELECT pickup_date, 'validated' AS name FROM validated
         UNION ALL SELECT pickup_date, 'quarantine' FROM quarantine

@@ -43,6 +43,12 @@ def dq_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.quarantine.read().select(*ENRICHED_COLUMNS, *flags, "failed_rules")
 
 
+def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per rule and the gate's verdict on the raw trips, before validation hides any."""
+    raw = Dataset(spark, data_dir)["trips"]
+    return scorecards.with_gate(scorecards.summarize(raw, trips.quality_rules(raw)))
+
+
 def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each governed rule with its owner, threshold and failure rate on the raw trips, as logged."""
     data = Dataset(spark, data_dir)

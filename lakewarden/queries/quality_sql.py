@@ -3,6 +3,8 @@
 from lakewarden.queries.shared_sql import (
     CURATION_STEPS,
     ENRICHED_TRIP,
+    FAIL_COUNTS,
+    GATE_HOLDS,
     IS_VALID,
     RULES,
     TRIP,
@@ -30,6 +32,13 @@ DQ_ROW_FLAGS = f"WITH {TRIP_STEPS} SELECT {TRIP}, {_FLAGS}, dq_pass, failed_rule
 DQ_QUARANTINE = f"""
     WITH {CURATION_STEPS} SELECT {ENRICHED_TRIP}, {_FLAGS}, failed_rules FROM quarantine"""
 
+DQ_SUMMARY = f"""
+    WITH {TRIP_STEPS}
+    SELECT count(*) AS total_rows, count(*) FILTER (dq_pass) AS passed_rows,
+        total_rows - passed_rows AS failed_rows, {FAIL_COUNTS},
+        passed_rows / nullif(total_rows, 0) AS pass_rate, {GATE_HOLDS} AS dq_ok
+    FROM raw_flags"""
+
 _GOVERNED_STEP = """
     governed AS (
         SELECT rule_name, 'trips' AS domain,

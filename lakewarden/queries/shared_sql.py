@@ -33,6 +33,8 @@ ENRICHED_TRIP = f"""{TRIP}, pickup_date, trip_duration_min,
     pu_location_id, pu_zone, pu_borough, pu_service_zone,
     do_location_id, do_zone, do_borough, do_service_zone"""
 IS_VALID = "coalesce(pickup_ts <= dropoff_ts AND fare_amount > 0, false)"
+GATE_HOLDS = "count(*) > 0 AND 100 * count(*) FILTER (dq_pass) >= 98 * count(*)"
+FAIL_COUNTS = ", ".join(f"count(*) FILTER (NOT {rule}) AS {rule}_fail_count" for rule in RULES)
 CHANGE_HASH = """sha256(coalesce(trim(borough, ' '), '') || '||'
     || coalesce(trim(zone_name, ' '), '') || '||' || coalesce(trim(service_zone, ' '), ''))"""
 

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -12,7 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden import RunContext
-from lakewarden.errors import ConcurrentWriteError, SchemaMismatchError, TableNotFoundError
+from lakewarden.errors import (
+    ConcurrentWriteError,
+    LakewardenError,
+    SchemaMismatchError,
+    TableNotFoundError,
+)
 from lakewarden.session import concurrently
 from lakewarden.sources.scratch import materialize, scratch_folder, scratch_scope
 from lakewarden.sources.tables import Table, publish, write_history
@@ -175,3 +181,11 @@ def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     assert not any(folder.exists() for folder in folders)
     assert lasting.count() == 3
     assert urlparse(lasting.inputFiles()[0]).path.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(LakewardenError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "test")
