@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def constants(values: Mapping[str, str | float]) -> dict[str, Column]:
     """Known values as columns, for ``withColumns``."""
     return {name: F.lit(value) for name, value in values.items()}

@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.functions.structures import names_where
+from lakewarden.functions.structures import any_of, names_where
 from lakewarden.functions.times import instant
 from lakewarden.operators.dimension.spec import APPROVED, DimensionSpec
 from lakewarden.operators.ordering import last_per_key, running_total
@@ -47,7 +45,7 @@ def snapshots(dimension: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The versions valid at each moment, given as ``as_of``, from a single scan."""
     times = [instant(moment) for moment in moments]
     return (
-        dimension.where(reduce(or_, map(valid_at, times)))
+        dimension.where(any_of(map(valid_at, times)))
         .select(F.explode(F.array(*times)).alias("as_of"), "*")
         .where(valid_at(F.col("as_of")))
     )

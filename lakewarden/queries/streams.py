@@ -8,6 +8,7 @@ from lakewarden.operators.dimension.as_of import Timeline
 from lakewarden.operators.quality.orphans import distinct_keys
 from lakewarden.queries.dataset import Dataset
 from lakewarden.queries.replay import Replay
+from lakewarden.sources.scratch import materialize
 from lakewarden.streaming import masters, trips
 from lakewarden.taxi.trips import DAY, ENRICHED_COLUMNS, RAW_COLUMNS
 from lakewarden.taxi.zones import LOOKUP_COLUMNS, ZONE
@@ -39,7 +40,7 @@ def stream_orphan_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and since when, arriving trips use zone ids that have no current version."""
     data = Dataset(spark, data_dir)
     result, deliveries = data.new_table(), Replay.by_delivery_date(data["trips"])
-    current_ids = distinct_keys(data["zone_dim"].where("is_current"), ZONE.key)
+    current_ids = materialize(distinct_keys(data["zone_dim"].where("is_current"), ZONE.key))
     deliveries.stream(lambda inbox: trips.watch_orphans(inbox, current_ids, result))
     return result.read()
 

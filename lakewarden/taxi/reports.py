@@ -8,7 +8,7 @@ from lakewarden.operators.dimension.as_of import Timeline
 from lakewarden.operators.dimension.temporal import current_versions
 from lakewarden.operators.joins import attach_lookup
 from lakewarden.operators.ordering import rank_descending
-from lakewarden.operators.quality.orphans import key_uses, orphan_type
+from lakewarden.operators.quality.orphans import key_uses, not_in_master, orphan_type
 from lakewarden.operators.quality.rules import passes
 from lakewarden.session import concurrently
 from lakewarden.sources.scratch import materialize
@@ -59,7 +59,7 @@ def reconcile_tiers(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 def rank_missing_zones(validated: DataFrame, lookup: DataFrame, staged: DataFrame) -> DataFrame:
     """The zone ids that trips use and the golden master lacks, with their cause and impact."""
     uses = {f"{role.name}_refs": F.col("orphan_type") == orphan_type(role) for role in ROLES}
-    missing = (
+    per_key = (
         key_uses(validated, ROLES, "delivery_date")
         .groupBy("key")
         .agg(
@@ -68,8 +68,8 @@ def rank_missing_zones(validated: DataFrame, lookup: DataFrame, staged: DataFram
             F.max("delivery_date").alias("last_seen"),
             F.count("*").alias("refs"),
         )
-        .join(golden_ids(with_match_keys(lookup)), "key", "left_anti")
     )
+    missing = not_in_master(per_key, golden_ids(with_match_keys(lookup)))
     sightings = (
         lookup.select(F.col("locationid").alias("key"), F.lit(True).alias("in_lookup"))
         .union(staged.select(ZONE.key, F.lit(False)))

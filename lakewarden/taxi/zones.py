@@ -20,6 +20,7 @@ from lakewarden.operators.ordering import first_per_key, rank_descending
 from lakewarden.operators.quality.orphans import distinct_keys
 from lakewarden.sources.feeds import FeedLayout
 from lakewarden.sources.files import read_csv
+from lakewarden.sources.scratch import materialize
 
 ATTRIBUTES = ("borough", "zone_name", "service_zone")
 LOOKUP_COLUMNS = ("locationid", *ATTRIBUTES)
@@ -147,7 +148,7 @@ def comparable_records(zones: DataFrame) -> DataFrame:
 
 def unknown_staged_zones(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """The latest staged row of each id that the lookup lacks."""
-    known = distinct_keys(zones, "locationid").toDF(ZONE.key)
+    known = materialize(distinct_keys(zones, "locationid")).toDF(ZONE.key)
     unknown = staged.where(F.isnotnull(ZONE.key)).join(known, ZONE.key, "left_anti")
     age = instant(datetime.max) - F.col("ingested_at")
     return first_per_key(unknown, [ZONE.key], F.struct(age, nulls_last(*ATTRIBUTES)))
