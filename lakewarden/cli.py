@@ -20,7 +20,8 @@ from lakewarden.plans.matching import match_zones
 from lakewarden.plans.orphan_audit import audit_orphans
 from lakewarden.plans.quality_gate import run_quality_gate
 from lakewarden.session import build_session
-from lakewarden.sources.feeds import FeedSource
+from lakewarden.sources.database import DatabaseTable
+from lakewarden.sources.feeds import FeedSource, read_feed
 from lakewarden.taxi.zones import UNTRIMMED_ZONE, ZONE, ZONE_FEED
 
 log = logging.getLogger(__name__)
@@ -75,6 +76,12 @@ def _stage(spark: SparkSession, args: Namespace, run: RunContext) -> None:
     staging.load_feed(DimensionStore(spark, args.store, ZONE), _feed(args), ZONE_FEED, run)
 
 
+def _stage_database(spark: SparkSession, args: Namespace, run: RunContext) -> None:
+    """Append a zone feed to a staging table in a relational database."""
+    rows = read_feed(spark, _feed(args), ZONE_FEED, run).rows
+    staging.append_runs_to_database(rows, DatabaseTable(spark, **args.connection))
+
+
 def _merge(spark: SparkSession, args: Namespace, run: RunContext) -> None:
     """Merge a zone feed, unchecked and untrimmed, into a lake-side dimension."""
     store = DimensionStore(spark, args.store, UNTRIMMED_ZONE)
@@ -97,11 +104,18 @@ def _feed(args: Namespace) -> FeedSource:
     return FeedSource(args.feed, args.format, not args.no_header, args.schema, args.run_per_file)
 
 
+def _read_json(path: str) -> dict:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise ArgumentTypeError(f"cannot read {path}: {error}") from error
+
+
 def _read_config(path: str) -> LakeConfig:
     try:
-        return LakeConfig.from_document(json.loads(Path(path).read_text(encoding="utf-8")))
-    except (OSError, ValueError, KeyError, TypeError) as error:
-        raise ArgumentTypeError(f"cannot use {path}: {error!r}") from error
+        return LakeConfig.from_document(_read_json(path))
+    except (KeyError, TypeError) as error:
+        raise ArgumentTypeError(f"{path} has a missing or unknown entry: {error}") from error
 
 
 def _parser() -> ArgumentParser:
@@ -138,6 +152,9 @@ def _parser() -> ArgumentParser:
         "--strict", action="store_true", help="apply nothing if any run fails a check"
     )
     add("stage", _stage, store, feed)
+    add("stage-database", _stage_database, feed).add_argument(
+        "--connection", required=True, type=_read_json, help="a JSON file of url, name, properties"
+    )
     add("merge", _merge, store, feed)
     add("approve", _approve, store, request)
     add("rollback", _rollback, store, request)

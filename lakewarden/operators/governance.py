@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext
+from lakewarden.functions.columns import find_column
 from lakewarden.functions.numbers import total
 from lakewarden.functions.times import days_between, instant
-from lakewarden.operators.columns import find_column
 from lakewarden.operators.dimension.spec import NO_CHANGE, PROPOSED, DimensionSpec
 
 ACTIVE = "ACTIVE"

@@ -57,17 +57,26 @@ def suffixed(rows: DataFrame, suffix: str, *unchanged: str) -> DataFrame:
     return rows.toDF(*(name if name in unchanged else f"{name}_{suffix}" for name in rows.columns))
 
 
-def rows_not_in(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The ``rows`` that equal no ``known`` row in the given columns; null equals null.
+def split_by_batch(
+    stored: DataFrame, batch: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may equal a row of the batch in ``on``, and those that cannot.
 
-    An anti-join cannot broadcast its left side. So when the rows are few, their hashes are
-    broadcast instead, and only the known rows with such a hash are shuffled.
+    If the batch is small enough to broadcast its hashes, few stored rows are left to be shuffled.
+    Otherwise they all count as possible matches.
     """
-    if rows.count() <= _MOST_BROADCAST_HASHES:
-        hashes = F.broadcast(rows.select(F.xxhash64(*on).alias("_hash")))
-        known = known.join(hashes, F.xxhash64(*on) == F.col("_hash"), "left_semi")
-    equal = all_of(F.col(name).eqNullSafe(F.col(f"{name}_known")) for name in on)
-    return rows.join(suffixed(known.select(*on), "known"), equal, "left_anti")
+    if batch.count() > _MOST_BROADCAST_HASHES:
+        return stored, stored.where(F.lit(False))
+    hashes = F.broadcast(batch.select(F.xxhash64(*on).alias("_hash")))
+    same_hash = F.xxhash64(*on) == F.col("_hash")
+    return stored.join(hashes, same_hash, "left_semi"), stored.join(hashes, same_hash, "left_anti")
+
+
+def rows_not_in(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of the batch that equal no stored row in ``on``; null equals null."""
+    candidates, _ = split_by_batch(stored.select(*on), batch, on)
+    equal = all_of(F.col(name).eqNullSafe(F.col(f"{name}_stored")) for name in on)
+    return batch.join(suffixed(candidates, "stored"), equal, "left_anti")
 
 
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:

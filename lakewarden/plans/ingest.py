@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext
+from lakewarden.operators.joins import split_by_batch
 from lakewarden.session import concurrently
 from lakewarden.sources.files import fits_broadcast, read_csv
 from lakewarden.sources.filesystem import FileSystem
@@ -76,7 +77,9 @@ def upsert_resends(raw: DataFrame, latest_trips: Table, run: RunContext) -> None
     """
 
     def combine(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return trips.grouped_by_day(trips.latest_form(stored.unionByName(delivered)))
+        maybe_resent, unaffected = split_by_batch(stored, delivered, trips.IDENTITY)
+        latest = trips.latest_form(maybe_resent.unionByName(delivered))
+        return trips.grouped_by_day(latest).unionByName(unaffected)
 
     latest_trips.merge(trips.as_deliveries(trips.validate(raw)), combine, run)
 

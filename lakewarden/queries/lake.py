@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext
-from lakewarden.operators.columns import id_column
+from lakewarden.functions.columns import id_column
 from lakewarden.operators.quality.scorecards import by_rule, fail_count_columns
 from lakewarden.plans import ingest, quality_gate
 from lakewarden.plans.lake import Lake

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext
+from lakewarden.functions.columns import find_column, require_column, time_column
 from lakewarden.functions.times import minutes_between
-from lakewarden.operators.columns import find_column, require_column, time_column
 from lakewarden.operators.joins import Role, attach_lookup
 from lakewarden.operators.ordering import last_per_key
 from lakewarden.operators.quality.rules import (

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext
+from lakewarden.functions.columns import find_column, id_column, require_column
 from lakewarden.functions.structures import nulls_last
 from lakewarden.functions.text import first_word, last_word, normalize
 from lakewarden.functions.times import instant
-from lakewarden.operators.columns import find_column, id_column, require_column
 from lakewarden.operators.dimension.spec import DimensionSpec
 from lakewarden.operators.governance import ACTIVE
 from lakewarden.operators.matching.golden import match_key, survivors

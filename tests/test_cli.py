@@ -2,10 +2,13 @@
 
 import json
 
+import pytest
+
 from lakewarden.cli import main
 from lakewarden.plans.dimension_store import DimensionStore
 from lakewarden.plans.lake import Lake
 from lakewarden.queries.dataset import Dataset
+from lakewarden.sources.database import DatabaseTable, embedded_database_url
 from lakewarden.taxi.zones import ZONE
 from tests.support import rows_of
 
@@ -43,3 +46,21 @@ def test_the_dimension_commands(spark, tmp_path):
     assert rows_of(store.dimension.read(), *shown) == [("Mill Park", "owner", False)]
     merged = DimensionStore(spark, lakeside[1], ZONE).dimension.read()
     assert rows_of(merged, *shown) == [(" Mill Park", None, True)]
+
+
+def test_a_feed_can_be_staged_in_a_database(spark, tmp_path):
+    feed, settings = tmp_path / "zones.csv", tmp_path / "database.json"
+    connection = {"url": embedded_database_url(spark), "name": "staged_by_command"}
+    feed.write_text("Zone,LocationID,Borough,service_zone\nMill Park,1,North,Core\n")
+    settings.write_text(json.dumps(connection))
+    assert main(["stage-database", "--feed", str(feed), "--connection", str(settings)]) == 0
+    staged = DatabaseTable(spark, **connection).read("location_id")
+    assert rows_of(staged, "location_id", "zone_name") == [(1, "Mill Park")]
+
+
+@pytest.mark.parametrize(("text", "complaint"), [("{", "cannot read"), ("{}", "paths")])
+def test_a_bad_configuration_is_explained(tmp_path, capsys, text, complaint):
+    (tmp_path / "lake.json").write_text(text)
+    with pytest.raises(SystemExit):
+        main(["lake", "--config", str(tmp_path / "lake.json")])
+    assert complaint in capsys.readouterr().err
