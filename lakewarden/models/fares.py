@@ -32,7 +32,7 @@ _FEWEST_TRIPS = 10
 
 
 def with_usable_fare(validated: DataFrame) -> DataFrame:
-    """The validated trips that the model can learn from or judge."""
+    """The validated trips that the model can learn from or check."""
     return validated.where(is_finite(F.col("fare_amount")))
 
 

@@ -16,12 +16,13 @@ from lakewarden.operators.dimension.spec import DimensionSpec
 from lakewarden.operators.dimension.temporal import ever_valid
 from lakewarden.operators.joins import Role
 from lakewarden.operators.ordering import number_rows
-from lakewarden.sources.scratch import materialize
+from lakewarden.sources.scratch import materialize, materialize_counted
 
 # A key with more stretches than this is joined on a time cell as well as on the key.
 BUSY_KEY_STRETCHES = 64
-# Bounds the broadcast of cell layouts. Keys beyond it are still joined exactly, on the key alone.
+# Busy keys are broadcast, so in a huge dimension the bar rises until at most this many can pass.
 _MOST_BUSY_KEYS = 100_000
+_SLOTS_PER_PIECE = 4_096
 
 
 class Timeline:
@@ -38,7 +39,8 @@ class Timeline:
         columns: Sequence[str],
         busy_key_stretches: int = BUSY_KEY_STRETCHES,
     ):
-        stretches = materialize(_flatten(dimension, spec, columns))
+        stretches, stretch_count = materialize_counted(_flatten(dimension, spec, columns))
+        busy_from = max(busy_key_stretches, stretch_count / _MOST_BUSY_KEYS)
         self._layouts = materialize(
             stretches.groupBy(F.col("_key").alias("_busy_key"))
             .agg(
@@ -46,9 +48,7 @@ class Timeline:
                 epoch_seconds(F.min("_from")).alias("_first"),
                 epoch_seconds(F.max("_from")).alias("_last"),
             )
-            .where(F.col("_cells") > busy_key_stretches)
-            .orderBy(F.desc("_cells"), "_busy_key")
-            .limit(_MOST_BUSY_KEYS)
+            .where(F.col("_cells") > busy_from)
         )
         # One row per stretch and cell that it touches, which at most doubles the rows.
         cells = F.sequence(_cell(F.col("_from")), _cell(F.col("_to")))
@@ -137,13 +137,19 @@ def _claimed_slots(claims: DataFrame) -> DataFrame:
     first_run = quotient(F.col("start") + width - 1, width)
     last_run = quotient(F.col("end"), width) - 1
     run = F.explode(F.array_distinct(F.array(first_run, last_run))).alias("run")
-    first_slot = F.col("run") * F.col("width")
-    slot = F.explode(F.sequence(first_slot, first_slot + F.col("width") - 1)).alias("slot")
-    return (
+    highest_per_run = (
         claims.select("start", "end", level)
         .where(first_run <= last_run)
         .select("start", width.alias("width"), run)
-        .groupBy("width", "run")
+        .groupBy("width", (F.col("run") * F.col("width")).alias("slot"))
         .agg(F.max("start").alias("start"))
-        .select(slot, "start")
     )
+
+    def every(step: int) -> Column:
+        last_slot = F.col("slot") + F.col("width") - 1
+        return F.explode(F.sequence("slot", last_slot, F.lit(step))).alias("slot")
+
+    # A very long run is first dealt out to the tasks in pieces.
+    piece_width = F.least("width", F.lit(_SLOTS_PER_PIECE)).alias("width")
+    pieces = highest_per_run.select(every(_SLOTS_PER_PIECE), piece_width, "start")
+    return pieces.repartition("slot").select(every(1), "start")

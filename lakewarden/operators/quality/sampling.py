@@ -39,7 +39,7 @@ def sample_failures(
         F.struct(*rows.columns).cast("string").alias("_values"),
         F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(per_rule)))).alias("_turn"),
     ).withColumn("_wait", F.aggregate(F.sequence(F.lit(1), "_turn"), F.lit(0.0), add_gap))
-    # Spark applies the rank limit in every task before it shuffles.
+    # Spark applies a rank limit of up to 1,000 in every task before it shuffles.
     place = F.row_number().over(Window.partitionBy("rule_name").orderBy("_wait", "_values"))
     return (
         contenders.withColumn("_place", place)
