@@ -25,7 +25,7 @@ _SCORECARD_TEXT = {
     "metric": "duplicate_candidates_rate",
     "business_impact": "Duplicate zones split a place's trips over several ids in every report",
     "owner": "MDM Steward",
-    "threshold": f"<= {MAX_DUPLICATE_RATE:.0%}",
+    "threshold": "<= 2%",
     "action_on_failure": "Trigger steward review workflow",
 }
 

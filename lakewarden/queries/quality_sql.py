@@ -43,17 +43,16 @@ _GOVERNED_STEP = """
     governed AS (
         SELECT rule_name, 'trips' AS domain,
             if(rule_name LIKE '%not_null', 'Completeness', 'Validity') AS quality_dimension,
-            '% trips ' || what AS business_metric,
-            if(rule_name LIKE '%not_null', 'Data Steward', 'Data Owner') AS owner,
+            business_metric, if(rule_name LIKE '%not_null', 'Data Steward', 'Data Owner') AS owner,
             threshold, if(blocks, 'Block load', 'Quarantine bad rows') AS action_on_failure
         FROM (VALUES
-            ('vendor_not_null', 'missing VendorID', '< 1%', true),
-            ('pickup_not_null', 'missing pickup datetime', '< 0.1%', true),
-            ('dropoff_not_null', 'missing dropoff datetime', '< 0.1%', true),
-            ('pickup_before_dropoff', 'with dropoff before pickup', '0%', false),
-            ('pu_location_not_null', 'missing pickup zone', '< 0.5%', false),
-            ('do_location_not_null', 'missing dropoff zone', '< 0.5%', false)
-        ) AS rules(rule_name, what, threshold, blocks))"""
+            ('vendor_not_null', '% trips missing VendorID', '< 1%', true),
+            ('pickup_not_null', '% trips missing pickup datetime', '< 0.1%', true),
+            ('dropoff_not_null', '% trips missing dropoff datetime', '< 0.1%', true),
+            ('pickup_before_dropoff', '% trips with dropoff before pickup', '0%', false),
+            ('pu_location_not_null', '% trips missing pickup zone', '< 0.5%', false),
+            ('do_location_not_null', '% trips missing dropoff zone', '< 0.5%', false)
+        ) AS rules(rule_name, business_metric, threshold, blocks))"""
 
 DQ_SCORECARD = f"""
     WITH {TRIP_STEPS}, {_RULE_OUTCOMES}, {_GOVERNED_STEP},

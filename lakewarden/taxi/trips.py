@@ -36,6 +36,12 @@ RAW_SCHEMA = (
 )
 RAW_COLUMNS = tuple(column.split()[0] for column in RAW_SCHEMA.split(", "))
 
+# What feeds call their time columns, in the order in which they are looked for.
+_TIME_COLUMNS = {
+    PICKUP: ("tpep_pickup_datetime", "lpep_pickup_datetime", "pickup_datetime"),
+    DROPOFF: ("tpep_dropoff_datetime", "lpep_dropoff_datetime", "dropoff_datetime"),
+}
+
 # Trips have no key. Rows that agree in these columns describe the same trip.
 IDENTITY = ("vendorid", "pickup_ts", "dropoff_ts", "pulocationid", "dolocationid")
 
@@ -57,37 +63,42 @@ ENRICHED_COLUMNS = (
 _AMOUNTS = ("trip_distance", "fare_amount", "total_amount", "tip_amount", "tolls_amount", "extra")
 
 
-def _completeness(rule_name: str, what: str, threshold: str, action: str) -> Governance:
-    metric = f"% trips missing {what}"
-    return Governance(rule_name, "trips", "Completeness", metric, "Data Steward", threshold, action)
+def _governed(
+    rule_name: str,
+    metric: str,
+    threshold: str,
+    action: str,
+    quality_dimension: str = "Completeness",
+    owner: str = "Data Steward",
+) -> Governance:
+    return Governance(rule_name, "trips", quality_dimension, metric, owner, threshold, action)
 
 
 # The rules on the governance scorecard, with the wording that dashboards show.
 GOVERNED_RULES = (
-    _completeness("vendor_not_null", "VendorID", "< 1%", "Block load"),
-    _completeness("pickup_not_null", "pickup datetime", "< 0.1%", "Block load"),
-    _completeness("dropoff_not_null", "dropoff datetime", "< 0.1%", "Block load"),
-    Governance(
-        rule_name="pickup_before_dropoff",
-        domain="trips",
+    _governed("vendor_not_null", "% trips missing VendorID", "< 1%", "Block load"),
+    _governed("pickup_not_null", "% trips missing pickup datetime", "< 0.1%", "Block load"),
+    _governed("dropoff_not_null", "% trips missing dropoff datetime", "< 0.1%", "Block load"),
+    _governed(
+        "pickup_before_dropoff",
+        "% trips with dropoff before pickup",
+        "0%",
+        "Quarantine bad rows",
         quality_dimension="Validity",
-        business_metric="% trips with dropoff before pickup",
         owner="Data Owner",
-        threshold="0%",
-        action_on_failure="Quarantine bad rows",
     ),
-    _completeness("pu_location_not_null", "pickup zone", "< 0.5%", "Quarantine bad rows"),
-    _completeness("do_location_not_null", "dropoff zone", "< 0.5%", "Quarantine bad rows"),
+    _governed(
+        "pu_location_not_null", "% trips missing pickup zone", "< 0.5%", "Quarantine bad rows"
+    ),
+    _governed(
+        "do_location_not_null", "% trips missing dropoff zone", "< 0.5%", "Quarantine bad rows"
+    ),
 )
 
 
-def _time_names(role: Role, *prefixes: str) -> list[str]:
-    return [f"{prefix}{role.name}_datetime" for prefix in prefixes]
-
-
 def own_time_columns(raw: DataFrame) -> list[str]:
     """What a feed calls its pickup and dropoff times. It must have both."""
-    return [require_column(raw, *_time_names(role, "tpep_", "lpep_", "")) for role in ROLES]
+    return [require_column(raw, *_TIME_COLUMNS[role]) for role in ROLES]
 
 
 def with_standard_times(raw: DataFrame) -> DataFrame:
@@ -155,8 +166,7 @@ def grouped_by_day(trips: DataFrame) -> DataFrame:
 def quality_rules(trips: DataFrame, extra_rate_codes: Sequence[int] = ()) -> list[Rule]:
     """The 14 trip rules in their reporting order, on the time columns that this table has."""
     pickup, dropoff = (
-        find_column(trips, *_time_names(role, "tpep_", "", "lpep_"), role.time) or role.time
-        for role in ROLES
+        find_column(trips, *_TIME_COLUMNS[role], role.time) or role.time for role in ROLES
     )
     start, end = (
         time_column(trips, name) if name in trips.columns else F.col(name)
