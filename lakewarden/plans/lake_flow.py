@@ -19,6 +19,7 @@ from lakewarden.plans.matching import match_zones
 from lakewarden.plans.orphan_audit import audit_orphans
 from lakewarden.plans.quality_gate import assess_quality, publish_passing_rows
 from lakewarden.sources.files import one_row
+from lakewarden.sources.tables import publish
 from lakewarden.taxi.trips import SOURCE_SYSTEM
 
 log = logging.getLogger(__name__)
@@ -83,7 +84,7 @@ def run_lake(
 ) -> str:
     """Run the flow and return ``SUCCESS``, or ``FAILED`` if the quality gate held it back.
 
-    Every outcome is appended to the run log, also when an error is raised. A run that ended early,
+    The run log gets the outcome once, and every error before it is raised. A run that ended early,
     by accident or by ``stop_after`` one of the ``STEPS``, goes on from what it has stored when it
     is started again under the same job name and run id.
     """
@@ -98,10 +99,11 @@ def run_lake(
             if step == stop_after:
                 return STOPPED
     except Exception as error:
-        _record_outcome(lake, config, run, FAILED, {**results, "error": str(error)})
+        record = _outcome(lake, config, run, FAILED, {**results, "error": str(error)})
+        publish(lake.run_log.stage_append(record, run.step("error")))
         raise
     status = SUCCESS if results["quality_gate"]["dq_ok"] else FAILED
-    _record_outcome(lake, config, run, status, results)
+    lake.run_log.append(_outcome(lake, config, run, status, results), run)
     return status
 
 
@@ -154,18 +156,17 @@ def _alert(lake: Lake, run: RunContext, kind: str, figures: Mapping[str, Any]) -
     lake.alerts.append(alert, run.step(kind))
 
 
-def _record_outcome(
+def _outcome(
     lake: Lake, config: LakeConfig, run: RunContext, status: str, results: Mapping[str, Any]
-) -> None:
+) -> DataFrame:
     outputs = {name: table.path for name, table in lake.tables().items()}
-    record = one_row(
+    return one_row(
         lake.spark,
         **run.stamp("started_at_utc"),
         status=status,
         locations=_json({"raw_trips": config.raw_trips, "zones_csv": config.zones_csv, **outputs}),
         results=_json(results),
     )
-    lake.run_log.append(record, run.step(status))
 
 
 def _json(values: Mapping[str, Any]) -> str:

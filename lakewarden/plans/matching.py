@@ -43,6 +43,12 @@ def match_zones(
     Auto-merge and rejected pairs are counted without being formed. ``keep_all_pairs`` writes them
     out as well, which is the one thing here that grows with the square of a borough's size.
     """
+    written_last = [lake.steward_queue_export, lake.match_scorecard]
+    if keep_all_pairs:
+        written_last += [lake.auto_merge_pairs, lake.rejected_pairs]
+    if all(table.holds(run) for table in written_last):
+        return
+
     keyed = materialize(zones.with_match_keys(zones.read_lookup(lake.spark, lookup_csv)))
     records = zones.match_records(keyed)
     name_pairs, master = concurrently(
@@ -103,12 +109,11 @@ def publish_master(lake: Lake, keyed: DataFrame, run: RunContext) -> Version:
 
 def publish_steward_queue(
     lake: Lake, name_pairs: DataFrame, records: DataFrame, run: RunContext
-) -> Version:
+) -> None:
     """Replace the steward queue, and its CSV export with the most likely duplicates first."""
     version = lake.steward_queue.replace(zones.review_queue(name_pairs, records, run), run)
     in_order = lake.steward_queue.read(version).orderBy("queue_rank", "id_a", "id_b")
     lake.steward_queue_export.replace(in_order, run)
-    return version
 
 
 @scratch_scope()

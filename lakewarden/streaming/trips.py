@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakewarden.context import RunContext
 from lakewarden.operators.dimension.as_of import Timeline
 from lakewarden.operators.joins import rows_not_in
-from lakewarden.operators.quality.orphans import key_uses
+from lakewarden.operators.quality.orphans import key_uses, not_in_master
 from lakewarden.operators.quality.rules import failing_rows, passes, passing_rows
 from lakewarden.operators.quality.scorecards import MIN_PASS_RATE, with_gate
 from lakewarden.plans.lake import Lake
@@ -75,14 +75,14 @@ def watch_orphans(
     """
     uses = (
         key_uses(trips.validate(inbox.read(schema)), ROLES, PICKUP.time)
-        .groupBy("orphan_type", F.col("key").alias(ZONE.key))
+        .groupBy("orphan_type", "key")
         .agg(
             F.count("*").alias("orphan_count"),
             F.min(PICKUP.time).alias("first_pickup"),
             F.max(PICKUP.time).alias("last_pickup"),
         )
     )
-    orphans = uses.join(known_ids, F.col(ZONE.key) == F.col("key"), "left_anti")
+    orphans = not_in_master(uses, known_ids).withColumnRenamed("key", ZONE.key)
     upsert = upsert_into(result, ["orphan_type", ZONE.key])
     return inbox.start(orphans, "watch_orphans", upsert, "update")
 
