@@ -11,7 +11,6 @@ from lakewarden.operators.matching.scoring import AUTO_MERGE, REJECT, MatchPolic
 from lakewarden.operators.matching.verdicts import standing_verdicts
 from lakewarden.plans.lake import Lake
 from lakewarden.session import concurrently
-from lakewarden.sources.history import Version
 from lakewarden.sources.scratch import materialize, scratch_scope
 from lakewarden.sources.tables import publish
 from lakewarden.taxi import zones
@@ -51,40 +50,49 @@ def match_zones(
 
     keyed = materialize(zones.with_match_keys(zones.read_lookup(lake.spark, lookup_csv)))
     records = zones.match_records(keyed)
-    name_pairs, master = concurrently(
-        lake.spark,
-        lambda: pairs.likely_name_pairs(records, policy, policy.review),
-        lambda: publish_master(lake, keyed, run),
-    )
-    settings = {
-        "high_conf_threshold": float(policy.auto_merge),
-        "med_conf_threshold": float(policy.review),
-        "master_format": master.file_format,
-        "lookup_path": lookup_csv,
-    }
-    writers = [
-        lambda: publish_steward_queue(lake, name_pairs, records, run),
-        lambda: _report(lake, pairs.count_pairs(records, name_pairs), master, settings, run),
-    ]
-    if keep_all_pairs:
-        writers.append(lambda: _write_auto_merge_pairs(lake, name_pairs, records, run))
-        writers.append(lambda: _write_rejected_pairs(lake, records, policy, run))
-    concurrently(lake.spark, *writers)
+
+    def write_likely_duplicates() -> None:
+        name_pairs, _ = concurrently(
+            lake.spark,
+            lambda: pairs.likely_name_pairs(records, policy, policy.review),
+            lambda: publish_master(lake, keyed, run),
+        )
+        writers = [
+            lambda: publish_steward_queue(lake, name_pairs, records, run),
+            lambda: _report(lake, pairs.count_pairs(records, name_pairs), lookup_csv, policy, run),
+        ]
+        if keep_all_pairs:
+            writers.append(lambda: _write_auto_merge_pairs(lake, name_pairs, records, run))
+        concurrently(lake.spark, *writers)
+
+    def write_rejects() -> None:
+        if keep_all_pairs:
+            scored = zones.as_zone_pairs(pairs.all_pairs(records, policy))
+            lake.rejected_pairs.replace(scored.where(F.col("decision") == REJECT), run)
+
+    concurrently(lake.spark, write_likely_duplicates, write_rejects)
 
 
 def _report(
-    lake: Lake, counts: DataFrame, master: Version, settings: dict, run: RunContext
+    lake: Lake, counts: DataFrame, lookup_csv: str, policy: MatchPolicy, run: RunContext
 ) -> None:
+    master = lake.master.current()
     figures = {
         "golden_records": F.lit(master.rows_written).cast("long"),
         "duplicate_candidates_rate": pairs.duplicate_candidates_rate(),
         **run.stamp("generated_at_utc"),
     }
-    context = {**settings, **lake.paths_of("master", "steward_queue", "rejected_pairs")}
-    audit = counts.withColumns({**figures, **constants(context)})
+    settings = {
+        "high_conf_threshold": float(policy.auto_merge),
+        "med_conf_threshold": float(policy.review),
+        "master_format": master.file_format,
+        "lookup_path": lookup_csv,
+        **lake.paths_of("master", "steward_queue", "rejected_pairs"),
+    }
+    audit = counts.withColumns({**figures, **constants(settings)})
     lake.match_audit.replace(audit.withColumnsRenamed(_AUDIT_NAMES), run)
 
-    stored = lake.match_audit.read().toDF(*audit.columns).drop(*context)
+    stored = lake.match_audit.read().toDF(*audit.columns).drop(*settings)
     lake.match_scorecard.append(stored.withColumns(constants(_SCORECARD_TEXT)), run)
 
 
@@ -95,16 +103,9 @@ def _write_auto_merge_pairs(
     lake.auto_merge_pairs.replace(zones.as_zone_pairs(certain), run)
 
 
-def _write_rejected_pairs(
-    lake: Lake, records: DataFrame, policy: MatchPolicy, run: RunContext
-) -> None:
-    scored = zones.as_zone_pairs(pairs.all_pairs(records, policy))
-    lake.rejected_pairs.replace(scored.where(F.col("decision") == REJECT), run)
-
-
-def publish_master(lake: Lake, keyed: DataFrame, run: RunContext) -> Version:
+def publish_master(lake: Lake, keyed: DataFrame, run: RunContext) -> None:
     """Replace the master table with the golden records of keyed zones."""
-    return lake.master.replace(zones.stamp_master(zones.golden_records(keyed), run), run)
+    lake.master.replace(zones.stamp_master(zones.golden_records(keyed), run), run)
 
 
 def publish_steward_queue(

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tasks of a large table mostly hold a single day, which they then write without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     # A flow is made of many short queries; these keep their fixed costs down.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.ui.explainMode": "simple",
