@@ -46,7 +46,7 @@ class Table:
     """A versioned folder of Parquet, CSV or JSON files.
 
     ``replace``, ``append`` and ``merge`` take effect once per run and batch, which is what makes
-    jobs and streams safe to restart. Their ``stage_`` forms only write the files, for ``publish``
+    jobs and streams safe to restart. The ``stage_`` methods only write the files, for ``publish``
     to show several tables' changes at once.
 
     ``single_file`` puts each write through one task and suits small reports only. With
