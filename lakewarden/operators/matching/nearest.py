@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import total
 from lakewarden.operators.joins import key_sizes, suffixed, tiled_join
-from lakewarden.operators.matching.pairs import SCORED_TILE_ROWS
+from lakewarden.operators.matching.pairs import SCORED_TILE_ROWS, in_both_orders, likely_name_pairs
 from lakewarden.operators.matching.scoring import MatchPolicy, decision, with_scores
 from lakewarden.operators.matching.search import with_distance, with_outline, within_budget
 from lakewarden.operators.ordering import first_per_key
@@ -20,6 +20,24 @@ FEW_PAIRS = 1_000_000
 _FALLING_CONFIDENCES = (0.7, 0.55)
 
 
+def likely_matches(incoming: DataFrame, master: DataFrame, policy: MatchPolicy) -> DataFrame:
+    """The incoming records whose best master record reaches the review threshold, with that record.
+
+    They come from the similarity search, so this suits blocks of any size.
+    """
+    incoming, master = concurrently(
+        incoming.sparkSession,
+        lambda: materialize(incoming.dropna()),
+        lambda: materialize(master.dropna().groupBy("block", "name").agg(F.min("id").alias("id"))),
+    )
+    scored = (
+        in_both_orders(likely_name_pairs(incoming.unionByName(master), policy, policy.review))
+        .join(suffixed(incoming, "a", "block"), ["block", "name_a"])
+        .join(suffixed(master, "b", "block"), ["block", "name_b"])
+    )
+    return _with_match(incoming, _best(scored), policy, "inner")
+
+
 def best_matches(
     incoming: DataFrame, master: DataFrame, policy: MatchPolicy, few_pairs: int = FEW_PAIRS
 ) -> DataFrame:
@@ -39,16 +57,19 @@ def best_matches(
         if key_sizes(unmatched, candidates, ["block"]).agg(total("pairs")).first()[0] <= few_pairs:
             break
         pairs = tiled_join(unmatched, candidates, ["block"], 4 * SCORED_TILE_ROWS)
-        found.append(materialize(_best(within_budget(pairs, policy.budget(confidence)), policy)))
+        close = within_budget(pairs, policy.budget(confidence))
+        found.append(materialize(_best(with_scores(close, policy))))
         unmatched = materialize(unmatched.join(found[-1], "id_a", "left_anti"))
     pairs = tiled_join(unmatched, candidates, ["block"], SCORED_TILE_ROWS)
-    found.append(_best(with_distance(pairs), policy))
-
-    best = reduce(DataFrame.union, found).toDF("id", "matched_id", "match_confidence")
-    matched = incoming.join(best, "id", "left")
-    return matched.withColumn("decision", decision(F.col("match_confidence"), policy))
+    found.append(_best(with_scores(with_distance(pairs), policy)))
+    return _with_match(incoming, reduce(DataFrame.union, found), policy, "left")
 
 
-def _best(measured: DataFrame, policy: MatchPolicy) -> DataFrame:
-    scores = with_scores(measured, policy).select("id_a", "id_b", "match_confidence")
+def _best(scored: DataFrame) -> DataFrame:
+    scores = scored.select("id_a", "id_b", "match_confidence")
     return first_per_key(scores, ["id_a"], F.struct(-F.col("match_confidence"), "id_b"))
+
+
+def _with_match(incoming: DataFrame, best: DataFrame, policy: MatchPolicy, how: str) -> DataFrame:
+    matched = incoming.join(best.toDF("id", "matched_id", "match_confidence"), "id", how)
+    return matched.withColumn("decision", decision(F.col("match_confidence"), policy))

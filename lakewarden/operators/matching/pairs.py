@@ -85,11 +85,12 @@ def _self_pairs(names: DataFrame) -> DataFrame:
 def record_pairs(name_pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Spread pairs of names to the pairs of records that bear them, ``id_a`` below ``id_b``."""
     members = _bundled(records.dropna())
-    pairs = _with_members(_in_both_orders(name_pairs), members, ["name"], shared=["block"])
+    pairs = _with_members(in_both_orders(name_pairs), members, ["name"], shared=["block"])
     return _unbundled(pairs.where(F.col("id_a") < F.col("id_b")))
 
 
-def _in_both_orders(name_pairs: DataFrame) -> DataFrame:
+def in_both_orders(name_pairs: DataFrame) -> DataFrame:
+    """Each pair of different names as it is and mirrored; a name paired with itself once."""
     first, second = F.col("name_a"), F.col("name_b")
     mirrored = name_pairs.where(first != second).withColumns({"name_a": second, "name_b": first})
     return name_pairs.union(mirrored)
@@ -184,7 +185,7 @@ def cross_block_pairs(records: DataFrame, min_similarity: float) -> DataFrame:
     name_pairs = similar_name_pairs(names, min_similarity).drop("block")
     places = members.select("block", "name").distinct()
     apart = (F.col("block_a") != F.col("block_b")) | (F.col("block_a") == _NO_BLOCK)
-    place_pairs = _with_members(_in_both_orders(name_pairs), places, ["name"]).where(apart)
+    place_pairs = _with_members(in_both_orders(name_pairs), places, ["name"]).where(apart)
     return (
         _with_members(materialize(place_pairs), members, ["block", "name"])
         .where(F.col("id_a") < F.col("id_b"))

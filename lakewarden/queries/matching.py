@@ -1,5 +1,6 @@
 """Duplicate zones: finding them, merging them, and tuning how they are found."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from lakewarden.models.match_weights import estimate_match_weights
 from lakewarden.operators.matching import pairs
 from lakewarden.operators.matching.clusters import merge_clusters
 from lakewarden.operators.matching.golden import crosswalk, with_member_counts
-from lakewarden.operators.matching.nearest import best_matches
+from lakewarden.operators.matching.nearest import best_matches, likely_matches
 from lakewarden.operators.matching.scoring import MatchPolicy
 from lakewarden.operators.matching.verdicts import standing_verdicts, sweep_thresholds
 from lakewarden.plans import matching
@@ -75,11 +76,19 @@ def match_scorecard_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incoming_zone_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each staged id that the lookup lacks, the golden record it most likely duplicates."""
-    data = Dataset(spark, data_dir)
+    """For each staged id that the lookup lacks, the closest golden record, however unlike it is."""
+    return _match_incoming(Dataset(spark, data_dir), best_matches)
+
+
+def incoming_zone_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the new staged ids that should merge or be reviewed, found without a full comparison."""
+    return _match_incoming(Dataset(spark, data_dir), likely_matches)
+
+
+def _match_incoming(data: Dataset, match: Callable[..., DataFrame]) -> DataFrame:
     unknown = zones.with_match_keys(zones.unknown_staged_zones(data["zone_staging"], data["zones"]))
     golden = zones.match_records(zones.golden_records(data.keyed_zones()))
-    matched = best_matches(zones.match_records(unknown, "location_id"), golden, _POLICY)
+    matched = match(zones.match_records(unknown, "location_id"), golden, _POLICY)
     names = {"id": "location_id", "block": "borough_norm", "name": "zone_norm"}
     return matched.withColumnsRenamed(names)
 

@@ -75,6 +75,8 @@ INCOMING_ZONE_MATCHING = f"""
     SELECT incoming.*, matched_id, match_confidence, coalesce(decision, 'REJECT') AS decision
     FROM incoming LEFT JOIN best USING (location_id)"""
 
+INCOMING_ZONE_DUPLICATES = f"SELECT * FROM ({INCOMING_ZONE_MATCHING}) WHERE decision <> 'REJECT'"
+
 CROSS_BOROUGH_MATCHING = f"""
     WITH {MASTER_STEPS},
     records AS (
