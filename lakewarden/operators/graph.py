@@ -6,6 +6,7 @@ Each pass is stored, so plans stay short and a lost executor costs one pass at m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.operators.skew import spread_join
 from lakewarden.sources.scratch import materialize, materialize_counted
 
 
@@ -21,17 +22,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     while edges_left or not passes:
         leaders = _choose_leaders(edges, seed=len(passes))
         passes.append(leaders)
-        led = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
+        led = spread_join(edges, leaders.toDF("a", "new_a"), ["a"])
+        led = spread_join(led, leaders.toDF("b", "new_b"), ["b"], census=edges)
         edges, edges_left = _simple_edges(led.select("new_a", "new_b").toDF("a", "b"))
 
     labels = passes.pop()
     for leaders in reversed(passes):
-        labels = leaders.join(labels.toDF("leader", "final"), "leader", "left").select(
+        labels = spread_join(leaders, labels.toDF("leader", "final"), ["leader"], "left").select(
             "node", F.coalesce("final", "leader").alias("leader")
         )
     labels = materialize(labels)
     least = materialize(labels.groupBy("leader").agg(F.min("node").alias("component")))
-    return labels.join(least, "leader").select("node", "component")
+    return spread_join(labels, least, ["leader"]).select("node", "component")
 
 
 def _simple_edges(links: DataFrame) -> tuple[DataFrame, int]:

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,6 +12,7 @@ from lakewarden.errors import LakewardenError
 from lakewarden.sources.filesystem import TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -52,17 +53,28 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each query in the block as soon as the query ends.
+
+    They otherwise stay until the JVM happens to collect its garbage, so a job of several large
+    stored steps would need disk for all of them at once.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a scratch Parquet table, and return its scan.
 
-    The result survives the loss of any executor and carries no lineage. As the lookup side of a
-    join it has two more uses: Spark knows its true size and broadcasts it only below
-    ``spark.sql.autoBroadcastJoinThreshold``, and above that limit adaptive execution can split
-    the other side's hot keys, which it cannot do next to an aggregation on the join key.
+    The result survives the loss of any executor and carries no lineage. Spark also knows its true
+    size, and broadcasts it in a join only below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -70,3 +82,16 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     counter = Observation()
     stored = materialize(rows.observe(counter, F.count("*").alias("rows")))
     return stored, counter.get["rows"]
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch folders it made on the way."""
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope():
+        return _store(build(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/data"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
