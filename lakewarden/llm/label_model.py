@@ -15,7 +15,7 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 # Votes are counted by pattern, and there are at most three to the power of this many patterns.
 MOST_RULES = 12
 
-# Every estimate starts from, and is smoothed by, so many imagined votes of this accuracy.
+# Every estimate is smoothed by so many imagined votes of this accuracy.
 _PRIOR_VOTES, _PRIOR_ACCURACY = 4.0, 0.8
 _MOST_STEPS, _TOLERANCE = 500, 1e-9
 
@@ -63,8 +63,9 @@ def fit_label_model(rows: DataFrame, votes: Column, rules: int) -> LabelModel:
     if rules > MOST_RULES:
         raise ValueError(f"A label model takes at most {MOST_RULES} rules")
     patterns = sorted(rows.groupBy(votes.alias("votes")).count().collect())
-    model = LabelModel(_PRIOR_ACCURACY, *[(_PRIOR_ACCURACY,) * rules] * 2)
-    beliefs = _expect(model, patterns)
+    # A bad document is usually bad in one way and passes most rules. So the search starts from the
+    # belief that each objection halves its chances, and not from a majority vote.
+    beliefs = [0.5 ** votes.count(BAD) for votes, _ in patterns]
     for _ in range(_MOST_STEPS):
         model = _maximise(patterns, beliefs, rules)
         before, beliefs = beliefs, _expect(model, patterns)
