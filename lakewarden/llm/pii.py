@@ -4,6 +4,7 @@ A recognizer's pattern proposes spans, its validator confirms them, and words ne
 their score. The patterns never backtrack far, so the time is linear even on hostile texts.
 """
 
+import codecs
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -197,7 +198,7 @@ def redact(text: Column, spans: Column) -> Column:
     def rewrite(wide: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             piece = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
-            return F.decode(piece, "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def step(done: Column, span: Column) -> Column:
             mark = F.format_string("<%S>", span["kind"])
