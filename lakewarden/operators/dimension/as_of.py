@@ -11,17 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import quotient
-from lakewarden.functions.times import epoch_seconds
 from lakewarden.operators.dimension.spec import DimensionSpec
 from lakewarden.operators.dimension.temporal import ever_valid
 from lakewarden.operators.joins import Role
-from lakewarden.operators.ordering import number_rows
+from lakewarden.operators.ordering import number_rows, running_total
+from lakewarden.operators.skew import spread_join
 from lakewarden.sources.scratch import materialize, materialize_counted
 
 # A key with more stretches than this is joined on a time cell as well as on the key.
 BUSY_KEY_STRETCHES = 64
-# Busy keys are broadcast, so in a huge dimension the bar rises until at most this many can pass.
-_MOST_BUSY_KEYS = 100_000
+# The cells' starts are broadcast, so in a huge dimension cells widen until there are about so many.
+_MOST_CELLS = 500_000
 _SLOTS_PER_PIECE = 4_096
 
 
@@ -40,23 +40,29 @@ class Timeline:
         busy_key_stretches: int = BUSY_KEY_STRETCHES,
     ):
         stretches, stretch_count = materialize_counted(_flatten(dimension, spec, columns))
-        busy_from = max(busy_key_stretches, stretch_count / _MOST_BUSY_KEYS)
-        self._layouts = materialize(
-            stretches.groupBy(F.col("_key").alias("_busy_key"))
-            .agg(
-                F.count("*").alias("_cells"),
-                epoch_seconds(F.min("_from")).alias("_first"),
-                epoch_seconds(F.max("_from")).alias("_last"),
-            )
-            .where(F.col("_cells") > busy_from)
+        per_cell = 1 + stretch_count // _MOST_CELLS
+        sizes = stretches.groupBy("_key").count()
+        busy = sizes.where(F.col("count") > max(busy_key_stretches, per_cell))
+        self._most_cells = (busy.agg(F.max("count")).first()[0] or 0) // per_cell
+        if not self._most_cells:
+            self._stretches = stretches.withColumn("_cell", F.lit(0))
+            return
+
+        # Cells hold equally many stretches, however unevenly these are spread over time.
+        busy_keys = F.broadcast(busy.select("_key"))
+        crowded = stretches.join(busy_keys, "_key", "left_semi")
+        ranked = running_total(crowded, ["_key"], ["_from"], F.lit(1), "_cell")
+        cells = materialize(
+            ranked.withColumn("_cell", quotient(F.col("_cell") - 1, per_cell).cast("int"))
         )
-        # One row per stretch and cell that it touches, which at most doubles the rows.
-        cells = F.sequence(_cell(F.col("_from")), _cell(F.col("_to")))
-        self._stretches = materialize(
-            self._with_layout(stretches, "_key").select(
-                *stretches.columns, F.explode(cells).alias("_cell")
-            )
+        self._cell_starts = materialize(
+            cells.groupBy("_key", "_cell")
+            .agg(F.min("_from").alias("_from"))
+            .groupBy(F.col("_key").alias("_busy_key"))
+            .agg(F.sort_array(F.collect_list("_from")).alias("_starts"))
         )
+        quiet = stretches.join(busy_keys, "_key", "left_anti").withColumn("_cell", F.lit(0))
+        self._stretches = materialize(cells.unionByName(quiet))
 
     def attach(self, facts: DataFrame, role: Role, columns: Mapping[str, str]) -> DataFrame:
         """Add the version in force for the role's key at the role's time, or nulls without one.
@@ -64,31 +70,24 @@ class Timeline:
         ``columns`` maps the dimension's columns to their names in the result.
         """
         time = F.col(role.time)
-        covers = (
-            (F.col(role.key) == F.col("_key"))
-            & (F.col("_fact_cell") == F.col("_cell"))
-            & (F.col("_from") <= time)
-            & (F.isnull("_to") | (F.col("_to") > time))
-        )
+        covers = (F.col("_from") <= time) & (F.isnull("_to") | (F.col("_to") > time))
+        keys = {role.key: "_key", "_fact_cell": "_cell"}
+        placed = self._with_cell(facts, role)
         found = (F.col(f"_found_{name}").alias(shown) for name, shown in columns.items())
-        return (
-            self._with_layout(facts, role.key)
-            .withColumn("_fact_cell", _cell(time))
-            .join(self._stretches, covers, "left")
-            .select(*facts.columns, *found)
-        )
-
-    def _with_layout(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(F.broadcast(self._layouts), F.col(key) == F.col("_busy_key"), "left")
-
-
-def _cell(time: Column) -> Column:
-    """The cell of a time, or the last cell for an open end.
-
-    A busy key's history is cut into as many equal cells as it has stretches; other keys have one.
-    """
-    second = F.coalesce(epoch_seconds(time), "_last")
-    return F.coalesce(F.width_bucket(second, "_first", "_last", "_cells"), F.lit(0))
+        joined = spread_join(placed, self._stretches, keys, "left", where=covers)
+        return joined.select(*facts.columns, *found)
+
+    def _with_cell(self, facts: DataFrame, role: Role) -> DataFrame:
+        """Add the last cell that starts by each fact's time, found by binary search."""
+        facts = facts.withColumn("_fact_cell", F.lit(0))
+        if self._most_cells:
+            starts = F.broadcast(self._cell_starts)
+            facts = facts.join(starts, F.col(role.key) == F.col("_busy_key"), "left")
+        for bit in reversed(range(self._most_cells.bit_length())):
+            cell, later = F.col("_fact_cell"), F.col("_fact_cell") + (1 << bit)
+            has_begun = F.get("_starts", later) <= F.col(role.time)
+            facts = facts.withColumn("_fact_cell", F.when(has_begun, later).otherwise(cell))
+        return facts
 
 
 def _flatten(dimension: DataFrame, spec: DimensionSpec, columns: Sequence[str]) -> DataFrame:

@@ -59,7 +59,7 @@ def classify_changes(
     new_key = F.when(opens, greatest_id(dimension, spec.surrogate_key) + F.col("position"))
     replaced = F.coalesce(F.max(spec.new_key).over(earlier), F.col("stored")[spec.surrogate_key])
     version = F.coalesce("stored.version_number", F.lit(0)) + F.count(spec.new_key).over(history)
-    later = history.rowsBetween(1, Window.unboundedFollowing)
+    later = history.orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, -1)
     return materialize(
         numbered.join(stored, spec.key, "left")
         .withColumn("action_type", action)

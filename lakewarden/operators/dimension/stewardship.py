@@ -215,7 +215,8 @@ def _keys_rolled_back(
     in_turn = Window.partitionBy(spec.key).orderBy("_rollback")
     is_requested = F.col("_rollback.phase") == _NOW
     hit_by_now = F.bool_or(is_requested & F.col("was_current")).over(in_turn)
-    last_of_the_rest = F.max("last").over(in_turn.rowsBetween(1, Window.unboundedFollowing))
+    the_rest = in_turn.orderBy(F.desc("_rollback")).rowsBetween(Window.unboundedPreceding, -1)
+    last_of_the_rest = F.max("last").over(the_rest)
     last_standing = F.coalesce(F.col("last") > last_of_the_rest, F.lit(True))
     return (
         per_rollback.withColumn("hit", F.col("was_current") | (hit_by_now & last_standing))

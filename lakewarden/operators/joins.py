@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import total
 from lakewarden.functions.structures import all_of
+from lakewarden.operators.skew import spread_join
+from lakewarden.session import shuffle_partitions
 from lakewarden.sources.scratch import materialize_counted
 
 _MOST_BROADCAST_HASHES = 2_000_000
@@ -39,17 +41,17 @@ def attach_lookup(
     """Left-join the lookup once per role; ``columns`` maps its columns to the roles' suffixes.
 
     A null or unknown key keeps its fact, and a key that the lookup repeats multiplies it. Pass a
-    stored or materialized lookup: Spark then broadcasts it if it is small enough, and otherwise
-    shuffles and splits the facts' hot keys.
+    stored or materialized lookup, whose size is known: if it is too large to broadcast, hot keys
+    and null keys are spread over several tasks.
     """
+    joined = facts
     for role in roles:
         side = lookup.select(
-            F.col(key).alias("_lookup_key"),
+            F.col(key).alias("_key"),
             *(F.col(name).alias(role.column(suffix)) for name, suffix in columns.items()),
         )
-        facts = facts.join(side, F.col(role.key) == F.col("_lookup_key"), "left")
-        facts = facts.drop("_lookup_key")
-    return facts
+        joined = spread_join(joined, side, {role.key: "_key"}, "left", census=facts)
+    return joined
 
 
 def suffixed(rows: DataFrame, suffix: str, *unchanged: str) -> DataFrame:
@@ -81,8 +83,7 @@ def rows_not_in(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataF
 
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
     """How many tasks to give work that is much heavier than the bytes of its input suggest."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most = max(configured, spark.sparkContext.defaultParallelism)
+    most = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return min(max(1, math.ceil(work / work_per_task)), most)
 
 

@@ -53,12 +53,13 @@ def spread_join(
         salts = F.broadcast(literal_rows(facts.sparkSession, hot, "_hot long, _salts int"))
         count = F.coalesce("_salts", F.lit(1))
 
-        def with_salt(rows: DataFrame, names: Sequence[str], salt: Column) -> DataFrame:
-            marked = rows.join(salts, F.xxhash64(*names) == F.col("_hot"), "left")
+        def with_salt(rows: DataFrame, key: Sequence[Column | str], salt: Column) -> DataFrame:
+            marked = rows.join(salts, F.xxhash64(*key) == F.col("_hot"), "left")
             return marked.select("*", salt).drop("_hot", "_salts")
 
         # Equal keys must hash alike, whatever the width of their types.
-        alike = [F.col(hidden[name]).try_cast(facts.schema[name].dataType) for name in keys]
+        types = (field.dataType for field in facts.select(*keys).schema)
+        alike = [F.col(name).try_cast(kind) for name, kind in zip(hidden.values(), types)]
         every_salt = F.explode(F.sequence(F.lit(0), count - 1))
         lookup = with_salt(lookup, alike, every_salt.alias("_lookup_salt"))
         # A rerun task has the same number, so its rows go where they went before.

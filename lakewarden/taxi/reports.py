@@ -10,6 +10,7 @@ from lakewarden.operators.joins import attach_lookup
 from lakewarden.operators.ordering import rank_descending
 from lakewarden.operators.quality.orphans import key_uses, not_in_master, orphan_type
 from lakewarden.operators.quality.rules import passes
+from lakewarden.operators.skew import spread_join
 from lakewarden.session import concurrently
 from lakewarden.sources.scratch import materialize
 from lakewarden.taxi import trips
@@ -139,7 +140,7 @@ def reattributed_trips(validated: DataFrame, before: DataFrame, after: DataFrame
     old, new = concurrently(
         validated.sparkSession, lambda: timeline_of(before), lambda: timeline_of(after)
     )
-    rows = validated.join(changed_zones.toDF(PICKUP.key), PICKUP.key, "left_semi")
+    rows = spread_join(validated, changed_zones, {PICKUP.key: ZONE.key}, "left_semi")
     rows = old.attach(rows, PICKUP, {"zone_sk": "zone_sk_before"})
     rows = new.attach(rows, PICKUP, {"zone_sk": "zone_sk_after"})
     return (
