@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from lakewarden.operators.joins import attach_lookup
 from lakewarden.operators.quality.orphans import key_uses
+from lakewarden.operators.skew import spread_join
 from lakewarden.sources.scratch import materialize
 from lakewarden.taxi.trips import PICKUP, ROLES, duration_min
 
-_TOP_BIN = 24
-_NULL_BIN = _TOP_BIN + 1
+# Beyond the bins of all finite numbers.
+_INFINITE_BIN, _NULL_BIN = 4_000, 5_000
+_ROUTE = "dropoff_for_pickup"
 # Added to every context, so that a trip alone in its context is not taken for typical.
 _UNSEEN_TRIPS = 8
 
@@ -48,7 +50,8 @@ _ASPECTS = (
 
 def _bin(amount: Column) -> Column:
     """Two bins per doubling, on either side of a bin for 0."""
-    size = F.least(F.log2(1 + 2 * F.abs(amount)) * 2 + 0.9, F.lit(float(_TOP_BIN))).cast("int")
+    size = (F.log2(0.5 + F.abs(amount)) * 2 + 2.9).try_cast("int")
+    size = F.coalesce(size, F.lit(_INFINITE_BIN))
     return F.when(amount.isNull(), _NULL_BIN).when(amount < 0, -size).otherwise(size)
 
 
@@ -64,12 +67,11 @@ def _binned(trips: DataFrame) -> DataFrame:
         "_surcharges": surcharges,
         "_unexplained": F.col("total_amount") - parts,
     }
-    code = F.col("ratecodeid")
     rows = trips.withColumns(
         {
             "_hour": F.hour(PICKUP.time),
             "_weekday": F.weekday(PICKUP.time),
-            "_tariff": F.when(code.between(0, _TOP_BIN), code).otherwise(_NULL_BIN),
+            "_tariff": F.col("ratecodeid"),
             "_bins": F.transform(F.array(*amounts.values()), _bin),
         }
     ).withColumns({name: F.col("_bins")[index] for index, name in enumerate(amounts)})
@@ -83,8 +85,18 @@ def _binned(trips: DataFrame) -> DataFrame:
     return rows.withColumns({f"_{name}": F.coalesce(name, F.lit(_NULL_BIN)) for name in known})
 
 
+def _route_surprises(trips: DataFrame) -> DataFrame:
+    """For each route, how much rarer it is than the usual route from the same pickup zone."""
+    ends = [role.key for role in ROLES]
+    routes = materialize(trips.select(ends).dropna().groupBy(ends).count())
+    usual = F.sum(F.col("count") * F.log2("count")) / F.sum("count")
+    pickups = materialize(routes.groupBy(PICKUP.key).agg(usual.alias("usual")))
+    bits = F.round(F.col("usual") - F.log2("count"), 6).alias(_ROUTE)
+    return materialize(spread_join(routes, pickups, [PICKUP.key]).select(*ends, bits))
+
+
 def score_anomalies(trips: DataFrame) -> DataFrame:
-    """Add to validated trips an ``anomaly_score`` and the ``unusual_aspect`` that adds most to it.
+    """Add to trips with standard times an ``anomaly_score`` and its main ``unusual_aspect``.
 
     Scores are bits of surprise beyond the average trip's: 10 is a thousand times rarer than usual.
     ``aspect_score`` is the named aspect's part. A missing value is no evidence either way.
@@ -96,7 +108,7 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     # A bin borrows from its neighbours, or a value just beyond a full bin's edge would look rare.
     smoothed = (count + F.sum(count).over(context.orderBy("_bin").rangeBetween(-1, 1))) / 4
     aspect_mean = F.sum(count * F.col("bits")).over(whole) / F.sum(count).over(whole)
-    # With 50 bins per column and three columns per aspect, this table's size is fixed.
+    # The windows hold a row per occupied combination of bins, not per trip.
     surprises = materialize(
         rows.select(F.inline(F.array(*cells)))
         .where(F.col("_bin") != _NULL_BIN)
@@ -108,10 +120,12 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     for number, aspect in enumerate(_ASPECTS):
         own = surprises.where(F.col("_aspect") == number)
         own = own.select("_context", "_bin", F.col("bits").alias(aspect.name))
-        rows = rows.select("*", *aspect.cell).join(F.broadcast(own), ["_context", "_bin"], "left")
-        rows = rows.drop("_context", "_bin")
+        binned = rows.select("*", *aspect.cell)
+        rows = spread_join(binned, own, ["_context", "_bin"], "left").drop("_context", "_bin")
+    ends = [role.key for role in ROLES]
+    rows = spread_join(rows, _route_surprises(trips), ends, "left", census=trips)
 
-    scores = {aspect.name: F.zeroifnull(aspect.name) for aspect in _ASPECTS}
+    scores = {name: F.zeroifnull(name) for name in (*(aspect.name for aspect in _ASPECTS), _ROUTE)}
     top = F.greatest(*scores.values())
     leaders = (F.when(score == top, name) for name, score in scores.items())
     return rows.select(

@@ -4,6 +4,7 @@ A meter charges a base fare plus a price per mile and per minute, so the model i
 tariff. Each tariff also has lines for trips whose distance or duration is unusable.
 """
 
+import sys
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -22,13 +23,13 @@ MODEL_SCHEMA = (
 
 # Tariffs 1 to 6; every other rate code counts as tariff 0.
 _TARIFFS = range(7)
-_MOST_MILES = 200
-_MOST_MINUTES = 360
 _SMALLEST_VALUE = 0.01
 # The relative error beyond which a trip loses influence, narrowed from one pass to the next.
 _TOLERANCES = (1.0, 0.4, 0.2, 0.1)
-# A tariff with fewer trips than this takes the line of all trips together.
-_FEWEST_TRIPS = 10
+# A trip this many times as long as the typical one has a quarter of its weight in the fit.
+_FAR_OUT = 50
+# With this many trips a tariff's line lies halfway between its own fit and that of all trips.
+_EVEN_TRIPS = 3
 
 
 def with_usable_fare(validated: DataFrame) -> DataFrame:
@@ -37,14 +38,14 @@ def with_usable_fare(validated: DataFrame) -> DataFrame:
 
 
 def _inputs() -> dict[str, Column]:
-    def usable(value: Column, most: float) -> Column:
-        return F.when((value > 0) & (value <= most), value)
+    def usable(value: Column) -> Column:
+        return F.when((value > 0) & is_finite(value), value)
 
     code = F.col("ratecodeid")
     return {
         "tariff": F.when(code.isin(*_TARIFFS), code).otherwise(0).cast("int"),
-        "miles": usable(F.col("trip_distance"), _MOST_MILES),
-        "minutes": usable(duration_min(), _MOST_MINUTES),
+        "miles": usable(F.col("trip_distance")),
+        "minutes": usable(duration_min()),
     }
 
 
@@ -68,51 +69,65 @@ def train_fare_model(trips: DataFrame) -> DataFrame:
     # long distance would look right and keep the line flat.
     first_guess = typical_fare / 3 / np.array([1, typical_miles, typical_minutes])
     lines = np.tile(first_guess, (len(_TARIFFS), 1))
+    length = (F.col("miles") / typical_miles + F.col("minutes") / typical_minutes) / 2
+    examples = examples.dropna().withColumn("remoteness", 1 + length / _FAR_OUT)
     for tolerance in _TOLERANCES:
-        moments = _weighted_moments(examples.dropna(), lines, least_fare, tolerance)
-        lines = np.array([_solve(matrix, True, True, typical_fare) for matrix in moments])
+        moments, counts = _weighted_moments(examples, lines, least_fare, tolerance)
+        lines = _fit_lines(moments, counts, (True, True), typical_fare)
 
     names = [column.split()[0] for column in MODEL_SCHEMA.split(", ")]
     records = [
-        dict(zip(names, (tariff, *has, *_solve(moments[tariff], *has, typical_fare), least_fare)))
-        for tariff in _TARIFFS
+        dict(zip(names, (tariff, *has, *line, least_fare)))
         for has in product((True, False), repeat=2)
+        for tariff, line in enumerate(_fit_lines(moments, counts, has, typical_fare).tolist())
     ]
     return literal_rows(trips.sparkSession, records, MODEL_SCHEMA)
 
 
 def _weighted_moments(
     examples: DataFrame, lines: np.ndarray, least_fare: float, tolerance: float
-) -> np.ndarray:
-    """Per tariff, the weighted sums of products of 1, miles, minutes and fare."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per tariff, the weighted sums of products of 1, miles, minutes and fare, and its trips."""
     terms = [F.lit(1.0), F.col("miles"), F.col("minutes"), F.col("fare_amount")]
     prices = [F.get(F.lit(column.tolist()), "tariff") for column in lines.T]
     metered = sum(price * term for price, term in zip(prices, terms))
     error, allowed = F.col("fare_amount") - F.col("expected"), F.col("expected") * tolerance
     cells = list(combinations_with_replacement(range(len(terms)), 2))
+    # Each term is divided before it is multiplied, so that no finite input can overflow a sum.
+    scaled = [term / F.col("scale") for term in terms]
     one_row_per_tariff = (
-        examples.withColumn("expected", F.greatest(metered, F.lit(least_fare)))
-        .withColumn("weight", 1 / (allowed * allowed + error * error))
+        examples.withColumn("expected", _within_range(metered, F.lit(least_fare)))
+        .withColumn("scale", F.hypot(allowed, error) * F.col("remoteness"))
         .groupBy("tariff")
-        .agg(F.count("*"), *(F.sum(F.col("weight") * terms[i] * terms[j]) for i, j in cells))
+        .agg(F.count("*"), *(F.sum(scaled[i] * scaled[j]) for i, j in cells))
     )
     moments, trips = np.zeros((len(_TARIFFS), len(terms), len(terms))), np.zeros(len(_TARIFFS))
     for tariff, count, *sums in one_row_per_tariff.collect():
         trips[tariff] = count
         for (i, j), value in zip(cells, sums):
             moments[tariff, i, j] = moments[tariff, j, i] = value
-    moments[trips < _FEWEST_TRIPS] = moments.sum(axis=0)
-    return moments
+    return moments, trips
+
+
+def _fit_lines(
+    moments: np.ndarray, trips: np.ndarray, has: tuple[bool, bool], default: float
+) -> np.ndarray:
+    """Each tariff's line; the fewer its trips, the nearer it stays to the line of all trips."""
+    own_share = (trips**2 / (trips**2 + _EVEN_TRIPS**2))[:, None]
+    own = np.array([_solve(matrix, has, default) for matrix in moments])
+    return (own_share * own + (1 - own_share) * _solve(moments.sum(axis=0), has, default)).round(6)
+
+
+def _solve(moments: np.ndarray, has: tuple[bool, bool], default: float) -> np.ndarray:
+    """The base fare and the two prices that fit best, given which of miles and minutes is known."""
+    line, used = np.array([default, 0.0, 0.0]), np.flatnonzero([True, *has])
+    if moments[0, 0]:
+        line[used] = np.linalg.lstsq(moments[np.ix_(used, used)], moments[used, 3])[0]
+    return line
 
 
-def _solve(moments: np.ndarray, has_miles: bool, has_minutes: bool, default: float) -> list[float]:
-    """The base fare and the two prices that fit best when only the given inputs are known."""
-    if not moments[0, 0]:
-        return [default, 0.0, 0.0]
-    used = np.flatnonzero([True, has_miles, has_minutes])
-    line = np.zeros(3)
-    line[used] = np.linalg.lstsq(moments[np.ix_(used, used)], moments[used, 3])[0]
-    return line.round(6).tolist()
+def _within_range(fare: Column, least_fare: Column) -> Column:
+    return F.least(F.greatest(fare, least_fare), F.lit(sys.float_info.max))
 
 
 def check_fares(trips: DataFrame, model: DataFrame, factor: float = 3.0) -> DataFrame:
@@ -122,7 +137,7 @@ def check_fares(trips: DataFrame, model: DataFrame, factor: float = 3.0) -> Data
     )
     for_distance = F.col("per_mile") * F.zeroifnull("miles")
     for_time = F.col("per_minute") * F.zeroifnull("minutes")
-    expected = F.greatest(F.col("base") + for_distance + for_time, "least_fare")
+    expected = _within_range(F.col("base") + for_distance + for_time, F.col("least_fare"))
     fare = F.col("fare_amount")
     is_suspect = (fare > F.col("expected_fare") * factor) | (fare < F.col("expected_fare") / factor)
     return (

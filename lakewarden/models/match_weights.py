@@ -34,9 +34,8 @@ _GUESSED_FIELD = ((0.1, 0.9), (0.1, 0.9), (0.9, 0.1))
 _GUESSED_DISTINGUISHING_FIELD = ((0.1, 0.9), (0.9, 0.1), (0.5, 0.5))
 # The guesses count as this many pairs, which keeps every probability above 0.
 _GUESSED_PAIRS = 2.0
-# Among duplicates they keep this share as well. Any field can be mistyped, and left to itself the
-# estimation would hand all such pairs to the look-alikes and make a single difference decisive.
-_MISTYPED_SHARE = 0.5
+# Duplicates are few in a small lookup, so their guesses count for more, until data outweighs them.
+_GUESSED_DUPLICATES = 50.0
 _ITERATIONS = 300
 
 _REPORT_SCHEMA = (
@@ -110,12 +109,16 @@ def _name_level() -> Column:
 
 
 def count_patterns(records: DataFrame, fields: Sequence[str]) -> np.ndarray:
-    """The pairs within blocks by name level (first axis) and by equality of each text field."""
+    """The pairs within blocks by name level (first axis) and by equality of each text field.
+
+    A null or empty name is at the lowest level with every other.
+    """
     subsets = list(product((0, 1), repeat=len(fields)))
-    named = materialize(records.dropna(subset=["id", "block"]).where(F.col("name") != ""))
+    paired = materialize(records.dropna(subset=["id", "block"]))
+    named = paired.where(F.col("name") != "")
     groups, name_pairs = concurrently(
         records.sparkSession,
-        lambda: _agreeing_groups(named, fields, subsets),
+        lambda: _agreeing_groups(paired, fields, subsets),
         lambda: similar_name_pairs(named.select("block", "name").distinct(), _NAME_BANDS[0]),
     )
     similar = pairs_between_groups(name_pairs, groups, "subset", "values")
@@ -162,7 +165,7 @@ def estimate_match_weights(
     precision: float = 0.995,
     recall: float = 0.99,
 ) -> MatchWeights:
-    """Estimate weights for ``(id, block, name)`` records of unique id and further text fields.
+    """Estimate weights for ``(id, block, name)`` records with further text fields.
 
     Look-alikes are expected to differ in the ``distinguishing`` fields. Pairs from the auto-merge
     threshold up should be duplicates with the given ``precision``, and pairs from the review
@@ -199,7 +202,7 @@ class _Mixture:
 
     def level_probabilities(self, pairs: np.ndarray, kind: int) -> list[np.ndarray]:
         """Per field, how a kind's pairs, given by pattern, are spread over the levels."""
-        guessed = _GUESSED_PAIRS + (_MISTYPED_SHARE * pairs.sum() if kind == _DUPLICATES else 0)
+        guessed = _GUESSED_DUPLICATES if kind == _DUPLICATES else _GUESSED_PAIRS
         counts = [
             np.bincount(level, pairs) + guessed * guess[kind]
             for level, guess in zip(self.levels, self.guesses)

@@ -4,6 +4,7 @@ A logistic regression weighs comparisons of the two records' attributes. Every c
 symmetric, so swapping the records changes nothing.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,6 +18,8 @@ from lakewarden.sources.files import literal_rows
 from lakewarden.sources.scratch import materialize
 from lakewarden.taxi.zones import ATTRIBUTES, one_row_per_id, qualifiers
 
+log = logging.getLogger(__name__)
+
 _INTERCEPT = "intercept"
 # Used until both verdicts have been seen: even odds at the hand-set review threshold.
 _UNTRAINED = {_INTERCEPT: -8.0, "name_similarity": 9.0, "same_first_word": 1.0}
@@ -75,11 +78,13 @@ def train_zone_matcher(judged_pairs: DataFrame) -> DataFrame:
             F.array(*comparisons.values()).alias("features"),
         )
     )
-    weights = _UNTRAINED
     if tuple(examples.agg(F.min("label"), F.max("label")).first()) == (0, 1):
         vectors = examples.withColumn("features", array_to_vector(F.col("features")))
         model = LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4).fit(vectors)
         weights = {_INTERCEPT: model.intercept, **dict(zip(comparisons, model.coefficients))}
+    else:
+        log.warning("Verdicts of both kinds are needed; the model keeps its hand-set weights")
+        weights = _UNTRAINED
     records = [{"feature": name, "weight": float(weight)} for name, weight in weights.items()]
     return literal_rows(judged_pairs.sparkSession, records, "feature string, weight double")
 

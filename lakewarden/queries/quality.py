@@ -161,6 +161,6 @@ def learned_fare_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip that meets all rules, with how unusual it is and in which respect."""
-    validated = Dataset(spark, data_dir).validated_trips()
-    scored = score_anomalies(rules.passing_rows(validated, trips.quality_rules(validated)))
+    timed = trips.with_standard_times(Dataset(spark, data_dir)["trips"])
+    scored = score_anomalies(rules.passing_rows(timed, trips.quality_rules(timed)))
     return scored.select(*RAW_COLUMNS, "anomaly_score", "unusual_aspect", "aspect_score")
