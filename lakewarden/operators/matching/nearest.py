@@ -25,17 +25,17 @@ def likely_matches(incoming: DataFrame, master: DataFrame, policy: MatchPolicy)
 
     They come from the similarity search, so this suits blocks of any size.
     """
-    incoming, master = concurrently(
-        incoming.sparkSession,
-        lambda: materialize(incoming.dropna()),
-        lambda: materialize(master.dropna().groupBy("block", "name").agg(F.min("id").alias("id"))),
-    )
-    scored = (
-        in_both_orders(likely_name_pairs(incoming.unionByName(master), policy, policy.review))
-        .join(suffixed(incoming, "a", "block"), ["block", "name_a"])
-        .join(suffixed(master, "b", "block"), ["block", "name_b"])
-    )
-    return _with_match(incoming, _best(scored), policy, "inner")
+    incoming = materialize(incoming)
+    best = _best_likely(incoming, suffixed(master.dropna(), "b", "block"), policy)
+    return _with_match(incoming, best, policy, "inner")
+
+
+def _best_likely(incoming: DataFrame, candidates: DataFrame, policy: MatchPolicy) -> DataFrame:
+    named = suffixed(incoming.dropna(), "a", "block")
+    least = materialize(candidates.groupBy("block", "name_b").agg(F.min("id_b").alias("id_b")))
+    names = named.select("block", "name_a").union(least.drop("id_b")).toDF("block", "name")
+    name_pairs = in_both_orders(likely_name_pairs(names, policy, policy.review))
+    return _best(name_pairs.join(least, ["block", "name_b"]).join(named, ["block", "name_a"]))
 
 
 def best_matches(
@@ -43,16 +43,18 @@ def best_matches(
 ) -> DataFrame:
     """Add to each incoming record, of unique id, the most confident master record of its block.
 
-    The best match is reported however weak it is, ties going to the least id. So the search starts
-    at a high confidence, where nearly all pairs are screened out unscored, and goes lower only for
-    the records that have no match yet. Pairs exist only inside tiles, which reduce them at once.
+    The best match is reported however weak it is, ties going to the least id. The similarity search
+    settles every record that has a near match. Only the others meet their whole block, first at
+    confidences that screen out nearly all pairs unscored, and always in tiles.
     """
     incoming, candidates = concurrently(
         incoming.sparkSession,
         lambda: materialize(incoming),
         lambda: materialize(suffixed(with_outline(master.dropna()), "b", "block")),
     )
-    unmatched, found = suffixed(with_outline(incoming.dropna()), "a", "block"), []
+    found = [materialize(_best_likely(incoming, candidates, policy))]
+    outlined = suffixed(with_outline(incoming.dropna()), "a", "block")
+    unmatched = materialize(outlined.join(found[0], "id_a", "left_anti"))
     for confidence in _FALLING_CONFIDENCES:
         if key_sizes(unmatched, candidates, ["block"]).agg(total("pairs")).first()[0] <= few_pairs:
             break
