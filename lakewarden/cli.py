@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext
 from lakewarden.operators.dimension.stewardship import DONE
+from lakewarden.operators.governance import FAILED
 from lakewarden.plans import dimension_flow, ingest, lake_flow, staging, stewardship
 from lakewarden.plans.dimension_apply import merge_unchecked
 from lakewarden.plans.dimension_store import DimensionStore
@@ -68,7 +69,7 @@ def _dimension(spark: SparkSession, args: Namespace, run: RunContext) -> bool:
     store = DimensionStore(spark, args.store, ZONE)
     outcomes = dimension_flow.run_dimension_flow(store, _feed(args), ZONE_FEED, run, args.strict)
     outcomes.show(truncate=False)
-    return outcomes.where(F.col("status") == dimension_flow.FAILED).isEmpty()
+    return outcomes.where(F.col("status") == FAILED).isEmpty()
 
 
 def _stage(spark: SparkSession, args: Namespace, run: RunContext) -> None:
@@ -91,13 +92,13 @@ def _merge(spark: SparkSession, args: Namespace, run: RunContext) -> None:
 def _approve(spark: SparkSession, args: Namespace, run: RunContext) -> bool:
     """Approve an applied run."""
     store = DimensionStore(spark, args.store, ZONE)
-    return stewardship.approve_run(store, args.applied_run, args.actor, run.run_at) == DONE
+    return stewardship.approve_run(store, args.applied_run, run.actor, run.run_at) == DONE
 
 
 def _rollback(spark: SparkSession, args: Namespace, run: RunContext) -> bool:
     """Roll back an applied run."""
     store = DimensionStore(spark, args.store, ZONE)
-    return stewardship.roll_back_run(store, args.applied_run, args.actor, run.run_at) == DONE
+    return stewardship.roll_back_run(store, args.applied_run, run.actor, run.run_at) == DONE
 
 
 def _feed(args: Namespace) -> FeedSource:
@@ -122,7 +123,7 @@ def _parser() -> ArgumentParser:
     run, lake, store, feed, request = (ArgumentParser(add_help=False) for _ in range(5))
     run.add_argument("--run-id", help="the id of a run to continue; a new one by default")
     run.add_argument("--job-name", help="the command's name by default")
-    run.add_argument("--actor", help="who is recorded as making the changes")
+    run.add_argument("--actor", help="who is recorded as acting; the current user by default")
     run.add_argument("--trigger", help="what started the run; manual by default")
     run.add_argument("--data-owner", help="the team that answers for the data")
     lake.add_argument("--config", required=True, type=_read_config, help="a local JSON file")
@@ -169,8 +170,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     given = {field.name: getattr(args, field.name, None) for field in fields(RunContext)}
     given["job_name"] = args.job_name or args.name
+    spark = build_session(f"lakewarden {given['job_name']}")
+    given["actor"] = args.actor or spark.sparkContext.sparkUser()
     run = RunContext(**{name: value for name, value in given.items() if value is not None})
     log.info("Starting run %s of job %s", run.run_id, run.job_name)
-    refused = args.command(build_session(f"lakewarden {run.job_name}"), args, run) is False
+    refused = args.command(spark, args, run) is False
     log.info("Run %s %s", run.run_id, "was refused" if refused else "has ended")
     return int(refused)

@@ -10,7 +10,7 @@ class MissingColumnError(LakewardenError):
 
 
 class TableNotFoundError(LakewardenError):
-    """No write to the table has been completed yet."""
+    """The folder of a table is absent or empty."""
 
 
 class SchemaMismatchError(LakewardenError):
@@ -18,7 +18,7 @@ class SchemaMismatchError(LakewardenError):
 
 
 class ConcurrentWriteError(LakewardenError):
-    """Another writer published a version while this one was writing."""
+    """Another writer published to the table while this one was writing."""
 
 
 class FeedRejectedError(LakewardenError):

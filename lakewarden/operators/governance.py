@@ -12,6 +12,7 @@ from lakewarden.functions.times import days_between, instant
 from lakewarden.operators.dimension.spec import NO_CHANGE, PROPOSED, DimensionSpec
 
 ACTIVE = "ACTIVE"
+STARTED, SUCCEEDED, FAILED = "STARTED", "SUCCEEDED", "FAILED"
 MAX_AGE_DAYS = 7
 
 RUN_SCHEMA = (
@@ -28,20 +29,24 @@ def open_runs(ledger: DataFrame, runs: DataFrame, run: RunContext) -> DataFrame:
         F.lit(run.job_name).alias("job_name"),
         F.lit(run.trigger).alias("trigger_type"),
         F.lit(run.data_owner).alias("data_owner"),
-        F.lit("STARTED").alias("status"),
+        F.lit(STARTED).alias("status"),
         F.col("run_at").alias("started_at"),
     )
     return ledger.unionByName(started, allowMissingColumns=True)
 
 
 def close_runs(ledger: DataFrame, outcomes: DataFrame, ended_at: datetime) -> DataFrame:
-    """The run ledger with each ``(run_id, status, error_message)`` outcome and its end time."""
+    """The run ledger with each ``(run_id, status, error_message)`` outcome and its end time.
+
+    A run that has succeeded stays as it is, whatever happens when its feed is read again.
+    """
     closing = outcomes.select(
         "run_id",
         F.struct("status", "error_message", instant(ended_at).alias("ended_at")).alias("_outcome"),
     )
+    stays = F.isnull("_outcome") | (F.col("status") == SUCCEEDED)
     closed = {
-        name: F.when(F.isnull("_outcome"), F.col(name)).otherwise(F.col("_outcome")[name])
+        name: F.when(stays, F.col(name)).otherwise(F.col("_outcome")[name])
         for name in ("status", "error_message", "ended_at")
     }
     return ledger.join(closing, "run_id", "left").withColumns(closed).select(ledger.columns)

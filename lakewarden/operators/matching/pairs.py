@@ -131,11 +131,6 @@ def count_pairs_by_block(records: DataFrame, name_pairs: DataFrame) -> DataFrame
     """
     copies = materialize(records.dropna(subset=["block"]).groupBy("block", "id", "name").count())
     per_id = copies.groupBy("block", "id").agg(F.sum("count").alias("count"))
-    with_id = F.when(F.isnotnull("id"), F.col("count"))
-    blocks = per_id.groupBy("block").agg(
-        F.sum("count").alias("total_records"),
-        (pairs_among(total(with_id)) - total(pairs_among(with_id))).alias("pairs_compared"),
-    )
 
     def decided(outcome: str) -> Column:
         return total(F.when(F.col("decision") == outcome, F.col("pairs")))
@@ -153,15 +148,30 @@ def count_pairs_by_block(records: DataFrame, name_pairs: DataFrame) -> DataFrame
             decided(STEWARD_REVIEW).alias("steward_review_pairs"),
         )
     )
-    counts = blocks.join(likely, "block", "left").fillna(0)
+    counts = _block_sizes(per_id).join(likely, "block", "left").fillna(0)
+    return counts.withColumn("reject_pairs", F.col("pairs_compared") - _candidate_pairs())
+
+
+def count_pairs(records: DataFrame, auto_merge_pairs: int, steward_review_pairs: int) -> DataFrame:
+    """The counts of all blocks in one row, given those of the likely pairs.
+
+    Records without a block add only to ``total_records``.
+    """
+    counts = _block_sizes(records.groupBy("block", "id").count()).agg(
+        total("total_records").alias("total_records"),
+        total(F.when(F.isnotnull("block"), F.col("pairs_compared"))).alias("pairs_compared"),
+        F.lit(auto_merge_pairs).cast("long").alias("auto_merge_pairs"),
+        F.lit(steward_review_pairs).cast("long").alias("steward_review_pairs"),
+    )
     return counts.withColumn("reject_pairs", F.col("pairs_compared") - _candidate_pairs())
 
 
-def count_pairs(records: DataFrame, name_pairs: DataFrame) -> DataFrame:
-    """The counts of all blocks in one row. Records without a block add to ``total_records``."""
-    by_block = count_pairs_by_block(records, name_pairs).drop("block", "total_records")
-    sums = by_block.agg(*(total(name).alias(name) for name in by_block.columns))
-    return sums.select(records.agg(F.count("*")).scalar().alias("total_records"), "*")
+def _block_sizes(per_id: DataFrame) -> DataFrame:
+    with_id = F.when(F.isnotnull("id"), F.col("count"))
+    return per_id.groupBy("block").agg(
+        F.sum("count").alias("total_records"),
+        (pairs_among(total(with_id)) - total(pairs_among(with_id))).alias("pairs_compared"),
+    )
 
 
 def _candidate_pairs() -> Column:

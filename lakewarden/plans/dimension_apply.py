@@ -6,7 +6,7 @@ once however many there are.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext
@@ -14,36 +14,31 @@ from lakewarden.errors import FeedRejectedError
 from lakewarden.functions.structures import nulls_last
 from lakewarden.operators.dimension import feed_checks, merge
 from lakewarden.operators.dimension.feed_checks import ACCEPTED, STALE_MESSAGE
-from lakewarden.operators.ordering import first_per_key, greatest_id, number_rows
+from lakewarden.operators.ordering import first_per_key, greatest_id
 from lakewarden.plans.dimension_store import DimensionStore
 from lakewarden.session import concurrently
 from lakewarden.sources.feeds import FeedLayout, FeedSource, read_feed
+from lakewarden.sources.files import no_rows
 from lakewarden.sources.scratch import materialize, materialize_counted, scratch_scope
 from lakewarden.sources.tables import StagedWrite, publish
 
 
 def check_staged_runs(
-    store: DimensionStore,
-    staged: DataFrame,
-    run: RunContext,
-    *,
-    runs: DataFrame | None = None,
-    strict: bool = False,
+    store: DimensionStore, staged: DataFrame, run: RunContext, *, runs: DataFrame | None = None
 ) -> DataFrame:
     """Check each staged run, record the results and return the runs' verdicts.
 
-    ``runs`` may list runs that have no rows. With ``strict``, a run that fails a check raises its
-    error message after the results are recorded.
+    ``runs`` may list runs that have no rows.
     """
     checked = feed_checks.check_runs(staged, store.spec, runs)
     verdicts = materialize(
         feed_checks.gate_runs(checked, store.dimension.read(), store.headers.read(), store.spec)
     )
     results = feed_checks.check_results(verdicts).withColumn("checked_at", run.time)
+    # The window holds three rows per run, whatever the runs' sizes.
+    number = F.row_number().over(Window.partitionBy("checked_at").orderBy("run_id", "rule_name"))
     last_id = greatest_id(store.checks.read(), "dq_id")
-    store.checks.append(number_rows(results, ["run_id", "rule_name"], "dq_id", last_id), run)
-    if strict:
-        feed_checks.assert_checks_passed(verdicts)
+    store.checks.append(results.withColumn("dq_id", last_id + number), run)
     return verdicts
 
 
@@ -72,7 +67,7 @@ def prepare_apply(
     unregistered = runs.join(spec.own_headers(headers), "run_id", "left_anti")
     runs, run_count = materialize_counted(unregistered.select("run_id", "run_at"))
     if not run_count:
-        return PreparedApply(ledger.where(F.lit(False)), [])
+        return PreparedApply(no_rows(store.spark, ledger.schema), [])
 
     changes = merge.classify_changes(staged, runs, dimension, spec)
     entries = merge.ledger_entries(changes, ledger, spec, actor)

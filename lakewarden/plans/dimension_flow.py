@@ -5,27 +5,31 @@ Nothing is approved or rolled back here; that is left to the stewards.
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext, utc_now
 from lakewarden.operators import governance
 from lakewarden.operators.dimension.audits import check_integrity
-from lakewarden.operators.dimension.feed_checks import ACCEPTED, REPLAY, STALE, STALE_MESSAGE
+from lakewarden.operators.dimension.feed_checks import (
+    ACCEPTED,
+    REPLAY,
+    STALE,
+    STALE_MESSAGE,
+    assert_checks_passed,
+)
+from lakewarden.operators.governance import FAILED, SUCCEEDED
 from lakewarden.plans.dimension_apply import accepted, apply_runs, check_staged_runs
 from lakewarden.plans.dimension_store import DimensionStore
 from lakewarden.plans.staging import stage_delivery
 from lakewarden.session import concurrently
 from lakewarden.sources.feeds import FeedLayout, FeedSource, read_feed
-from lakewarden.sources.files import one_row
-from lakewarden.sources.scratch import materialize, scratch_scope
+from lakewarden.sources.files import no_rows, one_row
+from lakewarden.sources.scratch import scratch_scope
 from lakewarden.sources.tables import StagedWrite, publish
 
 log = logging.getLogger(__name__)
 
-SUCCEEDED = "SUCCEEDED"
-FAILED = "FAILED"
-
 
 @scratch_scope()
 def run_dimension_flow(
@@ -37,27 +41,29 @@ def run_dimension_flow(
 ) -> DataFrame:
     """Process every run of a feed, and return one row per run with its outcome.
 
-    A refused run is closed as ``FAILED`` and does not hold up the others. An error closes all the
-    feed's runs that way and is raised; with ``strict``, a failed check is such an error. After any
-    stop the flow can simply be started again.
+    A refused run is closed as ``FAILED`` and does not hold up the others. An error is raised after
+    the runs that it kept from being applied are closed that way; with ``strict``, a failed check is
+    such an error. After any stop the flow can simply be started again.
     """
     runs = one_row(store.spark, run_id=run.run_id, run_at=run.time)
+    verdicts = no_rows(store.spark, "run_id string, verdict string, error_message string")
     try:
         delivery = read_feed(store.spark, source, layout, run)
-        runs = materialize(delivery.runs)
+        runs = delivery.runs
         store.runs.replace(governance.open_runs(store.runs.read(), runs, run), run.step("open"))
-        stage_delivery(store, delivery, run)
-        staged = store.staging.read().join(runs, "run_id", "left_semi")
-        verdicts = check_staged_runs(store, staged, run, runs=runs, strict=strict)
+        staged = stage_delivery(store, delivery, run)
+        verdicts = check_staged_runs(store, staged, run, runs=runs)
+        if strict:
+            assert_checks_passed(verdicts)
         changes = apply_runs(store, staged, accepted(verdicts), run)
         outcomes = store.run_outcomes.stage_replace(_outcomes(verdicts, changes), run)
     except Exception as error:
-        failures = runs.withColumns({"status": F.lit(FAILED), "error_message": F.lit(str(error))})
-        publish(_closing(store, governance.open_runs(store.runs.read(), runs, run), failures, run))
+        ledger = governance.open_runs(store.runs.read(), runs, run)
+        publish(_closing(store, ledger, _interrupted(store, runs, verdicts, error), run))
         raise
     publish(outcomes, _closing(store, store.runs.read(), outcomes.read(), run))
     report_on_dimension(store, run)
-    return outcomes.read()
+    return store.run_outcomes.read()
 
 
 def _closing(
@@ -66,9 +72,25 @@ def _closing(
     return store.runs.stage_replace(governance.close_runs(ledger, outcomes, utc_now()), run)
 
 
+def _refusal() -> Column:
+    return F.when(F.col("verdict") == STALE, STALE_MESSAGE).otherwise(F.col("error_message"))
+
+
+def _interrupted(
+    store: DimensionStore, runs: DataFrame, verdicts: DataFrame, error: Exception
+) -> DataFrame:
+    """The outcomes after an error: applied runs succeeded, and refused ones keep their reason."""
+    applied = F.col("run_id").isin(store.spec.own_headers(store.headers.read()).select("run_id"))
+    reason = F.coalesce(_refusal(), F.lit(f"NOT_APPLIED: the flow stopped on {error}"))
+    return runs.join(verdicts, "run_id", "left").select(
+        "run_id",
+        F.when(applied, SUCCEEDED).otherwise(FAILED).alias("status"),
+        F.when(applied, None).otherwise(reason).alias("error_message"),
+    )
+
+
 def _outcomes(verdicts: DataFrame, changes: DataFrame) -> DataFrame:
     verdict = F.col("verdict")
-    error_message = F.when(verdict == STALE, STALE_MESSAGE).otherwise(F.col("error_message"))
     return (
         verdicts.join(governance.count_changes(changes), "run_id", "left")
         .fillna(0, list(governance.CHANGE_COUNTS))
@@ -80,7 +102,7 @@ def _outcomes(verdicts: DataFrame, changes: DataFrame) -> DataFrame:
             F.col("failed_rules").alias("dq_rules_failed"),
             (verdict == ACCEPTED).alias("version_registered"),
             *governance.CHANGE_COUNTS,
-            error_message.alias("error_message"),
+            _refusal().alias("error_message"),
         )
     )
 

@@ -1,13 +1,10 @@
 """The tables that make up one governed dimension."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakewarden.context import RunContext
 from lakewarden.operators.dimension.spec import CHECK_SCHEMA, HEADER_SCHEMA, DimensionSpec
 from lakewarden.operators.governance import RUN_SCHEMA
-from lakewarden.session import concurrently
 from lakewarden.sources.tables import StagedWrite, Table
 
 
@@ -15,11 +12,12 @@ class DimensionStore:
     """A dimension with its headers, ledgers and reports, each at ``<root>/<its name>``.
 
     A new store needs no setup: the dimension and the ledgers read as empty until first written.
+    An existing one can start from plain Parquet folders at these places.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec):
-        def table(name: str, empty_schema: str | None = None) -> Table:
-            return Table(spark, f"{root.rstrip('/')}/{name}", empty_schema=empty_schema)
+        def table(name: str, empty_schema: str | None = None, **options: str) -> Table:
+            return Table(spark, f"{root.rstrip('/')}/{name}", empty_schema=empty_schema, **options)
 
         self.spark = spark
         self.spec = spec
@@ -30,7 +28,7 @@ class DimensionStore:
         self.runs = table("runs", RUN_SCHEMA)
         self.checks = table("checks", CHECK_SCHEMA)
 
-        self.staging = table("staging", spec.staging_schema)
+        self.staging = table("staging", spec.staging_schema, partition_by="run_id")
         self.refused_files = table("refused_files")
 
         self.run_outcomes = table("run_outcomes")
@@ -47,9 +45,3 @@ class DimensionStore:
         """Write the dimension's next state, sorted in each file so that a key is quick to find."""
         in_order = versions.sortWithinPartitions(self.spec.key, "effective_from")
         return self.dimension.stage_replace(in_order, run)
-
-    def adopt(self, run: RunContext, **locations: str) -> None:
-        """Start the named tables from existing Parquet exports, without copying them."""
-        tables = self.tables()
-        adoptions = [partial(tables[name].adopt, path, run) for name, path in locations.items()]
-        concurrently(self.spark, *adoptions)

@@ -3,14 +3,15 @@
 import logging
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext
 from lakewarden.operators.joins import split_by_batch
+from lakewarden.operators.skew import is_broadcastable
 from lakewarden.session import concurrently
-from lakewarden.sources.files import fits_broadcast, read_csv
-from lakewarden.sources.filesystem import FileSystem
+from lakewarden.sources.files import read_csv
 from lakewarden.sources.scratch import materialize, scratch_scope
 from lakewarden.sources.tables import Table
 from lakewarden.taxi import trips, zones
@@ -36,13 +37,16 @@ def validate_trips(
     )
 
 
-def count_lookup(spark: SparkSession, lookup_csv: str | None) -> int | None:
-    """Log and return the lookup's row count. A missing lookup gives a warning and ``None``."""
-    if lookup_csv is None or not FileSystem(spark, lookup_csv).exists(lookup_csv):
+def count_lookup(spark: SparkSession, lookup_csv: str | None) -> int:
+    """Log and return the lookup's row count. A missing or empty lookup only gives a warning."""
+    try:
+        rows = read_csv(spark, lookup_csv).count() if lookup_csv else 0
+    except AnalysisException:
+        rows = 0
+    if rows:
+        log.info("The zone lookup at %s has %d rows", lookup_csv, rows)
+    else:
         log.warning("There is no zone lookup at %s", lookup_csv)
-        return None
-    rows = read_csv(spark, lookup_csv).count()
-    log.info("The zone lookup at %s has %d rows", lookup_csv, rows)
     return rows
 
 
@@ -87,14 +91,16 @@ def upsert_resends(raw: DataFrame, latest_trips: Table, run: RunContext) -> None
 @scratch_scope()
 def enrich_trips(validated: Table, lookup_csv: str, output: Table, run: RunContext) -> None:
     """Replace ``output`` with the validated trips, their durations and their zones' attributes."""
-    spark = validated.spark
-    lookup = zones.read_lookup(spark, lookup_csv)
-    if fits_broadcast(spark, lookup_csv):
-        # The trips are read and written day by day and need no shuffle at all.
-        enriched = trips.enrich(validated.read(), F.broadcast(lookup))
-    else:
-        enriched = trips.grouped_by_day(trips.enrich(validated.read(), materialize(lookup)))
-    output.replace(trips.stamp_curated(enriched, run), run)
+    output.replace(enriched_rows(validated, lookup_csv, run), run)
+
+
+def enriched_rows(validated: Table, lookup_csv: str, run: RunContext) -> DataFrame:
+    """The rows that ``enrich_trips`` writes, arranged for a write by day."""
+    lookup = materialize(zones.read_lookup(validated.spark, lookup_csv))
+    enriched = trips.enrich(validated.read(), lookup)
+    # With a broadcast lookup the trips are read and written day by day, without any shuffle.
+    by_day = enriched if is_broadcastable(lookup) else trips.grouped_by_day(enriched)
+    return trips.stamp_curated(by_day, run)
 
 
 def _validated_rows(raw: DataFrame, run: RunContext, source_system: str) -> DataFrame:

@@ -39,7 +39,6 @@ class Lake:
 
         self.validated = table("validated", partition_by=DAY)
         self.validation_rejects = table("validation_rejects")
-        self.enriched = table("enriched", partition_by=DAY)
         self.curated = table("curated", partition_by=DAY)
 
         self.quarantine = table("quarantine")

@@ -13,12 +13,13 @@ from lakewarden.context import RunContext, utc_now
 from lakewarden.operators.governance import MAX_AGE_DAYS, freshness
 from lakewarden.operators.matching.scoring import MatchPolicy
 from lakewarden.operators.quality.scorecards import MIN_PASS_RATE
-from lakewarden.plans.ingest import enrich_trips, validate_trips
+from lakewarden.plans.ingest import enriched_rows, validate_trips
 from lakewarden.plans.lake import Lake
 from lakewarden.plans.matching import match_zones
 from lakewarden.plans.orphan_audit import audit_orphans
-from lakewarden.plans.quality_gate import assess_quality, publish_passing_rows
+from lakewarden.plans.quality_gate import report_quality, split_by_quality
 from lakewarden.sources.files import one_row
+from lakewarden.sources.scratch import scratch_scope
 from lakewarden.sources.tables import publish
 from lakewarden.taxi.trips import SOURCE_SYSTEM
 
@@ -113,15 +114,22 @@ def _steps(
     """Do the steps in order, yielding each one's name and noting the gates' figures."""
     validate_trips(config.raw_trips, config.zones_csv, lake.validated, run, config.source_system)
     yield "validate"
-    enrich_trips(lake.validated, config.zones_csv, lake.enriched, run)
-    yield "enrich"
-    report = assess_quality(lake, lake.enriched, run, config.dq_min_pass_rate)
+    if lake.curated.holds(run):
+        unpublished, report = [], lake.quality_report.read().first()
+        yield "enrich"
+    else:
+        with scratch_scope():
+            enriched = enriched_rows(lake.validated, config.zones_csv, run)
+            passing, total_rows = split_by_quality(lake, enriched, run)
+        yield "enrich"
+        unpublished = [passing]
+        report = report_quality(lake, lake.validated, total_rows, run, config.dq_min_pass_rate)
     results["quality_gate"] = {name: report[name] for name in _GATE_FIGURES}
     yield "assess"
     if not report.dq_ok:
         _alert(lake, run, "QUALITY_GATE_FAILED", results["quality_gate"])
         return
-    publish_passing_rows(lake.enriched, lake.curated, run)
+    publish(*unpublished)
     yield "publish"
     match_zones(lake, config.zones_csv, run, config.policy, config.keep_all_pairs)
     results["freshness"] = check_master_freshness(lake, run, config.max_age_days)
@@ -133,7 +141,7 @@ def _steps(
 def check_master_freshness(
     lake: Lake, run: RunContext, max_age_days: float = MAX_AGE_DAYS
 ) -> dict[str, Any]:
-    """Return the master's age. A stale master raises an alert, never an error."""
+    """Return how long ago a master record last changed. Staleness is an alert, not an error."""
     age = freshness(lake.master.read(), "updated_at_utc", utc_now(), max_age_days).first().asDict()
     if age["is_stale"]:
         _alert(lake, run, "MASTER_STALE", age)

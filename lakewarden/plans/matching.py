@@ -1,5 +1,7 @@
 """The master data jobs: find duplicate zones, queue the doubtful ones and choose survivors."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,57 +39,60 @@ def match_zones(
     policy: MatchPolicy = MatchPolicy(),
     keep_all_pairs: bool = False,
 ) -> None:
-    """Write the golden master, the steward queue, the audit and the scorecard of a lookup.
+    """Write a lookup's golden master, auto-merge pairs, steward queue, audit and scorecard.
 
-    Auto-merge and rejected pairs are counted without being formed. ``keep_all_pairs`` writes them
-    out as well, which is the one thing here that grows with the square of a borough's size.
+    Rejected pairs are counted without being formed. ``keep_all_pairs`` writes them out as well,
+    which grows with the square of a borough's size. Without it, an earlier run's are cleared.
     """
-    written_last = [lake.steward_queue_export, lake.match_scorecard]
-    if keep_all_pairs:
-        written_last += [lake.auto_merge_pairs, lake.rejected_pairs]
-    if all(table.holds(run) for table in written_last):
+    if lake.match_scorecard.holds(run):
         return
-
     keyed = materialize(zones.with_match_keys(zones.read_lookup(lake.spark, lookup_csv)))
     records = zones.match_records(keyed)
 
     def write_likely_duplicates() -> None:
-        name_pairs, _ = concurrently(
+        name_pairs = pairs.likely_name_pairs(records, policy, policy.review)
+        likely = materialize(zones.as_zone_pairs(pairs.record_pairs(name_pairs, records)))
+        certain = likely.where(F.col("decision") == AUTO_MERGE)
+        concurrently(
             lake.spark,
-            lambda: pairs.likely_name_pairs(records, policy, policy.review),
-            lambda: publish_master(lake, keyed, run),
+            lambda: publish_steward_queue(lake, likely, run),
+            lambda: lake.auto_merge_pairs.replace(certain, run),
         )
-        writers = [
-            lambda: publish_steward_queue(lake, name_pairs, records, run),
-            lambda: _report(lake, pairs.count_pairs(records, name_pairs), lookup_csv, policy, run),
-        ]
-        if keep_all_pairs:
-            writers.append(lambda: _write_auto_merge_pairs(lake, name_pairs, records, run))
-        concurrently(lake.spark, *writers)
+        if lake.rejected_pairs.exists() and not keep_all_pairs:
+            lake.rejected_pairs.replace(likely.limit(0), run)
 
     def write_rejects() -> None:
         if keep_all_pairs:
             scored = zones.as_zone_pairs(pairs.all_pairs(records, policy))
             lake.rejected_pairs.replace(scored.where(F.col("decision") == REJECT), run)
 
-    concurrently(lake.spark, write_likely_duplicates, write_rejects)
+    concurrently(
+        lake.spark, write_likely_duplicates, write_rejects, lambda: publish_master(lake, keyed, run)
+    )
+    written = ["master", "steward_queue", "auto_merge_pairs"]
+    if keep_all_pairs:
+        written.append("rejected_pairs")
+    _report(lake, records, {"lookup_path": lookup_csv, **lake.paths_of(*written)}, policy, run)
 
 
 def _report(
-    lake: Lake, counts: DataFrame, lookup_csv: str, policy: MatchPolicy, run: RunContext
+    lake: Lake, records: DataFrame, paths: Mapping[str, str], policy: MatchPolicy, run: RunContext
 ) -> None:
-    master = lake.master.current()
+    golden, auto_merge, review = (
+        table.history().latest().rows_written
+        for table in (lake.master, lake.auto_merge_pairs, lake.steward_queue)
+    )
+    counts = pairs.count_pairs(records, auto_merge, review)
     figures = {
-        "golden_records": F.lit(master.rows_written).cast("long"),
+        "golden_records": F.lit(golden).cast("long"),
         "duplicate_candidates_rate": pairs.duplicate_candidates_rate(),
         **run.stamp("generated_at_utc"),
     }
     settings = {
         "high_conf_threshold": float(policy.auto_merge),
         "med_conf_threshold": float(policy.review),
-        "master_format": master.file_format,
-        "lookup_path": lookup_csv,
-        **lake.paths_of("master", "steward_queue", "rejected_pairs"),
+        "master_format": lake.master.file_format,
+        **paths,
     }
     audit = counts.withColumns({**figures, **constants(settings)})
     lake.match_audit.replace(audit.withColumnsRenamed(_AUDIT_NAMES), run)
@@ -96,24 +101,18 @@ def _report(
     lake.match_scorecard.append(stored.withColumns(constants(_SCORECARD_TEXT)), run)
 
 
-def _write_auto_merge_pairs(
-    lake: Lake, name_pairs: DataFrame, records: DataFrame, run: RunContext
-) -> None:
-    certain = pairs.record_pairs(name_pairs.where(F.col("decision") == AUTO_MERGE), records)
-    lake.auto_merge_pairs.replace(zones.as_zone_pairs(certain), run)
-
-
 def publish_master(lake: Lake, keyed: DataFrame, run: RunContext) -> None:
     """Replace the master table with the golden records of keyed zones."""
-    lake.master.replace(zones.stamp_master(zones.golden_records(keyed), run), run)
+    master = zones.stamp_master(zones.golden_records(keyed), run)
+    if lake.master.exists():
+        master = zones.keep_master_times(master, lake.master.read())
+    lake.master.replace(master, run)
 
 
-def publish_steward_queue(
-    lake: Lake, name_pairs: DataFrame, records: DataFrame, run: RunContext
-) -> None:
+def publish_steward_queue(lake: Lake, zone_pairs: DataFrame, run: RunContext) -> None:
     """Replace the steward queue, and its CSV export with the most likely duplicates first."""
-    version = lake.steward_queue.replace(zones.review_queue(name_pairs, records, run), run)
-    in_order = lake.steward_queue.read(version).orderBy("queue_rank", "id_a", "id_b")
+    lake.steward_queue.replace(zones.review_queue(zone_pairs, run), run)
+    in_order = lake.steward_queue.read().orderBy("queue_rank", "id_a", "id_b")
     lake.steward_queue_export.replace(in_order, run)
 
 

@@ -1,6 +1,6 @@
 """A folder of tables named ``<table>.parquet``, and fresh places for the jobs that run on it."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from lakewarden.operators.dimension.spec import DimensionSpec
 from lakewarden.operators.quality.rules import passing_rows
 from lakewarden.plans.dimension_store import DimensionStore
 from lakewarden.plans.lake import Lake
+from lakewarden.session import concurrently
 from lakewarden.sources.files import FORMAT_OPTIONS
 from lakewarden.sources.scratch import scratch_folder
 from lakewarden.sources.tables import Table
@@ -79,8 +80,11 @@ class Dataset:
         return Table(self.spark, path, file_format=file_format, partition_by=partition_by)
 
     def new_store(self, *stored: str, spec: DimensionSpec = zones.ZONE) -> DimensionStore:
-        """A zone dimension whose ``stored`` tables start as the dataset has them."""
+        """A zone dimension whose ``stored`` tables start as copies of the dataset's."""
         store = DimensionStore(self.spark, scratch_folder(self.spark, "dimension"), spec)
-        locations = {name: self.path(_STORED_STATE[name]) for name in stored}
-        store.adopt(RunContext("adopt"), **locations)
+
+        def copy(name: str) -> None:
+            store.tables()[name].replace(self[_STORED_STATE[name]], RunContext("copy"))
+
+        concurrently(self.spark, *(partial(copy, name) for name in stored))
         return store

@@ -17,7 +17,7 @@ from lakewarden.plans.orphan_audit import audit_orphans, audited_tables, capture
 from lakewarden.queries.dataset import Dataset
 from lakewarden.session import concurrently
 from lakewarden.sources.files import one_row, read_csv, read_csv_inferred
-from lakewarden.sources.scratch import scratch_folder
+from lakewarden.sources.scratch import materialize, scratch_folder
 from lakewarden.sources.tables import Table
 from lakewarden.taxi import trips, zones
 from lakewarden.taxi.trips import DAY, ENRICHED_COLUMNS
@@ -93,7 +93,7 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: lake.curated.replace(trips.grouped_by_day(data.curated_trips(run)), run),
         lambda: quality_gate.quarantine(lake, enriched, trips.quality_rules(enriched), run),
     )
-    before = lake.quarantine.read()
+    before = materialize(lake.quarantine.read().select(DAY))
     relaxed = trips.quality_rules(enriched, extra_rate_codes=[_NEWLY_ACCEPTED_RATE_CODE])
     quality_gate.release_quarantine(lake, relaxed, RunContext("release"))
     days = _rows_per_day(
@@ -283,8 +283,10 @@ def trips_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = data.new_table(partition_by=DAY)
     for feed in ("trips", "green_trips"):
         ingest.add_feed(data[feed], feed, table, run)
-    combined, leading = table.read(), ["feed", "pickup_ts", "dropoff_ts", DAY]
-    return combined.select(*leading, *combined.drop(*leading).columns)
+    combined = table.read()
+    delivered = dict.fromkeys([*data["trips"].columns, *data["green_trips"].columns])
+    others = (name for name in delivered if name in combined.columns)
+    return combined.select("feed", "pickup_ts", "dropoff_ts", DAY, *others)
 
 
 def table_write_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,10 +317,11 @@ def table_write_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup exported as header CSV and read back twice: as text and with inferred types."""
     data = Dataset(spark, data_dir)
-    folders = data.new_table("csv").replace(data["zones"], RunContext("export")).folders
+    export = data.new_table("csv")
+    export.replace(data["zones"], RunContext("export"))
     reads = {
-        "strings": read_csv(spark, folders),
-        "inferred": read_csv_inferred(spark, folders, text_columns=zones.ATTRIBUTES),
+        "strings": read_csv(spark, export.path),
+        "inferred": read_csv_inferred(spark, export.path, text_columns=zones.ATTRIBUTES),
     }
     labelled = [
         rows.select(

@@ -14,7 +14,7 @@ from lakewarden.operators.matching import pairs
 from lakewarden.operators.matching.clusters import merge_clusters
 from lakewarden.operators.matching.golden import crosswalk, with_member_counts
 from lakewarden.operators.matching.nearest import best_matches, likely_matches
-from lakewarden.operators.matching.scoring import MatchPolicy
+from lakewarden.operators.matching.scoring import STEWARD_REVIEW, MatchPolicy
 from lakewarden.operators.matching.verdicts import standing_verdicts, sweep_thresholds
 from lakewarden.plans import matching
 from lakewarden.queries.dataset import Dataset
@@ -58,7 +58,8 @@ def steward_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lake, records = data.new_lake(), materialize(data.zone_records())
     name_pairs = pairs.likely_name_pairs(records, _POLICY, _POLICY.review)
-    matching.publish_steward_queue(lake, name_pairs, records, RunContext("match"))
+    doubtful = pairs.record_pairs(name_pairs.where(F.col("decision") == STEWARD_REVIEW), records)
+    matching.publish_steward_queue(lake, zones.as_zone_pairs(doubtful), RunContext("match"))
     return lake.steward_queue.read()
 
 

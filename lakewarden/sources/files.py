@@ -1,7 +1,6 @@
 """Delivered files, and the dialects in which the library reads and writes text formats."""
 
 import json
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -11,8 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewarden.sources.filesystem import FileSystem
-
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _CSV = {
     "header": "true",
@@ -70,14 +67,6 @@ def available_format(spark: SparkSession, preferred: str, fallback: str = "parqu
     return preferred
 
 
-def fits_broadcast(spark: SparkSession, path: str) -> bool:
-    """Whether the files at ``path`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    limit = int(amount) * 1024 ** "bkmgtp".index(unit)
-    return FileSystem(spark, path).size(path) <= limit
-
-
 def literal_rows(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: T.StructType | str
 ) -> DataFrame:

@@ -30,9 +30,9 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self, path: str) -> int:
-        """The bytes of all files at or below ``path``."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def visible_names(self, folder: str) -> list[str]:
+        """The names in a folder that Spark's readers do not skip."""
+        return [name for name in self.names_in(folder) if not name.startswith(("_", "."))]
 
     def read_text(self, path: str) -> str:
         """The contents of a small UTF-8 file."""
@@ -61,6 +61,19 @@ class FileSystem:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def move_once(self, source: str, target: str) -> None:
+        """Like ``move``, but do nothing if an earlier attempt has already got there."""
+        if not self.exists(target):
+            self.move(source, target)
+
+    def move_contents(self, source: str, target: str) -> None:
+        """Move into a folder what it lacks of another; partition folders of both are joined."""
+        for name in self.names_in(source):
+            if not self.exists(f"{target}/{name}"):
+                self.move(f"{source}/{name}", f"{target}/{name}")
+            elif "=" in name:
+                self.move_contents(f"{source}/{name}", f"{target}/{name}")
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its missing parents."""
         self._fs.mkdirs(self._path(path))

@@ -1,105 +1,67 @@
-"""The record of a table's completed writes: one small JSON file for each."""
+"""The record of a table's completed writes: one JSON line of fixed size for each."""
 
+import hashlib
 import json
 from bisect import bisect_left
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.context import RunContext, utc_now
-from lakewarden.errors import ConcurrentWriteError
+from lakewarden.context import RunContext
+from lakewarden.sources.files import no_rows
 from lakewarden.sources.filesystem import FileSystem
 
+_COLUMNS = (
+    "number long, operation string, rows_written long, written_at timestamp_ntz, "
+    "job_name string, run_id string, run_at timestamp_ntz"
+)
+
 
 @dataclass(frozen=True)
-class Version:
-    """One completed write, and the folders that make up the table after it."""
+class Write:
+    """One completed write. ``schema_json`` is set while all the table's files have that schema."""
 
     number: int
+    operation: str
+    rows_written: int
     written_at: str
     job_name: str
     run_id: str
     run_at: str
-    # The last batch of each run that has written to the table.
-    batches: dict[str, int]
-
-    operation: str
-    rows_written: int
-    file_format: str
-    partition_by: str | None
-    schema_json: str
-    folders: list[str]
-
-    # Set if several tables were published together: the version counts once this file exists.
-    awaits: str | None = None
-
-    @classmethod
-    def following(cls, base: "Version | None", run: RunContext, **write) -> "Version":
-        """The version that a run's write makes of ``base``, or of an absent table."""
-        now = utc_now().isoformat(timespec="microseconds")
-        return cls(
-            number=base.number + 1 if base else 0,
-            written_at=max(now, base.written_at) if base else now,
-            job_name=run.job_name,
-            run_id=run.run_id,
-            run_at=run.run_at.isoformat(),
-            batches={**(base.batches if base else {}), _writer(run): run.batch},
-            **write,
-        )
-
-    @property
-    def schema(self) -> T.StructType:
-        """The table's columns."""
-        return T.StructType.fromJson(json.loads(self.schema_json))
-
-    def includes(self, run: RunContext) -> bool:
-        """Whether this batch of the run was written in this version or before it."""
-        return self.batches.get(_writer(run), -1) >= run.batch
-
-
-def _writer(run: RunContext) -> str:
-    return f"{run.job_name}/{run.run_id}"
+    schema_json: str | None
 
 
 class History:
-    """The versions recorded in a folder. Entries are only ever added."""
+    """The entries in a table's ``_history`` folder and the restart markers in ``_done``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, table_path: str):
         self._spark = spark
-        self._folder = folder
-        self._files = FileSystem(spark, folder)
-
-    def newest_first(self) -> Iterator[Version]:
-        """The versions that count."""
-        for position in reversed(range(self._entry_count())):
-            version = Version(**json.loads(self._files.read_text(self._entry(position))))
-            marker = version.awaits
-            if marker is None or FileSystem(self._spark, marker).exists(marker):
-                yield version
-
-    def latest(self) -> Version | None:
-        """The newest version, if there is one."""
-        return next(self.newest_first(), None)
+        self._path = table_path
+        self._files = FileSystem(spark, table_path)
 
-    def add(self, version: Version) -> None:
-        """Record the version that follows the latest one."""
-        entry, latest = self._entry(self._entry_count()), self.latest()
-        if version.number != (latest.number + 1 if latest else 0):
-            raise ConcurrentWriteError(f"Another writer has added a version to {self._folder}")
-        self._files.create_text(entry, json.dumps(asdict(version)))
+    def entry(self, number: int) -> str:
+        """The file that records a write."""
+        return f"{self._path}/_history/{number:012}.json"
 
-    def _entry(self, position: int) -> str:
-        return f"{self._folder}/{position:012}.json"
+    def marker(self, run: RunContext) -> str:
+        """The folder that exists once this batch of the run has written to the table."""
+        writer = json.dumps([run.job_name, run.run_id, run.batch]).encode()
+        return f"{self._path}/_done/{hashlib.sha256(writer).hexdigest()}"
 
-    def _entry_count(self) -> int:
-        """Entries are numbered without gaps, so even a long history needs no listing."""
+    def latest(self) -> Write | None:
+        """The newest write. Entries are numbered without gaps, so finding it needs no listing."""
 
-        def is_free(position: int) -> bool:
-            return not self._files.exists(self._entry(position))
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self.entry(number))
 
         limit = 0
         while not is_free(limit):
             limit = 2 * limit + 1
-        return bisect_left(range(limit), True, key=is_free)
+        count = bisect_left(range(limit), True, key=is_free)
+        return Write(**json.loads(self._files.read_text(self.entry(count - 1)))) if count else None
+
+    def read(self) -> DataFrame:
+        """A row per write."""
+        if not self._files.exists(self.entry(0)):
+            return no_rows(self._spark, _COLUMNS)
+        return self._spark.read.json(f"{self._path}/_history/*.json", schema=_COLUMNS)

@@ -1,56 +1,58 @@
-"""Tables that can be replaced while they are read, using only Spark's own file writers.
+"""Plain folders of Parquet, CSV or JSON files that a job can replace while it reads them.
 
-Every write goes to a new folder. It counts once a small JSON entry names it::
-
-    <table>/write=<id>/[pickup_date=<day>/]part-....parquet
-    <table>/_history/000000000003.json
-
-Readers follow the newest entry, so a write that fails or stops changes nothing, and no file is
-ever overwritten. A table has one writer at a time.
+A table's rows are the visible files of its folder, so ``spark.read`` gives the same rows as
+``Table.read``, and any existing folder is a table. Spark writes new files under ``_staged``, which
+readers ignore. Publishing moves them in, and moves what they replace to ``_retired``. Nothing is
+deleted. A table has one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
-from functools import cached_property
-from urllib.parse import unquote
+from functools import cached_property, reduce
+from threading import RLock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from lakewarden.context import RunContext
-from lakewarden.errors import SchemaMismatchError, TableNotFoundError
-from lakewarden.sources.files import FORMAT_OPTIONS, literal_rows, no_rows
+from lakewarden.context import RunContext, utc_now
+from lakewarden.errors import ConcurrentWriteError, SchemaMismatchError, TableNotFoundError
+from lakewarden.sources.files import FORMAT_OPTIONS, no_rows
 from lakewarden.sources.filesystem import FileSystem
-from lakewarden.sources.history import History, Version
+from lakewarden.sources.history import History, Write
 
-# Spark's folder name for a null or empty partition value.
+_REPLACE, _APPEND, _MERGE = "REPLACE", "APPEND", "MERGE"
+# Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_moving_files = RLock()
 
 
 @dataclass(frozen=True)
 class StagedWrite:
-    """Rows that are on storage, but invisible until they are published."""
+    """Files that are on storage, but invisible until they are published."""
 
     table: "Table"
-    version: Version
+    name: str
+    record: Write
+    run: RunContext
 
     def read(self) -> DataFrame:
-        """The table as it will be."""
-        return self.table.read(self.version)
+        """The rows of this write."""
+        return self.table.load(f"{self.table.path}/_staged/{self.name}/data", self.record)
 
 
 class Table:
-    """A versioned folder of Parquet, CSV or JSON files.
+    """The folder at ``path``.
 
     ``replace``, ``append`` and ``merge`` take effect once per run and batch, which is what makes
     jobs and streams safe to restart. The ``stage_`` methods only write the files, for ``publish``
-    to show several tables' changes at once.
+    to change several tables together.
 
     ``single_file`` puts each write through one task and suits small reports only. With
-    ``empty_schema``, a table that was never written reads as empty instead of raising.
+    ``empty_schema``, an absent table reads as empty, and appended rows get the columns they lack.
     """
 
     def __init__(
@@ -69,231 +71,209 @@ class Table:
         self.partition_by = partition_by
         self._single_file = single_file
         self._empty_schema = empty_schema
+        self._pending = f"{self.path}/_pending.json"
 
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
     @cached_property
+    def _history(self) -> History:
+        return History(self.spark, self.path)
+
     def history(self) -> History:
-        """The table's completed writes."""
-        return History(self.spark, f"{self.path}/_history")
+        """The table's completed writes, after finishing one that was interrupted."""
+        self._complete()
+        return self._history
 
     def exists(self) -> bool:
-        """Whether a reader finds the table."""
-        return self.history.latest() is not None
-
-    def current(self) -> Version:
-        """The newest completed write of a table that must exist."""
-        version = self.history.latest()
-        if version is None:
-            raise TableNotFoundError(f"No completed write at {self.path}")
-        return version
+        """Whether the folder holds anything that a reader would see."""
+        return self.history().latest() is not None or bool(self._files.visible_names(self.path))
 
     def holds(self, run: RunContext) -> bool:
         """Whether this batch of the run has already been published."""
-        version = self.history.latest()
-        return version is not None and version.includes(run)
+        return self._files.exists(self.history().marker(run))
 
     def resume(self, run: RunContext) -> RunContext:
         """The run with its original time, if the table's contents are from an attempt at it."""
-        version = self.history.latest()
-        if version is None or (version.job_name, version.run_id) != (run.job_name, run.run_id):
+        last = self.history().latest()
+        if last is None or (last.job_name, last.run_id) != (run.job_name, run.run_id):
             return run
-        return replace(run, run_at=datetime.fromisoformat(version.run_at))
+        return replace(run, run_at=datetime.fromisoformat(last.run_at))
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The table's rows. The frame keeps showing them after the table is replaced."""
-        if version is None and self._empty_schema and not self.exists():
+    def read(self) -> DataFrame:
+        """The table's rows. The frame is valid until its files are replaced."""
+        last = self.history().latest()
+        if last or self.exists():
+            return self.load(self.path, last)
+        if self._empty_schema:
             return no_rows(self.spark, self._empty_schema)
-        version = version or self.current()
-        if not version.folders:
-            return no_rows(self.spark, version.schema)
-        reader = self.spark.read.format(version.file_format)
-        if version.file_format in FORMAT_OPTIONS:
-            reader = reader.options(**FORMAT_OPTIONS[version.file_format]).schema(version.schema)
-        if version.partition_by is None:
-            return reader.load(version.folders)
-        return reader.load(version.folders, basePath=self.path).select(*version.schema.names)
-
-    def replace(self, rows: DataFrame, run: RunContext) -> Version:
+        raise TableNotFoundError(f"There is no table at {self.path}")
+
+    def load(self, folder: str, last: Write | None) -> DataFrame:
+        """A folder in the table's format; without a recorded schema, Spark merges the files'."""
+        options = FORMAT_OPTIONS.get(self.file_format, {})
+        reader = self.spark.read.format(self.file_format).options(**options)
+        if not (last and last.schema_json and self.file_format in FORMAT_OPTIONS):
+            return reader.load(folder, mergeSchema=True)
+        schema = StructType.fromJson(json.loads(last.schema_json))
+        rows = reader.schema(schema).load(folder)
+        return rows.select(*schema.names) if self.partition_by else rows
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall in; none if the table is absent."""
+        if not self.exists():
+            return no_rows(self.spark, self._empty_schema or rows.schema)
+        if self.partition_by is None:
+            return self.read()
+        column = F.col(self.partition_by)
+        values = [value for (value,) in rows.select(column).distinct().collect()]
+        return self.read().where(column.isin(values) | (column.isNull() & (None in values)))
+
+    def replace(self, rows: DataFrame, run: RunContext) -> Write:
         """Make ``rows`` the table's contents. They may be derived from the table itself."""
         return self._once(run, lambda: self.stage_replace(rows, run))
 
-    def append(self, rows: DataFrame, run: RunContext) -> Version:
-        """Add rows without touching the stored ones. Columns are matched by name and may be new."""
+    def append(self, rows: DataFrame, run: RunContext) -> Write:
+        """Add rows without touching the stored ones. Parquet tables can gain columns."""
         return self._once(run, lambda: self.stage_append(rows, run))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], run: RunContext
-    ) -> Version:
-        """Store ``combine(stored, rows)``, rewriting only the partitions that ``rows`` fall in."""
-
-        def stage() -> StagedWrite:
-            base = self.history.latest()
-            touched, untouched = self._split(base, rows)
-            return self._stage(combine(touched, rows), run, "MERGE", base, kept=untouched)
-
-        return self._once(run, stage)
-
-    def compact(self, run: RunContext) -> Version:
-        """Rewrite the files of many small appends as few well-filled ones."""
-        by = [self.partition_by] if self.partition_by else []
-        return self.replace(self.read().hint("rebalance", *by), run)
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in; none if the table is absent."""
-        return self._split(self.history.latest(), rows)[0]
+    ) -> Write:
+        """Replace only the partitions that ``rows`` fall in, by ``combine(stored, rows)``."""
+        return self._once(
+            run, lambda: self._stage(combine(self.read_partitions_of(rows), rows), run, _MERGE)
+        )
 
     def stage_replace(self, rows: DataFrame, run: RunContext) -> StagedWrite:
         """Write the files of a replacement without publishing it."""
-        return self._stage(rows, run, "REPLACE", self.history.latest(), kept=[])
+        return self._stage(rows, run, _REPLACE)
 
     def stage_append(self, rows: DataFrame, run: RunContext) -> StagedWrite:
         """Write the files of an append without publishing it."""
-        base = self.history.latest()
-        if base:
-            rows = _aligned(rows, base.schema)
-        elif self._empty_schema:
-            rows = _aligned(rows, T.StructType.fromDDL(self._empty_schema))
-        return self._stage(rows, run, "APPEND", base, kept=base.folders if base else [])
-
-    def adopt(self, location: str, run: RunContext) -> Version:
-        """Start an unpartitioned table from existing Parquet files, which stay where they are."""
-
-        def stage() -> StagedWrite:
-            base, rows = self.history.latest(), self.spark.read.parquet(location)
-            return self._staged(run, "ADOPT", base, rows.schema, [location], rows.count())
-
-        return self._once(run, stage)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced and unfinished writes, for a retention policy to remove."""
-        version = self.history.latest()
-        folders = version.folders if version else []
-        in_use = {part for folder in folders for part in folder.split("/")}
-        return [
-            f"{self.path}/{name}"
-            for name in self._files.names_in(self.path)
-            if name.startswith("write=") and name not in in_use
-        ]
-
-    def _once(self, run: RunContext, stage: Callable[[], StagedWrite]) -> Version:
+        if self._empty_schema:
+            declared = no_rows(rows.sparkSession, self._empty_schema)
+            rows = declared.unionByName(rows, allowMissingColumns=True)
+        return self._stage(rows, run, _APPEND)
+
+    def _once(self, run: RunContext, stage: Callable[[], StagedWrite]) -> Write:
         if not self.holds(run):
             publish(stage())
-        return self.current()
-
-    def _stage(
-        self,
-        rows: DataFrame,
-        run: RunContext,
-        operation: str,
-        base: Version | None,
-        kept: list[str],
-    ) -> StagedWrite:
-        if kept and (base.file_format, base.partition_by) != (self.file_format, self.partition_by):
-            raise SchemaMismatchError(f"{self.path} is stored in another format or partitioning")
-        folder = self._files.absolute(f"{self.path}/write=w{uuid.uuid4().hex[:16]}")
-        if self._single_file:
-            rows = rows.coalesce(1)
-        counter = Observation()
-        writer = rows.observe(counter, F.count("*").alias("rows")).write
-        options = FORMAT_OPTIONS.get(self.file_format, {})
+        return self._history.latest()
+
+    def _stage(self, rows: DataFrame, run: RunContext, operation: str) -> StagedWrite:
+        last, schema_json = self.history().latest(), rows.schema.toNullable().json()
+        differs = last is None or last.schema_json != schema_json
+        if operation != _REPLACE and differs and self.exists():
+            self._check_fit(rows)
+            schema_json = None if self.file_format == "parquet" else schema_json
+
+        name = uuid.uuid4().hex
+        written = self._write(rows, f"{self.path}/_staged/{name}/data")
+        now = utc_now().isoformat(timespec="microseconds")
+        number, at = (last.number + 1, max(now, last.written_at)) if last else (0, now)
+        writer = run.job_name, run.run_id, run.run_at.isoformat()
+        record = Write(number, operation, written, at, *writer, schema_json)
+        return StagedWrite(self, name, record, run)
+
+    def _check_fit(self, rows: DataFrame) -> None:
+        """Refuse rows with which Spark could no longer read the folder as one table."""
+        stored = {name.lower(): kind for name, kind in self.read().dtypes}
+        if self.file_format != "parquet" and list(stored) != list(map(str.lower, rows.columns)):
+            raise SchemaMismatchError(f"{self.path} has the columns {list(stored)}")
+        for name, kind in rows.dtypes:
+            if self.file_format == "parquet" and stored.get(name.lower(), kind) != kind:
+                raise SchemaMismatchError(f"{name} is stored as {stored[name.lower()]}, not {kind}")
+        for name in self._files.visible_names(self.path):
+            if (name.partition("=")[0] if "=" in name else None) != self.partition_by:
+                raise SchemaMismatchError(f"{self.path} is partitioned in another way")
+
+    def _write(self, rows: DataFrame, folder: str) -> int:
+        counter, options = Observation(), FORMAT_OPTIONS.get(self.file_format, {})
+        counted = rows.coalesce(1) if self._single_file else rows
+        writer = counted.observe(counter, F.count("*").alias("rows")).write
         writer.save(folder, self.file_format, partitionBy=self.partition_by, **options)
-        written = counter.get["rows"]
-        # Without rows, Spark writes no file at all to a partitioned folder.
-        has_files = written > 0 or self.partition_by is None
-        folders = [*kept, folder] if has_files else kept
-        return self._staged(run, operation, base, rows.schema, folders, written)
-
-    def _staged(
-        self,
-        run: RunContext,
-        operation: str,
-        base: Version | None,
-        schema: T.StructType,
-        folders: list[str],
-        rows_written: int,
-    ) -> StagedWrite:
-        version = Version.following(
-            base,
-            run,
-            operation=operation,
-            rows_written=rows_written,
-            file_format=self.file_format,
-            partition_by=self.partition_by,
-            schema_json=schema.toNullable().json(),
-            folders=folders,
-        )
-        return StagedWrite(self, version)
-
-    def _split(self, version: Version | None, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The stored rows in the partitions of ``rows``, and the folders of all other rows."""
-        if version is None:
-            return no_rows(self.spark, rows.schema), []
-        if version.partition_by is None:
-            return self.read(version), []
-        values = rows.select(F.col(version.partition_by).cast("string")).distinct().collect()
-        wanted = {f"{version.partition_by}={value or _NULL_PARTITION}" for (value,) in values}
-        touched, untouched = [], []
-        for folder in self._partition_folders(version):
-            is_wanted = unquote(folder.rpartition("/")[2]) in wanted
-            (touched if is_wanted else untouched).append(folder)
-        return self.read(replace(version, folders=touched)), untouched
-
-    def _partition_folders(self, version: Version) -> Iterator[str]:
-        prefix = f"{version.partition_by}="
-        for folder in version.folders:
-            if folder.rpartition("/")[2].startswith(prefix):
-                yield folder
-            else:
-                names = self._files.names_in(folder)
-                yield from (f"{folder}/{name}" for name in names if name.startswith(prefix))
+        if self.partition_by and not counter.get["rows"]:
+            # Without rows Spark writes no partition at all, and the folder would be unreadable.
+            nothing = no_rows(self.spark, rows.drop(self.partition_by).schema).write
+            nothing.save(f"{folder}/{self.partition_by}={_NULL_PARTITION}", self.file_format)
+        return counter.get["rows"]
+
+    def _announce(self, write: StagedWrite, commit: str) -> None:
+        """Note which moves publish a write, so that they can be finished after any stop."""
+        files, staged = self._files, f"{self.path}/_staged/{write.name}"
+        if files.exists(self.history().entry(write.record.number)):
+            raise ConcurrentWriteError(f"Another writer has published to {self.path}")
+        replaced = set()
+        if write.record.operation != _APPEND:
+            replaced = set(files.names_in(f"{staged}/data")) & set(files.names_in(self.path))
+            if write.record.operation == _REPLACE or self.partition_by is None:
+                replaced.update(files.visible_names(self.path))
+        if files.exists(self._pending):
+            files.move(self._pending, f"{staged}/abandoned.json")
+        files.create_text(f"{staged}/record.json", json.dumps(asdict(write.record)))
+        plan = {
+            "name": write.name,
+            "number": write.record.number,
+            "replaced": sorted(replaced),
+            "marker": files.absolute(self._history.marker(write.run)),
+            "commit": commit,
+        }
+        files.create_text(self._pending, json.dumps(plan))
+
+    def _complete(self) -> None:
+        """Carry out an announced write if it was committed. Every step can be repeated."""
+        files = self._files
+        with _moving_files:
+            if not files.exists(self._pending):
+                return
+            plan = json.loads(files.read_text(self._pending))
+            if plan["commit"] and not FileSystem(self.spark, plan["commit"]).exists(plan["commit"]):
+                return
+            staged = f"{self.path}/_staged/{plan['name']}"
+            retired = f"{self.path}/_retired/{plan['name']}"
+            for name in plan["replaced"]:
+                files.move_once(f"{self.path}/{name}", f"{retired}/{name}")
+            files.move_contents(f"{staged}/data", self.path)
+            files.move_once(f"{staged}/record.json", self._history.entry(plan["number"]))
+            files.move_once(staged, f"{retired}/_staged")
+            files.move_once(self._pending, f"{plan['marker']}/{plan['name']}.json")
 
 
 def publish(*writes: StagedWrite) -> None:
-    """Show staged writes to the readers of their tables, all together or not at all."""
-    if len(writes) == 1:
-        writes[0].table.history.add(writes[0].version)
-    elif writes:
-        home = writes[0].table
-        files = FileSystem(home.spark, home.path)
-        marker = files.absolute(f"{home.path}/_published/{uuid.uuid4().hex}")
-        for write in writes:
-            write.table.history.add(replace(write.version, awaits=marker))
-        files.create_text(marker, "")
+    """Show staged writes to the readers of their tables, all of them or none.
+
+    One small file commits them all. If the application stops after that, the next use of each table
+    finishes its moves.
+    """
+    commit = ""
+    if len(writes) > 1:
+        files = FileSystem(writes[0].table.spark, writes[0].table.path)
+        commit = files.absolute(f"{writes[0].table.path}/_published/{writes[0].name}")
+    for write in writes:
+        write.table._announce(write, commit)
+    if commit:
+        files.create_text(commit, "")
+    for write in writes:
+        write.table._complete()
 
 
 def write_history(tables: Mapping[str, Table]) -> DataFrame:
     """One row per completed write of the named tables."""
-    records = [
-        {
-            "table_name": name,
-            "table_path": table.path,
-            "table_version": version.number,
-            "operation": version.operation,
-            "row_count": version.rows_written,
-            "written_at": version.written_at,
-            "written_by": version.job_name,
-            "written_in_run": version.run_id,
-            "is_latest": age == 0,
-        }
-        for name, table in tables.items()
-        for age, version in enumerate(table.history.newest_first())
-    ]
-    schema = (
-        "table_name string, table_path string, table_version long, operation string, "
-        "row_count long, written_at timestamp_ntz, written_by string, written_in_run string, "
-        "is_latest boolean"
-    )
-    return literal_rows(next(iter(tables.values())).spark, records, schema)
-
-
-def _aligned(rows: DataFrame, stored: T.StructType) -> DataFrame:
-    """``rows`` with the stored columns first, null where they lack one, then their new ones."""
-    stored_types = {field.name.lower(): field.dataType.simpleString() for field in stored}
-    for name, data_type in rows.dtypes:
-        stored_type = stored_types.get(name.lower(), data_type)
-        if stored_type != data_type:
-            raise SchemaMismatchError(f"{name} is stored as {stored_type}, not {data_type}")
-    return no_rows(rows.sparkSession, stored).unionByName(rows, allowMissingColumns=True)
+
+    def writes_of(name: str, table: Table) -> DataFrame:
+        last = table.history().latest()
+        return table.history().read().select(
+            F.lit(name).alias("table_name"),
+            F.lit(table.path).alias("table_path"),
+            F.col("number").alias("table_version"),
+            "operation",
+            F.col("rows_written").alias("row_count"),
+            "written_at",
+            F.col("job_name").alias("written_by"),
+            F.col("run_id").alias("written_in_run"),
+            (F.col("number") == (last.number if last else -1)).alias("is_latest"),
+        )
+
+    return reduce(DataFrame.union, (writes_of(name, table) for name, table in tables.items()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.context import RunContext
+from lakewarden.operators.joins import split_by_batch
 from lakewarden.plans.dimension_apply import check_and_apply
 from lakewarden.plans.dimension_store import DimensionStore
 from lakewarden.sources.tables import Table
@@ -26,16 +27,19 @@ def maintain_dimension(inbox: Inbox, store: DimensionStore) -> StreamingQuery:
 def maintain_golden_zones(inbox: Inbox, master: Table) -> StreamingQuery:
     """Keep one golden record per match key, with the number of ``source_rows`` behind it.
 
-    The stored survivors compete with each batch, so the order of arrival does not matter.
+    The stored survivors of a batch's keys compete with it, so the order of arrival does not matter.
+    The other records are passed on without a shuffle.
     """
 
     def compete(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return zones.golden_records(
-            arrived.unionByName(stored.select(arrived.columns)),
+        touched, untouched = split_by_batch(stored, arrived, ["match_key"])
+        winners = zones.golden_records(
+            arrived.unionByName(touched.select(arrived.columns)),
             source_rows=F.sum("source_rows"),
             created_at_utc=F.min("created_at_utc"),
             updated_at_utc=F.max("updated_at_utc"),
         )
+        return winners.unionByName(untouched, allowMissingColumns=True)
 
     def upsert(batch: DataFrame, run: RunContext) -> None:
         arrived = zones.stamp_master(zones.with_match_keys(batch), run)

@@ -14,7 +14,6 @@ from lakewarden.functions.times import instant
 from lakewarden.operators.dimension.spec import DimensionSpec
 from lakewarden.operators.governance import ACTIVE
 from lakewarden.operators.matching.golden import match_key, survivors
-from lakewarden.operators.matching.pairs import record_pairs
 from lakewarden.operators.matching.scoring import STEWARD_REVIEW
 from lakewarden.operators.ordering import first_per_key, rank_descending
 from lakewarden.operators.quality.orphans import distinct_keys
@@ -101,10 +100,10 @@ def as_zone_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def review_queue(name_pairs: DataFrame, records: DataFrame, run: RunContext) -> DataFrame:
+def review_queue(zone_pairs: DataFrame, run: RunContext) -> DataFrame:
     """The pairs that a steward must review, with their ``queue_rank`` by confidence."""
-    doubtful = record_pairs(name_pairs.where(F.col("decision") == STEWARD_REVIEW), records)
-    queue = as_zone_pairs(doubtful).withColumn("review_status", F.lit("PENDING"))
+    doubtful = zone_pairs.where(F.col("decision") == STEWARD_REVIEW)
+    queue = doubtful.withColumn("review_status", F.lit("PENDING"))
     ranked = rank_descending(queue.drop("token_match"), "match_confidence", "queue_rank")
     return ranked.withColumn("submitted_at_utc", run.time)
 
@@ -128,6 +127,23 @@ def stamp_master(golden: DataFrame, run: RunContext) -> DataFrame:
     return golden.withColumns({"created_at_utc": run.time, "updated_at_utc": run.time})
 
 
+def keep_master_times(master: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give known match keys their stored creation time, and unchanged ones their update time."""
+    compared = [name for name in LOOKUP_COLUMNS if name in master.columns]
+    kept = ["created_at_utc", "updated_at_utc"]
+    if not {"match_key", *kept, *compared} <= set(stored.columns):
+        return master
+    before = F.struct(*kept, F.struct(*compared).alias("record"))
+    known = stored.groupBy("match_key").agg(F.min(before).alias("_before"))
+    unchanged = F.struct(*compared) == F.col("_before.record")
+    unchanged_since = F.when(unchanged, F.col("_before.updated_at_utc"))
+    times = {
+        "created_at_utc": F.coalesce("_before.created_at_utc", "created_at_utc"),
+        "updated_at_utc": F.coalesce(unchanged_since, "updated_at_utc"),
+    }
+    return master.join(known, "match_key", "left").withColumns(times).select(master.columns)
+
+
 def one_row_per_id(zones: DataFrame) -> DataFrame:
     """For each non-null id, its least row by the attributes."""
     identified = zones.select(*LOOKUP_COLUMNS).where(F.isnotnull("locationid"))
@@ -135,10 +151,13 @@ def one_row_per_id(zones: DataFrame) -> DataFrame:
 
 
 def comparable_records(zones: DataFrame) -> DataFrame:
-    """One record per id, with the fields besides its name on which two zones can agree."""
-    name = F.col("zone_norm")
+    """Each distinct description of an id, with the fields on which two zones can agree.
+
+    A zone without a name agrees with no other in any part of its name.
+    """
+    name = F.nullif("zone_norm", F.lit(""))
     return match_records(
-        with_match_keys(one_row_per_id(zones)),
+        with_match_keys(zones.select(*LOOKUP_COLUMNS).distinct()),
         first_word=first_word(name),
         last_word=last_word(name),
         qualifiers=qualifiers(name),

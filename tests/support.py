@@ -116,15 +116,15 @@ class Crash(BaseException):
 
 @contextmanager
 def crashing(path_part: str, after: int = 0, error: type[BaseException] = Crash) -> Iterator[None]:
-    """Fail to create history entries or markers whose path holds ``path_part``, but for a few."""
-    create, matches = FileSystem.create_text, count()
+    """Fail to put files or folders at paths that hold ``path_part``, but for the first few."""
+    move, matches = FileSystem.move, count()
 
-    def create_or_crash(files: FileSystem, path: str, text: str) -> None:
-        if path_part in path and next(matches) >= after:
-            raise error(path)
-        create(files, path, text)
+    def move_or_crash(files: FileSystem, source: str, target: str) -> None:
+        if path_part in target and next(matches) >= after:
+            raise error(target)
+        move(files, source, target)
 
-    with patch.object(FileSystem, "create_text", create_or_crash):
+    with patch.object(FileSystem, "move", move_or_crash):
         yield
 
 

@@ -1,12 +1,15 @@
 """The command line, from a configuration file to the stored tables."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from lakewarden.cli import main
 from lakewarden.plans.dimension_store import DimensionStore
 from lakewarden.plans.lake import Lake
+from lakewarden.plans.lake_flow import LakeConfig
 from lakewarden.queries.dataset import Dataset
 from lakewarden.sources.database import DatabaseTable, embedded_database_url
 from lakewarden.taxi.zones import ZONE
@@ -28,6 +31,12 @@ def test_the_lake_jobs_one_by_one_and_a_flow_that_the_gate_stops(spark, small_da
     assert main(["lake", "--config", str(config)]) == 1
 
 
+def test_the_configuration_in_the_readme_shows_the_defaults():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    document = json.loads(re.search("```json(.*?)```", readme, re.DOTALL)[1])
+    assert LakeConfig.from_document(document) == LakeConfig(**document["paths"])
+
+
 def test_the_dimension_commands(spark, tmp_path):
     feed = tmp_path / "zones.csv"
     feed.write_text("LocationID,Borough,Zone,service_zone\n1,North, Mill Park,Core\n")
@@ -44,6 +53,7 @@ def test_the_dimension_commands(spark, tmp_path):
     assert rows_of(store.runs.read(), "run_id", "trigger_type") == [("first", "schedule")]
     shown = ("zone_name", "approved_by", "is_current")
     assert rows_of(store.dimension.read(), *shown) == [("Mill Park", "owner", False)]
+    assert rows_of(store.changes.read(), "changed_by") == [(spark.sparkContext.sparkUser(),)] * 2
     merged = DimensionStore(spark, lakeside[1], ZONE).dimension.read()
     assert rows_of(merged, *shown) == [(" Mill Park", None, True)]
 

@@ -6,15 +6,18 @@ All names and their typos are made up for the tests.
 import random
 from fractions import Fraction
 from itertools import combinations, product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakewarden.operators.joins import tiled_join
 from lakewarden.operators.matching.clusters import merge_clusters
 from lakewarden.operators.matching.nearest import best_matches
 from lakewarden.operators.matching.pairs import (
     all_pairs,
     count_pairs,
+    count_pairs_by_block,
     likely_name_pairs,
     record_pairs,
 )
@@ -113,6 +116,12 @@ def test_the_search_finds_every_close_pair_once(
     assert expected
 
 
+def counted_pairs(records, name_pairs):
+    by_block = count_pairs_by_block(records, name_pairs)
+    likely = by_block.groupBy().sum("auto_merge_pairs", "steward_review_pairs").first()
+    return count_pairs(records, *likely).first()
+
+
 def test_likely_pairs_of_a_large_block_equal_the_best_of_all_pairs(spark):
     draw = random.Random(5)
     names = families(5, [draw.randrange(5, 40) for _ in range(70)])
@@ -123,7 +132,7 @@ def test_likely_pairs_of_a_large_block_equal_the_best_of_all_pairs(spark):
 
     everything = all_pairs(records, POLICY)
     name_pairs = likely_name_pairs(records, POLICY, POLICY.review)
-    likely, counts = record_pairs(name_pairs, records), count_pairs(records, name_pairs).first()
+    likely, counts = record_pairs(name_pairs, records), counted_pairs(records, name_pairs)
     assert rows_of(likely, *everything.columns) == rows_of(everything.where("decision <> 'REJECT'"))
     assert rows_of(everything.groupBy("decision").count()) == [
         ("AUTO_MERGE", counts.auto_merge_pairs),
@@ -136,7 +145,7 @@ def test_many_identical_records_repeat_their_pairs_without_meeting_each_other(sp
     copies = spark.range(200_500).select(F.lit(1).cast("long"), F.lit("B"), F.lit("MILL PARK"))
     records = frame(spark, RECORDS, [(2, "B", "MILL PARKS")] * 2).union(copies)
     name_pairs = likely_name_pairs(records, POLICY, POLICY.review)
-    likely, counts = record_pairs(name_pairs, records), count_pairs(records, name_pairs).first()
+    likely, counts = record_pairs(name_pairs, records), counted_pairs(records, name_pairs)
     assert all_pairs(records, POLICY).count() == likely.count() == 401_000
     assert counts.pairs_compared == counts.steward_review_pairs == 401_000
 
@@ -153,6 +162,15 @@ def test_screening_does_not_change_the_best_matches(spark):
     assert sum(row[3] is None for row in screened) == 3
 
 
+def test_only_records_without_a_near_match_meet_their_whole_block(spark):
+    master = frame(spark, RECORDS, [(1, "B", "MILL PARK"), (2, "B", "HARBOR POINT")])
+    incoming = frame(spark, RECORDS, [(7, "B", "MILL PARKS"), (8, "B", "HIGH POINT")])
+    with patch("lakewarden.operators.matching.nearest.tiled_join", wraps=tiled_join) as block_join:
+        matched = best_matches(incoming, master, POLICY)
+    assert rows_of(matched, "id", "matched_id") == [(7, 1), (8, 2)]
+    assert [rows_of(call.args[0], "id_a") for call in block_join.call_args_list] == [[(8,)]]
+
+
 @pytest.mark.parametrize("veto_share", [0.5, 0.8, 0.95])
 def test_clusters_honour_each_single_verdict(spark, veto_share):
     draw = random.Random(7)

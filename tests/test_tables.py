@@ -1,4 +1,4 @@
-"""Versioned tables and scratch space."""
+"""Replaceable tables and scratch space."""
 
 from dataclasses import replace
 from datetime import date, datetime
@@ -51,10 +51,20 @@ def test_an_unwritten_table_is_absent_or_empty(spark, table):
 
 def test_a_table_can_be_replaced_by_its_own_rows_while_it_is_read(spark, table):
     table.replace(spark.range(4), new_run())
-    earlier = table.read()
-    table.replace(earlier.where("id > 1"), new_run())
+    table.replace(table.read().where("id > 1"), new_run())
     assert rows_of(table.read()) == [(2,), (3,)]
-    assert earlier.count() == 4
+    assert spark.read.parquet(f"{table.path}/_retired/*/*.parquet").count() == 4
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_plain_reader_gets_exactly_the_latest_rows(spark, tmp_path, file_format, partition_by):
+    table = Table(spark, str(tmp_path), file_format=file_format, partition_by=partition_by)
+    for rows in ([(1, "mon"), (2, "tue")], [(3, "tue")]):
+        table.replace(frame(spark, "n long, day string", rows), new_run())
+    table.stage_replace(frame(spark, "n long, day string", [(4, "wed")]), new_run())
+    plain = spark.read.load(table.path, file_format)
+    assert [row.asDict() for row in plain.collect()] == [{"n": 3, "day": "tue"}]
 
 
 def test_failed_and_unpublished_writes_change_nothing(spark, table):
@@ -64,7 +74,7 @@ def test_failed_and_unpublished_writes_change_nothing(spark, table):
     table.stage_replace(spark.range(7), new_run())
     assert table.read().count() == 2
     assert rows_of(write_history({"t": table}), "table_version", "row_count") == [(0, 2)]
-    assert len(table.unused_folders()) == 2
+    assert spark.read.parquet(table.path).count() == 2
 
 
 def test_a_retried_task_is_written_and_counted_once(spark, table, run):
@@ -81,7 +91,7 @@ def test_a_retried_task_is_written_and_counted_once(spark, table, run):
 def test_each_batch_of_a_run_is_written_once_even_after_compaction(spark, table, run):
     for batch in (0, 0, 1, 0, 1):
         table.append(spark.range(3), replace(run, batch=batch))
-    assert len(table.compact(new_run()).folders) == 1
+    table.replace(table.read().coalesce(1), new_run())
     table.append(spark.range(3), replace(run, batch=1))
     assert table.read().count() == 6
 
@@ -93,13 +103,15 @@ def test_a_long_history_is_complete_and_in_order(spark, table):
     assert [row.row_count for row in history] == list(range(9))
     assert [row.is_latest for row in history] == [False] * 8 + [True]
     assert [row.written_at for row in history] == sorted(row.written_at for row in history)
+    assert len({entry.stat().st_size for entry in Path(table.path).glob("_history/*.json")}) == 1
 
 
 def test_appends_match_columns_by_name_and_refuse_other_types(spark, by_day):
-    first = by_day.append(frame(spark, DAYS, [(1, MONDAY)]), new_run())
-    second = by_day.append(frame(spark, "note string, DAY date", [("x", MONDAY)]), new_run())
-    assert rows_of(by_day.read()) == [(None, MONDAY, "x"), (1, MONDAY, None)]
-    assert second.folders[0] == first.folders[0]
+    by_day.append(frame(spark, DAYS, [(1, MONDAY)]), new_run())
+    first_files = set(by_day.read().inputFiles())
+    by_day.append(frame(spark, "note string, DAY date", [("x", MONDAY)]), new_run())
+    assert rows_of(by_day.read(), "n", "day", "note") == [(None, MONDAY, "x"), (1, MONDAY, None)]
+    assert first_files < set(by_day.read().inputFiles())
     with pytest.raises(SchemaMismatchError):
         by_day.append(frame(spark, "n string, day date", []), new_run())
 
@@ -107,6 +119,7 @@ def test_appends_match_columns_by_name_and_refuse_other_types(spark, by_day):
 def test_an_empty_partitioned_table_is_readable(spark, by_day):
     by_day.replace(frame(spark, DAYS, []), new_run())
     assert by_day.read().dtypes == [("n", "bigint"), ("day", "date")]
+    assert spark.read.parquet(by_day.path).isEmpty()
     by_day.append(frame(spark, DAYS, [(1, MONDAY)]), new_run())
     assert rows_of(by_day.read()) == [(1, MONDAY)]
 
@@ -124,7 +137,7 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, by_day):
     assert str(MONDAY) in kept
 
 
-@pytest.mark.parametrize("lost_file", ["one/_history", "two/_history", "_published"])
+@pytest.mark.parametrize("lost_file", ["one/_pending", "two/_pending", "_published"])
 def test_tables_are_published_together_or_not_at_all(spark, tmp_path, lost_file):
     tables = [Table(spark, str(tmp_path / name)) for name in ("one", "two")]
 
@@ -136,7 +149,23 @@ def test_tables_are_published_together_or_not_at_all(spark, tmp_path, lost_file)
         append_to_both()
     assert [table.read().count() for table in tables] == [1, 1]
     append_to_both()
-    assert [(table.read().count(), table.current().number) for table in tables] == [(2, 1), (2, 1)]
+    assert [table.read().count() for table in tables] == [2, 2]
+    assert [table.history().latest().number for table in tables] == [1, 1]
+
+
+@pytest.mark.parametrize("moves", range(5, 17))
+def test_a_publication_that_stops_after_its_commit_is_finished_later(spark, tmp_path, moves):
+    tables = [Table(spark, str(tmp_path / name), partition_by="day") for name in ("one", "two")]
+
+    def stage(rows):
+        return [table.stage_replace(frame(spark, DAYS, rows), new_run()) for table in tables]
+
+    publish(*stage([(1, MONDAY), (2, TUESDAY)]))
+    writes = stage([(3, TUESDAY)])
+    with crashing(str(tmp_path), after=moves), pytest.raises(Crash):
+        publish(*writes)
+    assert [rows_of(table.read()) for table in tables] == [[(3, TUESDAY)]] * 2
+    assert all(write.table.holds(write.run) for write in writes)
 
 
 def test_a_second_writer_is_noticed(spark, table):
@@ -146,15 +175,14 @@ def test_a_second_writer_is_noticed(spark, table):
         publish(slow)
 
 
-def test_adopted_files_stay_as_they_are(spark, table, tmp_path):
-    export = tmp_path / "export"
-    spark.range(3).write.parquet(str(export))
-    files = sorted(export.iterdir())
-    table.adopt(str(export), new_run())
-    table.append(spark.range(2), new_run())
-    table.replace(table.read().where("id > 0"), new_run())
-    assert table.read().count() == 3
-    assert sorted(export.iterdir()) == files
+def test_an_existing_folder_is_a_table_whose_files_are_never_deleted(spark, by_day):
+    frame(spark, DAYS, [(1, MONDAY)]).write.parquet(by_day.path, partitionBy="day")
+    files = {path.name for path in Path(by_day.path).rglob("*.parquet")}
+    by_day.append(frame(spark, DAYS, [(2, MONDAY)]), new_run())
+    assert rows_of(by_day.read()) == [(1, MONDAY), (2, MONDAY)]
+    by_day.replace(by_day.read().where("n > 1"), new_run())
+    assert rows_of(by_day.read()) == [(2, MONDAY)]
+    assert files < {path.name for path in Path(by_day.path).rglob("*.parquet")}
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
