@@ -16,12 +16,10 @@ from lakewarden.operators.dimension.temporal import ever_valid
 from lakewarden.operators.joins import Role
 from lakewarden.operators.ordering import number_rows, running_total
 from lakewarden.operators.skew import spread_join
-from lakewarden.sources.scratch import materialize, materialize_counted
+from lakewarden.sources.scratch import materialize
 
-# A key with more stretches than this is joined on a time cell as well as on the key.
+# A fact is compared with at most this many stretches, or cells of stretches, in one join.
 BUSY_KEY_STRETCHES = 64
-# The cells' starts are broadcast, so in a huge dimension cells widen until there are about so many.
-_MOST_CELLS = 500_000
 _SLOTS_PER_PIECE = 4_096
 
 
@@ -39,30 +37,27 @@ class Timeline:
         columns: Sequence[str],
         busy_key_stretches: int = BUSY_KEY_STRETCHES,
     ):
-        stretches, stretch_count = materialize_counted(_flatten(dimension, spec, columns))
-        per_cell = 1 + stretch_count // _MOST_CELLS
-        sizes = stretches.groupBy("_key").count()
-        busy = sizes.where(F.col("count") > max(busy_key_stretches, per_cell))
-        self._most_cells = (busy.agg(F.max("count")).first()[0] or 0) // per_cell
-        if not self._most_cells:
-            self._stretches = stretches.withColumn("_cell", F.lit(0))
+        stretches = materialize(_flatten(dimension, spec, columns))
+        longest = stretches.groupBy("_key").count().agg(F.max("count")).first()[0] or 0
+        self._stretches, self._levels = stretches.withColumn("_cell", F.lit(0)), []
+        if longest <= busy_key_stretches:
             return
 
-        # Cells hold equally many stretches, however unevenly these are spread over time.
-        busy_keys = F.broadcast(busy.select("_key"))
-        crowded = stretches.join(busy_keys, "_key", "left_semi")
-        ranked = running_total(crowded, ["_key"], ["_from"], F.lit(1), "_cell")
-        cells = materialize(
-            ranked.withColumn("_cell", quotient(F.col("_cell") - 1, per_cell).cast("int"))
+        # Cells are cut by rank, so they are equally full however unevenly the versions are spread
+        # over time. Many cells are grouped again, which makes a search tree of a few levels.
+        ranked = running_total(stretches, ["_key"], ["_from"], F.lit(1), "_cell")
+        below = self._stretches = materialize(
+            ranked.withColumn("_cell", quotient(F.col("_cell") - 1, busy_key_stretches))
         )
-        self._cell_starts = materialize(
-            cells.groupBy("_key", "_cell")
-            .agg(F.min("_from").alias("_from"))
-            .groupBy(F.col("_key").alias("_busy_key"))
-            .agg(F.sort_array(F.collect_list("_from")).alias("_starts"))
-        )
-        quiet = stretches.join(busy_keys, "_key", "left_anti").withColumn("_cell", F.lit(0))
-        self._stretches = materialize(cells.unionByName(quiet))
+        while longest > busy_key_stretches:
+            below = materialize(
+                below.where(F.col("_cell") > 0)
+                .groupBy("_key", F.col("_cell").alias("_child"))
+                .agg(F.min("_from").alias("_from"), F.max_by("_to", "_from").alias("_to"))
+                .withColumn("_cell", quotient(F.col("_child"), busy_key_stretches))
+            )
+            self._levels.insert(0, below)
+            longest /= busy_key_stretches
 
     def attach(self, facts: DataFrame, role: Role, columns: Mapping[str, str]) -> DataFrame:
         """Add the version in force for the role's key at the role's time, or nulls without one.
@@ -72,23 +67,15 @@ class Timeline:
         time = F.col(role.time)
         covers = (F.col("_from") <= time) & (F.isnull("_to") | (F.col("_to") > time))
         keys = {role.key: "_key", "_fact_cell": "_cell"}
-        placed = self._with_cell(facts, role)
+        # Cell 0 is never listed: it is where a fact goes that no other cell covers.
+        placed = facts.withColumn("_fact_cell", F.lit(0))
+        for level in self._levels:
+            placed = spread_join(placed, level, keys, "left", where=covers)
+            placed = placed.select(*facts.columns, F.zeroifnull("_child").alias("_fact_cell"))
         found = (F.col(f"_found_{name}").alias(shown) for name, shown in columns.items())
         joined = spread_join(placed, self._stretches, keys, "left", where=covers)
         return joined.select(*facts.columns, *found)
 
-    def _with_cell(self, facts: DataFrame, role: Role) -> DataFrame:
-        """Add the last cell that starts by each fact's time, found by binary search."""
-        facts = facts.withColumn("_fact_cell", F.lit(0))
-        if self._most_cells:
-            starts = F.broadcast(self._cell_starts)
-            facts = facts.join(starts, F.col(role.key) == F.col("_busy_key"), "left")
-        for bit in reversed(range(self._most_cells.bit_length())):
-            cell, later = F.col("_fact_cell"), F.col("_fact_cell") + (1 << bit)
-            has_begun = F.get("_starts", later) <= F.col(role.time)
-            facts = facts.withColumn("_fact_cell", F.when(has_begun, later).otherwise(cell))
-        return facts
-
 
 def _flatten(dimension: DataFrame, spec: DimensionSpec, columns: Sequence[str]) -> DataFrame:
     """Disjoint stretches ``(_key, _from, _to)`` with the columns of the version that wins there.
