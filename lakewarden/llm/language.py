@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.llm.documents import text_or_empty
@@ -40,6 +40,24 @@ class LanguageModel:
     weights: np.ndarray
     longest_ngram: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, as one row per language."""
+        columns = zip(self.languages, self.weights.T.astype("<f4"))
+        rows = [(name, column.tobytes(), self.longest_ngram) for name, column in columns]
+        schema = "language string, weights binary, longest_ngram int"
+        spark.createDataFrame(rows, schema).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` wrote."""
+        rows = sorted(spark.read.parquet(path).collect())
+        weights = np.frombuffer(b"".join(row.weights for row in rows), "<f4")
+        return cls(
+            tuple(row.language for row in rows),
+            weights.reshape(len(rows), 1 << _SLOT_BITS).T.copy(),
+            max((row.longest_ngram for row in rows), default=1),
+        )
+
 
 def ngram_presence(text: str, longest_ngram: int) -> np.ndarray:
     """Which slots the n-grams of the whole, lower-cased text fall into."""

@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from lakewarden.llm import queries
-from lakewarden.llm.language import fit_language_model, identify_language, ngram_presence
+from lakewarden.llm.language import (
+    LanguageModel,
+    fit_language_model,
+    identify_language,
+    ngram_presence,
+)
 from tests.llm.corpora import documents, prose, stored_rows
 from tests.support import in_order, rows_of
 
@@ -61,7 +66,11 @@ def test_only_texts_without_a_letter_are_undetermined(spark, request, corpus):
     assert all(0 <= row.score <= 1 and row.held_out is not None for row in rows)
 
 
-def test_a_rare_language_gets_into_a_small_sample(spark):
+def test_a_rare_language_gets_into_a_small_sample_and_a_saved_model(spark, tmp_path):
     rows = [(n, prose(n, 20), "common") for n in range(300)] + [(300, "ξένη γλώσσα", "rare")]
     model = fit_language_model(documents(spark, rows + rows[:1] * 500), sample_rows=12, landmarks=8)
     assert model.languages == ("common", "rare")
+    model.save(spark, str(tmp_path / "model"))
+    loaded = LanguageModel.load(spark, str(tmp_path / "model"))
+    found = identify_language(documents(spark, rows[-2:]), loaded)
+    assert rows_of(found, "lang", "lang_pred") == [("common", "common"), ("rare", "rare")]
