@@ -27,7 +27,6 @@ from lakewarden.sources.history import History, Write
 _REPLACE, _APPEND, _MERGE = "REPLACE", "APPEND", "MERGE"
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_moving_files = RLock()
 
 
 @dataclass(frozen=True)
@@ -72,6 +71,7 @@ class Table:
         self._single_file = single_file
         self._empty_schema = empty_schema
         self._pending = f"{self.path}/_pending.json"
+        self._moving_files = RLock()
 
     @cached_property
     def _files(self) -> FileSystem:
@@ -225,7 +225,7 @@ class Table:
     def _complete(self) -> None:
         """Carry out an announced write if it was committed. Every step can be repeated."""
         files = self._files
-        with _moving_files:
+        with self._moving_files:
             if not files.exists(self._pending):
                 return
             plan = json.loads(files.read_text(self._pending))
@@ -237,7 +237,7 @@ class Table:
                 files.move_once(f"{self.path}/{name}", f"{retired}/{name}")
             files.move_contents(f"{staged}/data", self.path)
             files.move_once(f"{staged}/record.json", self._history.entry(plan["number"]))
-            files.move_once(staged, f"{retired}/_staged")
+            files.move_once(staged, plan["marker"])
             files.move_once(self._pending, f"{plan['marker']}/{plan['name']}.json")
 
 
