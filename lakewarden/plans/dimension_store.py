@@ -7,6 +7,9 @@ from lakewarden.operators.dimension.spec import CHECK_SCHEMA, HEADER_SCHEMA, Dim
 from lakewarden.operators.governance import RUN_SCHEMA
 from lakewarden.sources.tables import StagedWrite, Table
 
+# Staging has a folder per run. It is named by the MD5 of the run id, which may be any text.
+RUN_KEY = "run_key"
+
 
 class DimensionStore:
     """A dimension with its headers, ledgers and reports, each at ``<root>/<its name>``.
@@ -28,7 +31,9 @@ class DimensionStore:
         self.runs = table("runs", RUN_SCHEMA)
         self.checks = table("checks", CHECK_SCHEMA)
 
-        self.staging = table("staging", spec.staging_schema, partition_by="run_id")
+        self.staging = table(
+            "staging", f"{spec.staging_schema}, {RUN_KEY} string", partition_by=RUN_KEY
+        )
         self.refused_files = table("refused_files")
 
         self.run_outcomes = table("run_outcomes")

@@ -20,7 +20,7 @@ from lakewarden.plans.dimension_apply import (
     prepare_apply,
 )
 from lakewarden.plans.dimension_flow import run_dimension_flow
-from lakewarden.plans.dimension_store import DimensionStore
+from lakewarden.plans.dimension_store import RUN_KEY, DimensionStore
 from lakewarden.plans.staging import append_runs_to_database, load_feed
 from lakewarden.plans.stewardship import process_requests
 from lakewarden.queries.dataset import Dataset
@@ -43,7 +43,7 @@ def zone_feed_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data.new_store()
     source = FeedSource(data.path("zone_file_lines"), "parquet", run_per_file=True)
     load_feed(store, source, ZONE_FEED, RunContext("load_feed"))
-    return store.staging.read()
+    return store.staging.read().drop(RUN_KEY)
 
 
 def staging_database_append(spark: SparkSession, data_dir: str) -> DataFrame:
