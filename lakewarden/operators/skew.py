@@ -49,7 +49,9 @@ def spread_join(
         conditions.append(where)
 
     counted = facts if census is None else census
-    if not is_broadcastable(lookup) and (hot := _hot_keys(counted, list(keys))):
+    if is_broadcastable(lookup):
+        lookup = F.broadcast(lookup)
+    elif hot := _hot_keys(counted, list(keys)):
         salts = F.broadcast(literal_rows(facts.sparkSession, hot, "_hot long, _salts int"))
         count = F.coalesce("_salts", F.lit(1))
 
