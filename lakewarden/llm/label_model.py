@@ -46,28 +46,28 @@ class LabelModel:
         """The log odds of a document on which all rules abstain."""
         return math.log(self.good_share / (1 - self.good_share))
 
-    def posterior(self, votes: Column) -> Column:
-        """The probability that a document with this array of votes is good."""
+    def posterior(self, votes: Sequence[Column]) -> Column:
+        """The probability that a document with these votes is good."""
         log_odds = F.lit(self.prior_log_odds())
-        for rule, weights in enumerate(self.evidence()):
-            log_odds += F.lit([weights[BAD], weights[ABSTAIN], weights[GOOD]])[votes[rule] - BAD]
+        for vote, weights in zip(votes, self.evidence()):
+            log_odds += F.lit([weights[BAD], weights[ABSTAIN], weights[GOOD]])[vote - BAD]
         return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_label_model(rows: DataFrame, votes: Column, rules: int) -> LabelModel:
-    """Fit by expectation-maximisation to the votes of all rows, in a single pass over them.
+def fit_label_model(rows: DataFrame, rules: Sequence[Column]) -> LabelModel:
+    """Fit by expectation-maximisation to the rules' votes on all rows, in a single pass.
 
     Spark counts each pattern of votes, which is all the likelihood depends on. Without rows the
     model is its prior.
     """
-    if rules > MOST_RULES:
+    if len(rules) > MOST_RULES:
         raise ValueError(f"A label model takes at most {MOST_RULES} rules")
-    patterns = sorted(rows.groupBy(votes.alias("votes")).count().collect())
+    patterns = sorted(rows.groupBy(F.array(*rules).alias("votes")).count().collect())
     # A bad document is usually bad in one way and passes most rules. So the search starts from the
     # belief that each objection halves its chances, and not from a majority vote.
     beliefs = [0.5 ** votes.count(BAD) for votes, _ in patterns]
     for _ in range(_MOST_STEPS):
-        model = _maximise(patterns, beliefs, rules)
+        model = _maximise(patterns, beliefs, len(rules))
         before, beliefs = beliefs, _expect(model, patterns)
         if all(abs(old - new) < _TOLERANCE for old, new in zip(before, beliefs)):
             break

@@ -137,14 +137,15 @@ def judge_quality(
     base_failed = (signals["n_words"] < _FEWEST_WORDS) | (
         100 * signals["n_repeat_words"] > _MOST_REPEATED_PERCENT * signals["n_words"]
     )
-    cast = rules(signals)
-    votes = F.array(*cast.values())
-    probability = fit_label_model(measured.where(~base_failed), votes, len(cast)).posterior(votes)
-    verdict = (
-        signals.withField("votes", F.map_from_arrays(F.lit(list(cast)), votes))
-        .withField("probability", probability)
-        .withField("base_failed", base_failed)
-        .withField("kept", ~base_failed & (probability >= min_probability))
+    named = rules(signals)
+    votes = list(named.values())
+    probability = fit_label_model(measured.where(~base_failed), votes).posterior(votes)
+    verdict = F.struct(
+        "quality.*",
+        F.map_from_arrays(F.lit(list(named)), F.array(*votes)).alias("votes"),
+        probability.alias("probability"),
+        base_failed.alias("base_failed"),
+        (~base_failed & (probability >= min_probability)).alias("kept"),
     )
     return measured.withColumn("quality", verdict)
 
