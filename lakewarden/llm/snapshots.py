@@ -8,7 +8,7 @@ import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,14 +28,45 @@ DIGESTS_PER_GROUP = 1_000_000
 _FILTER_COLUMNS = "shard long, seed long, segment_length long, cells binary"
 
 
+@dataclass(frozen=True)
+class _Buckets:
+    """A Parquet folder bucketed by digest, which Spark offers only through its catalog."""
+
+    spark: SparkSession
+    folder: str
+    count: int
+    columns: str
+
+    def add(self, rows: DataFrame) -> None:
+        with self._named() as name, freeing_shuffles(self.spark):
+            rows.write.insertInto(name)
+
+    def read(self) -> DataFrame:
+        with self._named() as name:
+            return self.spark.table(name)
+
+    @contextmanager
+    def _named(self) -> Iterator[str]:
+        """A passing table name. The table is external, so dropping it leaves the files alone."""
+        name, files = f"snapshot_{uuid.uuid4().hex}", FileSystem(self.spark, self.folder)
+        self.spark.sql(
+            f"CREATE TABLE {name} ({self.columns}) USING parquet CLUSTERED BY (digest) "
+            f"INTO {self.count} BUCKETS LOCATION {files.absolute(self.folder)!r}"
+        )
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+
 class Snapshot:
     """The snapshot at ``path``. ``texts`` has ``digest``, ``text``, ``keeper`` and ``copies``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._summary = spark.read.parquet(f"{path}/summary").first()
         self._filters = spark.read.schema(_FILTER_COLUMNS).parquet(f"{path}/filters")
-        stored = _read_buckets(spark, f"{path}/texts", self._summary.buckets)
-        self.texts = stored.where(F.col("copies").isNotNull())
+        stored = _Buckets(spark, f"{path}/texts", self._summary.buckets, self._summary.columns)
+        self.texts = stored.read().where(F.col("copies").isNotNull())
 
     @classmethod
     def write(cls, rows: DataFrame, path: str) -> "Snapshot":
@@ -51,24 +82,26 @@ class Snapshot:
         groups = rows.groupBy("digest").agg(F.collect_set("text").alias("text"), *tally)
         alone = F.size("text") == 1
         text, copies = F.when(alone, F.col("text")[0]), F.when(alone, F.col("copies"))
-        _add_to_buckets(groups.withColumns({"text": text, "copies": copies}), folder, buckets)
+        texts = groups.withColumns({"text": text, "copies": copies})
+        columns = ", ".join(f"{name} {kind}" for name, kind in texts.dtypes)
+        table = _Buckets(spark, folder, buckets, columns)
+        table.add(texts)
 
         # A digest that several texts share was stored as a blank; each text now gets its own row.
-        stored = spark.read.parquet(folder)
+        stored = table.read()
         digests, unshared = stored.agg(F.count("*"), F.count("copies")).first()
         if unshared < digests:
             shared = stored.where(F.isnull("copies")).select("digest")
             colliding = spread_join(rows, materialize(shared), ["digest"], "left_semi")
             apart = colliding.groupBy("digest", "text").agg(*tally)
-            _add_to_buckets(apart.repartition(buckets, "digest"), folder, buckets)
+            table.add(apart.repartition(buckets, "digest"))
 
         shards = max(buckets, math.ceil(digests / DIGESTS_PER_GROUP))
         keys = stored.select(*_filter_key(shards))
         filters = keys.groupBy("shard").applyInArrow(_build_filter, _FILTER_COLUMNS)
         filters.write.parquet(f"{path}/filters")
-        summary = one_row(
-            spark, buckets=buckets, shards=shards, digests=digests, collided=unshared < digests
-        )
+        layout = {"buckets": buckets, "columns": columns, "shards": shards}
+        summary = one_row(spark, **layout, digests=digests, collided=unshared < digests)
         summary.write.parquet(f"{path}/summary")
         return cls(spark, path)
 
@@ -129,32 +162,3 @@ def _positives(digests: pa.Table, filters: pa.Table) -> pa.Table:
         return digests.select(["digest"]).slice(0, 0)
     stored = FuseFilter(**filters.select(["seed", "segment_length", "cells"]).to_pylist()[0])
     return digests.select(["digest"]).filter(stored.may_contain(digests["key"].to_numpy()))
-
-
-@contextmanager
-def _bucketed_table(like: DataFrame, folder: str, buckets: int) -> Iterator[str]:
-    """A passing catalog name for the folder, as Spark offers buckets only through its catalog.
-
-    The table is external, so dropping the name leaves the files alone.
-    """
-    spark, name = like.sparkSession, f"snapshot_{uuid.uuid4().hex}"
-    columns = ", ".join(f"{column} {kind}" for column, kind in like.dtypes)
-    location = FileSystem(spark, folder).absolute(folder)
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet "
-        f"CLUSTERED BY (digest) INTO {buckets} BUCKETS LOCATION {location!r}"
-    )
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE {name}")
-
-
-def _add_to_buckets(rows: DataFrame, folder: str, buckets: int) -> None:
-    with _bucketed_table(rows, folder, buckets) as name, freeing_shuffles(rows.sparkSession):
-        rows.write.insertInto(name)
-
-
-def _read_buckets(spark: SparkSession, folder: str, buckets: int) -> DataFrame:
-    with _bucketed_table(spark.read.parquet(folder), folder, buckets) as name:
-        return spark.table(name)
