@@ -135,9 +135,9 @@ class Snapshot:
         """The ``text_id`` of each incoming text that is here too, with its keeper and copies here.
 
         Only the filters' positives meet the buckets, where their bytes are compared. The stored
-        texts are not shuffled.
+        texts stream past them and are neither shuffled nor sorted.
         """
-        positives = materialize(self.screen(incoming))
+        positives = materialize(self.screen(incoming)).hint("shuffle_hash")
         suspects = incoming.texts.join(positives, "digest", "left_semi").select(
             "digest", F.col("text").alias("suspect"), incoming.text_id().alias("text_id")
         )
