@@ -19,7 +19,7 @@ _COLUMNS = (
 
 @dataclass(frozen=True)
 class Write:
-    """One completed write. ``schema_json`` is set while all the table's files have that schema."""
+    """One completed write. ``is_mixed`` says that older files of the table have another schema."""
 
     number: int
     operation: str
@@ -28,7 +28,8 @@ class Write:
     job_name: str
     run_id: str
     run_at: str
-    schema_json: str | None
+    schema_json: str
+    is_mixed: bool
 
 
 class History:

@@ -111,12 +111,16 @@ class Table:
         raise TableNotFoundError(f"There is no table at {self.path}")
 
     def load(self, folder: str, last: Write | None) -> DataFrame:
-        """A folder in the table's format; without a recorded schema, Spark merges the files'."""
+        """A folder of the table. Spark merges the files' schemas unless known to be equal."""
         options = FORMAT_OPTIONS.get(self.file_format, {})
         reader = self.spark.read.format(self.file_format).options(**options)
-        if not (last and last.schema_json and self.file_format in FORMAT_OPTIONS):
+        if not (last and self.file_format in FORMAT_OPTIONS):
             return reader.load(folder, mergeSchema=True)
         schema = StructType.fromJson(json.loads(last.schema_json))
+        if last.is_mixed:
+            rows, by = reader.load(folder, mergeSchema=True), self.partition_by
+            typed = {field.name.lower(): field.dataType for field in schema}
+            return rows.withColumn(by, F.col(by).cast(typed[by.lower()])) if by else rows
         rows = reader.schema(schema).load(folder)
         return rows.select(*schema.names) if self.partition_by else rows
 
@@ -164,17 +168,18 @@ class Table:
 
     def _stage(self, rows: DataFrame, run: RunContext, operation: str) -> StagedWrite:
         last, schema_json = self.history().latest(), rows.schema.toNullable().json()
-        differs = last is None or last.schema_json != schema_json
+        differs = last is None or last.is_mixed or last.schema_json != schema_json
+        is_mixed = False
         if operation != _REPLACE and differs and self.exists():
             self._check_fit(rows)
-            schema_json = None if self.file_format == "parquet" else schema_json
+            is_mixed = self.file_format == "parquet"
 
         name = uuid.uuid4().hex
         written = self._write(rows, f"{self.path}/_staged/{name}/data")
         now = utc_now().isoformat(timespec="microseconds")
         number, at = (last.number + 1, max(now, last.written_at)) if last else (0, now)
         writer = run.job_name, run.run_id, run.run_at.isoformat()
-        record = Write(number, operation, written, at, *writer, schema_json)
+        record = Write(number, operation, written, at, *writer, schema_json, is_mixed)
         return StagedWrite(self, name, record, run)
 
     def _check_fit(self, rows: DataFrame) -> None:
