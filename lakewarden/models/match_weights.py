@@ -169,7 +169,8 @@ def estimate_match_weights(
 
     Look-alikes are expected to differ in the ``distinguishing`` fields. Pairs from the auto-merge
     threshold up should be duplicates with the given ``precision``, and pairs from the review
-    threshold up should hold ``recall`` of the duplicates that the model sees.
+    threshold up should hold ``recall`` of the duplicates that the model sees. It takes duplicates
+    with very different names for unrelated, so the recall against stewards' verdicts is lower.
     """
     fields = records.drop("id", "block", "name").columns
     table = count_patterns(records, fields)
