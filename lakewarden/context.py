@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.functions.times import instant
@@ -26,7 +26,7 @@ class RunContext:
     job_name: str
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     run_at: datetime = field(default_factory=utc_now)
-    actor: str = "SYSTEM"
+    actor: str | None = None
     trigger: str = "manual"
     data_owner: str = "analytics-team"
     batch: int = 0
@@ -36,6 +36,10 @@ class RunContext:
         """The run's time as a column."""
         return instant(self.run_at)
 
+    def acting_user(self, spark: SparkSession) -> str:
+        """Whom the ledgers record: the ``actor``, or else the user who runs the application."""
+        return self.actor or spark.sparkContext.sparkUser()
+
     def step(self, name: str) -> "RunContext":
         """The same run, for one named step of its job."""
         return replace(self, job_name=f"{self.job_name}.{name}")

@@ -62,7 +62,7 @@ def prepare_apply(
 
     Readers see none of it yet. Runs that already have a header are left out.
     """
-    spec, actor = store.spec, run.actor
+    spec, actor = store.spec, run.acting_user(store.spark)
     dimension, headers, ledger = store.dimension.read(), store.headers.read(), store.changes.read()
     unregistered = runs.join(spec.own_headers(headers), "run_id", "left_anti")
     runs, run_count = materialize_counted(unregistered.select("run_id", "run_at"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.context import RunContext
+from lakewarden.context import RunContext, utc_now
 from lakewarden.operators.dimension import stewardship
 from lakewarden.operators.dimension.spec import APPROVE, ROLLBACK
 from lakewarden.plans.dimension_store import DimensionStore
@@ -15,28 +15,32 @@ from lakewarden.sources.scratch import scratch_scope
 from lakewarden.sources.tables import StagedWrite, publish
 
 
-def approve_run(store: DimensionStore, run_id: str, approver: str | None, at: datetime) -> str:
-    """Approve one run's header and versions, and return the request's outcome."""
+def approve_run(
+    store: DimensionStore, run_id: str, approver: str | None = None, at: datetime | None = None
+) -> str:
+    """Approve one run's header and versions, by default as the current user; return the outcome."""
     return _single_request(store, APPROVE, run_id, approver, at)
 
 
-def roll_back_run(store: DimensionStore, run_id: str, actor: str | None, at: datetime) -> str:
-    """Withdraw one run's current versions, and return the request's outcome."""
+def roll_back_run(
+    store: DimensionStore, run_id: str, actor: str | None = None, at: datetime | None = None
+) -> str:
+    """Withdraw one run's current versions, by default as the current user; return the outcome."""
     return _single_request(store, ROLLBACK, run_id, actor, at)
 
 
 def _single_request(
-    store: DimensionStore, action_type: str, run_id: str, actor: str | None, at: datetime
+    store: DimensionStore, action_type: str, run_id: str, actor: str | None, at: datetime | None
 ) -> str:
+    run = RunContext(action_type.lower(), run_at=at or utc_now(), actor=actor)
     request = {
         "action_id": 1,
         "run_id": run_id,
         "action_type": action_type,
-        "actor": actor,
-        "requested_at": at.isoformat(),
+        "actor": run.acting_user(store.spark),
+        "requested_at": run.run_at.isoformat(),
     }
     requests = literal_rows(store.spark, [request], stewardship.REQUEST_SCHEMA)
-    run = RunContext(action_type.lower(), run_at=at)
     return process_requests(store, requests, run).first()["outcome"]
 
 
