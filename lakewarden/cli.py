@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.context import RunContext
+from lakewarden.operators.dimension.feed_checks import STALE
 from lakewarden.operators.dimension.stewardship import DONE
 from lakewarden.operators.governance import FAILED
-from lakewarden.plans import dimension_flow, ingest, lake_flow, staging, stewardship
+from lakewarden.plans import dimension_flow, ingest, lake_flow, recovery, staging, stewardship
 from lakewarden.plans.dimension_apply import merge_unchecked
 from lakewarden.plans.dimension_store import DimensionStore
 from lakewarden.plans.lake_flow import LakeConfig
@@ -64,6 +65,13 @@ def _audit(spark: SparkSession, args: Namespace, run: RunContext) -> None:
     audit_orphans(args.config.open_lake(spark), run)
 
 
+def _history(spark: SparkSession, args: Namespace, run: RunContext) -> None:
+    """Print the figures of the flow's finished runs, a line of JSON for each."""
+    history = lake_flow.run_history(args.config.open_lake(spark))
+    for finished in history.orderBy("run_id").toLocalIterator():
+        print(json.dumps(finished.asDict()))
+
+
 def _dimension(spark: SparkSession, args: Namespace, run: RunContext) -> bool:
     """Stage a zone feed, check it and apply it to the dimension."""
     store = DimensionStore(spark, args.store, ZONE)
@@ -101,6 +109,23 @@ def _rollback(spark: SparkSession, args: Namespace, run: RunContext) -> bool:
     return stewardship.roll_back_run(store, args.applied_run, run.actor, run.run_at) == DONE
 
 
+def _resubmit(spark: SparkSession, args: Namespace, run: RunContext) -> bool:
+    """Quarantine the offending rows of failed runs, and submit the rest as corrected runs."""
+    locations = {name: path for name in ("staging", "quarantine") if (path := getattr(args, name))}
+    store = DimensionStore(spark, args.store, ZONE, **locations)
+    rows = recovery.resubmit_failed_runs(store, run, args.failed_runs)
+    outcomes = dict(rows.groupBy("outcome").count().collect())
+    log.info("Rows by outcome: %s", outcomes)
+    return STALE not in outcomes
+
+
+def _repair(spark: SparkSession, args: Namespace, run: RunContext) -> None:
+    """Mend the dimension's current flags, intervals and change hashes."""
+    store = DimensionStore(spark, args.store, ZONE)
+    repaired = recovery.repair_dimension(store, run).count()
+    log.info("Repaired %d versions; see %s", repaired, store.repairs.path)
+
+
 def _feed(args: Namespace) -> FeedSource:
     return FeedSource(args.feed, args.format, not args.no_header, args.schema, args.run_per_file)
 
@@ -149,6 +174,7 @@ def _parser() -> ArgumentParser:
     add("quality", _quality, lake)
     add("match", _match, lake)
     add("audit", _audit, lake)
+    add("history", _history, lake)
     add("dimension", _dimension, store, feed).add_argument(
         "--strict", action="store_true", help="apply nothing if any run fails a check"
     )
@@ -159,6 +185,11 @@ def _parser() -> ArgumentParser:
     add("merge", _merge, store, feed)
     add("approve", _approve, store, request)
     add("rollback", _rollback, store, request)
+    resubmit = add("resubmit", _resubmit, store)
+    resubmit.add_argument("failed_runs", nargs="*", help="run ids; all failed runs by default")
+    resubmit.add_argument("--staging", help="the staging table, if it lies outside the store")
+    resubmit.add_argument("--quarantine", help="where offending rows go; in the store by default")
+    add("repair", _repair, store)
     return parser
 
 
@@ -171,7 +202,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     given = {field.name: getattr(args, field.name, None) for field in fields(RunContext)}
     given["job_name"] = args.job_name or args.name
     spark = build_session(f"lakewarden {given['job_name']}")
-    given["actor"] = args.actor or spark.sparkContext.sparkUser()
     run = RunContext(**{name: value for name, value in given.items() if value is not None})
     log.info("Starting run %s of job %s", run.run_id, run.job_name)
     refused = args.command(spark, args, run) is False

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import pairs_among
 from lakewarden.functions.text import change_hash, raw_change_hash
-from lakewarden.operators.dimension.spec import INSERT, ROLLED_BACK, DimensionSpec
+from lakewarden.operators.dimension.spec import (
+    APPROVED,
+    INSERT,
+    ROLLBACK,
+    ROLLED_BACK,
+    DimensionSpec,
+)
 from lakewarden.operators.dimension.temporal import current_versions, ever_valid
 from lakewarden.operators.graph import find_roots
 from lakewarden.operators.joins import Role, attach_lookup
@@ -13,18 +19,22 @@ from lakewarden.operators.ordering import first_per_key, running_total
 from lakewarden.sources.scratch import materialize
 
 
+def rolled_back_runs(headers: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The ``source_run_id`` of each rolled-back run, with a ``_rolled_back`` mark for a join."""
+    return (
+        spec.own_headers(headers)
+        .where(F.col("status") == ROLLED_BACK)
+        .select(F.col("run_id").alias("source_run_id"), F.lit(True).alias("_rolled_back"))
+    )
+
+
 def check_integrity(dimension: DataFrame, headers: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One row per key, ``passed`` if it has one current version and sound intervals.
 
     A key whose versions were all rolled back must have no current one. Gaps are only reported.
     """
-    rolled_back = (
-        spec.own_headers(headers)
-        .where(F.col("status") == ROLLED_BACK)
-        .select(F.col("run_id").alias("source_run_id"), F.lit(True).alias("_rolled_back"))
-    )
     rows = (
-        dimension.join(rolled_back, "source_run_id", "left")
+        dimension.join(rolled_back_runs(headers, spec), "source_run_id", "left")
         .groupBy(spec.key)
         .agg(
             F.count("*").alias("version_rows"),
@@ -147,6 +157,26 @@ def trace_lineage(dimension: DataFrame, ledger: DataFrame, spec: DimensionSpec)
     )
 
 
+def actor_activity(dimension: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Who did what: ``row_count`` and ``last_at`` per run, ``activity`` and ``recorded_name``.
+
+    Versions were ``CREATED`` and ``APPROVED``; ledger entries are ``ROLLED_BACK`` or ``LOGGED``.
+    """
+    created = dimension.select("source_run_id", F.lit("CREATED"), "created_by", "created_at")
+    approved = dimension.where(F.col("approval_status") == APPROVED).select(
+        "source_run_id", "approval_status", "approved_by", "approved_at"
+    )
+    entry = F.when(F.col("action_type") == ROLLBACK, ROLLED_BACK).otherwise("LOGGED")
+    logged = ledger.select("run_id", entry, "changed_by", "changed_at")
+    return (
+        created.union(approved)
+        .union(logged)
+        .toDF("run_id", "activity", "recorded_name", "at")
+        .groupBy("run_id", "activity", "recorded_name")
+        .agg(F.count("*").alias("row_count"), F.max("at").alias("last_at"))
+    )
+
+
 def latest_run_id(headers: DataFrame, spec: DimensionSpec) -> str | None:
     """The entity's most recently proposed run, whatever its status."""
     latest = F.max_by("run_id", F.struct("proposed_at", "run_id"))

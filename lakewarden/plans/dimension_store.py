@@ -15,12 +15,14 @@ class DimensionStore:
     """A dimension with its headers, ledgers and reports, each at ``<root>/<its name>``.
 
     A new store needs no setup: the dimension and the ledgers read as empty until first written.
-    An existing one can start from plain Parquet folders at these places.
+    An existing one can start from plain Parquet folders at these places. A keyword gives a table
+    another location, as in ``DimensionStore(spark, root, spec, quarantine="hdfs:///held")``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec):
+    def __init__(self, spark: SparkSession, root: str, spec: DimensionSpec, **locations: str):
         def table(name: str, empty_schema: str | None = None, **options: str) -> Table:
-            return Table(spark, f"{root.rstrip('/')}/{name}", empty_schema=empty_schema, **options)
+            path = locations.pop(name, f"{root.rstrip('/')}/{name}")
+            return Table(spark, path, empty_schema=empty_schema, **options)
 
         self.spark = spark
         self.spec = spec
@@ -35,6 +37,8 @@ class DimensionStore:
             "staging", f"{spec.staging_schema}, {RUN_KEY} string", partition_by=RUN_KEY
         )
         self.refused_files = table("refused_files")
+        self.quarantine = table("quarantine", f"{spec.staging_schema}, reason string")
+        self.repairs = table("repairs")
 
         self.run_outcomes = table("run_outcomes")
         self.merged_batches = table("merged_batches")
@@ -42,6 +46,9 @@ class DimensionStore:
         self.integrity_findings = table("integrity_findings")
         self.compliance_report = table("compliance_report")
 
+        if locations:
+            raise ValueError(f"The store has no tables named {sorted(locations)}")
+
     def tables(self) -> dict[str, Table]:
         """All tables by name."""
         return {name: value for name, value in vars(self).items() if isinstance(value, Table)}

@@ -158,6 +158,24 @@ def past_runs(lake: Lake) -> DataFrame:
     ).join(lake.alerts.read().select("run_id", "alert"), "run_id", "left")
 
 
+def run_history(lake: Lake) -> DataFrame:
+    """A row per finished run, from the appended logs. What a run never reached is null."""
+    finished = past_runs(lake).where(F.isnull("error"))
+    history = finished.select("run_id", "status", "total_rows").distinct()
+    figures = {
+        "avg_rule_fail_rate": (lake.quality_by_domain, "avg_rule_fail_rate", "double"),
+        "steward_review_pairs": (lake.match_scorecard, "steward_review_pairs", "bigint"),
+        "details": (lake.steward_log, "details", "string"),
+    }
+    for name, (table, logged_as, data_type) in figures.items():
+        if table.exists():
+            entries = table.read().select("run_id", F.col(logged_as).alias(name))
+            history = history.join(entries, "run_id", "left")
+        else:
+            history = history.withColumn(name, F.lit(None).cast(data_type))
+    return history.fillna({"avg_rule_fail_rate": 0.0})
+
+
 def _alert(lake: Lake, run: RunContext, kind: str, figures: Mapping[str, Any]) -> None:
     log.warning("%s in run %s: %s", kind, run.run_id, figures)
     alert = one_row(lake.spark, **run.stamp("raised_at_utc"), alert=kind, figures=_json(figures))

@@ -7,6 +7,7 @@ from lakewarden.context import RunContext
 from lakewarden.errors import LakewardenError
 from lakewarden.functions.numbers import total
 from lakewarden.operators.dimension import merge
+from lakewarden.operators.dimension.audits import actor_activity
 from lakewarden.operators.dimension.feed_checks import check_runs, gate_runs
 from lakewarden.operators.dimension.spec import APPROVE, ROLLBACK
 from lakewarden.operators.dimension.stewardship import decide_requests, update_headers
@@ -22,7 +23,7 @@ from lakewarden.plans.dimension_apply import (
 from lakewarden.plans.dimension_flow import run_dimension_flow
 from lakewarden.plans.dimension_store import RUN_KEY, DimensionStore
 from lakewarden.plans.staging import append_runs_to_database, load_feed
-from lakewarden.plans.stewardship import process_requests
+from lakewarden.plans.stewardship import approve_run, process_requests
 from lakewarden.queries.dataset import Dataset
 from lakewarden.queries.replay import Replay
 from lakewarden.sources.database import DatabaseTable, embedded_database_url
@@ -247,3 +248,22 @@ def steward_actions_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return process_requests(store, data["steward_actions"], RunContext("stewardship")).select(
         "action_id", "run_id", "action_type", "outcome", "status_after", "keys_affected"
     )
+
+
+def actor_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who created, approved and rolled back versions in each run.
+
+    First the current user applies and approves the next run, and the stewards' requests follow.
+    """
+    data, run = Dataset(spark, data_dir), RunContext("apply")
+    store, staged = data.new_store(*_STATE), data["zone_staging"]
+    next_run = check_staged_runs(store, staged, run).where(F.col("apply_order") == 1)
+    if applied := next_run.first():
+        apply_runs(store, staged, next_run, run)
+        approve_run(store, applied.run_id, at=applied.run_at)
+    process_requests(store, data["steward_actions"], RunContext("stewardship"))
+    name = F.col("recorded_name")
+    actor = F.when(name == run.acting_user(spark), "(current user)").otherwise(name)
+    return actor_activity(store.dimension.read(), store.changes.read()).select(
+        "run_id", "activity", actor.alias("actor"), name, "row_count", "last_at"
+    )

@@ -1,5 +1,6 @@
 """The lake jobs one by one, the whole flow, and the ways of loading and storing its tables."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
 
@@ -11,18 +12,18 @@ from lakewarden.functions.columns import id_column
 from lakewarden.operators.quality.scorecards import by_rule, fail_count_columns
 from lakewarden.plans import ingest, quality_gate
 from lakewarden.plans.lake import Lake
-from lakewarden.plans.lake_flow import LakeConfig, past_runs, run_lake
+from lakewarden.plans.lake_flow import LakeConfig, past_runs, run_history, run_lake
 from lakewarden.plans.matching import match_zones, publish_master
 from lakewarden.plans.orphan_audit import audit_orphans, audited_tables, capture_history
 from lakewarden.queries.dataset import Dataset
 from lakewarden.session import concurrently
-from lakewarden.sources.files import one_row, read_csv, read_csv_inferred
+from lakewarden.sources.files import FORMAT_OPTIONS, one_row, read_csv, read_csv_inferred
 from lakewarden.sources.scratch import materialize, scratch_folder
 from lakewarden.sources.tables import Table
 from lakewarden.taxi import trips, zones
 from lakewarden.taxi.trips import DAY, ENRICHED_COLUMNS
 
-_FIRST_MERGED_DELIVERY = date(2025, 2, 1)
+_FIRST_LATER_DELIVERY = date(2025, 2, 1)
 _NEWLY_ACCEPTED_RATE_CODE = 99
 
 
@@ -158,6 +159,45 @@ def orphan_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.run_summary.read().select(*counts, "details")
 
 
+def existing_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per day that any reader finds after three jobs have run on plain Parquet folders."""
+    data = Dataset(spark, data_dir)
+    lake, enriched = _lake_of_plain_folders(data), data.new_table(partition_by=DAY)
+    ingest.enrich_trips(lake.validated, data.lookup_csv, enriched, RunContext("enrich"))
+    audit_orphans(lake, RunContext("audit"))
+    report = quality_gate.run_quality_gate(lake, RunContext("quality"))
+    return _rows_per_day(
+        enriched_rows=_plain_read(enriched),
+        orphan_rows=_plain_read(lake.orphans),
+        quarantined_rows=_plain_read(lake.quarantine),
+        curated_rows=_plain_read(lake.curated),
+    ).withColumns({name: F.lit(report[name]) for name in ("base_source", "dq_ok")})
+
+
+def _lake_of_plain_folders(data: Dataset) -> Lake:
+    """A lake whose trips and master are written as another tool would, with no record of it."""
+    lake, run = data.new_lake(), RunContext("export")
+    validated = trips.stamp_validated(data.validated_trips(), run, trips.SOURCE_SYSTEM)
+    master = zones.stamp_master(zones.golden_records(data.keyed_zones()), run)
+
+    def write_by_day(rows: DataFrame, path: str) -> None:
+        trips.grouped_by_day(rows).write.partitionBy(DAY).parquet(path)
+
+    concurrently(
+        data.spark,
+        lambda: write_by_day(validated, lake.validated.path),
+        lambda: write_by_day(data.enriched_trips(run), lake.curated.path),
+        lambda: master.write.parquet(lake.master.path),
+    )
+    return lake
+
+
+def _plain_read(table: Table) -> DataFrame:
+    """A table's folder as it looks to a reader who does not use this library."""
+    options = FORMAT_OPTIONS.get(table.file_format, {})
+    return table.spark.read.load(table.path, table.file_format, **options)
+
+
 def lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow: the row count of each stored output, null if it was not published."""
     config = _new_config(Dataset(spark, data_dir), "trips", keep_all_pairs=True)
@@ -236,6 +276,33 @@ def lake_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows_per_day(**stored).withColumn("scorecard_rows", logged.scalar())
 
 
+def lake_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logs of a lake reloaded with January's trips, with all trips, and with the poor feed.
+
+    Beside each run stand the rows that a dashboard found in three folders just after it.
+    """
+    data, january = Dataset(spark, data_dir), f"{scratch_folder(spark, 'feed')}/trips"
+    data["trips"].where(F.col("delivery_date") < _FIRST_LATER_DELIVERY).write.parquet(january)
+    config = _new_config(data, "trips")
+    lake = config.open_lake(spark)
+    shown = {
+        "quarantine_rows": lake.quarantine,
+        "curated_rows": lake.curated,
+        "exported_orphans": lake.orphans_export,
+    }
+
+    def rows_now(table: Table) -> Column:
+        return F.lit(_plain_read(table).count() if table.exists() else None).cast("long")
+
+    dashboards = []
+    for number, feed in enumerate((january, data.path("trips"), data.path("green_trips")), 1):
+        run = RunContext("lake", f"run_{number}")
+        run_lake(spark, replace(config, raw_trips=feed), run)
+        counts = {name: rows_now(table) for name, table in shown.items()}
+        dashboards.append(one_row(spark, run_id=run.run_id, **counts))
+    return run_history(lake).join(reduce(DataFrame.union, dashboards), "run_id")
+
+
 def incremental_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of a validated table loaded week by week, with the last week submitted twice."""
     data, run = Dataset(spark, data_dir), RunContext("load")
@@ -259,7 +326,7 @@ def trip_resend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip once in its latest form, after February's deliveries are merged into January's."""
     data = Dataset(spark, data_dir)
     table = data.new_table(partition_by=DAY)
-    is_later = F.col("delivery_date") >= _FIRST_MERGED_DELIVERY
+    is_later = F.col("delivery_date") >= _FIRST_LATER_DELIVERY
     for deliveries in (data["trips"].where(~is_later), data["trips"].where(is_later)):
         ingest.upsert_resends(deliveries, table, RunContext("upsert"))
     return table.read().select(
