@@ -33,6 +33,7 @@ def spread_join(
     *,
     where: Column | None = None,
     census: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no task gets all facts of a hot key.
 
@@ -40,6 +41,7 @@ def spread_join(
     ``where`` is a further join condition. A small lookup is broadcast. Otherwise the facts of each
     hot key, the null key included, are dealt over several salts, and only those keys' lookup rows
     are copied. Keys are counted in ``census``, which is by default the facts themselves.
+    ``strategy`` is a join hint for a lookup that is not broadcast, such as ``shuffle_hash``.
     """
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     hidden = {name: f"_lookup_key_{index}" for index, name in enumerate(keys)}
@@ -50,7 +52,7 @@ def spread_join(
 
     counted = facts if census is None else census
     if is_broadcastable(lookup):
-        lookup = F.broadcast(lookup)
+        strategy = "broadcast"
     elif hot := _hot_keys(counted, list(keys)):
         salts = F.broadcast(literal_rows(facts.sparkSession, hot, "_hot long, _salts int"))
         count = F.coalesce("_salts", F.lit(1))
@@ -68,7 +70,7 @@ def spread_join(
         facts = with_salt(facts, list(keys), (F.spark_partition_id() % count).alias("_fact_salt"))
         conditions.append(F.col("_fact_salt") == F.col("_lookup_salt"))
 
-    joined = facts.join(lookup, all_of(conditions), how)
+    joined = facts.join(lookup.hint(strategy) if strategy else lookup, all_of(conditions), how)
     return joined.drop(*hidden.values(), "_fact_salt", "_lookup_salt")
 
 
