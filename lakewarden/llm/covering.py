@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.numbers import quotient
 from lakewarden.operators.ordering import running_total
-from lakewarden.operators.skew import is_broadcastable, spread_join
+from lakewarden.operators.skew import spread_join
 from lakewarden.sources.scratch import materialize
 
 _COVERING_RADIUS = 1
@@ -104,9 +104,8 @@ def link_fingerprints(
         return (resident < visitor) & (F.bit_count(resident.bitwiseXOR(visitor)) <= max_distance)
 
     # The planner does not know how many rows an explode makes, and would broadcast the visitors.
-    if not is_broadcastable(tiles):
-        tiles = tiles.hint("merge")
-    visits = spread_join(code.anchors(fingerprints, home_only=False), tiles, ["anchor"])
+    visitors = code.anchors(fingerprints, home_only=False)
+    visits = spread_join(visitors, tiles, ["anchor"], strategy="merge")
     found = visits.select("fingerprint", F.filter("residents", is_close).alias("close"))
     return found.where(F.size("close") > 0).mapInArrow(_spanning_forest, "a long, b long")
 
