@@ -7,6 +7,7 @@ their score. The patterns never backtrack far, so the time is linear even on hos
 import codecs
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -192,25 +193,23 @@ def find_personal_data(
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by ``<KIND>``; overlapping spans become one mark.
 
-    A null text stays null.
+    ``spans`` are ordered by start. A null text stays null, and no piece of a text is copied more
+    often for having many spans after it.
     """
 
-    def rewrite(wide: Column) -> Column:
+    def rewrite(wide: Column, ends: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             piece = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
             return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
-        def step(done: Column, span: Column) -> Column:
-            mark = F.format_string("<%S>", span["kind"])
-            longer = F.concat(done["text"], between(done["end"], span["start"]), mark)
-            text = F.when(span["start"] >= done["end"], longer).otherwise(done["text"])
-            return F.struct(text.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+        def up_to_mark(span: Column, index: Column) -> Column:
+            # A span opens a new mark if as many spans have ended as have started before it.
+            mark, start = F.format_string("<%S>", span["kind"]), span["start"]
+            return F.when(start >= ends[index], F.concat(between(ends[index], start), mark))
 
-        def finish(done: Column) -> Column:
-            return F.concat(done["text"], between(done["end"], F.length(wide) / 4))
-
-        nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-        return F.aggregate(spans, nothing, step, finish)
+        rest = between(F.element_at(ends, -1), F.length(wide) / 4)
+        return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
 
+    in_order = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
     # With four bytes for each code point, a piece is found without scanning the text up to it.
-    return let(F.encode(text, "UTF-32"), rewrite)
+    return let(F.encode(text, "UTF-32"), lambda wide: let(in_order, partial(rewrite, wide)))
