@@ -307,3 +307,33 @@ STEWARD_ACTIONS_REPLAY = f"""
                 WHERE source_run_id = r.run_id AND approval_status = 'PROPOSED')
         END AS keys_affected
     FROM decided r"""
+
+_HEADERS_WITH_APPROVED_RUN = """(
+    FROM version_headers
+    UNION ALL SELECT DISTINCT 'ZONE', run_id, run_at, run_at, NULL, 'APPROVED', NULL FROM own)"""
+
+ACTOR_AUDIT_JOB = f"""
+    WITH own AS (
+        WITH RECURSIVE {applied("accepted WHERE apply_order = 1")}
+        SELECT run_id, run_at, action_type, '(current user)' AS actor FROM classified),
+    done AS (
+        WITH RECURSIVE {replayed("true", _HEADERS_WITH_APPROVED_RUN)}
+        SELECT run_id, action_type, coalesce(actor, 'steward') AS actor, requested_at
+        FROM decided WHERE outcome = 'DONE'
+        QUALIFY position = min(position) OVER (PARTITION BY run_id, action_type)),
+    acts(run_id, activity, actor, acted_at) AS (
+        SELECT source_run_id, 'CREATED', created_by, created_at FROM zone_dim
+        UNION ALL SELECT source_run_id, 'APPROVED', approved_by, approved_at
+        FROM zone_dim WHERE approval_status = 'APPROVED'
+        UNION ALL SELECT run_id, 'APPROVED', actor, requested_at FROM zone_dim JOIN done
+            ON run_id = source_run_id AND approval_status = 'PROPOSED' AND action_type = 'APPROVE'
+        UNION ALL SELECT run_id, unnest(['CREATED', 'APPROVED']), actor, run_at
+        FROM own WHERE action_type <> 'NOCHANGE'
+        UNION ALL SELECT run_id, 'LOGGED', actor, run_at FROM own
+        UNION ALL SELECT run_id, 'ROLLED_BACK', actor, requested_at
+        FROM done WHERE action_type = 'ROLLBACK'
+        UNION ALL
+        SELECT run_id, if(action_type = 'ROLLBACK', 'ROLLED_BACK', 'LOGGED'), changed_by, changed_at
+        FROM change_audit)
+    SELECT run_id, activity, actor, count(*) AS row_count, max(acted_at) AS last_at
+    FROM acts GROUP BY ALL"""

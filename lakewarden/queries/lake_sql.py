@@ -171,3 +171,44 @@ ZONE_CSV_ROUND_TRIP = """
     SELECT unnest(['strings', 'inferred']) AS read_mode, locationid, nullif(borough, '') AS borough,
         nullif(zone_name, '') AS zone_name, nullif(service_zone, '') AS service_zone
     FROM zones"""
+
+EXISTING_TABLES_JOB = f"""
+    WITH {CURATION_STEPS}, {MASTER_STEPS},
+    gate AS (SELECT {GATE_HOLDS} AS ok FROM enriched), orphans AS ({orphans_of("enriched")})
+    SELECT pickup_date, count(*) AS enriched_rows,
+        (SELECT count(*) FROM orphans o WHERE o.pickup_date = e.pickup_date) AS orphan_rows,
+        count(*) FILTER (NOT dq_pass) AS quarantined_rows,
+        count(*) FILTER (dq_pass OR NOT ok) AS curated_rows, 'CURATED' AS base_source, ok AS dq_ok
+    FROM (SELECT *, (FROM gate) AS ok FROM enriched) e GROUP BY pickup_date, ok"""
+
+_GOVERNED_MILLIONTHS = " + ".join(
+    f"(2000000 * count(*) FILTER ('{rule}' IN failed_rules) + total_rows)"
+    " // (2 * greatest(total_rows, 1))"
+    for rule in list(RULES)[:6]
+)
+
+LAKE_RUN_HISTORY = f"""
+    WITH {CURATION_STEPS}, {GREEN_STEPS}, {PAIR_STEPS},
+    loads AS (
+        SELECT 'run_1' AS run_id, * FROM enriched WHERE delivery_date < '2025-02-01'
+        UNION ALL BY NAME SELECT 'run_2' AS run_id, * FROM enriched
+        UNION ALL BY NAME
+        SELECT 'run_3' AS run_id, * FROM ({flagged("green_enriched", NOT_FOR_GREEN_TRIPS)})),
+    broken AS (FROM ({orphans_of("loads")}) WHERE dq_pass),
+    runs AS (
+        SELECT run_id, count(dq_pass) AS total_rows, count(*) FILTER (dq_pass) AS passed,
+            total_rows > 0 AND 100 * passed >= 98 * total_rows AS ok,
+            ({_GOVERNED_MILLIONTHS}) / 6000000 AS avg_rule_fail_rate,
+            (SELECT count(*) FROM broken b WHERE b.run_id = r.run_id) AS orphans
+        FROM unnest(['run_1', 'run_2', 'run_3']) r(run_id)
+        LEFT JOIN loads USING (run_id) GROUP BY r.run_id)
+    SELECT run_id, if(ok, 'SUCCESS', 'FAILED') AS status, total_rows, avg_rule_fail_rate,
+        if(ok, (SELECT count(*) FROM pairs WHERE decision = 'STEWARD_REVIEW'), NULL)
+            AS steward_review_pairs,
+        CASE WHEN ok THEN
+            printf('zones=%d, trips=%d, orphans=%d', (SELECT count(*) FROM golden), passed, orphans)
+        END AS details,
+        total_rows - passed AS quarantine_rows,
+        max_by(passed, run_id) FILTER (ok) OVER (ORDER BY run_id) AS curated_rows,
+        max_by(orphans, run_id) FILTER (ok) OVER (ORDER BY run_id) AS exported_orphans
+    FROM runs"""

@@ -17,7 +17,7 @@ from lakewarden.sources.filesystem import FileSystem
 
 # Columns whose values a run chooses, and which SQL therefore leaves out.
 ONE_VALUE_PER_RUN = {"source_system", "ingested_at", "curated_at", "submitted_at_utc"}
-CHOSEN_FREELY = {"zone_sk", "old_zone_sk", "new_zone_sk", "written_at"}
+CHOSEN_FREELY = {"zone_sk", "old_zone_sk", "new_zone_sk", "written_at", "recorded_name"}
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
