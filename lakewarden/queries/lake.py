@@ -179,9 +179,11 @@ def _lake_of_plain_folders(data: Dataset) -> Lake:
     lake, run = data.new_lake(), RunContext("export")
     validated = trips.stamp_validated(data.validated_trips(), run, trips.SOURCE_SYSTEM)
     master = zones.stamp_master(zones.golden_records(data.keyed_zones()), run)
+    # Without rows a partitioned write leaves no file that could tell a reader the columns.
+    by = None if validated.isEmpty() else DAY
 
     def write_by_day(rows: DataFrame, path: str) -> None:
-        trips.grouped_by_day(rows).write.partitionBy(DAY).parquet(path)
+        trips.grouped_by_day(rows).write.parquet(path, partitionBy=by)
 
     concurrently(
         data.spark,
