@@ -16,10 +16,12 @@ from lakewarden.operators.dimension.temporal import ever_valid
 from lakewarden.operators.joins import Role
 from lakewarden.operators.ordering import number_rows, running_total
 from lakewarden.operators.skew import spread_join
-from lakewarden.sources.scratch import materialize
+from lakewarden.sources.scratch import materialize, materialize_counted
 
 # A fact is compared with at most this many stretches, or cells of stretches, in one join.
 BUSY_KEY_STRETCHES = 64
+# A key with at most this many versions is flattened within one row.
+SHORT_HISTORY = 128
 _SLOTS_PER_PIECE = 4_096
 
 
@@ -36,8 +38,9 @@ class Timeline:
         spec: DimensionSpec,
         columns: Sequence[str],
         busy_key_stretches: int = BUSY_KEY_STRETCHES,
+        short_history: int = SHORT_HISTORY,
     ):
-        stretches = materialize(_flatten(dimension, spec, columns))
+        stretches = materialize(_flatten(dimension, spec, columns, short_history))
         longest = stretches.groupBy("_key").count().agg(F.max("count")).first()[0] or 0
         self._stretches, self._levels = stretches.withColumn("_cell", F.lit(0)), []
         if longest <= busy_key_stretches:
@@ -77,14 +80,57 @@ class Timeline:
         return joined.select(*facts.columns, *found)
 
 
-def _flatten(dimension: DataFrame, spec: DimensionSpec, columns: Sequence[str]) -> DataFrame:
-    """Disjoint stretches ``(_key, _from, _to)`` with the columns of the version that wins there.
+def _flatten(
+    dimension: DataFrame, spec: DimensionSpec, columns: Sequence[str], short_history: int
+) -> DataFrame:
+    """Disjoint stretches ``(_key, _from, _to)`` with the columns of the version that wins there."""
+    versions = dimension.where(ever_valid() & F.isnotnull(spec.key))
+    lengths = versions.groupBy(spec.key).count()
+    long_keys, any_long = materialize_counted(
+        lengths.where(F.col("count") > short_history).select(spec.key)
+    )
+    if not any_long:
+        return _flatten_short(versions, spec, columns)
+    short = spread_join(versions, long_keys, [spec.key], "left_anti")
+    long = spread_join(versions, long_keys, [spec.key], "left_semi")
+    return _flatten_short(short, spec, columns).union(_flatten_long(long, spec, columns))
+
+
+def _flatten_short(versions: DataFrame, spec: DimensionSpec, columns: Sequence[str]) -> DataFrame:
+    """The stretches of keys with few versions, in one shuffle that gathers each key's history."""
+    found = F.struct(*(F.col(name).alias(f"_found_{name}") for name in columns))
+    version = F.struct(
+        F.col("effective_from").alias("from"),
+        F.col("effective_to").alias("to"),
+        F.col(spec.surrogate_key).alias("id"),
+        found.alias("found"),
+    )
+    history, start = F.col("history"), F.col("_from")
+    edges = F.sort_array(F.array_compact(F.array_union(history["from"], history["to"])))
+
+    def claim(one: Column, place: Column) -> Column:
+        covers = (one["from"] <= start) & (F.isnull(one["to"]) | (one["to"] > start))
+        return F.when(covers, F.struct(one["from"], one["id"], place.alias("place")))
+
+    winner = F.get(history, F.array_max(F.transform(history, claim))["place"])
+    return (
+        versions.groupBy(F.col(spec.key).alias("_key"))
+        .agg(F.collect_list(version).alias("history"))
+        .withColumn("edges", edges)
+        .select("*", F.posexplode("edges").alias("edge", "_from"))
+        .withColumns({"_to": F.get("edges", F.col("edge") + 1), "found": winner["found"]})
+        .where(F.isnotnull("found"))
+        .select("_key", "_from", "_to", "found.*")
+    )
+
+
+def _flatten_long(versions: DataFrame, spec: DimensionSpec, columns: Sequence[str]) -> DataFrame:
+    """The stretches of keys with any number of versions, which are spread over many tasks.
 
     All starts and ends are numbered in time order, key by key. *Slot* ``n`` is the time from edge
     ``n`` to the next. A version claims the slots from its start to its end, and the claim with the
     highest start number wins.
     """
-    versions = dimension.where(ever_valid())
     edge = F.posexplode(F.array("effective_to", "effective_from")).alias("is_start", "at")
     edges = number_rows(
         versions.select(spec.key, spec.surrogate_key, edge),
