@@ -70,7 +70,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     while not moving.isEmpty():
         ahead = arrived.union(moving).toDF("root", "next_root", "next_depth", "next_arrived")
         pointers = materialize(
-            moving.join(ahead, "root", "left").select(
+            spread_join(moving, ahead, ["root"], "left").select(
                 "node",
                 F.coalesce("next_root", "root").alias("root"),
                 (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),

@@ -21,6 +21,7 @@ from lakewarden.operators.matching.scoring import (
     with_scores,
 )
 from lakewarden.operators.matching.search import close_names, with_distance
+from lakewarden.operators.skew import spread_join
 from lakewarden.sources.scratch import materialize
 
 # Tiles are small where every pair in them is scored.
@@ -104,7 +105,7 @@ def _with_members(
     def keys(side: str) -> list[str]:
         return [*shared, *(f"{name}_{side}" for name in per_side)]
 
-    one_end = pairs.join(suffixed(members, "a", *shared), keys("a"))
+    one_end = spread_join(suffixed(members, "a", *shared), pairs, keys("a"))
     return tiled_join(one_end, suffixed(members, "b", *shared), keys("b"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.structures import all_of
+from lakewarden.operators.skew import spread_join
 from lakewarden.sources.files import literal_rows
 from lakewarden.sources.scratch import materialize
 
@@ -77,7 +78,7 @@ def rank_descending(rows: DataFrame, score: str, name: str) -> DataFrame:
     # The hash lets the sort split even a single very common score into ranges.
     numbered = number_rows(rows, [F.desc(score), F.xxhash64(*rows.columns)], name)
     ranks = materialize(numbered.groupBy(score).agg(F.min(name).alias(name)))
-    return numbered.drop(name).join(ranks, score).select(*rows.columns, name)
+    return spread_join(numbered.drop(name), ranks, [score]).select(*rows.columns, name)
 
 
 def running_total(
