@@ -68,13 +68,14 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a scratch Parquet table, and return its scan.
 
     The result survives the loss of any executor and carries no lineage. Spark also knows its true
-    size, and broadcasts it in a join only below ``spark.sql.autoBroadcastJoinThreshold``.
+    size, and broadcasts it in a join only below ``spark.sql.autoBroadcastJoinThreshold``. A filter
+    on the column ``partition_by`` reads only the files that it needs.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -91,7 +92,7 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
         return _store(build(), folder)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def _store(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     path = f"{folder}/data"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
