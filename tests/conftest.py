@@ -2,12 +2,19 @@
 
 import os
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from lakewarden import RunContext, build_session
 from tests.awkward_tables import AwkwardTables, write_tables
+from tests.support import spark_settings
+
+MANY_SHUFFLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 settings.register_profile(
     "spark",
@@ -73,3 +80,20 @@ def any_data(request) -> str:
 @pytest.fixture
 def run() -> RunContext:
     return RunContext("test")
+
+
+@pytest.fixture
+def vanishing_shuffle_output(spark):
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+
+    def lose_output():
+        for _ in range(20):
+            if not done.wait(0.5):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = Thread(target=lose_output)
+    thread.start()
+    with spark_settings(spark, MANY_SHUFFLES):
+        yield
+    done.set()
+    thread.join()
