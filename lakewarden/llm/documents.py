@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 WHITESPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# JSON cuts times to milliseconds unless it is told otherwise.
+_WHOLE_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a folder of Parquet tables."""
@@ -34,7 +40,7 @@ def content_key(content: Column | str) -> Column:
 
 def row_key(docs: DataFrame) -> Column:
     """A key that rows share only if they agree in every column; ids may be null or repeated."""
-    return content_key(F.to_json(F.struct(docs["*"])))
+    return content_key(F.to_json(F.struct(docs["*"]), _WHOLE_TIMES))
 
 
 def seniority(doc_id: str, key: str) -> Column:
