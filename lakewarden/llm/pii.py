@@ -77,6 +77,25 @@ class Recognizer:
 
 _PHONE_CUES = ("call", "fax", "mobile", "phone", "tel", "telefon", "telephone")
 
+# The countries whose IBANs end with a full group of four, by length. Only that length tells the
+# last group from a word or number that follows, such as "BIC".
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN_GROUP = "(?: [A-Z0-9]{4})"
+_IBAN_FORMS = (
+    *(
+        f"(?:{countries})[0-9]{{2}}{_IBAN_GROUP}{{{length // 4 - 1}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ),
+    "[A-Z]{2}[0-9]{2}" + _IBAN_GROUP + "{2,7}(?: [A-Z0-9]{1,3})?",
+    "[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}",
+)
+
 # The first five kinds reach the default score whatever their context; the rest need a cue.
 RECOGNIZERS = (
     Recognizer(
@@ -101,7 +120,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        rf"(?=[A-Z]{{2}}[0-9])\b(?:{'|'.join(_IBAN_FORMS)})\b",
         0.8,
         ("account", "bank", "iban", "konto"),
         passes_mod_97,
