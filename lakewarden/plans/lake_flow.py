@@ -13,7 +13,7 @@ from lakewarden.context import RunContext, utc_now
 from lakewarden.operators.governance import MAX_AGE_DAYS, freshness
 from lakewarden.operators.matching.scoring import MatchPolicy
 from lakewarden.operators.quality.scorecards import MIN_PASS_RATE
-from lakewarden.plans.ingest import enriched_rows, validate_trips
+from lakewarden.plans.ingest import load_lookup, validate_trips
 from lakewarden.plans.lake import Lake
 from lakewarden.plans.matching import match_zones
 from lakewarden.plans.orphan_audit import audit_orphans
@@ -119,8 +119,8 @@ def _steps(
         yield "enrich"
     else:
         with scratch_scope():
-            enriched = enriched_rows(lake.validated, config.zones_csv, run)
-            passing, total_rows = split_by_quality(lake, enriched, run)
+            lookup = load_lookup(lake.spark, config.zones_csv)
+            passing, total_rows = split_by_quality(lake, lookup, run)
         yield "enrich"
         unpublished = [passing]
         report = report_quality(lake, lake.validated, total_rows, run, config.dq_min_pass_rate)
