@@ -37,10 +37,11 @@ def curate_trips(
         if lake.curated.holds(run):
             return
         validated = trips.stamp_validated(trips.validate(batch), run, trips.SOURCE_SYSTEM)
-        enriched = trips.stamp_curated(trips.enrich(validated, lookup), run)
-        rules = trips.quality_rules(enriched)
-        clean = trips.grouped_by_day(passing_rows(enriched, rules))
-        unclean = failing_rows(enriched, rules)
+        rules = trips.quality_rules(validated)
+        failing = trips.stamp_curated(trips.enrich_failing(validated, lookup), run)
+        by_day = trips.stamp_curated(trips.enrich_by_day(validated, lookup), run)
+        clean = passing_rows(by_day, rules)
+        unclean = failing_rows(failing, rules)
         writes = concurrently(
             batch.sparkSession,
             lambda: lake.curated.stage_append(clean, run),
