@@ -11,7 +11,7 @@ from lakewarden.functions.numbers import total
 from lakewarden.functions.structures import all_of
 from lakewarden.operators.skew import spread_join
 from lakewarden.session import shuffle_partitions
-from lakewarden.sources.scratch import materialize_counted
+from lakewarden.sources.scratch import materialize, materialize_counted
 
 _MOST_BROADCAST_HASHES = 2_000_000
 _TILES_PER_TASK = 8
@@ -64,21 +64,36 @@ def split_by_batch(
 ) -> tuple[DataFrame, DataFrame]:
     """The stored rows that may equal a row of the batch in ``on``, and those that cannot.
 
-    If the batch is small enough to broadcast its hashes, few stored rows are left to be shuffled.
-    Otherwise they all count as possible matches.
+    The batch's hashes are broadcast, so that few stored rows are left to be shuffled. Those of a
+    large batch are first cut down to the ones that are stored too. If even these are too many, all
+    stored rows count as possible matches.
     """
+    hashed = F.xxhash64(*on)
+    hashes = batch.select(hashed.alias("_hash"))
     if batch.count() > _MOST_BROADCAST_HASHES:
-        return stored, stored.where(F.lit(False))
-    hashes = F.broadcast(batch.select(F.xxhash64(*on).alias("_hash")))
-    same_hash = F.xxhash64(*on) == F.col("_hash")
+        hashes, shared = materialize_counted(_shared_hashes(stored, batch, hashed))
+        if shared > _MOST_BROADCAST_HASHES:
+            return stored, stored.where(F.lit(False))
+    hashes, same_hash = F.broadcast(hashes), hashed == F.col("_hash")
     return stored.join(hashes, same_hash, "left_semi"), stored.join(hashes, same_hash, "left_anti")
 
 
-def rows_not_in(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of the batch that equal no stored row in ``on``; null equals null."""
-    candidates, _ = split_by_batch(stored.select(*on), batch, on)
+def _shared_hashes(stored: DataFrame, batch: DataFrame, hashed: Column) -> DataFrame:
+    old, new = (rows.select(hashed.alias("_hash")).distinct() for rows in (stored, batch))
+    return old.join(new, "_hash")
+
+
+def rows_not_in(
+    batch: DataFrame, stored: DataFrame, on: Sequence[str], census: DataFrame | None = None
+) -> DataFrame:
+    """The rows of the batch that equal no stored row in ``on``; null equals null.
+
+    The possible matches are stored first, so that the batch is not shuffled if they are few. They
+    are found from ``census``, if that holds the batch's values and is cheaper to read.
+    """
+    candidates, _ = split_by_batch(stored.select(*on), batch if census is None else census, on)
     equal = all_of(F.col(name).eqNullSafe(F.col(f"{name}_stored")) for name in on)
-    return batch.join(suffixed(candidates, "stored"), equal, "left_anti")
+    return batch.join(suffixed(materialize(candidates), "stored"), equal, "left_anti")
 
 
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:

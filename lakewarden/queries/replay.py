@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewarden.sources.feeds import runs_of
+from lakewarden.sources.files import PARQUET_CODEC
 from lakewarden.sources.filesystem import FileSystem
 from lakewarden.sources.scratch import materialize, scratch_folder
 from lakewarden.streaming.inbox import Inbox
@@ -23,7 +24,7 @@ class Replay:
         self._files = FileSystem(self._spark, self._root)
 
         waiting = f"{self._root}/waiting"
-        rows.write.parquet(waiting, partitionBy="delivery")
+        rows.write.parquet(waiting, partitionBy="delivery", compression=PARQUET_CODEC)
         names = [name for name in self._files.names_in(waiting) if name.startswith("delivery=")]
         self.folders = [f"{waiting}/{name}" for name in names or ["empty"]]
         if not names:

@@ -16,7 +16,6 @@ from lakewarden.operators.quality.rules import failing_rows, passes, passing_row
 from lakewarden.operators.quality.scorecards import MIN_PASS_RATE, with_gate
 from lakewarden.plans.lake import Lake
 from lakewarden.session import concurrently
-from lakewarden.sources.scratch import materialize
 from lakewarden.sources.tables import Table, publish
 from lakewarden.streaming.inbox import Inbox, upsert_into
 from lakewarden.taxi import trips
@@ -121,8 +120,9 @@ def drop_redelivered_trips(
             return
         compared = batch.drop("delivery_date").columns
         first_delivery = F.min("delivery_date").alias("delivery_date")
-        arrived = materialize(trips.validate(batch.groupBy(compared).agg(first_delivery)))
-        new = rows_not_in(arrived, unique_trips.read_partitions_of(arrived), compared)
+        arrived = trips.validate(batch)
+        once = trips.validate(batch.groupBy(compared).agg(first_delivery))
+        new = rows_not_in(once, unique_trips.read_partitions_of(arrived), compared, census=arrived)
         unique_trips.append(trips.grouped_by_day(new), run)
 
     return inbox.start(inbox.read(schema), "drop_redelivered_trips", append_new)
