@@ -62,21 +62,30 @@ class Timeline:
             self._levels.insert(0, below)
             longest /= busy_key_stretches
 
-    def attach(self, facts: DataFrame, role: Role, columns: Mapping[str, str]) -> DataFrame:
+    def attach(
+        self,
+        facts: DataFrame,
+        role: Role,
+        columns: Mapping[str, str],
+        census: DataFrame | None = None,
+    ) -> DataFrame:
         """Add the version in force for the role's key at the role's time, or nulls without one.
 
-        ``columns`` maps the dimension's columns to their names in the result.
+        ``columns`` maps the dimension's columns to their names in the result. ``census`` is the
+        same facts before any earlier join, which then need not run just to find the hot keys.
         """
         time = F.col(role.time)
         covers = (F.col("_from") <= time) & (F.isnull("_to") | (F.col("_to") > time))
         keys = {role.key: "_key", "_fact_cell": "_cell"}
         # Cell 0 is never listed: it is where a fact goes that no other cell covers.
         placed = facts.withColumn("_fact_cell", F.lit(0))
+        counted = placed if census is None else census.withColumn("_fact_cell", F.lit(0))
         for level in self._levels:
-            placed = spread_join(placed, level, keys, "left", where=covers)
+            placed = spread_join(placed, level, keys, "left", where=covers, census=counted)
             placed = placed.select(*facts.columns, F.zeroifnull("_child").alias("_fact_cell"))
+            counted = placed
         found = (F.col(f"_found_{name}").alias(shown) for name, shown in columns.items())
-        joined = spread_join(placed, self._stretches, keys, "left", where=covers)
+        joined = spread_join(placed, self._stretches, keys, "left", where=covers, census=counted)
         return joined.select(*facts.columns, *found)
 
 

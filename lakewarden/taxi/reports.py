@@ -91,10 +91,11 @@ def rank_missing_zones(validated: DataFrame, lookup: DataFrame, staged: DataFram
 def with_zone_versions(validated: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add to each trip the zone versions that were valid at its pickup and at its dropoff."""
     timeline = Timeline(dimension, ZONE, list(_VERSION_COLUMNS))
+    placed = validated
     for role in ROLES:
         columns = {name: role.column(suffix) for name, suffix in _VERSION_COLUMNS.items()}
-        validated = timeline.attach(validated, role, columns)
-    return validated
+        placed = timeline.attach(placed, role, columns, census=validated)
+    return placed
 
 
 def trip_totals() -> list[Column]:
