@@ -141,9 +141,9 @@ def reattributed_trips(validated: DataFrame, before: DataFrame, after: DataFrame
     old, new = concurrently(
         validated.sparkSession, lambda: timeline_of(before), lambda: timeline_of(after)
     )
-    rows = spread_join(validated, changed_zones, {PICKUP.key: ZONE.key}, "left_semi")
-    rows = old.attach(rows, PICKUP, {"zone_sk": "zone_sk_before"})
-    rows = new.attach(rows, PICKUP, {"zone_sk": "zone_sk_after"})
+    affected = spread_join(validated, changed_zones, {PICKUP.key: ZONE.key}, "left_semi")
+    rows = old.attach(affected, PICKUP, {"zone_sk": "zone_sk_before"})
+    rows = new.attach(rows, PICKUP, {"zone_sk": "zone_sk_after"}, census=affected)
     return (
         rows.where(~F.col("zone_sk_before").eqNullSafe(F.col("zone_sk_after")))
         .groupBy(F.col(PICKUP.key).alias(ZONE.key), "zone_sk_before", "zone_sk_after")
