Restart a lake run without rereading finished steps

Symptom: the second attempt in lake_run_restart read all validated trips and parsed the lookup for steps whose outputs were already stored.
Evidence: it counted the lookup, stored it again, picked out the failing trips and counted their hot zones, and only then saw that the quarantine was there and dropped the result.
Fix: look at the stored validated table, quarantine and staged passing trips first, and prepare only the parts that are missing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2462 -> 2292 s, shuffle 4.92 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 10.54 -> 7.84 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10204 -> 7998 s, shuffle 32.58 -> 32.51 GB, spill 0.00 -> 0.00 GB, read 64.04 -> 47.92 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1972 -> 1870 s, shuffle 4.72 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 10.60 -> 7.84 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,10 +17,10 @@ from lakewarden.plans.ingest import load_lookup, validate_trips
 from lakewarden.plans.lake import Lake
 from lakewarden.plans.matching import match_zones
 from lakewarden.plans.orphan_audit import audit_orphans
-from lakewarden.plans.quality_gate import report_quality, split_by_quality
+from lakewarden.plans.quality_gate import earlier_split, report_quality, split_by_quality
 from lakewarden.sources.files import one_row
 from lakewarden.sources.scratch import scratch_scope
-from lakewarden.sources.tables import publish
+from lakewarden.sources.tables import StagedWrite, publish
 from lakewarden.taxi.trips import SOURCE_SYSTEM
 
 log = logging.getLogger(__name__)
@@ -112,15 +112,16 @@ def _steps(
     lake: Lake, config: LakeConfig, run: RunContext, results: dict[str, Any]
 ) -> Iterator[str]:
     """Do the steps in order, yielding each one's name and noting the gates' figures."""
-    validate_trips(config.raw_trips, config.zones_csv, lake.validated, run, config.source_system)
+    if not lake.validated.holds(run):
+        validate_trips(
+            config.raw_trips, config.zones_csv, lake.validated, run, config.source_system
+        )
     yield "validate"
     if lake.curated.holds(run):
         unpublished, report = [], lake.quality_report.read().first()
         yield "enrich"
     else:
-        with scratch_scope():
-            lookup = load_lookup(lake.spark, config.zones_csv)
-            passing, total_rows = split_by_quality(lake, lookup, run)
+        passing, total_rows = earlier_split(lake, run) or _enrich_and_split(lake, config, run)
         yield "enrich"
         unpublished = [passing]
         report = report_quality(lake, lake.validated, total_rows, run, config.dq_min_pass_rate)
@@ -138,6 +139,12 @@ def _steps(
     yield "audit"
 
 
+@scratch_scope()
+def _enrich_and_split(lake: Lake, config: LakeConfig, run: RunContext) -> tuple[StagedWrite, int]:
+    lookup = load_lookup(lake.spark, config.zones_csv)
+    return split_by_quality(lake, lookup, run)
+
+
 def check_master_freshness(
     lake: Lake, run: RunContext, max_age_days: float = MAX_AGE_DAYS
 ) -> dict[str, Any]:
